@@ -1,6 +1,7 @@
-"""Build small tables and compare results with their SQL statements."""
+"""Compare results with each other and with their SQL statements."""
 
 import contextlib
+import io
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.schemas import SCHEMAS, table_path
+from tillhouse.sql_specs import complete
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -22,6 +24,26 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[dict]:
+    """The rows of a statement that may read the library's own statements by name."""
+    return run_sql(data_dir, complete(statement)).to_pylist()
+
+
+def rows_of(frame: DataFrame) -> list[dict]:
+    return frame.toArrow().to_pylist()
+
+
+def files_in(folder: str) -> dict[str, int]:
+    """Every data file under a folder with its time of writing, to tell whether it was touched."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _counted(table: pa.Table) -> Counter:
     def comparable(value):
         return float(f"{value:.12g}") if isinstance(value, float) else value

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import cleaning
 from tillhouse.functions.parsing import read_date, read_flag, read_time
-from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.dedup import drop_repeats
 from tillhouse.sources.schemas import PAYMENT_COLUMNS
 
 
@@ -24,7 +24,7 @@ def precedence() -> list[Column]:
 
 def winning_rows(raw: DataFrame) -> DataFrame:
     """The one raw row that counts for each ``payment_id``, with its ``created_time``."""
-    return first_per_key(with_created_time(raw), ["payment_id"], precedence())
+    return drop_repeats(with_created_time(raw), "payment_id", precedence())
 
 
 def standardize_payments(rows: DataFrame, *keep: Column | str) -> DataFrame:

@@ -3,18 +3,15 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.filesystem import Files
 from tillhouse.sources.scratch import materialize
 
 # The most that the files behind a broadcast side may hold; a session setting can change it.
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024**2
-BROADCAST_FILES = 256
 
 ROWS_PER_SALT = 100_000
 SAMPLED_ROWS_PER_SALT = 50
@@ -22,19 +19,19 @@ MAX_SALTS = 100_000
 MAX_HOT_KEYS = 10_000
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether all the files that the rows are read from fit the broadcast limit.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that the rows are read from, as Spark has listed them.
 
-    That bounds the rows if they are a projection, filter or aggregate of those files. Rows that
-    do not come from files have no known size and count as large.
+    A source of unknown size counts as larger than any limit.
     """
-    spark = table.sparkSession
-    paths = table.inputFiles()
-    if not 0 < len(paths) <= BROADCAST_FILES:
-        return False
-    files = Files(spark)
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return sum(files.size(unquote(path)) for path in paths) <= limit
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a projection, filter or aggregate of stored rows is sure to fit a broadcast."""
+    limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
+    return input_bytes(table) <= int(limit)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

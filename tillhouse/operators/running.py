@@ -72,8 +72,8 @@ def with_running(
     should be stored or cheap to compute.
     """
     key = F.struct(*partition_by, *order_by)
-    cuts = _cuts(rows, key)
-    ranged = rows.withColumn("_range", _range_of(key, cuts))
+    cuts, depth = _cuts(rows, key)
+    ranged = _with_range(rows, key, cuts, depth)
     piece = [*partition_by, "_range"]
 
     divided = ranged
@@ -112,8 +112,8 @@ def with_dense_key(rows: DataFrame, name: str, order_by: str, after: int = 0) ->
     return counted.select((F.col(name) + after + 1).alias(name), *rows.columns)
 
 
-def _cuts(rows: DataFrame, key: Column) -> Column:
-    """Sampled keys as a constant search tree: the median, then both quartiles, and so on."""
+def _cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
+    """A constant search tree of sampled keys (the median, both quartiles, ...) and its depth."""
     count = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(count / ROWS_PER_RANGE, RANGES_PER_CORE * cores), MAX_RANGES)
@@ -130,11 +130,14 @@ def _cuts(rows: DataFrame, key: Column) -> Column:
     )
     tree = "[" + ",".join(f"[{level}]" for level in levels) + "]"
     key_type = keys.schema["key"].dataType.simpleString()
-    return F.from_json(F.lit(tree), f"array<array<{key_type}>>", _JSON_OPTIONS)
+    return F.from_json(F.lit(tree), f"array<array<{key_type}>>", _JSON_OPTIONS), depth
 
 
-def _range_of(key: Column, cuts: Column) -> Column:
-    def descend(node: Column, level: Column) -> Column:
-        return 2 * node + F.when(key >= F.get(level, node), 1).otherwise(0)
-
-    return F.aggregate(cuts, F.lit(0), descend)
+def _with_range(rows: DataFrame, key: Column, cuts: Column, depth: int) -> DataFrame:
+    """Find each row's ``_range`` by binary search, one compiled projection per level."""
+    searched = rows.withColumns({"_key": key, "_cuts": cuts, "_node": F.lit(0)})
+    for level in range(depth):
+        step = F.expr(f"2 * _node + if(_key >= _cuts[{level}][_node], 1, 0)")
+        searched = searched.withColumn("_node", step)
+    # The generator keeps the optimizer from ever expanding the levels into one expression.
+    return searched.select(*rows.columns, F.explode(F.array("_node")).alias("_range"))

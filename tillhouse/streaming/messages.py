@@ -41,7 +41,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         {name: payment[name] for name in PAYMENT_COLUMNS}
     )
     events = silver.standardize_payments(silver.with_created_time(raw), *messages.columns, accepted)
-    on_time = F.col("published_at") <= F.col("created_at") + F.lit(MAX_DELAY)
+    on_time = accepted & (F.col("published_at") <= F.col("created_at") + F.lit(MAX_DELAY))
     return events.select(
         *messages.columns,
         accepted,
