@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.helpers import assert_same_rows, run_sql
-from tillhouse.operators.joins import BROADCAST_SETTING
+from tillhouse.operators.sizes import BROADCAST_SETTING, TINY_SETTING
 from tillhouse.sql_specs import spec, statements
 
 PACKAGES = ("layers", "plans", "quality", "analytics", "risk", "streaming")
@@ -23,6 +23,7 @@ QUERIES = {
 # The odd tables are read as if no table were small enough to broadcast, far from UTC.
 HOSTILE_SETTINGS = {
     BROADCAST_SETTING: "0",
+    TINY_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }

@@ -15,7 +15,12 @@ def _unless_rolled_up(name: str) -> Column:
     return F.when(F.col("rollup_level").bitwiseAND(LEVELS[name]) == 0, F.col(name)).alias(name)
 
 
-def gmv_cube(payments: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
+def gmv_cube(
+    payments: DataFrame,
+    users: DataFrame,
+    merchants: DataFrame,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Payments, exact distinct paying users and GMV for all 16 subsets of the four attributes.
 
     A plain ``cube`` with a distinct count would shuffle every payment 16 times. Here each user's
@@ -24,7 +29,7 @@ def gmv_cube(payments: DataFrame, users: DataFrame, merchants: DataFrame) -> Dat
     day = dates.day_of("created_at")
     trades = merchants.select("merchant_id", "category")
     per_user = (
-        lookup(payments, trades, ["merchant_id"], "payment_id")
+        lookup(payments, trades, ["merchant_id"], "payment_id", sample_from=sample_from)
         .groupBy(
             "user_id",
             F.trunc(day, "month").alias("created_month"),

@@ -3,11 +3,12 @@
 Payments are summed per user before they meet the user master, so a busy user is one row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, metrics, money
 from tillhouse.functions.cleaning import FAILED, SUCCESS, UNKNOWN_COUNTRY
+from tillhouse.functions.parsing import is_filled
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.sources.scratch import materialize
@@ -82,6 +83,44 @@ def cohort_retention(payments: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting(payments: DataFrame) -> DataFrame:
+    """Where each month's paying users come from, and how many of the month before were lost.
+
+    A user with a success is new, retained from the month before, or returned after a pause. A
+    month's paying users are those of the month before, plus new and returned, minus lost ones.
+    """
+    month = F.col("month_start")
+    active = (
+        payments.where(metrics.has_status(SUCCESS) & is_filled(F.col("user_id")))
+        .select("user_id", F.trunc(dates.day_of("created_at"), "month").alias("month_start"))
+        .dropna()
+        .distinct()
+    )
+    # A user has one row per month here.
+    previous = F.lag(month).over(Window.partitionBy("user_id").orderBy(month))
+    pause = F.col("pause")
+    counts = (
+        active.withColumn("pause", dates.month_number(month) - dates.month_number(previous))
+        .groupBy(month)
+        .agg(
+            F.count(F.lit(1)).alias("paying_users"),
+            F.count_if(pause.isNull()).alias("new_users"),
+            F.count_if(pause == 1).alias("retained_users"),
+            F.count_if(pause > 1).alias("returned_users"),
+        )
+    )
+    counts = materialize(counts)
+    carried = counts.where(month < counts.agg(F.max(month)).scalar()).select(
+        F.add_months(month, 1).alias("month_start"), F.col("paying_users").alias("users_before")
+    )
+    return (
+        counts.join(carried, "month_start", "full")
+        .fillna(0)
+        .withColumn("lost_users", F.col("users_before") - F.col("retained_users"))
+        .drop("users_before")
+    )
+
+
 def cross_border_flows(payments: DataFrame, users: DataFrame) -> DataFrame:
     """Volume, failure rate and GMV from each home country to each country of payment."""
     per_user = payments.groupBy("user_id", F.col("country_code").alias("payment_country")).agg(

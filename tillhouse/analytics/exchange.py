@@ -15,16 +15,18 @@ def daily_country_gmv(
     merchants: DataFrame,
     currencies: DataFrame,
     periods: DataFrame,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """GMV per day and country at the rates of the days paid, with nothing computed in advance.
 
     Successes without a rate, and those whose user, merchant or currency is not in its master,
     are counted beside it.
     """
-    successes = rows = payments.where(metrics.has_status(SUCCESS))
+    rows = payments.where(metrics.has_status(SUCCESS))
+    sample_from = rows if sample_from is None else sample_from
     for master, party in ((users, "user"), (merchants, "merchant")):
         known = master.select(f"{party}_id", F.lit(True).alias(f"has_{party}"))
-        rows = lookup(rows, known, [f"{party}_id"], "payment_id", sample_from=successes)
+        rows = lookup(rows, known, [f"{party}_id"], "payment_id", sample_from=sample_from)
     paid_day = dates.day_of("paid_at").alias("paid_day")
     sums = (
         rows.groupBy(marts.created_day(), "country_code", "currency", paid_day)

@@ -1,10 +1,10 @@
-"""Merchant rankings and alerts. Payments are summed per merchant before any join or sort."""
+"""Merchant rankings, alerts and ledgers. Payments are summed before any join or sort."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, metrics, money
-from tillhouse.functions.cleaning import SUCCESS
+from tillhouse.functions.cleaning import REFUNDED, SUCCESS
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.running import count_before, sum_before, with_running
@@ -35,7 +35,7 @@ def concentration(payments: DataFrame, merchants: DataFrame) -> DataFrame:
         .withColumn("gmv_usd", money.or_zero(gmv))
     )
     ahead = {"merchants_ahead": count_before(), "gmv_ahead": sum_before(gmv)}
-    ranked = with_running(totals.withColumn("descending", -gmv), ahead, ["descending", "merchant_id"])
+    ranked = with_running(totals.withColumn("falling", -gmv), ahead, ["falling", "merchant_id"])
     cumulative = (F.col("gmv_ahead") + gmv).cast(money.TOTAL)
     overall = totals.agg(F.sum(gmv).cast("double")).scalar()
     return ranked.select(
@@ -79,7 +79,7 @@ def weekly_drops(
         .where(next_gmv * 100 < gmv * (100 - max_drop_pct))
         .where(monday >= weeks.agg(F.min("first_day")).scalar())
         .where(F.date_add(monday, 13) <= weeks.agg(F.max("last_day")).scalar())
-        .join(known, "merchant_id", "left_semi")
+        .join(known, "merchant_id")
         .select(
             "merchant_id",
             F.date_add(monday, 7).alias("week_start"),
@@ -88,3 +88,28 @@ def weekly_drops(
             money.relative_change(next_gmv, gmv).alias("gmv_wow_pct"),
         )
     )
+
+
+def daily_ledger(payments: DataFrame, merchants: DataFrame) -> DataFrame:
+    """What each known merchant took and paid back per day, and its balance at the day's end.
+
+    Money moves when it settles, so entries are dated by ``paid_at``, or by ``created_at`` where
+    that is missing. A negative balance is money that the merchant owes.
+    """
+    booked_on = F.coalesce(dates.day_of("paid_at"), dates.day_of("created_at"))
+    known = broadcast_if_small(merchants.select("merchant_id"))
+    # A merchant has one row per day here, however busy it is.
+    so_far = Window.partitionBy("merchant_id").orderBy("booked_on")
+    return (
+        payments.where(F.col("status").isin(SUCCESS, REFUNDED) & booked_on.isNotNull())
+        .groupBy("merchant_id", booked_on.alias("booked_on"))
+        .agg(
+            metrics.payments().alias("entries"),
+            F.count_if(F.isnull("amount_usd")).alias("unrated_entries"),
+            metrics.known_gmv().alias("gmv_usd"),
+            metrics.known_refunds().alias("refund_amount_usd"),
+            metrics.known_net_gmv().alias("net_gmv_usd"),
+        )
+        .withColumn("balance_usd", F.sum("net_gmv_usd").over(so_far))
+        .join(known, "merchant_id")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, metrics, money
-from tillhouse.functions.cleaning import REFUNDED, SUCCESS
+from tillhouse.functions.cleaning import PENDING, REFUNDED, SUCCESS
 from tillhouse.functions.parsing import is_filled
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.joins import lookup
@@ -17,7 +17,8 @@ from tillhouse.sources.scratch import materialize
 def order_funnel(payments: DataFrame) -> DataFrame:
     """How orders end, by the method of their first attempt. A refund is not an attempt."""
     is_attempt = ~metrics.has_status(REFUNDED)
-    attempt = F.struct(F.isnull("created_at"), "created_at", "payment_id", "payment_method", "status")
+    in_order = (F.isnull("created_at"), "created_at", "payment_id")
+    attempt = F.struct(*in_order, "payment_method", "status")
     orders = (
         payments.where(is_filled(F.col("order_id")))
         .groupBy("order_id")
@@ -41,6 +42,43 @@ def order_funnel(payments: DataFrame) -> DataFrame:
     )
 
 
+def pending_ageing(payments: DataFrame, bands: Sequence[int] = (0, 2, 8, 31, 91)) -> DataFrame:
+    """Pending payments per method and band of age, which is named by its first day.
+
+    Age counts back from the last day with any payment; undated payments form the null band. A
+    payment is superseded when another attempt has paid its order: it should be cancelled before
+    it settles too, and its money is not counted as outstanding.
+    """
+    is_pending = metrics.has_status(PENDING)
+    narrowed = materialize(
+        payments.select(
+            F.nullif("order_id", F.lit("")).alias("order_id"),
+            "status",
+            "payment_method",
+            dates.day_of("created_at").alias("date_day"),
+            F.when(is_pending, F.col("amount_usd")).alias("amount_usd"),
+        )
+    )
+    waiting = (
+        narrowed.where(is_pending)
+        .groupBy("order_id", "payment_method", "date_day")
+        .agg(metrics.payments().alias("payments"), F.sum("amount_usd").alias("usd"))
+    )
+    paid = narrowed.where(metrics.has_status(SUCCESS)).select("order_id", F.lit(True).alias("paid"))
+    age = F.datediff(narrowed.agg(F.max("date_day")).scalar(), "date_day")
+    band = F.array_max(F.filter(F.lit(list(bands)), lambda first_day: first_day <= F.col("age")))
+    return (
+        waiting.join(paid.distinct(), "order_id", "left")
+        .withColumn("age", age)
+        .groupBy("payment_method", band.alias("min_age_days"))
+        .agg(
+            F.sum("payments").alias("pending_payments"),
+            F.sum(F.nvl2("paid", "payments", F.lit(0))).alias("superseded_payments"),
+            money.or_zero(F.sum(F.nvl2("paid", F.lit(0), "usd"))).alias("outstanding_usd"),
+        )
+    )
+
+
 def match_refunds(payments: DataFrame) -> DataFrame:
     """Tie each refund to the payment it reverses, and flag refunds beyond what was paid.
 
@@ -98,10 +136,11 @@ def settlement_percentiles(
     payments. Successes whose times are missing or had to be repaired are left out.
     """
     wait, count = F.col("wait"), F.col("count")
+    seconds = dates.whole_seconds(F.col("paid_at") - F.col("created_at"))
     histogram = materialize(
         payments.where(metrics.has_status(SUCCESS) & ~F.col("paid_at_corrected"))
         .dropna(subset=["created_at", "paid_at"])
-        .groupBy("payment_method", F.timestamp_diff("SECOND", "created_at", "paid_at").alias("wait"))
+        .groupBy("payment_method", seconds.alias("wait"))
         .count()
     )
     totals = histogram.groupBy("payment_method").agg(F.sum(count).alias("payments"))

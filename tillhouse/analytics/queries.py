@@ -13,7 +13,7 @@ from tillhouse.analytics import (
     trends,
 )
 from tillhouse.layers import queries as built
-from tillhouse.plans.models import STAR, Models
+from tillhouse.plans.models import Models
 from tillhouse.session import run_concurrently
 
 
@@ -23,7 +23,7 @@ def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def report_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the raw payments and of the stored fact."""
-    models = Models.over(spark, data_dir).build(STAR)
+    models = built.stored_star(spark, data_dir)
     return reports.raw_and_fact_counts(*models.get("bronze_payments", "fct_payments"))
 
 
@@ -56,7 +56,8 @@ def daily_country_gmv_from_summary(spark: SparkSession, data_dir: str) -> DataFr
 def daily_country_gmv_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily GMV per country at the rates of the days paid, without any stored model."""
     masters = ("silver_users", "silver_merchants", "dim_currency", "dim_currency_rate")
-    return exchange.daily_country_gmv(*_read(spark, data_dir, "silver_payments", *masters))
+    raw, *inputs = _read(spark, data_dir, "bronze_payments", "silver_payments", *masters)
+    return exchange.daily_country_gmv(*inputs, sample_from=raw)
 
 
 def monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,11 @@ def daily_kpi_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.calendar_kpi(*_read(spark, data_dir, "priced_payments"))
 
 
+def gmv_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each country's GMV moved from month to month: traffic, conversion or order value."""
+    return trends.gmv_drivers(*_read(spark, data_dir, "priced_payments"))
+
+
 def fx_unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successes that find no rate for the day paid."""
     inputs = _read(spark, data_dir, "silver_payments", "dim_currency_rate")
@@ -83,8 +89,9 @@ def fx_impact_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_gmv_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV by month, weekend, trade and tier, with all subtotals."""
-    inputs = _read(spark, data_dir, "priced_payments", "silver_users", "silver_merchants")
-    return cube.gmv_cube(*inputs)
+    masters = ("silver_users", "silver_merchants")
+    raw, *inputs = _read(spark, data_dir, "bronze_payments", "priced_payments", *masters)
+    return cube.gmv_cube(*inputs, sample_from=raw)
 
 
 def top_merchants_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +109,11 @@ def merchant_weekly_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     return merchants.weekly_drops(*_read(spark, data_dir, "priced_payments", "silver_merchants"))
 
 
+def merchant_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's daily sales and refunds with the balance that they add up to."""
+    return merchants.daily_ledger(*_read(spark, data_dir, "priced_payments", "silver_merchants"))
+
+
 def cross_border_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments between users' home countries and the countries that they pay in."""
     return customers.cross_border_flows(*_read(spark, data_dir, "priced_payments", "silver_users"))
@@ -112,6 +124,11 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(*_read(spark, data_dir, "priced_payments", "silver_users"))
 
 
+def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's paying users as new, retained or returned, and how many were lost."""
+    return customers.growth_accounting(*_read(spark, data_dir, "silver_payments"))
+
+
 def user_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, spend and preferred method of each user."""
     return customers.payment_profiles(*_read(spark, data_dir, "priced_payments", "silver_users"))
@@ -128,6 +145,11 @@ def order_payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_funnel(*_read(spark, data_dir, "silver_payments"))
 
 
+def pending_payment_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much money is still pending with each method, and for how long."""
+    return orders.pending_ageing(*_read(spark, data_dir, "priced_payments"))
+
+
 def refund_original_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the payment that it reverses."""
     return orders.match_refunds(*_read(spark, data_dir, "silver_payments"))

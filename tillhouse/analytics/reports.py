@@ -9,6 +9,26 @@ from pyspark.sql import functions as F
 from tillhouse.functions import metrics, money
 from tillhouse.layers.rates import DAILY_RATE, FIXED_LATEST
 
+# Stored tables have no order. For reading, marts are sorted by these columns; "-" is descending.
+READING_ORDER = {
+    "daily_payment_summary": ("date_day", "country_code", "currency"),
+    "daily_kpi": ("date_day",),
+    "payment_funnel": ("-payments", "status"),
+    "channel_failure_rate": ("-failure_rate", "payment_method"),
+    "refund_rate_by_merchant_category": ("-refund_rate", "category"),
+    "gmv_by_country": ("-net_gmv_usd", "country_code"),
+    "vip_gmv_summary": ("vip_level",),
+    "currency_rate_impact": ("rate_strategy",),
+}
+
+
+def reading_order(mart: str) -> list[Column]:
+    """The sort order in which a mart is shown; nulls come last."""
+    return [
+        F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
+        for name in READING_ORDER[mart]
+    ]
+
 
 def _ranked(mart: DataFrame, order_by: Sequence[Column | str], top: int | None = None) -> DataFrame:
     """Number the few rows of a mart, or its ``top`` ones."""
@@ -40,13 +60,13 @@ def latest_kpi(kpi: DataFrame, days: int = 3) -> DataFrame:
 def channel_ranking(channels: DataFrame) -> DataFrame:
     """The payment methods from the least to the most reliable."""
     shown = channels.select("payment_method", "total_payments", "failure_rate")
-    return _ranked(shown, [F.desc_nulls_last("failure_rate"), "payment_method"])
+    return _ranked(shown, reading_order("channel_failure_rate"))
 
 
 def top_countries(countries: DataFrame, count: int = 5) -> DataFrame:
     """The countries with the highest net GMV."""
     shown = countries.select("country_code", "gmv_usd", "net_gmv_usd")
-    return _ranked(shown, [F.desc_nulls_last("net_gmv_usd"), "country_code"], count)
+    return _ranked(shown, reading_order("gmv_by_country"), count)
 
 
 def audit_and_fx(audit: DataFrame, rate_impact: DataFrame) -> DataFrame:

@@ -1,0 +1,15 @@
+WITH monthly AS (
+    SELECT country_code, date_trunc('month', date_day)::DATE AS month_start,
+           count(*) AS attempts, sum(succeeded) AS successes,
+           ifnull(sum(earned), 0) AS gmv, gmv::VARCHAR::DOUBLE AS usd
+    FROM priced_payments
+    GROUP BY country_code, month_start
+)
+SELECT m.country_code, m.month_start, m.gmv AS gmv_usd, p.gmv AS gmv_prev_month,
+       p.usd * m.attempts / p.attempts - p.usd AS traffic_effect_usd,
+       p.usd * m.successes / p.successes - p.usd * m.attempts / p.attempts AS conversion_effect_usd,
+       m.usd - p.usd * m.successes / p.successes AS order_value_effect_usd
+FROM monthly AS m
+JOIN monthly AS p
+    ON p.country_code = m.country_code AND p.month_start + INTERVAL 1 MONTH = m.month_start
+WHERE p.successes > 0

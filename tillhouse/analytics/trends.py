@@ -65,3 +65,38 @@ def calendar_kpi(payments: DataFrame) -> DataFrame:
             "gmv_wow_pct": money.relative_change(gmv, earlier(7)),
         }
     )
+
+
+def gmv_drivers(payments: DataFrame) -> DataFrame:
+    """Split each country's change in GMV against the month before into three causes.
+
+    GMV is attempts times success rate times order value. The three are changed one after the
+    other, in that order, so their effects add up to the whole change. Only months that follow a
+    month with successes have a row.
+    """
+    figures = F.struct(
+        metrics.payments().alias("attempts"),
+        metrics.payments(SUCCESS).alias("successes"),
+        metrics.known_gmv().alias("gmv"),
+    )
+    # A country has one row per month here.
+    by_month = Window.partitionBy("country_code").orderBy(dates.month_number(F.col("month_start")))
+    months = (
+        payments.dropna(subset=["created_at"])
+        .groupBy("country_code", F.trunc(dates.day_of("created_at"), "month").alias("month_start"))
+        .agg(figures.alias("now"))
+        .withColumn("then", F.first("now").over(by_month.rangeBetween(-1, -1)))
+        .where(F.col("then.successes") > 0)
+    )
+    before, after = F.col("then.gmv").cast("double"), F.col("now.gmv").cast("double")
+    with_new_traffic = before * F.col("now.attempts") / F.col("then.attempts")
+    with_new_conversion = before * F.col("now.successes") / F.col("then.successes")
+    return months.select(
+        "country_code",
+        "month_start",
+        F.col("now.gmv").alias("gmv_usd"),
+        F.col("then.gmv").alias("gmv_prev_month"),
+        (with_new_traffic - before).alias("traffic_effect_usd"),
+        (with_new_conversion - with_new_traffic).alias("conversion_effect_usd"),
+        (after - with_new_conversion).alias("order_value_effect_usd"),
+    )

@@ -1,21 +1,24 @@
 """Build, maintain, check and query a payments warehouse."""
 
 import argparse
+import datetime
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.reports import REPORTS
-from tillhouse.layers import bronze
-from tillhouse.plans import deliveries, full_run, incremental, maintenance
-from tillhouse.plans.models import BRONZE_VIEWS, MODELS, Models
-from tillhouse.quality import suite
+from tillhouse import jobs
+from tillhouse.analytics import reports
+from tillhouse.layers import bronze, rates
+from tillhouse.plans import deliveries, documentation, full_run, incremental, maintenance
+from tillhouse.plans.catalog import BRONZE_VIEWS, FULL_BUILD, MODELS
+from tillhouse.plans.models import Models
+from tillhouse.quality import audits, suite
 from tillhouse.session import build_session
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import bursts, dashboards, landing, retries
+from tillhouse.streaming import bursts, dashboards, landing, raw_files, retries
 
 FEED_JOBS = {
     "minute_kpi": dashboards.start_minute_kpi,
@@ -26,6 +29,7 @@ FEED_JOBS = {
     "retry_matching": retries.start_retry_matching,
 }
 
+# The console shows this many rows; the stored tables are always whole.
 SHOWN_ROWS = 100
 
 
@@ -48,8 +52,10 @@ def _verdict(outcome: suite.Outcome) -> int:
 
 def _run(models: Models, args: argparse.Namespace) -> int:
     """load the CSV sources, build every layer and run the quality checks"""
-    run = full_run.run_warehouse(models.warehouse, args.source, args.skip_checks, args.run_id)
-    _show(run.models.inventory())
+    run = full_run.run_warehouse(
+        models.warehouse, args.source, args.skip_checks, args.run_id, models.rate_strategy
+    )
+    _show(run.models.inventory().orderBy("layer", "model_name"))
     return _verdict(run.checks) if run.checks else 0
 
 
@@ -58,14 +64,20 @@ def _load(models: Models, args: argparse.Namespace) -> None:
     _show(bronze.load_report(models.spark, bronze.load_export(models.warehouse, args.source)))
 
 
+def _land_files(models: Models, args: argparse.Namespace) -> None:
+    """land the CSV files of outside processors and show the lines that went to quarantine"""
+    bronze.land_payment_files(models.warehouse, _read(models, "payment_files", args.files))
+    _show(bronze.quarantined_lines(models.warehouse))
+
+
 def _build(models: Models, args: argparse.Namespace) -> None:
-    """store the named models"""
-    models.build(args.models)
+    """store the models, all or some, from the raw tables that are there"""
+    models.build(args.only or FULL_BUILD)
 
 
 def _rebuild(models: Models, args: argparse.Namespace) -> None:
     """rebuild everything that depends on a model"""
-    print("Rebuilt:", ", ".join(models.rebuild_dependents(args.model)) or "nothing")
+    print("Rebuilt:", ", ".join(maintenance.rebuild_downstream(models, args.model)) or "nothing")
 
 
 def _check(models: Models, _: argparse.Namespace) -> int:
@@ -73,37 +85,63 @@ def _check(models: Models, _: argparse.Namespace) -> int:
     return _verdict(suite.run_checks(models))
 
 
+def _failures(models: Models, args: argparse.Namespace) -> None:
+    """store and show the rows that fail one check"""
+    _show(suite.store_failures(models, suite.Check(args.model, args.check, args.column)))
+
+
 def _report(models: Models, args: argparse.Namespace) -> None:
     """show reports from the stored marts"""
-    for name in args.only or REPORTS:
-        report, inputs = REPORTS[name]
+    for name in args.only or reports.REPORTS:
+        report, inputs = reports.REPORTS[name]
         print(name)
         _show(report(*models.get(*inputs)))
 
 
+def _show_model(models: Models, args: argparse.Namespace) -> None:
+    """show the first rows of a model, a mart in its reading order"""
+    rows = models[args.model]
+    is_ordered = args.model in reports.READING_ORDER
+    _show(rows.orderBy(*reports.reading_order(args.model)) if is_ordered else rows)
+
+
 def _sql(models: Models, args: argparse.Namespace) -> None:
     """run a Spark SQL query; every stored table is a view of its plain name"""
     full_run.register_views(models.warehouse)
     _show(models.spark.sql(args.query))
 
 
+def _docs(models: Models, _: argparse.Namespace) -> None:
+    """print the data dictionary of the stored models as Markdown"""
+    print(documentation.data_dictionary(models))
+
+
+def _analyze(models: Models, args: argparse.Namespace) -> None:
+    """compute an analysis and store it in the analytics namespace"""
+    _show(jobs.run_analysis(models, args.name))
+
+
+def _predict(models: Models, args: argparse.Namespace) -> None:
+    """learn from the days before a cutoff and store the predictions from then on"""
+    _show(jobs.run_analysis(models, args.name, cutoff=args.cutoff))
+
+
 def _merge(models: Models, args: argparse.Namespace) -> None:
-    """check daily deliveries and merge the clean ones into the fact and the daily summary"""
+    """check daily deliveries and merge the clean ones into the fact and its marts"""
     offered = _read(models, "raw_payment_batches", args.deliveries)
     _show(deliveries.admit_deliveries(models.warehouse, offered).orderBy("delivered_on"))
-    print("Merged:", ", ".join(incremental.merge_into_fact(models)) or "nothing")
-    incremental.refresh_summary(models)
+    print("Merged:", ", ".join(incremental.catch_up(models)) or "nothing")
 
 
 def _update_users(models: Models, args: argparse.Namespace) -> None:
-    """merge user changes into the dimension and fill in the keys of users who came late"""
-    maintenance.upsert_users(models, _read(models, "raw_user_changes", args.changes))
-    maintenance.repair_user_keys(models)
+    """apply user changes to the dimension, its history and the payments of late users"""
+    maintenance.apply_user_changes(models, _read(models, "raw_user_changes", args.changes))
 
 
 def _restate(models: Models, args: argparse.Namespace) -> None:
-    """convert one month of the fact at the exchange rates of its last day"""
+    """convert one month of the fact at the exchange rates of its last day, and renew the marts"""
     maintenance.restate_month(models, args.month)
+    models.rebuild_dependents("fct_payments")
 
 
 def _refresh_rates(models: Models, _: argparse.Namespace) -> None:
@@ -116,25 +154,33 @@ def _stream(models: Models, args: argparse.Namespace) -> None:
     landed = landing.start_landing(models.warehouse, args.feed, args.every)
     if not args.every:
         landed.awaitTermination()
-    jobs = [FEED_JOBS[name](models, args.every) for name in args.only or FEED_JOBS]
+    started = [FEED_JOBS[name](models, args.every) for name in args.only or FEED_JOBS]
     if args.every:
         models.spark.streams.awaitAnyTermination()
     else:
-        for job in jobs:
+        for job in started:
             job.awaitTermination()
 
 
-def lineage() -> str:
-    """The models and what they are built from, as a Mermaid flowchart."""
-    edges = [(table, view) for view, table in BRONZE_VIEWS.items()]
-    edges += [(source, name) for name, model in MODELS.items() for source in model.inputs]
-    return "\n".join(["flowchart LR", *(f"    {source} --> {name}" for source, name in edges)])
+def _stream_files(models: Models, args: argparse.Namespace) -> None:
+    """keep a cleaned payment table current from arriving raw files"""
+    raw_files.start_silver_payments(models.warehouse, args.inbox, args.every).awaitTermination()
+
+
+def _reconcile(models: Models, args: argparse.Namespace) -> None:
+    """store and show every break between the landed feed and the batch export"""
+    messages = landing.landed_messages(models.warehouse)
+    breaks = audits.feed_breaks(models["silver_payments"], messages, args.feed_start)
+    _show(models.warehouse.replace("quality.feed_breaks", breaks))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    parser.set_defaults(rate_strategy=None)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("lineage", help="print the model graph as a Mermaid flowchart")
+    day = {"type": datetime.date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
+    any_model = {"choices": [*BRONZE_VIEWS, *MODELS], "metavar": "model"}
 
     def command(name: str, job: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -142,26 +188,44 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         return options
 
-    run, load = command("run", _run), command("load", _load)
+    run, load, build = command("run", _run), command("load", _load), command("build", _build)
     for options in (run, load):
         options.add_argument("--source", required=True, help="the folder with the CSV sources")
+    for options in (run, build):
+        options.add_argument("--rate-strategy", choices=rates.RATE_STRATEGIES)
     run.add_argument("--skip-checks", action="store_true")
     run.add_argument("--run-id", help="give the id of a stopped run to finish it")
-    command("build", _build).add_argument("models", nargs="+", choices=MODELS, metavar="model")
-    command("rebuild", _rebuild).add_argument(
-        "model", choices=[*BRONZE_VIEWS, *MODELS], metavar="model"
-    )
+    build.add_argument("--only", nargs="+", choices=MODELS, metavar="model")
+    command("land-files", _land_files).add_argument("files", help="Parquet rows with csv_text")
+    command("rebuild", _rebuild).add_argument("model", **any_model)
+
     command("check", _check)
-    command("report", _report).add_argument("--only", nargs="+", choices=REPORTS)
+    failures = command("failures", _failures)
+    failures.add_argument("model", **any_model)
+    failures.add_argument("check", help="a check type such as not_null, or a rule's name")
+    failures.add_argument("column", nargs="?")
+
+    command("report", _report).add_argument("--only", nargs="+", choices=reports.REPORTS)
+    command("show", _show_model).add_argument("model", **any_model)
     command("sql", _sql).add_argument("query")
+    command("docs", _docs)
+    command("analyze", _analyze).add_argument("name", choices=jobs.ANALYSES)
+    predict = command("predict", _predict)
+    predict.add_argument("name", choices=jobs.PREDICTIONS)
+    predict.add_argument("--cutoff", **day)
+
     command("merge", _merge).add_argument("deliveries", help="Parquet rows with delivered_on")
     command("update-users", _update_users).add_argument("changes", help="Parquet user changes")
     command("restate", _restate).add_argument("month", help="YYYY-MM")
     command("refresh-rates", _refresh_rates)
-    stream = command("stream", _stream)
+
+    stream, stream_files = command("stream", _stream), command("stream-files", _stream_files)
     stream.add_argument("feed", help="the folder in which Parquet files of messages arrive")
-    stream.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
     stream.add_argument("--only", nargs="+", choices=FEED_JOBS)
+    stream_files.add_argument("inbox", help="the folder in which Parquet files of payments arrive")
+    for options in (stream, stream_files):
+        options.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
+    command("reconcile", _reconcile).add_argument("--feed-start", **day)
     return parser
 
 
@@ -169,8 +233,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a quality check failed."""
     args = _parser().parse_args(argv)
     if args.command == "lineage":
-        print(lineage())
+        print(documentation.lineage())
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return args.job(Models(Warehouse(build_session(), args.warehouse)), args) or 0
+    warehouse = Warehouse(build_session(), args.warehouse)
+    return args.job(Models(warehouse, rate_strategy=args.rate_strategy), args) or 0

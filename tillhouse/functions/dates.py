@@ -46,11 +46,16 @@ def time_literal(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def since_epoch(unit: str, time: Column) -> Column:
-    """Whole units, such as ``SECOND`` or ``MICROSECOND``, from 1970 to the time."""
-    return F.timestamp_diff(unit, time_literal("1970-01-01"), time)
+def since_epoch(time: Column) -> Column:
+    """The interval from 1970 to the time."""
+    return time - time_literal("1970-01-01")
+
+
+def whole_seconds(interval: Column) -> Column:
+    """The seconds in a difference of times. ``timestampdiff`` would go by the session's zone."""
+    return interval.cast("bigint")
 
 
 def time_slot(time: Column, seconds: int) -> Column:
     """The number of the slot of this length that the time falls in."""
-    return F.floor(since_epoch("SECOND", time) / seconds)
+    return F.floor(whole_seconds(since_epoch(time)) / seconds)

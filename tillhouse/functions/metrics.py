@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.cleaning import FAILED, REFUNDED, SUCCESS
+from tillhouse.functions.reuse import built_once
 
 
+@built_once
 def has_status(status: str) -> Column:
     """Whether the row has this cleaned status."""
     return F.col("status") == status
@@ -30,6 +32,7 @@ def status_counts() -> list[Column]:
     ]
 
 
+@built_once
 def _usd(status: str) -> Column:
     return money.total(F.when(has_status(status), F.col("amount_usd")).otherwise(0))
 
@@ -74,16 +77,19 @@ def average(amount: Column, count: Column) -> Column:
     return money.ratio(amount, count, 2)
 
 
+@built_once
 def success_rate() -> Column:
     """Successes over all payments."""
     return rate(payments(SUCCESS), payments())
 
 
+@built_once
 def failure_rate() -> Column:
     """Failures over all payments."""
     return rate(payments(FAILED), payments())
 
 
+@built_once
 def refund_rate() -> Column:
     """Refunds over successes. Refunds are rows of their own, so this can exceed 1."""
     return rate(payments(REFUNDED), payments(SUCCESS))

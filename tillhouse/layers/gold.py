@@ -144,13 +144,16 @@ def fct_payments(
     currencies: DataFrame,
     rate_periods: DataFrame | None = None,
     rate_strategy: str = rates.FIXED_LATEST,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """One fact row per cleaned payment, numbered in the order of ``payment_id``.
 
-    Numbering reads the ids ahead of the rows, so ``payments`` should be a stored table.
+    Ids are sampled ahead of the work. Unless ``payments`` is a stored table, give the raw payments
+    as ``sample_from``.
     """
-    numbered = with_dense_key(payments, "payment_key", "payment_id")
-    return fact_rows(numbered, users, merchants, currencies, rate_periods, rate_strategy, payments)
+    sample_from = payments if sample_from is None else sample_from
+    rows = with_dense_key(payments, "payment_key", "payment_id", sample_from=sample_from)
+    return fact_rows(rows, users, merchants, currencies, rate_periods, rate_strategy, sample_from)
 
 
 def fact_rows(

@@ -6,8 +6,9 @@ numbering the fact first.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers import bronze, gold, marts, rates
-from tillhouse.plans.models import MODELS, STAR, Models
+from tillhouse.layers import bronze, marts, rates
+from tillhouse.plans.catalog import DIMENSIONS, MODELS
+from tillhouse.plans.models import Models
 
 
 def bronze_parse_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,17 +73,24 @@ def dim_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).store("dim_user_history")
 
 
+def stored_star(
+    spark: SparkSession, data_dir: str, rate_strategy: str = rates.FIXED_LATEST
+) -> Models:
+    """A new warehouse with the fact and its keyed dimensions; silver passes through unstored."""
+    models = Models.over(spark, data_dir, rate_strategy=rate_strategy).build(DIMENSIONS)
+    fact = models.derive("fct_payments", sample_from=models["bronze_payments"])
+    models.store("fct_payments", fact)
+    return models
+
+
 def fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment fact at fixed exchange rates."""
-    return Models.over(spark, data_dir).build(STAR)["fct_payments"].drop(gold.MONTH)
+    return stored_star(spark, data_dir).read("fct_payments")
 
 
 def fct_payments_daily_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment fact at the exchange rate of the day paid."""
-    inputs = MODELS["fct_payments"].inputs
-    models = Models.over(spark, data_dir).build(inputs)
-    fact = gold.fct_payments(*models.get(*inputs, "dim_currency_rate"), rates.DAILY_RATE)
-    return models.store("fct_payments", fact).drop(gold.MONTH)
+    return stored_star(spark, data_dir, rates.DAILY_RATE).read("fct_payments")
 
 
 def _priced_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,7 +100,7 @@ def _priced_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def daily_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and money per day, country and currency."""
-    return _priced_mart(spark, data_dir, "daily_payment_summary").drop(gold.MONTH)
+    return _priced_mart(spark, data_dir, "daily_payment_summary")
 
 
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,40 @@
 """Silver: typed, standardized and deduplicated rows, with flags for what cleaning changed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import cleaning
 from tillhouse.functions.parsing import read_date, read_flag, read_time
+from tillhouse.functions.reuse import built_once
 from tillhouse.operators.dedup import drop_repeats
 from tillhouse.sources.schemas import PAYMENT_COLUMNS
 
+Rule = Callable[[Column], Column]
+
+
+@built_once
+def _cleaned(name: str, rule: Rule) -> Column:
+    return rule(F.col(name))
+
+
+def _apply_rules(raw: DataFrame, **rules: Rule) -> DataFrame:
+    return raw.withColumns({name: _cleaned(name, rule) for name, rule in rules.items()})
+
 
 def with_created_time(raw: DataFrame) -> DataFrame:
     """Add ``created_time``, the parsed ``created_at``, for deduplication and cleaning to share."""
-    return raw.withColumn("created_time", read_time(F.col("created_at")))
+    return raw.withColumn("created_time", _cleaned("created_at", read_time))
 
 
-def precedence() -> list[Column]:
+@built_once
+def precedence() -> tuple[Column, ...]:
     """Which of a payment's raw rows counts: the earliest, then the one with the smallest values.
 
     Every column takes part, so the choice never depends on the order in which rows arrive.
     """
-    return [F.asc_nulls_last(name) for name in ("created_time", *PAYMENT_COLUMNS[1:])]
+    return tuple(F.asc_nulls_last(name) for name in ("created_time", *PAYMENT_COLUMNS[1:]))
 
 
 def winning_rows(raw: DataFrame) -> DataFrame:
@@ -27,13 +42,13 @@ def winning_rows(raw: DataFrame) -> DataFrame:
     return drop_repeats(with_created_time(raw), "payment_id", precedence())
 
 
-def standardize_payments(rows: DataFrame, *keep: Column | str) -> DataFrame:
-    """Clean raw payments that have a ``created_time``, value by value; ``keep`` is appended."""
+@built_once
+def _payment_columns() -> tuple[Column | str, ...]:
     raw = {name: F.col(name) for name in PAYMENT_COLUMNS}
     status = cleaning.status(raw["status"])
     created_at, paid_at = F.col("created_time"), F.col("paid_time")
     is_reversed = cleaning.is_reversed(created_at, paid_at)
-    return rows.withColumn("paid_time", read_time(raw["paid_at"])).select(
+    return (
         "payment_id",
         "order_id",
         "user_id",
@@ -50,10 +65,15 @@ def standardize_payments(rows: DataFrame, *keep: Column | str) -> DataFrame:
         is_reversed.alias("paid_at_corrected"),
         cleaning.is_blank(raw["country_code"]).alias("country_filled"),
         raw["amount"].isNull().alias("amount_filled"),
-        *keep,
     )
 
 
+def standardize_payments(rows: DataFrame, *keep: Column | str) -> DataFrame:
+    """Clean raw payments that have a ``created_time``, value by value; ``keep`` is appended."""
+    timed = rows.withColumn("paid_time", _cleaned("paid_at", read_time))
+    return timed.select(*_payment_columns(), *keep)
+
+
 def silver_payments(raw: DataFrame) -> DataFrame:
     """One cleaned row per payment."""
     return standardize_payments(winning_rows(raw))
@@ -61,45 +81,34 @@ def silver_payments(raw: DataFrame) -> DataFrame:
 
 def silver_users(raw: DataFrame) -> DataFrame:
     """The typed user master. Further columns, such as those of a change, pass through."""
-    return raw.withColumns(
-        {
-            "country_code": cleaning.country_code(F.col("country_code")),
-            "vip_level": cleaning.vip_level(F.col("vip_level")),
-            "registered_at": read_time(F.col("registered_at")),
-            "is_active": read_flag(F.col("is_active")),
-        }
+    return _apply_rules(
+        raw,
+        country_code=cleaning.country_code,
+        vip_level=cleaning.vip_level,
+        registered_at=read_time,
+        is_active=read_flag,
     )
 
 
 def silver_merchants(raw: DataFrame) -> DataFrame:
     """The typed merchant master; ids and names stay as they are."""
-    return raw.withColumns(
-        {
-            "category": cleaning.category(F.col("category")),
-            "country_code": cleaning.country_code(F.col("country_code")),
-            "created_at": read_time(F.col("created_at")),
-            "is_active": read_flag(F.col("is_active")),
-        }
+    return _apply_rules(
+        raw,
+        category=cleaning.category,
+        country_code=cleaning.country_code,
+        created_at=read_time,
+        is_active=read_flag,
     )
 
 
 def silver_currencies(raw: DataFrame) -> DataFrame:
     """The typed currency master. ``currency_code_raw`` orders codes that cleaning makes equal."""
-    return raw.withColumns(
-        {
-            "currency_code": cleaning.code(F.col("currency_code")),
-            "to_usd_rate": cleaning.exchange_rate(F.col("to_usd_rate")),
-            "currency_code_raw": F.col("currency_code"),
-        }
-    )
+    kept = raw.withColumn("currency_code_raw", F.col("currency_code"))
+    return _apply_rules(kept, currency_code=cleaning.code, to_usd_rate=cleaning.exchange_rate)
 
 
 def silver_currency_rates(raw: DataFrame) -> DataFrame:
     """The typed rate snapshots; repeated and unreadable rows all stay."""
-    return raw.withColumns(
-        {
-            "currency_code": cleaning.code(F.col("currency_code")),
-            "rate_date": read_date(F.col("rate_date")),
-            "to_usd_rate": cleaning.exchange_rate(F.col("to_usd_rate")),
-        }
+    return _apply_rules(
+        raw, currency_code=cleaning.code, rate_date=read_date, to_usd_rate=cleaning.exchange_rate
     )

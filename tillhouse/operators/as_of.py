@@ -25,7 +25,7 @@ def as_of_join(
     # The least of these is the latest state: dated before undated, then by falling time.
     candidate = F.struct(
         F.isnull(time).alias("undated"),
-        (-since_epoch("MICROSECOND", F.col(time))).alias("age"),
+        (-since_epoch(F.col(time))).alias("age"),
         F.struct(*(column for column in states.columns if column not in on)).alias("state"),
     )
     offers = states.dropna(subset=list(on)).select(*on, time, candidate.alias("_candidate"))

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import input_bytes, is_small
+from tillhouse.operators.sizes import input_bytes, is_small, is_tiny
 from tillhouse.sources.scratch import materialize
 
-# The input sizes at which it pays to look for the repeated keys first. Smaller tables are sorted
-# in no time, and in larger ones even the repeated keys are too many to broadcast.
-PROBED_BYTES = range(16 * 1024**2, 64 * 1024**3)
+# In a larger table even the repeated keys are too many to broadcast, so they are not looked for.
+MAX_PROBED_BYTES = 32 * 1024**3
 
 
 def top_per_key(
@@ -39,7 +38,7 @@ def drop_repeats(rows: DataFrame, key: str, order_by: Sequence[Column | str]) ->
     and sorted, and all others pass straight through. A hash collision merely sends a single row
     the long way.
     """
-    if input_bytes(rows) not in PROBED_BYTES:
+    if is_tiny(rows) or input_bytes(rows) > MAX_PROBED_BYTES:
         return first_per_key(rows, [key], order_by)
     counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
     hashes = materialize(counts.where(F.col("count") > 1).select("_hash"))

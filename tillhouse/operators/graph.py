@@ -12,6 +12,8 @@ from tillhouse.sources.scratch import materialize
 
 # Once contraction has left no more edges than this, a single task labels the remainder.
 REMAINDER_EDGES = 100_000
+# Scores are stored this often, so a lost executor never sets a diffusion back to its start.
+ITERATIONS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
@@ -89,7 +91,7 @@ def diffuse(
 
     One side's scores depend only on the other's. Sending the scores of two iterations together,
     back and forth, therefore crosses the edges once per iteration instead of twice. A hub's
-    edges are salted by its known degree, and the shuffled edges are reused by every pass.
+    edges are salted by its known degree, and the shuffled edges are reused between checkpoints.
     """
     sides = (left, right)
     ids = [side.columns[0] for side in sides]
@@ -109,8 +111,9 @@ def diffuse(
     def send(scores: DataFrame, source: int) -> DataFrame:
         sender, receiver = ids[source], ids[1 - source]
         salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias(f"{sender}_salt")
+        copies = scores.select(sender, salt, "previous", "score")
         means = (
-            salted.join(scores.select(sender, salt, "previous", "score"), [sender, f"{sender}_salt"])
+            salted.join(copies, [sender, f"{sender}_salt"])
             .groupBy(receiver)
             .agg(F.avg("previous").alias("previous"), F.avg("score").alias("score"))
         )
@@ -120,7 +123,8 @@ def diffuse(
     scores = left.withColumns({"previous": F.lit(None).cast("double"), "score": F.col("own_share")})
     for iteration in range(iterations):
         scores = send(scores, iteration % 2)
-    scores = materialize(scores)
+        if (iterations - iteration - 1) % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
     finished = scores.drop("previous")
     opposite = send(scores, iterations % 2).drop("score").withColumnRenamed("previous", "score")
     return (opposite, finished) if iterations % 2 else (finished, opposite)

@@ -7,33 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import is_small
 from tillhouse.sources.scratch import materialize
 
-# The most that the files behind a broadcast side may hold; a session setting can change it.
-BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
-BROADCAST_BYTES = 32 * 1024**2
-
 ROWS_PER_SALT = 100_000
 SAMPLED_ROWS_PER_SALT = 50
 MAX_SALTS = 100_000
 MAX_HOT_KEYS = 10_000
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all the files that the rows are read from, as Spark has listed them.
-
-    A source of unknown size counts as larger than any limit.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether a projection, filter or aggregate of stored rows is sure to fit a broadcast."""
-    limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
-    return input_bytes(table) <= int(limit)
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a small join side for broadcast; a large one is left to a shuffle."""
     return F.broadcast(table) if is_small(table) else table

@@ -1,9 +1,9 @@
 """Running aggregates over an order, without sorting a whole table or a hot group in one task.
 
 A plain window puts each of its partitions into a single task. Here the order is first cut into
-ranges of about equal size. Each range is scanned on its own, and one total per range carries
-the result over the cuts. A row's range follows from its values alone, so a task that is run
-again after a failure produces the same rows.
+ranges of about equal size, one per task. Each range is scanned on its own, and one total per range
+carries the result over the cuts. The cuts are constants of the plan, unlike those of
+``repartitionByRange``, so a task that is run again after a failure gets the same rows.
 """
 
 import math
@@ -13,10 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 500_000
-RANGES_PER_CORE = 8
+from tillhouse.operators.sizes import is_tiny
+
+# Every core gets a range as long as each has the least number of rows; more are cut at the most.
+MIN_ROWS_PER_RANGE = 25_000
+MAX_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 2**17
-SAMPLES_PER_RANGE = 8
+SAMPLES_PER_RANGE = 200
+MAX_SAMPLES = 1_000_000
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -64,80 +68,95 @@ def with_running(
     aggregates: Mapping[str, Running],
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per running aggregate, in ascending order with nulls first.
 
     Rows that are equal in all the named columns stay in one task and have no order among
-    themselves, so end ``order_by`` with a unique column. The rows are read several times and
-    should be stored or cheap to compute.
+    themselves, so end ``order_by`` with a unique column. The cuts are sampled ahead of the work.
+    If the rows are costly to compute, give stored rows with about the same keys as ``sample_from``.
     """
+    if partition_by and is_tiny(rows):
+        return rows.withColumns(
+            {
+                name: each.combine(each.over(each.value, partition_by, order_by), F.lit(None))
+                for name, each in aggregates.items()
+            }
+        )
+
     key = F.struct(*partition_by, *order_by)
-    cuts, depth = _cuts(rows, key)
-    ranged = _with_range(rows, key, cuts, depth)
+    cuts, ranges = _sample_cuts(rows if sample_from is None else sample_from, key)
+    ranged = _with_range(rows, key, cuts, ranges)
     piece = [*partition_by, "_range"]
-
-    divided = ranged
-    if partition_by:
-        group = F.struct(*partition_by)
-        at_cuts = rows.sparkSession.range(1).select(F.inline(F.flatten(cuts)))
-        cut_groups = F.broadcast(at_cuts.select(group.alias("_group")))
-        divided = ranged.join(cut_groups, group == F.col("_group"), "left_semi")
-    # Only groups that a cut runs through carry anything over: at most 2 * MAX_RANGES rows.
-    totals = divided.groupBy(*piece).agg(
-        *(running.aggregate(running.value).alias(name) for name, running in aggregates.items())
-    )
-    carried = totals.select(
-        F.struct(*piece).alias("_piece"),
-        *(
-            running.over(F.col(name), partition_by, ["_range"]).alias(f"_carried_{name}")
-            for name, running in aggregates.items()
-        ),
-    )
-
-    scanned = ranged.withColumns(
-        {name: running.over(running.value, piece, order_by) for name, running in aggregates.items()}
+    scanned = ranged.repartitionById(ranges, "_range").withColumns(
+        {name: each.over(each.value, piece, order_by) for name, each in aggregates.items()}
     )
-    return scanned.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left").select(
+    carried = F.broadcast(_carry_over(ranged, aggregates, partition_by, cuts))
+    return scanned.join(carried, F.struct(*piece) == F.col("_piece"), "left").select(
         *rows.columns,
         *(
-            running.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, running in aggregates.items()
+            each.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+            for name, each in aggregates.items()
         ),
     )
 
 
-def with_dense_key(rows: DataFrame, name: str, order_by: str, after: int = 0) -> DataFrame:
+def with_dense_key(
+    rows: DataFrame, name: str, order_by: str, after: int = 0, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Put a first column that numbers the rows without gaps, starting at ``after + 1``."""
-    counted = with_running(rows, {name: count_before()}, [order_by])
-    return counted.select((F.col(name) + after + 1).alias(name), *rows.columns)
+    counted = with_running(rows, {name: count_before()}, [order_by], sample_from=sample_from)
+    return counted.select((F.col(name) + (after + 1)).alias(name), *rows.columns)
 
 
-def _cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """A constant search tree of sampled keys (the median, both quartiles, ...) and its depth."""
+def _sample_cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
+    """A constant sorted array of keys, and the power of two of ranges into which they cut."""
     count = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(count / ROWS_PER_RANGE, RANGES_PER_CORE * cores), MAX_RANGES)
-    depth = math.ceil(math.log2(ranges))
-    wanted = SAMPLES_PER_RANGE * 2**depth
+    needed = max(2, min(cores, count / MIN_ROWS_PER_RANGE), count / MAX_ROWS_PER_RANGE)
+    ranges = min(2 ** math.ceil(math.log2(needed)), MAX_RANGES)
+    wanted = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES)
 
+    # The keys travel as JSON, which keeps every type exact and makes them a single literal.
     keys = rows.select(key.alias("key"))
     sampled = keys.sample(min(1.0, wanted / count), seed=0).orderBy("key").limit(2 * wanted)
     sample = [text for (text,) in sampled.select(F.to_json("key", _JSON_OPTIONS)).collect()]
     sample = sample or ["{}"]
-    levels = (
-        ",".join(sample[odd * len(sample) // 2**level] for odd in range(1, 2**level, 2))
-        for level in range(1, depth + 1)
-    )
-    tree = "[" + ",".join(f"[{level}]" for level in levels) + "]"
+    cuts = ",".join(sample[index * len(sample) // ranges] for index in range(1, ranges))
     key_type = keys.schema["key"].dataType.simpleString()
-    return F.from_json(F.lit(tree), f"array<array<{key_type}>>", _JSON_OPTIONS), depth
+    return F.from_json(F.lit(f"[{cuts}]"), f"array<{key_type}>", _JSON_OPTIONS), ranges
 
 
-def _with_range(rows: DataFrame, key: Column, cuts: Column, depth: int) -> DataFrame:
-    """Find each row's ``_range`` by binary search, one compiled projection per level."""
-    searched = rows.withColumns({"_key": key, "_cuts": cuts, "_node": F.lit(0)})
-    for level in range(depth):
-        step = F.expr(f"2 * _node + if(_key >= _cuts[{level}][_node], 1, 0)")
-        searched = searched.withColumn("_node", step)
-    # The generator keeps the optimizer from ever expanding the levels into one expression.
-    return searched.select(*rows.columns, F.explode(F.array("_node")).alias("_range"))
+def _with_range(rows: DataFrame, key: Column, cuts: Column, ranges: int) -> DataFrame:
+    """Find each row's ``_range`` by binary search, one compiled projection per step."""
+    searched = rows.withColumns({"_key": key, "_cuts": cuts, "_low": F.lit(0)})
+    stride = ranges
+    while stride := stride // 2:
+        step = F.expr(f"_low + if(_key >= _cuts[_low + {stride - 1}], {stride}, 0)")
+        searched = searched.withColumn("_low", step)
+    # The generator keeps the optimizer from ever expanding the steps into one expression.
+    return searched.select(*rows.columns, F.explode(F.array("_low")).alias("_range"))
+
+
+def _carry_over(
+    ranged: DataFrame, aggregates: Mapping[str, Running], partition_by: Sequence[str], cuts: Column
+) -> DataFrame:
+    """What each ``_piece`` of a group takes over from the group's other ranges.
+
+    Only groups that a cut runs through have any, so there are at most ``2 * MAX_RANGES`` rows.
+    """
+    if partition_by:
+        group = F.struct(*partition_by)
+        at_cuts = ranged.sparkSession.range(0, 1, 1, 1).select(F.inline(cuts))
+        divided = F.broadcast(at_cuts.select(group.alias("_group")))
+        ranged = ranged.join(divided, group == F.col("_group"), "left_semi")
+    totals = ranged.groupBy(*partition_by, "_range").agg(
+        *(each.aggregate(each.value).alias(name) for name, each in aggregates.items())
+    )
+    return totals.select(
+        F.struct(*partition_by, "_range").alias("_piece"),
+        *(
+            each.over(F.col(name), partition_by, ["_range"]).alias(f"_carried_{name}")
+            for name, each in aggregates.items()
+        ),
+    )

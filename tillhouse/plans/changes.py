@@ -1,15 +1,20 @@
 """What newly delivered rows change about the known payments, and how to apply that to a table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.layers import gold, silver
+from tillhouse.functions import dates, metrics, money
+from tillhouse.functions.cleaning import SUCCESS
+from tillhouse.layers import gold, rates, silver
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.plans.catalog import table_of
 from tillhouse.plans.deliveries import DELIVERIES, landed_deliveries
-from tillhouse.plans.models import Models, table_of
+from tillhouse.plans.models import Models
 from tillhouse.sources.schemas import PAYMENT_COLUMNS
-from tillhouse.sources.warehouse import Warehouse, partition_values
+from tillhouse.sources.warehouse import Warehouse
 
 # A new payment, the new image of a known one, and the old image that this one displaces.
 INSERTED, UPDATED, RETIRED = "inserted", "updated", "retired"
@@ -34,7 +39,8 @@ def payment_changes(known: DataFrame, delivered: DataFrame) -> DataFrame:
     ids = broadcast_if_small(delivered.select("payment_id").distinct())
     rivals = known.join(ids, "payment_id", "left_semi").withColumn("step", F.lit(0))
     rows = rivals.select(*PAYMENT_COLUMNS, "step").union(delivered.select(*PAYMENT_COLUMNS, "step"))
-    best = first_per_key(silver.with_created_time(rows), ["payment_id", "step"], silver.precedence())
+    timed = silver.with_created_time(rows)
+    best = first_per_key(timed, ["payment_id", "step"], silver.precedence())
 
     # By now a payment has at most one row per step.
     ranked = Window.partitionBy("payment_id").orderBy(*silver.precedence(), "step")
@@ -52,12 +58,13 @@ def payment_changes(known: DataFrame, delivered: DataFrame) -> DataFrame:
     return effective.select(*PAYMENT_COLUMNS, "created_time", events).where(step > 0)
 
 
-def apply_changes(warehouse: Warehouse, table: str, changes: DataFrame) -> None:
+def apply_changes(
+    warehouse: Warehouse, table: str, changes: DataFrame, months: Sequence[str]
+) -> None:
     """Upsert one stored change set into a table of payments that is partitioned by month.
 
-    Only months that gain or lose a row are rewritten. Applying the set again changes nothing.
+    Only ``months``, those of the set's rows, are rewritten. Applying it again changes nothing.
     """
-    months = partition_values(changes, gold.MONTH)
     ids = broadcast_if_small(changes.select("payment_id"))
     kept = warehouse.read_partitions(table, months).join(ids, "payment_id", "left_anti")
     added = changes.where(~is_change(RETIRED)).select(*kept.columns)
@@ -75,11 +82,11 @@ def log_changes(models: Models) -> list[str]:
         models.store("silver_payments")
     logged = _logged_deliveries(warehouse)
     waiting = [day for day in landed_deliveries(warehouse) if day not in logged]
-    if not waiting:
+    if logged and not waiting:
         return logged
 
     earlier = warehouse.read_partitions(DELIVERIES, logged).select(*PAYMENT_COLUMNS)
-    position = F.array_position(F.lit(waiting), F.col("delivered_on").cast("string"))
+    position = F.array_position(F.lit(waiting).cast("array<date>"), F.col("delivered_on"))
     delivered = warehouse.read_partitions(DELIVERIES, waiting).withColumn(
         "step", (position + len(logged)).cast("int")
     )
@@ -99,16 +106,50 @@ def read_changes(warehouse: Warehouse, first_step: int, last_step: int) -> DataF
     return warehouse.read_partitions(CHANGE_LOG, map(str, range(first_step, last_step + 1)))
 
 
-def current_payments(models: Models) -> DataFrame:
-    """``silver_payments`` as it stands after all logged deliveries."""
-    payments = models["silver_payments"]
-    steps = len(_logged_deliveries(models.warehouse))
-    if not steps:
-        return payments
-    images = read_changes(models.warehouse, 1, steps).where(~is_change(RETIRED))
-    latest = first_per_key(images, ["payment_id"], [F.desc("step")]).select(*payments.columns)
-    changed = broadcast_if_small(images.select("payment_id"))
-    return payments.join(changed, "payment_id", "left_anti").unionByName(latest)
+def current_payments(
+    models: Models, step: int | None = None, months: Sequence[str] | None = None
+) -> DataFrame:
+    """``silver_payments`` after a step of the log, by default the last, in all or some months."""
+    warehouse = models.warehouse
+    step = len(_logged_deliveries(warehouse)) if step is None else step
+    if months is None:
+        exported = models["silver_payments"]
+    else:
+        exported = warehouse.read_partitions(_BASE, months).drop(gold.MONTH)
+    if not step:
+        return exported
+
+    images = read_changes(warehouse, 1, step).where(~is_change(RETIRED))
+    latest = first_per_key(images, ["payment_id"], [F.desc("step")])
+    if months is not None:
+        latest = gold.with_month(latest).where(F.col(gold.MONTH).isin(list(months)))
+    replaced = broadcast_if_small(images.where(is_change(UPDATED)).select("payment_id"))
+    return exported.join(replaced, "payment_id", "left_anti").union(latest.select(exported.columns))
+
+
+def change_report(models: Models) -> DataFrame:
+    """What each landed delivery changes: payments added and replaced, and GMV at fixed rates.
+
+    ``earliest_day`` is how far back its changes reach, and so which reports are out of date.
+    """
+    warehouse, days = models.warehouse, log_changes(models)
+    delivered = warehouse.read(DELIVERIES).groupBy("delivered_on")
+    logged = rates.priced_payments(read_changes(warehouse, 1, len(days)), models["dim_currency"])
+    delivered_on = F.get(F.lit(days).cast("array<date>"), F.col("step") - 1)
+    sign = F.when(is_change(RETIRED), -1).otherwise(1)
+    effects = logged.groupBy(delivered_on.alias("delivered_on")).agg(
+        F.count_if(is_change(INSERTED)).alias("new_payments"),
+        F.count_if(is_change(UPDATED)).alias("replaced_payments"),
+        F.min(dates.day_of("created_at")).alias("earliest_day"),
+        F.sum(F.when(metrics.has_status(SUCCESS), sign * F.col("amount_usd"))).alias("moved"),
+    )
+    return (
+        delivered.agg(F.count(F.lit(1)).alias("row_count"))
+        .join(effects, "delivered_on", "left")
+        .fillna(0, ["new_payments", "replaced_payments"])
+        .withColumn("gmv_change_usd", money.or_zero("moved"))
+        .drop("moved")
+    )
 
 
 def _logged_deliveries(warehouse: Warehouse) -> list[str]:

@@ -5,7 +5,8 @@ import uuid
 from typing import NamedTuple
 
 from tillhouse.layers import bronze
-from tillhouse.plans.models import BRONZE_VIEWS, Models, run_tag
+from tillhouse.plans.catalog import BRONZE_VIEWS
+from tillhouse.plans.models import Models, run_tag
 from tillhouse.quality import suite
 from tillhouse.sources.schemas import EXPORT_TABLES
 from tillhouse.sources.warehouse import Warehouse
@@ -27,7 +28,11 @@ class Run(NamedTuple):
 
 
 def run_warehouse(
-    warehouse: Warehouse, source_dir: str, skip_checks: bool = False, run_id: str | None = None
+    warehouse: Warehouse,
+    source_dir: str,
+    skip_checks: bool = False,
+    run_id: str | None = None,
+    rate_strategy: str | None = None,
 ) -> Run:
     """Load the sources, build every layer and run the quality checks.
 
@@ -37,7 +42,7 @@ def run_warehouse(
     run_id = run_id or uuid.uuid4().hex[:12]
     log.info("run %s into %s", run_id, warehouse.root)
     loads = _load_once(warehouse, source_dir, run_tag(run_id))
-    models = Models(warehouse).build(run_id=run_id)
+    models = Models(warehouse, rate_strategy=rate_strategy).build(run_id=run_id)
     register_views(warehouse)
     run = Run(run_id, loads, models, None if skip_checks else suite.run_checks(models))
     log.info("run %s %s", run_id, "passed" if run.passed else "failed its checks")

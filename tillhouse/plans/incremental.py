@@ -1,31 +1,25 @@
-"""Bring the fact and the daily summary up to date, delivery by delivery, without a rebuild.
+"""Bring the fact and the marts up to date, delivery by delivery, without a rebuild.
 
 Each table is tagged with the deliveries that it has taken in, so a job that is started again
 goes on with the next one.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import metrics, money
-from tillhouse.functions.cleaning import FAILED, REFUNDED, SUCCESS
 from tillhouse.layers import gold, marts, rates
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.running import with_dense_key
-from tillhouse.plans.changes import (
-    INSERTED,
-    RETIRED,
-    UPDATED,
-    apply_changes,
-    is_change,
-    log_changes,
-    read_changes,
-)
-from tillhouse.plans.models import Models, table_of
+from tillhouse.plans import catalog, changes
+from tillhouse.plans.catalog import table_of
+from tillhouse.plans.changes import INSERTED, RETIRED, UPDATED, is_change
+from tillhouse.plans.deliveries import landed_deliveries
+from tillhouse.plans.models import Models
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import partition_values
 
 log = logging.getLogger(__name__)
@@ -34,104 +28,112 @@ FACT = table_of("fct_payments")
 SUMMARY = table_of("daily_payment_summary")
 
 
+def catch_up(models: Models) -> list[str]:
+    """Bring the fact and every mart built from it up to date; return the days newly merged.
+
+    The fact and the daily summary are changed in place. The other marts cover all days at once
+    and are aggregated anew.
+    """
+    landed = landed_deliveries(models.warehouse)
+    if not landed:
+        return []
+    merged = merge_into_fact(models)
+    refresh_summary(models)
+    others = set(catalog.dependents("fct_payments")) - {"daily_payment_summary"}
+    models.build(others, run_id=f"after-{len(landed)}-deliveries")
+    return merged
+
+
 def merge_into_fact(models: Models) -> list[str]:
     """Merge the outstanding deliveries into the stored fact and return their days.
 
     New payments take the next keys in the order of their ids, replaced ones keep their key even
     when they move to another month, and the calendar grows to cover the new days.
     """
+    warehouse = models.warehouse
 
     def merge(step: int) -> None:
-        changes = read_changes(models.warehouse, step, step)
-        staged = models.warehouse.stage(FACT, f"step-{step}", partial(_as_facts, models, changes))
-        _extend_calendar(models, staged)
-        apply_changes(models.warehouse, FACT, staged)
+        changed = gold.with_month(changes.read_changes(warehouse, step, step))
+        months = partition_values(changed, gold.MONTH)
+        staged = warehouse.stage(FACT, f"step-{step}", partial(_as_facts, models, changed, months))
+        changes.apply_changes(warehouse, FACT, staged, months)
 
-    return _catch_up(models, FACT, merge)
+    days = changes.log_changes(models)
+    if days:
+        _extend_calendar(models, changes.read_changes(warehouse, 1, len(days)))
+    return _apply_outstanding(models, FACT, days, merge)
 
 
 def refresh_summary(models: Models) -> list[str]:
     """Apply the outstanding deliveries to the stored daily summary and return their days.
 
-    Only the days on which a delivery adds or retires a payment are computed anew. They come from
-    silver and the change log as they are, so no payment table has to be rewritten for it.
+    Only the days on which a delivery adds or retires a payment are computed anew, and only their
+    months are read. They come from the fact if it has the delivery, so that the two always agree,
+    and otherwise from silver and the change log at the fixed rates.
     """
     warehouse = models.warehouse
-    exported = models["silver_payments"].withColumn("change", F.lit(INSERTED))
+    days = changes.log_changes(models)
 
     def refresh(step: int) -> None:
-        touched = read_changes(warehouse, step, step).select(marts.created_day()).distinct()
+        changed = gold.with_month(changes.read_changes(warehouse, step, step))
+        months = partition_values(changed, gold.MONTH)
+        if _tag(days[step - 1]) in warehouse.tags(FACT):
+            payments = warehouse.read_partitions(FACT, months)
+        else:
+            cleaned = changes.current_payments(models, step, months)
+            payments = rates.priced_payments(cleaned, models["dim_currency"])
+
         # The calendar bounds the number of days.
-        days = F.broadcast(touched.withColumnRenamed("date_day", "touched"))
+        touched = F.broadcast(changed.select(marts.created_day().alias("touched")).distinct())
         is_touched = F.col("date_day").eqNullSafe(F.col("touched"))
+        payments = payments.select("*", marts.created_day()).join(touched, is_touched, "left_semi")
+        fresh = gold.with_month(marts.daily_payment_summary(payments), "date_day")
+        kept = warehouse.read_partitions(SUMMARY, months).join(touched, is_touched, "left_anti")
+        rows = kept.unionByName(fresh).hint("rebalance", gold.MONTH)
+        warehouse.replace_partitions(SUMMARY, rows, months)
 
-        images = exported.unionByName(read_changes(warehouse, 1, step).drop("step"))
-        images = images.select("*", marts.created_day()).join(days, is_touched, "left_semi")
-        fresh = _net_summary(rates.priced_payments(images, models["dim_currency"]))
+    return _apply_outstanding(models, SUMMARY, days, refresh)
 
-        months = partition_values(gold.with_month(touched, "date_day"), gold.MONTH)
-        kept = warehouse.read_partitions(SUMMARY, months).join(days, is_touched, "left_anti")
-        rows = kept.unionByName(gold.with_month(fresh, "date_day"))
-        warehouse.replace_partitions(SUMMARY, rows.hint("rebalance", gold.MONTH), months)
 
-    return _catch_up(models, SUMMARY, refresh)
+def _tag(day: str) -> str:
+    return f"delivery-{day}"
 
 
-def _catch_up(models: Models, table: str, apply: Callable[[int], None]) -> list[str]:
+def _apply_outstanding(
+    models: Models, table: str, days: Sequence[str], apply: Callable[[int], None]
+) -> list[str]:
     applied = []
-    for step, day in enumerate(log_changes(models), 1):
-        tag = f"delivery-{day}"
-        if tag not in models.warehouse.tags(table):
+    for step, day in enumerate(days, 1):
+        if _tag(day) not in models.warehouse.tags(table):
             apply(step)
-            models.warehouse.tag(table, tag)
+            models.warehouse.tag(table, _tag(day))
             applied.append(day)
             log.info("applied the delivery of %s to %s", day, table)
     return applied
 
 
-def _as_facts(models: Models, changes: DataFrame) -> DataFrame:
-    keys = models.warehouse.read(FACT).select("payment_id", "payment_key")
-    last_key = keys.agg(F.max("payment_key")).first()[0] or 0
-    new = with_dense_key(changes.where(is_change(INSERTED)), "payment_key", "payment_id", last_key)
-    replaced = keys.join(broadcast_if_small(changes.where(is_change(UPDATED))), "payment_id")
+def _as_facts(models: Models, changed: DataFrame, months: Sequence[str]) -> DataFrame:
+    """A change set in the fact's columns; ``months`` are those that its rows enter or leave."""
+    # Keys have no gaps, so the last one is the row count, which Parquet knows without a scan.
+    last_key = models.read("fct_payments").count()
+    new = with_dense_key(changed.where(is_change(INSERTED)), "payment_key", "payment_id", last_key)
+    keys = models.warehouse.read_partitions(FACT, months).select("payment_id", "payment_key")
+    replaced = keys.join(broadcast_if_small(changed.where(is_change(UPDATED))), "payment_id")
 
-    dimensions = models.get("dim_user", "dim_merchant", "dim_currency")
-    facts = gold.fact_rows(new.unionByName(replaced), *dimensions, sample_from=changes)
-    retired = changes.where(is_change(RETIRED)).select("payment_id", "created_at", "change")
+    facts = gold.fact_rows(
+        new.unionByName(replaced),
+        *models.get(*models.catalog["fct_payments"].inputs[1:]),
+        rate_strategy=models.rate_strategy,
+        sample_from=changed,
+    )
+    retired = changed.where(is_change(RETIRED)).select("payment_id", "created_at", "change")
     upserts = facts.withColumn("change", F.lit(UPDATED))
     return gold.with_month(upserts.unionByName(retired, allowMissingColumns=True))
 
 
 def _extend_calendar(models: Models, payments: DataFrame) -> None:
-    table = table_of("dim_date")
-    known = models.warehouse.read(table).select("date_day")
+    known = models.read("dim_date").select("date_day")
     needed = gold.calendar_days(known.union(payments.select(marts.created_day())))
-    models.warehouse.append(table, gold.describe_days(needed.join(known, "date_day", "left_anti")))
-
-
-def _net_summary(images: DataFrame) -> DataFrame:
-    """The daily summary of payment images, in which a retired image cancels its earlier self."""
-    sign = F.when(is_change(RETIRED), -1).otherwise(1)
-
-    def count(condition: Column) -> Column:
-        return F.sum(F.when(condition, sign).otherwise(0))
-
-    def usd(status: str) -> Column:
-        amount = F.when(metrics.has_status(status), F.col("amount_usd")).otherwise(0)
-        return F.when(count(amount.isNotNull()) > 0, money.total(amount * sign))
-
-    total, successes = F.sum(sign), count(metrics.has_status(SUCCESS))
-    return (
-        images.groupBy("date_day", "country_code", "currency")
-        .agg(
-            total.alias("total_payments"),
-            successes.alias("success_payments"),
-            count(metrics.has_status(FAILED)).alias("failed_payments"),
-            count(metrics.has_status(REFUNDED)).alias("refund_payments"),
-            metrics.rate(successes, total).alias("success_rate"),
-            usd(SUCCESS).alias("gmv_usd"),
-            usd(REFUNDED).alias("refund_amount_usd"),
-            money.difference(usd(SUCCESS), usd(REFUNDED)).alias("net_gmv_usd"),
-        )
-        .where(F.col("total_payments") > 0)
-    )
+    missing = materialize(needed.join(known, "date_day", "left_anti"))
+    if not missing.isEmpty():
+        models.warehouse.append(table_of("dim_date"), gold.describe_days(missing))

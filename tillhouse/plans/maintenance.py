@@ -9,13 +9,24 @@ from tillhouse.functions import money
 from tillhouse.layers import gold, rates, silver
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.running import with_dense_key
+from tillhouse.plans import incremental
+from tillhouse.plans.catalog import table_of
 from tillhouse.plans.changes import current_payments
-from tillhouse.plans.models import Models, table_of
+from tillhouse.plans.models import Models
 from tillhouse.sources.schemas import USER_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import partition_values
 
 FACT = table_of("fct_payments")
+USER_CHANGES = "bronze.raw_user_changes"
+
+
+def rebuild_downstream(models: Models, name: str) -> list[str]:
+    """Rebuild and name what depends on a model. Deliveries that had been merged are merged anew."""
+    rebuilt = models.rebuild_dependents(name)
+    if "fct_payments" in rebuilt:
+        incremental.catch_up(models)
+    return rebuilt
 
 
 def refresh_fixed_rates(models: Models) -> list[str]:
@@ -24,14 +35,16 @@ def refresh_fixed_rates(models: Models) -> list[str]:
     A currency without a readable snapshot keeps its rate.
     """
     latest = rates.latest_rates(models["dim_currency_rate"])
-    currencies = models["silver_currencies"]
-    refreshed = (
-        currencies.join(latest, F.col("currency_code") == F.col("currency"), "left")
-        .withColumn("to_usd_rate", F.coalesce("latest_rate", "to_usd_rate"))
-        .select(*currencies.columns)
-    )
-    models.store("silver_currencies", materialize(refreshed))
-    return models.rebuild_dependents("silver_currencies")
+
+    def refresh(currencies: DataFrame) -> DataFrame:
+        return (
+            currencies.join(latest, F.col("currency_code") == F.col("currency"), "left")
+            .withColumn("to_usd_rate", F.coalesce("latest_rate", "to_usd_rate"))
+            .select(*currencies.columns)
+        )
+
+    models.warehouse.rewrite(table_of("silver_currencies"), refresh)
+    return rebuild_downstream(models, "silver_currencies")
 
 
 def restate_month(models: Models, month: str) -> None:
@@ -53,6 +66,16 @@ def restate_month(models: Models, month: str) -> None:
     models.warehouse.replace_partitions(FACT, restated, [month])
 
 
+def apply_user_changes(models: Models, raw_changes: DataFrame) -> None:
+    """Land a delivery of user changes in bronze and renew everything that describes users."""
+    models.warehouse.create(USER_CHANGES, raw_changes.schema)
+    landed = models.warehouse.read(USER_CHANGES)
+    models.warehouse.append(USER_CHANGES, raw_changes.join(landed, "change_id", "left_anti"))
+    upsert_users(models, raw_changes)
+    repair_user_keys(models)
+    models.build(["dim_user_history", "vip_gmv_summary"])
+
+
 def upsert_users(models: Models, raw_changes: DataFrame) -> DataFrame:
     """Merge a delivery of user changes into the stored ``dim_user`` and return it.
 
@@ -64,20 +87,20 @@ def upsert_users(models: Models, raw_changes: DataFrame) -> DataFrame:
     )
     recency = ("last_changed_at", "last_change_id")
     newest = F.max(F.struct(*recency, *USER_COLUMNS[1:]))
-    # The merged rows are kept in the warehouse, so the keys outlive a crash during the replace.
-    merged = models.warehouse.replace(
-        "staging.merged_users",
-        models["dim_user"]
-        .unionByName(changes, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.max("user_key").alias("user_key"), newest.alias("newest"))
-        .select("user_key", "user_id", "newest.*")
-        .select("user_key", *USER_COLUMNS, *recency),
-    )
-    has_key = F.col("user_key").isNotNull()
-    last_key = merged.agg(F.max("user_key")).first()[0] or 0
-    new = with_dense_key(merged.where(~has_key).drop("user_key"), "user_key", "user_id", last_key)
-    return models.store("dim_user", merged.where(has_key).unionByName(new))
+
+    def merge(users: DataFrame) -> DataFrame:
+        unknown = changes.select("user_id").distinct().join(users, "user_id", "left_anti")
+        new_keys = with_dense_key(materialize(unknown), "user_key", "user_id", users.count())
+        return (
+            users.unionByName(changes, allowMissingColumns=True)
+            .unionByName(new_keys, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(F.max("user_key").alias("user_key"), newest.alias("newest"))
+            .select("user_key", "user_id", "newest.*")
+            .select("user_key", *USER_COLUMNS, *recency)
+        )
+
+    return models.warehouse.rewrite(table_of("dim_user"), merge)
 
 
 def repair_user_keys(models: Models) -> DataFrame:
@@ -100,5 +123,6 @@ def repair_user_keys(models: Models) -> DataFrame:
         .join(broadcast_if_small(found.select("payment_id", "found_key")), "payment_id", "left")
         .withColumn("user_key", F.coalesce("user_key", "found_key"))
     )
-    warehouse.replace_partitions(FACT, repaired, months)
+    if months:
+        warehouse.replace_partitions(FACT, repaired, months)
     return orphans.drop(gold.MONTH)

@@ -1,161 +1,95 @@
-"""What each model is built from, and the job that builds and stores them in that order."""
+"""Read, derive and store the models of one warehouse."""
 
 import logging
 import time
 from collections.abc import Callable, Iterable
 from functools import partial, reduce
-from typing import NamedTuple, Self
+from typing import Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.layers import gold, marts, rates, silver
+from tillhouse.layers import gold, rates
+from tillhouse.plans import catalog
+from tillhouse.plans.catalog import BRONZE_VIEWS, FULL_BUILD, MODELS, table_of
 from tillhouse.session import run_concurrently
-from tillhouse.sources.schemas import EXPORT_TABLES, SCHEMAS, read_table
+from tillhouse.sources.constants import constant_rows
+from tillhouse.sources.schemas import read_table
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class Model(NamedTuple):
-    """A table that ``build`` derives from ``inputs``, stored by the month of ``dated_by``."""
-
-    layer: str
-    build: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-    dated_by: str | None = None
-
-
-def _by_name(*models: Model) -> dict[str, Model]:
-    return {model.build.__name__: model for model in models}
-
-
-# Bronze models are views that show a raw table unchanged.
-BRONZE_VIEWS = {table.replace("raw_", "bronze_"): table for table in EXPORT_TABLES}
-
-_FACT = ("fct_payments",)
-
-# Every model comes after its inputs.
-MODELS = _by_name(
-    Model("silver", silver.silver_payments, ("bronze_payments",)),
-    Model("silver", silver.silver_users, ("bronze_users",)),
-    Model("silver", silver.silver_merchants, ("bronze_merchants",)),
-    Model("silver", silver.silver_currencies, ("bronze_currencies",)),
-    Model("silver", silver.silver_currency_rates, ("bronze_currency_rates",)),
-    Model("gold", gold.dim_user, ("silver_users",)),
-    Model("gold", gold.dim_merchant, ("silver_merchants",)),
-    Model("gold", gold.dim_currency, ("silver_currencies",)),
-    Model("gold", gold.dim_date, ("silver_payments",)),
-    Model("gold", gold.dim_currency_rate, ("silver_currency_rates",)),
-    Model("gold", gold.dim_user_history, ("silver_users", "raw_user_changes")),
-    Model("gold", rates.priced_payments, ("silver_payments", "dim_currency")),
-    Model(
-        "gold",
-        gold.fct_payments,
-        ("silver_payments", "dim_user", "dim_merchant", "dim_currency"),
-        dated_by="created_at",
-    ),
-    Model("marts", marts.daily_payment_summary, _FACT, dated_by="date_day"),
-    Model("marts", marts.daily_kpi, _FACT),
-    Model("marts", marts.payment_funnel, _FACT),
-    Model("marts", marts.channel_failure_rate, _FACT),
-    Model("marts", marts.refund_rate_by_merchant_category, (*_FACT, "dim_merchant")),
-    Model("marts", marts.gmv_by_country, _FACT),
-    Model("marts", marts.vip_gmv_summary, (*_FACT, "dim_user")),
-    Model(
-        "marts",
-        marts.currency_rate_impact,
-        ("silver_payments", "dim_currency", "dim_currency_rate"),
-    ),
-    Model("marts", marts.data_quality_audit, ("bronze_payments", "silver_payments")),
-)
-
-# A full build derives these where they are needed instead of storing them.
-ON_DEMAND = ("dim_currency_rate", "dim_user_history", "priced_payments")
-FULL_BUILD = tuple(name for name in MODELS if name not in ON_DEMAND)
-STAR = (*MODELS["fct_payments"].inputs, "fct_payments")
-
-
-def table_of(name: str) -> str:
-    """The warehouse table that holds a model."""
-    return f"{MODELS[name].layer}.{name}"
-
-
 def run_tag(run_id: str) -> str:
     """The tag on the tables that a run has finished."""
     return f"run-{quote(run_id, safe='')}"
 
 
-def upstream(name: str) -> set[str]:
-    """Everything that a model is built from, directly or not."""
-    if name in BRONZE_VIEWS:
-        return {BRONZE_VIEWS[name]}
-    inputs = MODELS[name].inputs if name in MODELS else ()
-    return set(inputs).union(*map(upstream, inputs))
-
-
-def dependents(name: str) -> list[str]:
-    """The models built from a model or raw table, directly or not, in build order."""
-    if name not in {*MODELS, *BRONZE_VIEWS, *SCHEMAS}:
-        raise KeyError(f"unknown model {name!r}")
-    return [other for other in MODELS if name in upstream(other)]
-
-
-def stages(names: Iterable[str]) -> list[list[str]]:
-    """Put models in build order and group the neighbours that do not need each other."""
-    grouped: list[list[str]] = []
-    for name in sorted(set(names), key=list(MODELS).index):
-        if not grouped or upstream(name).intersection(grouped[-1]):
-            grouped.append([])
-        grouped[-1].append(name)
-    return grouped
-
-
 class Models:
     """The models of one warehouse.
 
     ``models[name]`` is the stored table if there is one, and otherwise the query that derives
     it. Raw tables come from ``read_raw``, by default from the warehouse's own bronze layer.
+    Without a ``rate_strategy`` that of the stored fact is kept, and a new fact gets fixed rates.
     """
 
-    def __init__(self, warehouse: Warehouse, read_raw: Callable[[str], DataFrame] | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        read_raw: Callable[[str], DataFrame] | None = None,
+        rate_strategy: str | None = None,
+    ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.rate_strategy = rate_strategy or self._stored_strategy()
+        self.catalog = catalog.for_strategy(self.rate_strategy)
         self._read_raw = read_raw or (lambda table: warehouse.read(f"bronze.{table}"))
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Self:
+    def over(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        root: str | None = None,
+        rate_strategy: str | None = None,
+    ) -> Self:
         """Models of the raw Parquet tables in a folder, stored at ``root`` or in scratch space."""
         warehouse = Warehouse(spark, root) if root else Warehouse.temporary(spark)
-        return cls(warehouse, partial(read_table, spark, data_dir))
+        return cls(warehouse, partial(read_table, spark, data_dir), rate_strategy)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in MODELS:
             return self._read_raw(BRONZE_VIEWS.get(name, name))
-        return self.warehouse.read(table_of(name)) if self.is_stored(name) else self.derive(name)
+        return self.read(name) if self.is_stored(name) else self.derive(name)
 
     def get(self, *names: str) -> list[DataFrame]:
+        """Several models at once."""
         return [self[name] for name in names]
 
     def is_stored(self, name: str) -> bool:
+        """Whether the model's table is there and finished."""
         return self.warehouse.has(table_of(name))
 
-    def derive(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """A stored model in its own columns, without the month that it is stored under."""
+        return self.warehouse.read(table_of(name)).drop(gold.MONTH)
+
+    def derive(self, name: str, **options) -> DataFrame:
         """The query that computes a model from its inputs."""
-        return MODELS[name].build(*self.get(*MODELS[name].inputs))
+        model = self.catalog[name]
+        return model.build(*self.get(*model.inputs), **options)
 
     def store(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """Replace a model's table with ``rows``, by default freshly derived, and read it back."""
         started = time.monotonic()
         rows = self.derive(name) if rows is None else rows
-        dated_by = MODELS[name].dated_by
-        if dated_by:
+        if dated_by := MODELS[name].dated_by:
             rows = gold.with_month(rows, dated_by)
         stored = self.warehouse.replace(table_of(name), rows, gold.MONTH if dated_by else None)
         log.info("stored %s in %.1f s", table_of(name), time.monotonic() - started)
-        return stored
+        return stored.drop(gold.MONTH)
 
     def build(self, names: Iterable[str] = FULL_BUILD, run_id: str | None = None) -> Self:
         """Store the named models stage by stage; an error keeps later stages from running.
@@ -165,38 +99,47 @@ class Models:
         """
 
         def finish(name: str) -> None:
-            if run_id and run_tag(run_id) in self.warehouse.tags(table_of(name)):
-                log.info("kept %s from the earlier start of this run", table_of(name))
+            table = table_of(name)
+            if run_id and run_tag(run_id) in self.warehouse.tags(table) and self.is_stored(name):
+                log.info("kept %s from the earlier start of this run", table)
                 return
             self.store(name)
             if run_id:
-                self.warehouse.tag(table_of(name), run_tag(run_id))
+                self.warehouse.tag(table, run_tag(run_id))
 
-        for stage in stages(names):
+        for stage in catalog.stages(names, self.catalog):
             run_concurrently(self.spark, finish, stage)
         return self
 
     def rebuild_dependents(self, name: str) -> list[str]:
         """Rebuild what depends on a model, leave all else untouched, and name what was rebuilt."""
-        stale = [other for other in dependents(name) if other in FULL_BUILD or self.is_stored(other)]
+        dependents = catalog.dependents(name, self.catalog)
+        stale = [other for other in dependents if other in FULL_BUILD or self.is_stored(other)]
         self.build(stale)
         return stale
 
     def inventory(self) -> DataFrame:
-        """Layer, row count and USD total of each model of a finished full build."""
-
-        def describe(layer: str, name: str, rows: DataFrame) -> DataFrame:
-            usd = next((c for c in ("gmv_usd", "amount_usd") if c in rows.columns), None)
-            return rows.agg(
-                F.lit(layer).alias("layer"),
-                F.lit(name).alias("model_name"),
-                F.count(F.lit(1)).alias("row_count"),
-                (money.total(usd) if usd else F.lit(None).cast(money.TOTAL)).alias("usd_total"),
-            )
-
-        views = [describe("bronze", name, self[name]) for name in BRONZE_VIEWS]
-        tables = [
-            describe(MODELS[name].layer, name, self.warehouse.read(table_of(name)))
-            for name in FULL_BUILD
-        ]
-        return reduce(DataFrame.union, views + tables)
+        """Layer, row count and USD total of each model of a finished full build, in one job."""
+        layers = dict.fromkeys(BRONZE_VIEWS, "bronze")
+        layers |= {name: MODELS[name].layer for name in FULL_BUILD}
+
+        def entries(name: str) -> DataFrame:
+            rows = self[name] if name in BRONZE_VIEWS else self.read(name)
+            usd = next((c for c in ("gmv_usd", "amount_usd") if c in rows.columns), F.lit(None))
+            return rows.select(F.lit(layers[name]), F.lit(name), F.lit(1), usd)
+
+        listed = constant_rows(
+            self.spark,
+            [(layer, name, 0, None) for name, layer in layers.items()],
+            f"layer string, model_name string, rows int, usd {money.TOTAL}",
+        )
+        return (
+            reduce(DataFrame.union, map(entries, layers), listed)
+            .groupBy("layer", "model_name")
+            .agg(F.sum("rows").alias("row_count"), money.total("usd").alias("usd_total"))
+        )
+
+    def _stored_strategy(self) -> str:
+        fact = table_of("fct_payments")
+        is_daily = self.warehouse.has(fact) and "rate_date" in self.warehouse.schema(fact).names
+        return rates.DAILY_RATE if is_daily else rates.FIXED_LATEST

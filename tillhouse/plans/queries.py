@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions import metrics, money
 from tillhouse.layers import marts
 from tillhouse.layers.gold import MONTH
+from tillhouse.layers.queries import stored_star
 from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.plans import deliveries, incremental, maintenance
-from tillhouse.plans.models import STAR, Models
+from tillhouse.plans import changes, deliveries, incremental, maintenance
+from tillhouse.plans.catalog import STAR
+from tillhouse.plans.incremental import FACT
+from tillhouse.plans.models import Models
 from tillhouse.sources.scratch import materialize
 
 
@@ -35,7 +38,7 @@ def warehouse_rebuild_downstream(spark: SparkSession, data_dir: str) -> DataFram
 
 def fct_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly partition of the stored fact holds."""
-    fact = Models.over(spark, data_dir).build(STAR)["fct_payments"]
+    fact = stored_star(spark, data_dir).warehouse.read(FACT)
     return fact.groupBy(MONTH).agg(
         metrics.payments().alias("payments"),
         F.count_distinct("user_key").alias("distinct_users"),
@@ -51,7 +54,7 @@ def fct_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.over(spark, data_dir).build([*STAR, "dim_date"])
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
     incremental.merge_into_fact(models)
-    return models["fct_payments"]
+    return models.warehouse.read(FACT)
 
 
 def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +63,22 @@ def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     models.store("daily_payment_summary", marts.daily_payment_summary(models["priced_payments"]))
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
     incremental.refresh_summary(models)
-    return models["daily_payment_summary"].drop(MONTH)
+    return models.read("daily_payment_summary")
+
+
+def delivery_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payments each daily delivery adds and replaces, and how far it moves GMV."""
+    models = Models.over(spark, data_dir)
+    deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
+    return changes.change_report(models)
 
 
 def fct_month_restatement(spark: SparkSession, data_dir: str, month: str = "2024-03") -> DataFrame:
     """USD per month and currency before and after one month is restated at its closing rates."""
-    models = Models.over(spark, data_dir).build(STAR)
+    models = stored_star(spark, data_dir)
 
     def totals(*figures: Column) -> DataFrame:
-        grouped = models["fct_payments"].groupBy(MONTH, "currency").agg(*figures)
+        grouped = models.warehouse.read(FACT).groupBy(MONTH, "currency").agg(*figures)
         return grouped.select(F.struct(MONTH, "currency").alias("group"), *grouped.columns[2:])
 
     before = materialize(totals(_usd("amount_usd_before")))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, metrics, money
-from tillhouse.functions.parsing import read_decimal
+from tillhouse.functions.cleaning import SUCCESS
+from tillhouse.functions.parsing import is_filled, read_decimal
 from tillhouse.layers import marts, silver
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.running import max_before, with_running
 from tillhouse.sources.schemas import PAYMENT_COLUMNS
 from tillhouse.sources.scratch import materialize
 
@@ -18,7 +20,7 @@ CLEANING_FLAGS = ("country_filled", "amount_filled", "status_normalized", "paid_
 
 def _repeated_ids(raw: DataFrame) -> DataFrame:
     copies = raw.groupBy("payment_id").agg(F.count(F.lit(1)).alias("copies"))
-    return copies.where(F.col("copies") > 1)
+    return broadcast_if_small(materialize(copies.where(F.col("copies") > 1)))
 
 
 def cleaning_by_day(raw: DataFrame) -> DataFrame:
@@ -48,8 +50,8 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     aggregate, so no task ever holds all the copies of one payment.
     """
     compared = PAYMENT_COLUMNS[1:]
-    repeated = broadcast_if_small(materialize(_repeated_ids(raw).select("payment_id")))
-    versions = raw.join(repeated, "payment_id", "left_semi").groupBy(*PAYMENT_COLUMNS).count()
+    repeated = raw.join(_repeated_ids(raw), "payment_id", "left_semi")
+    versions = repeated.groupBy(*PAYMENT_COLUMNS).count()
     moments = (
         silver.with_created_time(versions)
         .groupBy("payment_id", "created_time")
@@ -72,6 +74,32 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def double_charges(payments: DataFrame, within_seconds: int = 600) -> DataFrame:
+    """Successes that charge a user again what the same merchant has just charged them.
+
+    Deduplication cannot see these, because each has an id of its own. A suspect is listed with the
+    success right before it that has the same user, merchant, currency and positive amount.
+    """
+    charge = ["user_id", "merchant_id", "currency", "amount"]
+    is_named = is_filled(F.col("user_id")) & is_filled(F.col("merchant_id"))
+    charges = materialize(
+        payments.where(metrics.has_status(SUCCESS) & is_named & (F.col("amount") > 0))
+        .select("payment_id", *charge, "created_at")
+        .dropna()
+    )
+    order = ["created_at", "payment_id"]
+    seconds = dates.whole_seconds(F.col("created_at") - F.col("previous.created_at"))
+    return (
+        with_running(charges, {"previous": max_before(F.struct(*order))}, order, charge)
+        .where(seconds <= within_seconds)
+        .select(
+            *charges.columns,
+            F.col("previous.payment_id").alias("previous_payment_id"),
+            seconds.alias("seconds_apart"),
+        )
+    )
+
+
 def feed_breaks(payments: DataFrame, messages: DataFrame, feed_start: datetime.date) -> DataFrame:
     """Every payment on which the cleaned export and the parsed feed disagree, and how.
 

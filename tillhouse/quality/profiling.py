@@ -1,4 +1,4 @@
-"""Column profiles of raw text tables, each from a single scan of the table."""
+"""Profiles of raw text columns, each from one scan: their counts, their types and their drift."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import cleaning, metrics
 from tillhouse.functions.parsing import DATE_PATTERN, INTEGER_PATTERN, TIME_PATTERN, is_spelled
+from tillhouse.sources.scratch import materialize
 
 KINDS = ("missing", "integer", "decimal", "date", "timestamp", "text")
 
@@ -18,6 +20,14 @@ TYPES = {
     "timestamp": ("date", "timestamp"),
 }
 
+# The payment columns whose mix is watched, each with the rule that cleans it.
+WATCHED = {
+    "country_code": cleaning.country_code,
+    "currency": cleaning.code,
+    "status": cleaning.status,
+    "payment_method": cleaning.payment_method,
+}
+
 _DECIMAL_PATTERN = rf"{INTEGER_PATTERN}(?:\.\d++)?(?:[eE]{INTEGER_PATTERN})?"
 _COLUMN = ("table_name", "column_name")
 
@@ -69,11 +79,11 @@ def column_types(tables: Mapping[str, DataFrame], min_coverage_pct: int = 95) ->
     kinds = (
         _cells(tables)
         .groupBy(*_COLUMN, kind_of(F.col("value")).alias("kind"))
-        .agg(F.sum("weight").alias("values"))
+        .agg(F.sum("weight").alias("rows"))
     )
     counted = kinds.groupBy(*_COLUMN).agg(
         *(
-            F.sum(F.when(F.col("kind") == kind, F.col("values")).otherwise(0)).alias(f"{kind}_count")
+            F.sum(F.when(F.col("kind") == kind, F.col("rows")).otherwise(0)).alias(f"{kind}_count")
             for kind in KINDS
         )
     )
@@ -87,3 +97,42 @@ def column_types(tables: Mapping[str, DataFrame], min_coverage_pct: int = 95) ->
         for name, held in TYPES.items()
     )
     return counted.withColumn("inferred_type", F.coalesce(*fitting, F.lit("text")))
+
+
+def delivery_drift(export: DataFrame, deliveries: DataFrame, max_drift: float = 0.1) -> DataFrame:
+    """Compare each delivery's mix of values with the full export's, per watched column.
+
+    ``drift`` is the share of the delivery's rows that would need another value for the two mixes
+    to be equal: their total variation distance. It catches what a count of faults cannot, such as
+    a country that is missing from a delivery. ``unseen_rows`` have a value that the export lacks.
+    """
+    # Inside a struct, null is a value that a join can match.
+    values = [F.struct(rule(F.col(name))).alias(name) for name, rule in WATCHED.items()]
+    counts = materialize(
+        deliveries.unionByName(export, allowMissingColumns=True)
+        .select("delivered_on", *values)
+        .unpivot("delivered_on", list(WATCHED), "column_name", "value")
+        .groupBy("delivered_on", "column_name", "value")
+        .count()
+    )
+    delivered = counts.dropna(subset=["delivered_on"])
+    usual = counts.where(F.isnull("delivered_on")).select(
+        "column_name", "value", F.col("count").alias("usual_count")
+    )
+    key = ["delivered_on", "column_name"]
+    sizes = delivered.groupBy(*key).agg(F.sum("count").alias("row_count"))
+
+    # Shares are compared over a common denominator, which keeps the figure exact.
+    size = F.col("row_count").cast("decimal(18)")
+    usual_size = F.lit(export.count()).cast("decimal(18)")
+    shared = F.least(F.col("count") * usual_size, F.zeroifnull("usual_count") * size)
+    return (
+        delivered.join(usual, ["column_name", "value"], "left")
+        .join(sizes, key)
+        .groupBy(*key, "row_count")
+        .agg(
+            F.sum(F.nvl2("usual_count", F.lit(0), "count")).alias("unseen_rows"),
+            metrics.rate(size * usual_size - F.sum(shared), size * usual_size).alias("drift"),
+        )
+        .withColumn("drifted", F.coalesce(F.col("drift") > max_drift, F.lit(False)))
+    )

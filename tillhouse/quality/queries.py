@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import cleaning
+from tillhouse.layers import marts
 from tillhouse.layers import queries as built
-from tillhouse.plans.models import STAR, Models
+from tillhouse.plans.catalog import STAR
+from tillhouse.plans.models import Models
 from tillhouse.quality import audits, profiling, rules, suite
 from tillhouse.sources.schemas import EXPORT_TABLES, read_table
 from tillhouse.streaming.messages import parse_messages
@@ -70,10 +72,13 @@ def check_foreign_keys_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_success_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every success rate of the daily summary lies between 0 and 1.
 
-    :func:`tillhouse.quality.rules.impossible_success_rates` lists the rows that do not.
+    The rows that do not are stored in the warehouse's ``quality`` namespace.
     """
+    models, mart = Models.over(spark, data_dir), "daily_payment_summary"
+    summary = models.store(mart, marts.daily_payment_summary(models["priced_payments"]))
+    suite.store_failures(models, suite.Check(mart, "check_success_rate_range", None))
     failures = F.count_if(rules.is_impossible_rate())
-    return built.daily_payment_summary(spark, data_dir).agg(
+    return summary.agg(
         F.count(F.lit(1)).alias("rows_checked"),
         failures.alias("failures"),
         F.min("success_rate").alias("min_success_rate"),
@@ -89,14 +94,16 @@ def check_gmv_weekly_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dirty_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether at most 5% of the raw payments are dirty."""
-    return built.data_quality_audit(spark, data_dir).select(
-        "bronze_rows", "dirty_rows_pct", (~rules.is_too_dirty()).alias("passed")
+    return (
+        read_table(spark, data_dir, "raw_payments")
+        .agg(F.count(F.lit(1)).alias("bronze_rows"), marts.dirty_rows_pct().alias("dirty_rows_pct"))
+        .withColumn("passed", ~rules.is_too_dirty())
     )
 
 
 def check_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored mart adds up to the payments and GMV of the stored fact."""
-    return suite.mart_totals(Models.over(spark, data_dir).build([*STAR, *suite.ADDITIVE_MARTS]))
+    return suite.mart_totals(built.stored_star(spark, data_dir).build(suite.ADDITIVE_MARTS))
 
 
 def check_country_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +111,29 @@ def check_country_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.unusual_currencies(Models.over(spark, data_dir)["silver_payments"])
 
 
+def check_party_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that are older than the account of their user or merchant."""
+    models = Models.over(spark, data_dir)
+    inputs = models.get("silver_payments", "silver_users", "silver_merchants")
+    return rules.premature_payments(*inputs, sample_from=models["bronze_payments"])
+
+
+def check_rate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate snapshots that are unreadable, jump or go stale, with the payments that use them."""
+    inputs = Models.over(spark, data_dir).get("silver_payments", "dim_currency_rate")
+    return rules.doubtful_rates(*inputs)
+
+
 def raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every raw column, with its values counted by kind."""
-    return profiling.column_types({name: read_table(spark, data_dir, name) for name in EXPORT_TABLES})
+    tables = {name: read_table(spark, data_dir, name) for name in EXPORT_TABLES}
+    return profiling.column_types(tables)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each daily delivery's mix of countries, currencies, statuses and methods has moved."""
+    export = read_table(spark, data_dir, "raw_payments")
+    return profiling.delivery_drift(export, read_table(spark, data_dir, "raw_payment_batches"))
 
 
 def cleaning_audit_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +146,11 @@ def duplicate_payment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.duplicate_conflicts(read_table(spark, data_dir, "raw_payments"))
 
 
+def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successes that repeat an earlier one under a new id within ten minutes."""
+    return audits.double_charges(Models.over(spark, data_dir)["silver_payments"])
+
+
 def feed_batch_reconciliation(
     spark: SparkSession, data_dir: str, feed_start: datetime.date = datetime.date(2024, 4, 1)
 ) -> DataFrame:

@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cleaning import UNKNOWN_COUNTRY
+from tillhouse.functions import dates, metrics, money
+from tillhouse.functions.cleaning import SUCCESS, UNKNOWN_COUNTRY
 from tillhouse.functions.parsing import is_filled
+from tillhouse.layers import rates
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
@@ -86,3 +88,71 @@ def unusual_currencies(payments: DataFrame) -> DataFrame:
     usual = first_per_key(counts, ["country_code"], [F.desc("count"), "usual_currency"])
     compared = lookup(placed, materialize(usual.drop("count")), ["country_code"], "payment_id")
     return compared.where(F.col("currency") != F.col("usual_currency"))
+
+
+def premature_payments(
+    payments: DataFrame,
+    users: DataFrame,
+    merchants: DataFrame,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Payments created before their user registered or their merchant was set up.
+
+    Either a time or an id is wrong then. An unknown party or time never fails.
+    """
+    sample_from = payments if sample_from is None else sample_from
+    rows = payments.select("payment_id", "user_id", "merchant_id", "created_at")
+    for accounts in (
+        users.select("user_id", F.col("registered_at").alias("user_since")),
+        merchants.select("merchant_id", F.col("created_at").alias("merchant_since")),
+    ):
+        rows = lookup(rows, accounts, accounts.columns[:1], "payment_id", sample_from=sample_from)
+    return rows.where(F.col("created_at") < F.greatest("user_since", "merchant_since"))
+
+
+def doubtful_rates(
+    payments: DataFrame, periods: DataFrame, max_jump_pct: int = 5, max_age_days: int = 7
+) -> DataFrame:
+    """Rate periods that should not be trusted, with the successes that were paid in each.
+
+    The ``problem`` is the first that applies: ``no_rate``, a ``jump`` against the last readable
+    rate, or ``stale`` if a payment was converted at a snapshot older than ``max_age_days``.
+    """
+    paid_day, rate = F.col("paid_day"), F.col("to_usd_rate")
+    settled = (
+        payments.where(metrics.has_status(SUCCESS))
+        .groupBy("currency", dates.day_of("paid_at").alias("paid_day"))
+        .agg(metrics.payments().alias("payments"), money.total("amount").alias("amount"))
+    )
+    usage = (
+        rates.with_rate_of_day(settled, periods, paid_day, spread_by="paid_day")
+        .groupBy(F.col("currency").alias("currency_code"), "rate_date")
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.sum("amount").alias("amount"),
+            F.max(F.datediff(paid_day, "rate_date")).alias("max_age_days"),
+        )
+    )
+    earlier = Window.partitionBy("currency_code").orderBy("rate_date")
+    previous = F.last(rate, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    jump = 100 * F.abs(rate - F.col("previous_rate")) > max_jump_pct * F.abs("previous_rate")
+    problem = (
+        F.when(rate.isNull(), "no_rate")
+        .when(jump, "jump")
+        .when(F.col("max_age_days") > max_age_days, "stale")
+    )
+    return (
+        periods.withColumn("previous_rate", previous)
+        .join(usage, ["currency_code", "rate_date"], "left")
+        .select(
+            "currency_code",
+            "rate_date",
+            problem.alias("problem"),
+            rate,
+            "previous_rate",
+            "max_age_days",
+            F.zeroifnull("payments").alias("success_payments"),
+            money.or_zero("amount").alias("amount_local"),
+        )
+        .dropna(subset=["problem"])
+    )

@@ -151,6 +151,29 @@ def rule_failures(models: Models, rule: str) -> DataFrame:
     return find(models[model])
 
 
+def failing_rows(models: Models, check: Check) -> DataFrame:
+    """The rows or values behind one check's failures."""
+    if check not in CHECKS:
+        raise KeyError(f"there is no {check}")
+    model, kind, column = check
+    if kind in RULES:
+        return rule_failures(models, kind)
+    if kind == "unique":
+        return assertions.repeated_values(models[model], column)
+    if kind == "accepted_values":
+        return assertions.unexpected_values(models[model], column, STATUSES)
+    if kind == "relationships":
+        dimension = models[FOREIGN_KEYS[column]]
+        return assertions.dangling_values(models[model], column, dimension, column)
+    return models[model].where(F.isnull(column))
+
+
+def store_failures(models: Models, check: Check) -> DataFrame:
+    """Keep one check's failing rows in a table of the ``quality`` namespace, and return them."""
+    table = "quality." + "_".join(filter(None, ("failures", *check)))
+    return models.warehouse.replace(table, failing_rows(models, check))
+
+
 def mart_totals(models: Models) -> DataFrame:
     """Payments and GMV according to the fact and to each mart, and whether they agree."""
 

@@ -1,4 +1,4 @@
-"""Stored tables: plain Parquet folders ``<root>/<namespace>/<table>`` that any Spark job can read."""
+"""Stored tables: plain Parquet folders ``<root>/<namespace>/<table>`` that any job can read."""
 
 import json
 import uuid
@@ -40,6 +40,7 @@ class Warehouse:
         return cls(spark, scratch.new_folder(spark))
 
     def path(self, table: str) -> str:
+        """The table's folder. A name can never lead out of the root."""
         namespace, _, name = table.partition(".")
         if not (namespace.isidentifier() and name.isidentifier()):
             raise ValueError(f"{table!r} is not of the form namespace.table")
@@ -63,6 +64,7 @@ class Warehouse:
         ]
 
     def schema(self, table: str) -> StructType:
+        """The declared columns, which even a table without files has."""
         return StructType.fromJson(self._describe(table)["schema"])
 
     def partitions(self, table: str) -> list[str]:
@@ -72,6 +74,7 @@ class Warehouse:
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, table: str) -> DataFrame:
+        """All rows of a finished table."""
         return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
 
     def read_partitions(self, table: str, values: Iterable[str]) -> DataFrame:
@@ -95,9 +98,21 @@ class Warehouse:
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
         self._finish(table, rows.schema, partition_by)
-        return self.read(table)
+        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+
+    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace an unpartitioned table with a function of its own rows.
+
+        The new rows are staged first. If a crash has left the table unfinished, it is restored
+        from that copy, so what only the table knew, such as its keys, is never lost.
+        """
+        staging = _staging_table(table)
+        if not self.has(table) and self.has(staging):
+            self.replace(table, self.read(staging))
+        return self.replace(table, self.replace(staging, change(self.read(table))))
 
     def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table; their columns are matched by name."""
         partition_by = self._describe(table)["partition_by"]
         rows.to(self.schema(table)).write.parquet(self.path(table), "append", partition_by)
 
@@ -122,7 +137,7 @@ class Warehouse:
         A step that is repeated after a crash gets the rows of its first attempt. It does not
         compute them again from a table that it may already have changed in part.
         """
-        staging = f"staging.{table.replace('.', '_')}"
+        staging = _staging_table(table)
         attempt = f"{self._describe(table)['version']}-{step}"
         if attempt not in self.tags(staging):
             self.replace(staging, compute())
@@ -130,9 +145,11 @@ class Warehouse:
         return self.read(staging)
 
     def tags(self, table: str) -> list[str]:
+        """What has been recorded on the table since it was last replaced, sorted."""
         return self._files.names(f"{self.path(table)}/{_TAGS}")
 
     def tag(self, table: str, tag: str) -> None:
+        """Record that something has been done to the table."""
         if tag not in self.tags(table):
             self._files.create_text(f"{self.path(table)}/{_TAGS}/{tag}")
 
@@ -159,6 +176,10 @@ class Warehouse:
             raise MissingTableError(f"{table} is unfinished") from error
 
 
+def _staging_table(table: str) -> str:
+    return f"staging.{table.replace('.', '_')}"
+
+
 def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The days or months that occur in a partition column; the calendar bounds their number."""
     values = rows.select(F.col(column).cast("string")).distinct().collect()

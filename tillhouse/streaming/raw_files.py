@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.layers import gold, silver
 from tillhouse.plans.changes import apply_changes, payment_changes
 from tillhouse.sources.schemas import PAYMENT_COLUMNS, SCHEMAS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, partition_values
 from tillhouse.streaming import runtime
 
 PAYMENTS = "silver.streamed_payments"
@@ -37,7 +37,8 @@ def upsert_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         return _stored_form(payment_changes(known, batch.withColumn("step", F.lit(1))), "change")
 
     if warehouse.partitions(PAYMENTS):
-        apply_changes(warehouse, PAYMENTS, warehouse.stage(PAYMENTS, f"batch-{batch_id}", changes))
+        staged = warehouse.stage(PAYMENTS, f"batch-{batch_id}", changes)
+        apply_changes(warehouse, PAYMENTS, staged, partition_values(staged, gold.MONTH))
     else:
         warehouse.append(PAYMENTS, _stored_form(silver.winning_rows(batch)))
 
