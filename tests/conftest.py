@@ -1,9 +1,12 @@
 import os
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
+from tillhouse.plans.models import Models
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -13,7 +16,9 @@ def spark() -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn700m -XX:TieredStopAtLevel=1"
+            " -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -43,5 +48,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def built(spark: SparkSession, odd_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Models:
+    """A full build over the odd tables, for reading only."""
+    return Models.over(spark, odd_dir, str(tmp_path_factory.mktemp("built"))).build()
+
+
+@pytest.fixture
+def models(spark: SparkSession, odd_dir: str, built: Models, tmp_path: Path) -> Models:
+    """A copy of the full build that a test may change."""
+    return Models.over(spark, odd_dir, str(shutil.copytree(built.warehouse.root, tmp_path / "copy")))

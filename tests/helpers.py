@@ -3,16 +3,28 @@
 import contextlib
 import io
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillhouse.operators.sizes import BROADCAST_SETTING, TINY_SETTING
 from tillhouse.sources.schemas import SCHEMAS, table_path
+from tillhouse.sources.scratch import materialize
 from tillhouse.sql_specs import complete
 
+# Under these settings no table is small, so a few rows take the way of a very large table.
+AS_IF_HUGE = {
+    BROADCAST_SETTING: "0",
+    TINY_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB with the raw tables of a data folder as views."""
@@ -29,10 +41,26 @@ def sql_rows(data_dir: str, statement: str) -> list[dict]:
     return run_sql(data_dir, complete(statement)).to_pylist()
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
+    """Stored rows; ``schema`` is DDL or the name of a raw table."""
+    layout = SCHEMAS.get(schema) or StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(layout))
+    return materialize(spark.createDataFrame(table, layout))
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
+    """The value of one column, or the tuple of several, for each value of a unique key."""
+    rows = rows_of(frame)
+    found = {row[key]: itemgetter(*columns)(row) for row in rows}
+    assert len(found) == len(rows), f"{key} repeats"
+    return found
+
+
 def files_in(folder: str) -> dict[str, int]:
     """Every data file under a folder with its time of writing, to tell whether it was touched."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

@@ -68,7 +68,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All raw tables with ties, nulls, repeats, extreme values and keys that hold a third of them."""
+    """Raw tables with ties, nulls, repeats, extreme values and keys with a third of the rows."""
     dice = random.Random(seed)
     ids = [f"P{number}" for number in range(900)] + ["p1", "P1 ", "PＡ", "P\U0001f600"]
     export = [_odd_payment(dice, _hot(dice, ids)) for _ in range(1500)]

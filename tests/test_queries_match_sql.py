@@ -6,8 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql
-from tillhouse.operators.sizes import BROADCAST_SETTING, TINY_SETTING
+from tests.helpers import AS_IF_HUGE, assert_same_rows, run_sql
 from tillhouse.sql_specs import spec, statements
 
 PACKAGES = ("layers", "plans", "quality", "analytics", "risk", "streaming")
@@ -20,29 +19,27 @@ QUERIES = {
     if name in statements()
 }
 
-# The odd tables are read as if no table were small enough to broadcast, far from UTC.
-HOSTILE_SETTINGS = {
-    BROADCAST_SETTING: "0",
-    TINY_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/New_York",
+# The odd tables are read as if they were huge, and far from UTC.
+SETTINGS = {
+    "small_dir": {},
+    "odd_dir": AS_IF_HUGE | {"spark.sql.session.timeZone": "America/New_York"},
 }
 
 
-@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=SETTINGS)
 def answers(request, spark):
     """The data folder and the results of the selected queries, which are run side by side."""
     data_dir, session = request.getfixturevalue(request.param), spark.newSession()
-    if request.param == "odd_dir":
-        for key, value in HOSTILE_SETTINGS.items():
-            session.conf.set(key, value)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
-        return data_dir, {
-            case["name"]: pool.submit(lambda q: q(session, data_dir).toArrow(), QUERIES[case["name"]])
-            for case in selected
-            if case["answers"] == request.param
-        }
+    for key, value in SETTINGS[request.param].items():
+        session.conf.set(key, value)
+
+    def answer(name):
+        return QUERIES[name](session, data_dir).toArrow()
+
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = [case["name"] for case in cases if case["answers"] == request.param]
+    with ThreadPoolExecutor(8) as pool:
+        return data_dir, {name: pool.submit(answer, name) for name in names}
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import metrics
+from tillhouse.functions import metrics, money
 from tillhouse.functions.cleaning import SUCCESS
 from tillhouse.functions.parsing import is_filled
 from tillhouse.layers import gold, marts
@@ -13,8 +13,8 @@ from tillhouse.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
 SKETCH_BITS = 14
-# The rank of an estimated quantile is off by at most 1 / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misses a rank by less than 0.1% in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 4_096
 
 
 def rolling_paying_users(payments: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:
@@ -42,16 +42,21 @@ def rolling_paying_users(payments: DataFrame, periods: Sequence[int] = (1, 7, 30
 
 
 def amount_quantiles(payments: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Quantiles of the successful USD amounts per country; each is an amount that occurs."""
-    fractions = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("amount_usd", fractions, QUANTILE_ACCURACY)
+    """Quantiles of the successful USD amounts per country.
+
+    Whole cents are sketched, not doubles, so each estimate is exactly an amount that occurs.
+    """
+    cents = (F.col("amount_usd") * 100).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE)
+
+    def quantile(percent: int) -> Column:
+        estimate = F.kll_sketch_get_quantile_bigint(sketch, F.lit(percent / 100))
+        return (estimate.cast("decimal(18)") / 100).cast(money.AMOUNT).alias(f"p{percent}_usd")
+
     return (
         payments.where(metrics.has_status(SUCCESS) & F.isnotnull("amount_usd"))
         .groupBy("country_code")
-        .agg(
-            metrics.payments().alias("payments"),
-            *(quantiles[index].alias(f"p{percent}_usd") for index, percent in enumerate(percents)),
-        )
+        .agg(metrics.payments().alias("payments"), *map(quantile, percents))
     )
 
 

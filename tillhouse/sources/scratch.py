@@ -14,7 +14,8 @@ from tillhouse.sources.filesystem import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a single machine may fall back to a local one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -27,7 +28,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty folder that lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
     Files(spark).create_temporary_folder(folder)
     return folder
 
