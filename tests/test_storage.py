@@ -64,6 +64,15 @@ def test_a_table_name_cannot_lead_out_of_the_warehouse(warehouse, things, name):
         warehouse.replace(name, things)
 
 
+def test_a_folder_that_the_warehouse_did_not_make_is_never_overwritten(warehouse, things):
+    foreign = Path(warehouse.path(TABLE)) / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    with pytest.raises(FileExistsError):
+        warehouse.replace(TABLE, things)
+    assert foreign.exists()
+
+
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

@@ -1,18 +1,18 @@
 """The star schema sliced by month, weekend, trade and tier, with every subtotal."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, metrics, money
 from tillhouse.functions.cleaning import SUCCESS
 from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.sources.scratch import materialize
 
 # Each attribute with what it adds to ``rollup_level`` when it is summed over.
 LEVELS = {"created_month": 8, "is_weekend": 4, "category": 2, "vip_level": 1}
-
-
-def _unless_rolled_up(name: str) -> Column:
-    return F.when(F.col("rollup_level").bitwiseAND(LEVELS[name]) == 0, F.col(name)).alias(name)
+_SUMS = ("payments", "success_payments", "gmv_usd")
 
 
 def gmv_cube(
@@ -23,12 +23,12 @@ def gmv_cube(
 ) -> DataFrame:
     """Payments, exact distinct paying users and GMV for all 16 subsets of the four attributes.
 
-    A plain ``cube`` with a distinct count would shuffle every payment 16 times. Here each user's
-    sums are brought together once and expanded in place, after which users simply add up.
+    A plain ``cube`` with a distinct count would shuffle every payment 16 times. Here the sums are
+    cubed from their finest totals, and the users are counted apart with one more shuffle.
     """
     day = dates.day_of("created_at")
     trades = merchants.select("merchant_id", "category")
-    per_user = (
+    per_user = materialize(
         lookup(payments, trades, ["merchant_id"], "payment_id", sample_from=sample_from)
         .groupBy(
             "user_id",
@@ -41,27 +41,45 @@ def gmv_cube(
             metrics.payments(SUCCESS).alias("success_payments"),
             metrics.gmv().alias("gmv_usd"),
         )
-        .repartition("user_id")
         .join(broadcast_if_small(users.select("user_id", "vip_level")), "user_id", "left")
     )
-    sums = [F.sum(name).alias(name) for name in ("payments", "success_payments", "gmv_usd")]
-    is_paying = F.isnotnull("vip_level") & (F.col("success_payments") > 0)
-    by_tier = (
-        per_user.withColumn("rollup_level", F.explode(F.lit(list(range(0, 16, 2)))))
-        .groupBy("user_id", "rollup_level", *map(_unless_rolled_up, LEVELS))
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    totals = (
+        per_user.groupBy(*LEVELS)
         .agg(*sums)
-        .groupBy("rollup_level", *LEVELS)
-        .agg(*sums, F.count_if(is_paying).alias("paying_users"))
+        .cube(*LEVELS)
+        .agg(F.grouping_id().cast("int").alias("rollup_level"), *sums)
     )
-    # A user has one tier, so distinct users add up over tiers as well.
-    level = F.col("rollup_level")
     return (
-        by_tier.withColumn("rollup_level", F.explode(F.array(level, level + LEVELS["vip_level"])))
-        .groupBy("rollup_level", *map(_unless_rolled_up, LEVELS))
+        totals.unionByName(_paying_users(per_user), allowMissingColumns=True)
+        .groupBy("rollup_level", *LEVELS)
         .agg(
             *sums[:2],
-            F.sum("paying_users").alias("paying_users"),
+            F.zeroifnull(F.sum("paying_users")).alias("paying_users"),
             money.or_zero(F.sum("gmv_usd")).alias("gmv_usd"),
         )
         .withColumn("created_month", dates.month_label(F.col("created_month")))
     )
+
+
+def _paying_users(per_user: DataFrame) -> DataFrame:
+    """Counts of distinct users that add up to those of each cell of the cube."""
+    payers = per_user.where(F.isnotnull("vip_level") & (F.col("success_payments") > 0))
+    # A user's few rows are brought together first, so they are expanded and made distinct in place.
+    together = payers.select("user_id", *LEVELS, F.lit(0).alias("rollup_level"))
+    by_tier = (
+        _roll_up(together.repartition("user_id"), range(0, 16, 2))
+        .distinct()
+        .groupBy("rollup_level", *LEVELS)
+        .agg(F.count(F.lit(1)).alias("paying_users"))
+    )
+    # A user has one tier, so distinct users simply add up over the tiers.
+    return _roll_up(by_tier, (0, LEVELS["vip_level"]))
+
+
+def _roll_up(rows: DataFrame, levels: Iterable[int]) -> DataFrame:
+    """Repeat each row once per level, without the attributes that the level sums over."""
+    level = F.col("rollup_level") + F.col("added")
+    kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in LEVELS.items()}
+    repeated = rows.withColumn("added", F.explode(F.lit(list(levels))))
+    return repeated.withColumns({"rollup_level": level, **kept}).drop("added")

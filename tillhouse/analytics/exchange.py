@@ -64,8 +64,9 @@ def unmatched_payments(payments: DataFrame, periods: DataFrame) -> DataFrame:
         .when(F.isnull("rate_date"), "before_first_snapshot")
         .otherwise("null_rate")
     )
-    unrated = lookup(rated.where(F.isnull("to_usd_rate")), quoted, ["currency"], "payment_id")
-    return unrated.select("payment_id", "currency", "amount", reason.alias("reason"))
+    unrated = rated.where(F.isnull("to_usd_rate"))
+    explained = lookup(unrated, quoted, ["currency"], "payment_id", sample_from=successes)
+    return explained.select("payment_id", "currency", "amount", reason.alias("reason"))
 
 
 def impact_by_currency(payments: DataFrame, currencies: DataFrame, periods: DataFrame) -> DataFrame:
@@ -73,20 +74,12 @@ def impact_by_currency(payments: DataFrame, currencies: DataFrame, periods: Data
 
     The fact rounds every payment to cents; the other three round only their sums.
     """
-    sums = (
-        payments.where(metrics.has_status(SUCCESS))
-        .groupBy("currency", dates.day_of("paid_at").alias("paid_day"))
-        .agg(
-            metrics.payments().alias("payments"),
-            money.total("amount").alias("amount"),
-            money.total("amount_usd").alias("amount_usd"),
-        )
-        .join(broadcast_if_small(rates.fixed_rates(currencies)), "currency", "left")
-        .join(broadcast_if_small(rates.latest_rates(periods)), "currency", "left")
-    )
     by_rate = {"fixed": "fixed_rate", "daily": "to_usd_rate", "latest": "latest_rate"}
+    in_fact = money.total("amount_usd").alias("amount_usd")
     return (
-        rates.with_rate_of_day(sums, periods, F.col("paid_day"), spread_by="paid_day")
+        marts.settled_per_day(payments, periods, in_fact)
+        .join(broadcast_if_small(rates.fixed_rates(currencies)), "currency", "left")
+        .join(broadcast_if_small(rates.latest_rates(periods)), "currency", "left")
         .groupBy("currency")
         .agg(
             F.sum("payments").alias("success_payments"),

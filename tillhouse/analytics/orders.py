@@ -97,7 +97,11 @@ def match_refunds(payments: DataFrame) -> DataFrame:
             "order_id", "currency", "created_at", "payment_id", "amount", "status"
         )
     )
-    refunds, originals = sides.where(is_refund), sides.where(~is_refund)
+    refunds = sides.where(is_refund)
+    # Few orders have a refund, and only their successes need to be put in order.
+    refunded = materialize(refunds.groupBy("order_id").count())
+    candidates = lookup(sides.where(~is_refund), refunded, ["order_id"], "payment_id")
+    originals = candidates.dropna(subset=["count"]).drop("count")
     matched = materialize(
         as_of_join(refunds, originals, ["order_id", "currency"], "created_at", "payment_id", "paid")
         .select(

@@ -126,16 +126,15 @@ def vip_gmv_summary(payments: DataFrame, users: DataFrame, key: str = "user_key"
     )
 
 
-def settled_per_day(payments: DataFrame, currencies: DataFrame, periods: DataFrame) -> DataFrame:
-    """Count and local amount of the successes per currency and day paid, with both rates.
+def settled_per_day(payments: DataFrame, periods: DataFrame, *figures: Column) -> DataFrame:
+    """Count, local amount and ``figures`` of the successes per currency and day paid.
 
-    Rates are joined to these few sums instead of to every payment; the products stay exact.
+    The day's rate is joined to these few sums instead of to every payment; products stay exact.
     """
     sums = (
         payments.where(metrics.has_status(SUCCESS))
         .groupBy("currency", dates.day_of("paid_at").alias("paid_day"))
-        .agg(metrics.payments().alias("payments"), money.total("amount").alias("amount"))
-        .join(broadcast_if_small(rates.fixed_rates(currencies)), "currency", "left")
+        .agg(metrics.payments().alias("payments"), money.total("amount").alias("amount"), *figures)
     )
     return rates.with_rate_of_day(sums, periods, F.col("paid_day"), spread_by="paid_day")
 
@@ -159,7 +158,8 @@ def currency_rate_impact(
         strategy(rates.DAILY_RATE, "to_usd_rate", F.lit(True)),
     )
     return (
-        settled_per_day(payments, currencies, periods)
+        settled_per_day(payments, periods)
+        .join(broadcast_if_small(rates.fixed_rates(currencies)), "currency", "left")
         .select("payments", "amount", F.inline(strategies))
         .where("taken")
         .groupBy("rate_strategy")

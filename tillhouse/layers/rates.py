@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import money
+from tillhouse.functions import dates, money
 from tillhouse.operators.joins import lookup
 
 FIXED_LATEST, DAILY_RATE = RATE_STRATEGIES = ("fixed_latest", "daily_rate")
@@ -33,14 +33,29 @@ def with_rate_of_day(
     spread_by: str,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``rate_date`` and ``to_usd_rate`` of the period of the row's currency that holds ``day``.
+    """Add ``rate_date`` and ``to_usd_rate`` of the currency's period that holds on ``day``.
 
     Both are null without a day or such a period. Periods do not overlap, so no row is doubled.
+    A period that has ended is listed under each month that it touches, so a row is compared with
+    the periods of one month and the open one, however long the history grows.
     """
-    ends = F.col("next_rate_date")
-    holds = (F.col("rate_date") <= day) & (ends.isNull() | (day < ends))
-    periods = periods.withColumnRenamed("currency_code", "currency")
-    return lookup(rows, periods, ["currency"], spread_by, holds, sample_from).drop("next_rate_date")
+    starts, ends = F.col("rate_date"), F.col("next_rate_date")
+    currency, period = F.col("currency_code").alias("currency"), F.struct(starts, "to_usd_rate")
+    months = F.explode(F.sequence(dates.month_number(starts), dates.month_number(ends)))
+    ended = periods.where(ends.isNotNull()).select(
+        currency, period.alias("ended"), ends, months.alias("rate_month")
+    )
+    still_open = periods.where(ends.isNull()).select(currency, period.alias("open"))
+
+    is_within = (F.col("ended.rate_date") <= day) & (day < ends)
+    sample_from = rows if sample_from is None else sample_from
+    rated = rows
+    for side, holds in (
+        (ended, (dates.month_number(day) == F.col("rate_month")) & is_within),
+        (still_open, F.col("open.rate_date") <= day),
+    ):
+        rated = lookup(rated, side, ["currency"], spread_by, holds, sample_from)
+    return rated.withColumn("period", F.coalesce("ended", "open")).select(*rows.columns, "period.*")
 
 
 def priced_payments(

@@ -20,13 +20,19 @@ HASHED_FEATURES = 2**13
 PRIOR_STRENGTH = 20.0
 
 
-def describe_attempts(payments: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
+def describe_attempts(
+    payments: DataFrame,
+    users: DataFrame,
+    merchants: DataFrame,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """The dated successes and failures with their features, all as categories, and ``failed``."""
     decided = payments.where(F.col("status").isin(SUCCESS, FAILED) & F.isnotnull("created_at"))
     payers = users.select("user_id", "vip_level", F.col("country_code").alias("home"))
     trades = merchants.select("merchant_id", "category")
-    rows = lookup(decided, payers, ["user_id"], "payment_id")
-    rows = lookup(rows, trades, ["merchant_id"], "payment_id", sample_from=decided)
+    sample_from = decided if sample_from is None else sample_from
+    rows = lookup(decided, payers, ["user_id"], "payment_id", sample_from=sample_from)
+    rows = lookup(rows, trades, ["merchant_id"], "payment_id", sample_from=sample_from)
     home, country = F.col("home"), F.col("country_code")
     rows = rows.withColumns(
         {
@@ -60,7 +66,11 @@ def fit(cells: DataFrame, attempts: int) -> PipelineModel:
 
 
 def failure_probabilities(
-    payments: DataFrame, users: DataFrame, merchants: DataFrame, cutoff: datetime.date
+    payments: DataFrame,
+    users: DataFrame,
+    merchants: DataFrame,
+    cutoff: datetime.date,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Learn from the attempts before ``cutoff`` and score all later ones.
 
@@ -68,7 +78,7 @@ def failure_probabilities(
     training on every row while each iteration reads a table that hardly grows with the data.
     With only one outcome to learn from, or none, every attempt gets the smoothed overall share.
     """
-    attempts = materialize(describe_attempts(payments, users, merchants))
+    attempts = materialize(describe_attempts(payments, users, merchants, sample_from))
     is_past = F.col("date_day") < F.lit(cutoff)
     cells = materialize(attempts.where(is_past).groupBy(*FEATURES, "failed").count())
     total, failures = cells.agg(

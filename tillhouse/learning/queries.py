@@ -16,8 +16,9 @@ def payment_failure_model(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
     """The learned probability of failure for each attempt from the cutoff on."""
-    inputs = Models.over(spark, data_dir).get("priced_payments", "silver_users", "silver_merchants")
-    return failure.failure_probabilities(*inputs, cutoff)
+    models = Models.over(spark, data_dir)
+    inputs = models.get("priced_payments", "silver_users", "silver_merchants")
+    return failure.failure_probabilities(*inputs, cutoff, sample_from=models["bronze_payments"])
 
 
 def gmv_forecast(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import cleaning, metrics
 from tillhouse.functions.parsing import DATE_PATTERN, INTEGER_PATTERN, TIME_PATTERN, is_spelled
+from tillhouse.sources.constants import constant_rows
 from tillhouse.sources.scratch import materialize
 
 KINDS = ("missing", "integer", "decimal", "date", "timestamp", "text")
@@ -29,30 +30,50 @@ WATCHED = {
 }
 
 _DECIMAL_PATTERN = rf"{INTEGER_PATTERN}(?:\.\d++)?(?:[eE]{INTEGER_PATTERN})?"
-_COLUMN = ("table_name", "column_name")
+
+
+def _columns(tables: Mapping[str, DataFrame]) -> list[tuple[str, str]]:
+    return [(table, column) for table, rows in tables.items() for column in rows.columns]
 
 
 def _cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every cell with ``weight`` 1, and a weightless one per column so that none is left out."""
+    """Every cell with ``weight`` 1, and a weightless one per column so that none is left out.
+
+    A cell carries only the number of its column; :func:`_named` puts the names back at the end.
+    """
+    numbers = {column: number for number, column in enumerate(_columns(tables))}
     parts = []
-    for name, rows in tables.items():
-        nulls = [F.lit(None).cast("string").alias(column) for column in rows.columns]
-        for weight, part in enumerate((rows.sparkSession.range(0, 1, 1, 1).select(nulls), rows)):
-            cells = part.unpivot([], rows.columns, "column_name", "value")
-            parts.append(cells.withColumns({"table_name": F.lit(name), "weight": F.lit(weight)}))
-    return reduce(DataFrame.union, parts)
+    for table, rows in tables.items():
+        pairs = (part for name in rows.columns for part in (F.lit(numbers[table, name]), name))
+        parts.append(rows.select(F.stack(F.lit(len(rows.columns)), *pairs), F.lit(1)))
+    placeholders = constant_rows(
+        parts[0].sparkSession,
+        [(number, None, 0) for number in numbers.values()],
+        "column_no int, value string, weight int",
+    )
+    return reduce(DataFrame.union, parts, placeholders)
+
+
+def _named(figures: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    table_names, column_names = map(list, zip(*_columns(tables)))
+    return figures.select(
+        F.get(F.lit(table_names), "column_no").alias("table_name"),
+        F.get(F.lit(column_names), "column_no").alias("column_name"),
+        *figures.drop("column_no").columns,
+    )
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and characters per column, to verify a load with."""
-    values = _cells(tables).groupBy(*_COLUMN, "value").agg(F.sum("weight").alias("rows"))
+    values = _cells(tables).groupBy("column_no", "value").agg(F.sum("weight").alias("rows"))
     rows = F.col("rows")
-    return values.groupBy(*_COLUMN).agg(
+    figures = values.groupBy("column_no").agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(F.isnull("value"), rows)).alias("null_count"),
         F.count("value").alias("distinct_count"),
         F.zeroifnull(F.sum(rows * F.length("value"))).alias("total_chars"),
     )
+    return _named(figures, tables)
 
 
 def kind_of(value: Column) -> Column:
@@ -76,16 +97,14 @@ def kind_of(value: Column) -> Column:
 
 def column_types(tables: Mapping[str, DataFrame], min_coverage_pct: int = 95) -> DataFrame:
     """Count each column's values by kind and infer the first type that covers enough of them."""
-    kinds = (
-        _cells(tables)
-        .groupBy(*_COLUMN, kind_of(F.col("value")).alias("kind"))
-        .agg(F.sum("weight").alias("rows"))
-    )
-    counted = kinds.groupBy(*_COLUMN).agg(
-        *(
-            F.sum(F.when(F.col("kind") == kind, F.col("rows")).otherwise(0)).alias(f"{kind}_count")
-            for kind in KINDS
-        )
+    kinds = _cells(tables).groupBy("column_no", kind_of(F.col("value")).alias("kind"))
+    counted = (
+        kinds.agg(F.sum("weight").alias("rows"))
+        .groupBy("column_no")
+        .pivot("kind", list(KINDS))
+        .sum("rows")
+        .fillna(0)
+        .withColumnsRenamed({kind: f"{kind}_count" for kind in KINDS})
     )
 
     def count(names: tuple[str, ...]) -> Column:
@@ -96,7 +115,7 @@ def column_types(tables: Mapping[str, DataFrame], min_coverage_pct: int = 95) ->
         F.when((present > 0) & (100 * count(held) >= min_coverage_pct * present), name)
         for name, held in TYPES.items()
     )
-    return counted.withColumn("inferred_type", F.coalesce(*fitting, F.lit("text")))
+    return _named(counted, tables).withColumn("inferred_type", F.coalesce(*fitting, F.lit("text")))
 
 
 def delivery_drift(export: DataFrame, deliveries: DataFrame, max_drift: float = 0.1) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import cleaning
-from tillhouse.layers import marts
+from tillhouse.layers import gold, marts
 from tillhouse.layers import queries as built
 from tillhouse.plans.catalog import STAR
 from tillhouse.plans.models import Models
@@ -65,7 +65,8 @@ def check_amounts_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that fail to resolve in any of the four dimensions."""
-    models = Models.over(spark, data_dir).build([*STAR, "dim_date"])
+    models = built.stored_star(spark, data_dir)
+    models.store("dim_date", gold.dim_date(models["fct_payments"]))
     return suite.rule_failures(models, "check_foreign_keys_resolve")
 
 
@@ -131,7 +132,7 @@ def raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each daily delivery's mix of countries, currencies, statuses and methods has moved."""
+    """How far each delivery's mix of countries, currencies, statuses and methods has moved."""
     export = read_table(spark, data_dir, "raw_payments")
     return profiling.delivery_drift(export, read_table(spark, data_dir, "raw_payment_batches"))
 

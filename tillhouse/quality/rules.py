@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import dates, metrics, money
-from tillhouse.functions.cleaning import SUCCESS, UNKNOWN_COUNTRY
+from tillhouse.functions import money
+from tillhouse.functions.cleaning import UNKNOWN_COUNTRY
 from tillhouse.functions.parsing import is_filled
-from tillhouse.layers import rates
+from tillhouse.layers import marts
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
@@ -118,19 +118,14 @@ def doubtful_rates(
     The ``problem`` is the first that applies: ``no_rate``, a ``jump`` against the last readable
     rate, or ``stale`` if a payment was converted at a snapshot older than ``max_age_days``.
     """
-    paid_day, rate = F.col("paid_day"), F.col("to_usd_rate")
-    settled = (
-        payments.where(metrics.has_status(SUCCESS))
-        .groupBy("currency", dates.day_of("paid_at").alias("paid_day"))
-        .agg(metrics.payments().alias("payments"), money.total("amount").alias("amount"))
-    )
+    rate = F.col("to_usd_rate")
     usage = (
-        rates.with_rate_of_day(settled, periods, paid_day, spread_by="paid_day")
+        marts.settled_per_day(payments, periods)
         .groupBy(F.col("currency").alias("currency_code"), "rate_date")
         .agg(
             F.sum("payments").alias("payments"),
             F.sum("amount").alias("amount"),
-            F.max(F.datediff(paid_day, "rate_date")).alias("max_age_days"),
+            F.max(F.datediff("paid_day", "rate_date")).alias("max_age_days"),
         )
     )
     earlier = Window.partitionBy("currency_code").orderBy("rate_date")

@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 RESULTS = "quality.check_results"
 
+# The checks take the models of a warehouse, or any DataFrames under the same names.
+Tables = Models | Mapping[str, DataFrame]
+
 UNIQUE = {
     "silver_payments": ("payment_id",),
     "dim_user": ("user_key", "user_id"),
@@ -103,23 +106,23 @@ def _labelled(findings: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def repeated_keys(models: Models, unique: Mapping[str, Sequence[str]] = UNIQUE) -> DataFrame:
+def repeated_keys(models: Tables, unique: Mapping[str, Sequence[str]] = UNIQUE) -> DataFrame:
     """The repeated values of the columns that should be unique."""
     return _labelled(
-        (model, assertions.repeated_values(rows, column))
-        for model, rows in zip(unique, models.get(*unique))
-        for column in unique[model]
+        (model, assertions.repeated_values(models[model], column))
+        for model, columns in unique.items()
+        for column in columns
     )
 
 
-def missing_values(models: Models, names: Iterable[str], *keep: str) -> DataFrame:
+def missing_values(models: Tables, names: Iterable[str], *keep: str) -> DataFrame:
     """One row per null in a required column of the named models."""
     return _labelled(
         (model, assertions.null_cells(models[model], REQUIRED[model], *keep)) for model in names
     )
 
 
-def unexpected_statuses(models: Models, names: Iterable[str] = STATUS_MODELS) -> DataFrame:
+def unexpected_statuses(models: Tables, names: Iterable[str] = STATUS_MODELS) -> DataFrame:
     """The statuses that are not exactly one of the four."""
     return _labelled(
         (model, assertions.unexpected_values(models[model], "status", STATUSES)) for model in names
@@ -127,7 +130,7 @@ def unexpected_statuses(models: Models, names: Iterable[str] = STATUS_MODELS) ->
 
 
 def dangling_references(
-    models: Models, model: str, parents: Mapping[str, tuple[str, str]]
+    models: Tables, model: str, parents: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
     """The values that a model refers to in vain; ``parents`` maps a column to model and key."""
     rows = models[model]
@@ -137,13 +140,13 @@ def dangling_references(
     )
 
 
-def dangling_fact_keys(models: Models) -> DataFrame:
+def dangling_fact_keys(models: Tables) -> DataFrame:
     """The fact's non-null keys that their dimension lacks."""
     parents = {key: (dimension, key) for key, dimension in FOREIGN_KEYS.items()}
     return dangling_references(models, "fct_payments", parents)
 
 
-def rule_failures(models: Models, rule: str) -> DataFrame:
+def rule_failures(models: Tables, rule: str) -> DataFrame:
     """The rows that break one of the business rules."""
     model, find = RULES[rule]
     if find is rules.unresolved_payments:
@@ -151,7 +154,7 @@ def rule_failures(models: Models, rule: str) -> DataFrame:
     return find(models[model])
 
 
-def failing_rows(models: Models, check: Check) -> DataFrame:
+def failing_rows(models: Tables, check: Check) -> DataFrame:
     """The rows or values behind one check's failures."""
     if check not in CHECKS:
         raise KeyError(f"there is no {check}")
@@ -174,7 +177,7 @@ def store_failures(models: Models, check: Check) -> DataFrame:
     return models.warehouse.replace(table, failing_rows(models, check))
 
 
-def mart_totals(models: Models) -> DataFrame:
+def mart_totals(models: Tables) -> DataFrame:
     """Payments and GMV according to the fact and to each mart, and whether they agree."""
 
     def totals(model: str, payments: Column) -> tuple[str, DataFrame]:
@@ -201,14 +204,15 @@ def run_checks(models: Models) -> Outcome:
     A failing check is a row like any other, so it never keeps another from running.
     """
     no_column = F.lit(None).cast("string").alias("column_name")
+    tables = {name: models[name] for name in CHECKED_MODELS}
     findings = {
-        "unique": repeated_keys(models),
-        "not_null": missing_values(models, REQUIRED),
-        "accepted_values": unexpected_statuses(models),
-        "relationships": dangling_fact_keys(models),
+        "unique": repeated_keys(tables),
+        "not_null": missing_values(tables, REQUIRED),
+        "accepted_values": unexpected_statuses(tables),
+        "relationships": dangling_fact_keys(tables),
     }
     for rule, (model, _) in RULES.items():
-        findings[rule] = _labelled([(model, rule_failures(models, rule).select(no_column))])
+        findings[rule] = _labelled([(model, rule_failures(tables, rule).select(no_column))])
 
     # A relationship counts the rows behind each dangling value; all others count their findings.
     counts = [

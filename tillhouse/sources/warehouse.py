@@ -1,6 +1,7 @@
 """Stored tables: plain Parquet folders ``<root>/<namespace>/<table>`` that any job can read."""
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Self
@@ -13,6 +14,7 @@ from tillhouse.sources import scratch
 from tillhouse.sources.constants import constant_rows
 from tillhouse.sources.filesystem import Files
 
+_NAMESPACE_MARKER = "_namespace"
 _MARKER = "_table.json"
 _TAGS = "_tags"
 
@@ -33,6 +35,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
+        self._claiming = threading.Lock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -91,10 +94,12 @@ class Warehouse:
             return
         if self._files.names(self.path(table)):
             raise MissingTableError(f"{table} is unfinished and must be replaced")
+        self._claim_namespace(table)
         self._finish(table, schema, partition_by)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make the table hold exactly these rows, which must not be read from it."""
+        self._claim_namespace(table)
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
         self._finish(table, rows.schema, partition_by)
@@ -153,6 +158,16 @@ class Warehouse:
         if tag not in self.tags(table):
             self._files.create_text(f"{self.path(table)}/{_TAGS}/{tag}")
 
+    def _claim_namespace(self, table: str) -> None:
+        """Create the table's namespace if absent. A folder of someone else's is never written to."""
+        folder = self.path(table).rpartition("/")[0]
+        with self._claiming:
+            if self._files.exists(f"{folder}/{_NAMESPACE_MARKER}"):
+                return
+            if self._files.names(folder):
+                raise FileExistsError(f"{folder} holds files but is no namespace of a warehouse")
+            self._files.create_text(f"{folder}/{_NAMESPACE_MARKER}")
+
     def _partition_folders(self, table: str, values: Iterable[str]) -> list[str]:
         prefix = f"{self.path(table)}/{self._describe(table)['partition_by']}="
         wanted = set(values)

@@ -1,8 +1,8 @@
 """Keep a cleaned payment table current from raw files as they arrive.
 
 Stream deduplication would keep the row that arrives first, while the warehouse keeps the one
-that was created first. So the table stores each payment's winning raw row beside its cleaned
-values, and every later row competes with it by the silver rule.
+that was created first. So each batch is landed in bronze, and its rows compete by the silver
+rule with all that were landed before. No row is ever too late.
 """
 
 from functools import partial
@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.layers import gold, silver
 from tillhouse.plans.changes import apply_changes, payment_changes
-from tillhouse.sources.schemas import PAYMENT_COLUMNS, SCHEMAS
+from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.warehouse import Warehouse, partition_values
 from tillhouse.streaming import runtime
 
+ARRIVALS = "bronze.raw_payment_arrivals"
 PAYMENTS = "silver.streamed_payments"
 
 
@@ -25,29 +26,31 @@ def start_silver_payments(
 ) -> StreamingQuery:
     """Start upserting the raw payments that arrive as Parquet at ``source``."""
     stream = runtime.read_files(warehouse.spark, source, SCHEMAS["raw_payments"], files_per_batch)
-    warehouse.create(PAYMENTS, _stored_form(silver.with_created_time(stream)).schema, gold.MONTH)
+    warehouse.create(ARRIVALS, stream.withColumn("step", F.lit(0)).schema, "step")
+    warehouse.create(PAYMENTS, _cleaned(silver.with_created_time(stream)).schema, gold.MONTH)
     return runtime.start(stream, warehouse, PAYMENTS, partial(upsert_batch, warehouse), every)
 
 
 def upsert_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Insert the batch's new payments and replace the stored ones that its rows beat."""
+    step = batch_id + 1
+    warehouse.replace_partitions(ARRIVALS, batch.withColumn("step", F.lit(step)), [str(step)])
+    arrived = warehouse.read_partitions(ARRIVALS, [str(step)])
+    if not warehouse.partitions(PAYMENTS):
+        warehouse.append(PAYMENTS, _cleaned(silver.winning_rows(arrived)))
+        return
 
-    def changes() -> DataFrame:
-        known = warehouse.read(PAYMENTS).select("payment_id", "raw.*")
-        return _stored_form(payment_changes(known, batch.withColumn("step", F.lit(1))), "change")
-
-    if warehouse.partitions(PAYMENTS):
-        staged = warehouse.stage(PAYMENTS, f"batch-{batch_id}", changes)
-        apply_changes(warehouse, PAYMENTS, staged, partition_values(staged, gold.MONTH))
-    else:
-        warehouse.append(PAYMENTS, _stored_form(silver.winning_rows(batch)))
+    known = warehouse.read(ARRIVALS).where(F.col("step") < step)
+    changes = warehouse.stage(
+        PAYMENTS, f"step-{step}", lambda: _cleaned(payment_changes(known, arrived), "change")
+    )
+    apply_changes(warehouse, PAYMENTS, changes, partition_values(changes, gold.MONTH))
 
 
 def read_payments(warehouse: Warehouse) -> DataFrame:
     """The current payments, in the columns of ``silver_payments``."""
-    return warehouse.read(PAYMENTS).drop("raw", gold.MONTH)
+    return warehouse.read(PAYMENTS).drop(gold.MONTH)
 
 
-def _stored_form(rows: DataFrame, *keep: str) -> DataFrame:
-    raw = F.struct(*PAYMENT_COLUMNS[1:]).alias("raw")
-    return gold.with_month(silver.standardize_payments(rows, raw, *keep))
+def _cleaned(rows: DataFrame, *keep: str) -> DataFrame:
+    return gold.with_month(silver.standardize_payments(rows, *keep))
