@@ -10,6 +10,9 @@ from tillhouse.plans.models import Models
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
+# The tests run thousands of very short jobs, for which the optimizing compiler never pays.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn700m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,8 +20,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn700m -XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -61,4 +63,5 @@ def built(spark: SparkSession, odd_dir: str, tmp_path_factory: pytest.TempPathFa
 @pytest.fixture
 def models(spark: SparkSession, odd_dir: str, built: Models, tmp_path: Path) -> Models:
     """A copy of the full build that a test may change."""
-    return Models.over(spark, odd_dir, str(shutil.copytree(built.warehouse.root, tmp_path / "copy")))
+    root = shutil.copytree(built.warehouse.root, tmp_path / "copy")
+    return Models.over(spark, odd_dir, str(root))

@@ -52,7 +52,8 @@ def test_a_stopped_build_goes_on_where_it_was(spark, odd_dir, built, tmp_path):
     with pytest.raises(SparkRuntimeException):
         Crashing.over(spark, odd_dir, str(tmp_path)).build(run_id="night/1")
     models = Models.over(spark, odd_dir, str(tmp_path))
-    finished = {name: files for name, files in stored_files(models).items() if models.is_stored(name)}
+    files = stored_files(models)
+    finished = {name: files[name] for name in filter(models.is_stored, FULL_BUILD)}
     assert set(finished) == {name for name in FULL_BUILD if name.startswith(("silver_", "dim_"))}
 
     models.build(run_id="night/1")

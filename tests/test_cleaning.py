@@ -26,7 +26,7 @@ RULES = {
         "": None,
     },
     parsing.read_date: {" 2024-02-29 ": NOON.date(), "2024-02-30": None, "2024-02": None},
-    parsing.read_flag: {"1": True, " YES ": True, "t": True, "true\t": False, "2": False, None: False},
+    parsing.read_flag: {"1": True, " YES ": True, "t": True, "y\t": False, "2": False, None: False},
     cleaning.country_code: {" xa ": "XA", "": "ZZ", "  ": "ZZ", None: "ZZ", "\t": "\t"},
     cleaning.category: {" CAFÉS ": "cafés", " ": "unknown", None: "unknown"},
     cleaning.payment_method: {" Card ": "card", " ": "", None: "unknown"},

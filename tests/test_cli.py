@@ -16,8 +16,8 @@ from tillhouse.sources.schemas import SCHEMAS
 
 EXPORT = {
     "raw_payments": [
-        payment(f"P{day}", created_at=f"2024-03-0{day} 08:00:00", paid_at=f"2024-03-0{day} 09:00:00")
-        for day in range(1, 10)
+        payment(f"P{day}", created_at=f"{day} 08:00:00", paid_at=f"{day} 09:00:00")
+        for day in (datetime.date(2024, 3, number) for number in range(1, 10))
     ],
     "raw_users": [{"user_id": "U1", "country_code": "XA"}],
     "raw_merchants": [{"merchant_id": "M1", "merchant_name": 'The "Corner",\nShop'}],
@@ -82,7 +82,8 @@ def test_a_first_run_needs_all_five_sources(spark, tmp_path):
 
 def test_deliveries_user_changes_and_a_restatement_reach_the_marts(command, tmp_path):
     late = payment("P10", user_id="U2", delivered_on=datetime.date(2024, 3, 11))
-    edit = {"change_id": 1, "user_id": "U2", "vip_level": "3", "changed_at": datetime.datetime(2024, 3, 1)}
+    edited_at = datetime.datetime(2024, 3, 1)
+    edit = {"change_id": 1, "user_id": "U2", "vip_level": "3", "changed_at": edited_at}
     write_file(tmp_path / "delivery", "raw_payment_batches", [late])
     write_file(tmp_path / "edits", "raw_user_changes", [edit])
 

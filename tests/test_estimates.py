@@ -37,7 +37,8 @@ def test_rolling_users_are_within_five_percent(spark, data_dir):
 
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
     amounts = defaultdict(list)
-    for row in sql_rows(data_dir, "FROM priced_payments WHERE succeeded = 1 AND amount_usd NOTNULL"):
+    successes = "FROM priced_payments WHERE succeeded = 1 AND amount_usd NOTNULL"
+    for row in sql_rows(data_dir, successes):
         bisect.insort(amounts[row["country_code"]], row["amount_usd"])
     estimates = rows_of(queries.approx_amount_quantiles(spark, data_dir))
     assert sorted(row["country_code"] for row in estimates) == sorted(amounts)
@@ -63,7 +64,8 @@ def test_the_audit_sample_is_full_and_unbiased(spark, data_dir):
     strata = defaultdict(list)
     for row in sql_rows(data_dir, "FROM silver_payments"):
         bisect.insort(strata[row["country_code"], row["status"]], row["payment_id"])
-    sample = by_key(audit_sample(spark, data_dir), "payment_id", "country_code", "status", "stratum_size")
+    drawn = audit_sample(spark, data_dir)
+    sample = by_key(drawn, "payment_id", "country_code", "status", "stratum_size")
     sizes = {(*stratum, len(ids)): min(20, len(ids)) for stratum, ids in strata.items()}
     assert Counter(sample.values()) == sizes
     ranks = [(strata[row[:2]].index(key) + 0.5) / row[2] for key, row in sample.items()]

@@ -51,8 +51,9 @@ def test_predictions_do_not_change_with_later_outcomes(built):
 
     def predictions(rows):
         risks = failure.failure_probabilities(rows, *masters, CUTOFF)
-        gmv = forecast.forecast_gmv(rows, CUTOFF).withColumn("key", F.concat("country_code", "date_day"))
-        return by_key(risks, "payment_id", "failure_probability"), by_key(gmv, "key", "forecast_gmv_usd")
+        gmv = forecast.forecast_gmv(rows, CUTOFF).collect()
+        expectations = {row[:2]: row.forecast_gmv_usd for row in gmv}
+        return by_key(risks, "payment_id", "failure_probability"), expectations
 
     (risks, gmv), (altered_risks, altered_gmv) = predictions(payments), predictions(altered)
     assert risks == pytest.approx(altered_risks) and gmv == pytest.approx(altered_gmv)
@@ -68,7 +69,8 @@ def test_attempts_get_even_odds_when_there_is_no_past(built):
 
 def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     daily = "SELECT country_code, date_day, sum(earned) AS gmv FROM priced_payments GROUP BY ALL"
-    gmv = {(row["country_code"], row["date_day"]): row["gmv"] or 0 for row in sql_rows(medium_dir, daily)}
+    sums = sql_rows(medium_dir, daily)
+    gmv = {(row["country_code"], row["date_day"]): row["gmv"] or 0 for row in sums}
     countries = {country for country, day in gmv if day and day < CUTOFF}
     rows = rows_of(queries.gmv_forecast(spark, medium_dir))
     assert len(rows) == 14 * len(countries)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, by_key, files_in, frame_of, rows_of, run_sql
 from tests.samples import payment
-from tillhouse.layers import gold, marts, rates
+from tillhouse.layers import gold, rates
 from tillhouse.plans import changes, deliveries, incremental, maintenance
 from tillhouse.plans.incremental import FACT, SUMMARY
 from tillhouse.plans.models import Models
@@ -17,7 +17,8 @@ from tillhouse.sql_specs import complete, spec
 
 def deliver(models: Models, day: int, *rows: dict) -> None:
     dated = [row | {"delivered_on": datetime.date(2024, 6, day)} for row in rows]
-    deliveries.land_deliveries(models.warehouse, frame_of(models.spark, dated, "raw_payment_batches"))
+    delivery = frame_of(models.spark, dated, "raw_payment_batches")
+    deliveries.land_deliveries(models.warehouse, delivery)
 
 
 def changed_months(models: Models, table: str, before: dict) -> set[str]:
@@ -126,4 +127,5 @@ def test_late_users_are_filled_in_once_and_nothing_else_changes(models, built, o
     before = files_in(models.warehouse.root)
     maintenance.apply_user_changes(models, models["raw_user_changes"])
     assert changed_months(models, FACT, before) == set()
-    assert_same_rows(models["dim_user"].drop("last_change_id"), run_sql(odd_dir, spec("dim_user_upsert")))
+    users = models["dim_user"].drop("last_change_id")
+    assert_same_rows(users, run_sql(odd_dir, spec("dim_user_upsert")))

@@ -42,9 +42,9 @@ def test_running_aggregates_equal_a_window_without_its_hot_task(
         {
             "total": F.zeroifnull(F.sum(value).over(before)),
             "highest": F.max("id").over(before),
-            "next": F.lead(value).over(ordered),
+            "next": F.min(value).over(ordered.rowsBetween(1, Window.unboundedFollowing)),
         }
-    ).withColumn("next", F.nvl2(value, "next", F.min(value).over(Window.partitionBy(*partition_by))))
+    )
     aggregates = {
         "total": running.sum_before(value),
         "highest": running.max_before(F.col("id")),
@@ -105,7 +105,8 @@ def test_a_source_of_unknown_size_is_not_small(spark):
 
 def test_lookup_spreads_hot_and_null_keys_and_keeps_every_row(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 60)
-    names = frame_of(spark, [("hot", "busy"), ("k1", "one"), (None, "no")], "key string, name string")
+    entries = [("hot", "busy"), ("k1", "one"), (None, "none")]
+    names = frame_of(spark, entries, "key string, name string")
     with settings(spark, UNCOALESCED):
         plain = skewed.join(names, "key", "left").select(*skewed.columns, "name")
         salted = joins.lookup(skewed, names, ["key"], "id")

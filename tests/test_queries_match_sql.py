@@ -36,7 +36,8 @@ def answers(request, spark):
     def answer(name):
         return QUERIES[name](session, data_dir).toArrow()
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in selected)
     names = [case["name"] for case in cases if case["answers"] == request.param]
     with ThreadPoolExecutor(8) as pool:
         return data_dir, {name: pool.submit(answer, name) for name in names}

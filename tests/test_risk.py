@@ -1,4 +1,4 @@
-"""Network risk against brute force, and anomaly scores on made-up payments with planted outliers."""
+"""Network risk against brute force, and anomaly scores on made-up payments with outliers."""
 
 import datetime
 import math
@@ -20,7 +20,8 @@ def test_contraction_finds_long_chains_and_hubs(spark):
     spokes = [f"s{number}" for number in range(300)]
     edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes)]
     edges += [("x", "y"), ("y", "x"), ("alone", "alone")]
-    labels = graph.connected_components(frame_of(spark, edges, "a string, b string"), remainder_edges=40)
+    links = frame_of(spark, edges, "a string, b string")
+    labels = graph.connected_components(links, remainder_edges=40)
     groups = defaultdict(set)
     for node, component in by_key(labels, "node", "component").items():
         groups[component].add(node)
@@ -32,9 +33,10 @@ def exposure_by_hand(payments: list[dict], iterations: int) -> dict:
     for row in payments:
         if row["user_id"] and row["merchant_id"]:
             pair = ("user", row["user_id"]), ("merchant", row["merchant_id"])
+            word = (row["status_raw"] or "").strip(" ").lower()
             for party, other in (pair, pair[::-1]):
                 neighbours[party].add(other)
-                chargebacks[party].append((row["status_raw"] or "").strip(" ").lower() == "chargeback")
+                chargebacks[party].append(word == "chargeback")
     own = scores = {party: statistics.fmean(flags) for party, flags in chargebacks.items()}
     for _ in range(iterations):
         scores = {

@@ -36,8 +36,9 @@ def test_any_text_survives_the_round_trip_and_empty_text_becomes_null(spark, tmp
 
 
 def test_a_source_may_have_a_byte_order_mark_and_crlf(spark, tmp_path):
-    folder = write_rates(tmp_path, "QAA,,1\r\n", "﻿" + RATES_HEADER.replace("\n", "\r\n"))
-    assert csv_export.read_source(spark, folder, "raw_currency_rates").collect() == [("QAA", None, "1")]
+    folder = write_rates(tmp_path, "QAA,,1\r\n", "\ufeff" + RATES_HEADER.replace("\n", "\r\n"))
+    rows = csv_export.read_source(spark, folder, "raw_currency_rates")
+    assert rows.collect() == [("QAA", None, "1")]
 
 
 @pytest.mark.parametrize(("field", "is_split"), [('"a,b"', True), ('"a\nb"', False)])
@@ -93,7 +94,7 @@ def parse_by_hand(file_id: int, text: str) -> list[dict]:
         except csv.Error:
             return None
 
-    first, *lines = text.removeprefix("﻿").replace("\r\n", "\n").split("\n")
+    first, *lines = text.removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
     header, parsed = fields(first), []
     for number, line in enumerate(lines, 2):
         values = fields(line)
@@ -108,12 +109,13 @@ def parse_by_hand(file_id: int, text: str) -> list[dict]:
 def test_dropped_files_parse_like_the_standard_csv_reader(spark, medium_dir):
     files = by_key(read_table(spark, medium_dir, "payment_files"), "file_id", "csv_text")
     parsed = queries.bronze_parse_payment_files(spark, medium_dir).orderBy("file_id", "line_no")
-    assert rows_of(parsed) == [row for file in sorted(files.items()) for row in parse_by_hand(*file)]
+    expected = [row for file in sorted(files.items()) for row in parse_by_hand(*file)]
+    assert rows_of(parsed) == expected
 
 
 def test_odd_dropped_files_are_landed_or_quarantined_line_by_line(spark, warehouse):
     texts = [
-        '﻿"amount",payment_id,note,amount\r\n" 1,5",P1,"x ""y""",2\r\n\r\n"",P2,,\r\n',
+        '\ufeff"amount",payment_id,note,amount\r\n" 1,5",P1,"x ""y""",2\r\n\r\n"",P2,,\r\n',
         'payment_id,status\nP3\nP4,a,b\n"P5,open\nP6,in"side\n,\n \nP7,""""',
         "payment_id\n",
         "",

@@ -32,7 +32,8 @@ SNAPSHOTS = [
 def over(spark, tmp_path):
     def build(payments, **options):
         tables = {"raw_currencies": CURRENCIES, "raw_currency_rates": SNAPSHOTS}
-        return Models.over(spark, write_tables(tmp_path, raw_payments=payments, **tables), **options)
+        data_dir = write_tables(tmp_path, raw_payments=payments, **tables)
+        return Models.over(spark, data_dir, **options)
 
     return build
 

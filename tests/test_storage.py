@@ -55,7 +55,8 @@ def test_a_rewrite_recovers_a_table_that_a_crash_left_unfinished(warehouse, thin
     warehouse.rewrite(TABLE, lambda rows: rows.where("id > 1"))
     with pytest.raises(SparkRuntimeException):
         warehouse.replace(TABLE, things.where(F.assert_true(F.col("id") < 0).isNull()))
-    assert by_key(warehouse.rewrite(TABLE, lambda rows: rows.where("id < 3")), "id", "part") == {2: "b"}
+    recovered = warehouse.rewrite(TABLE, lambda rows: rows.where("id < 3"))
+    assert by_key(recovered, "id", "part") == {2: "b"}
 
 
 @pytest.mark.parametrize("name", ["things", "gold...", "../gold.things", "gold.a/b"])

@@ -93,18 +93,21 @@ def test_only_one_whole_object_with_a_payment_id_is_accepted(spark):
 
 
 def test_a_late_event_joins_two_runs_and_recovers_a_failure(warehouse, tmp_path):
+    feed, models = tmp_path / "feed", Models(warehouse)
+    feed.mkdir()
+
     def arrive(name, *events):
         rows = [
-            message(number, time, payment(f"P{number}", order_id="O1", created_at=time, status=status))
-            for number, time, status in events
+            message(number, at, payment(f"P{number}", order_id="O1", created_at=at, status=status))
+            for number, at, status in events
         ]
-        (tmp_path / "feed").mkdir(exist_ok=True)
-        samples.write_file(tmp_path / "feed" / name, "payment_messages", rows)
-        landing.start_landing(warehouse, str(tmp_path / "feed")).awaitTermination()
-        for job in [start(Models(warehouse)) for start in (bursts.start_user_runs, retries.start_retry_matching)]:
+        samples.write_file(feed / name, "payment_messages", rows)
+        landing.start_landing(warehouse, str(feed)).awaitTermination()
+        for job in (bursts.start_user_runs(models), retries.start_retry_matching(models)):
             job.awaitTermination()
         runs = sorted(row["payments"] for row in rows_of(bursts.read_bursts(warehouse, 1)))
-        return runs, by_key(retries.read_matches(warehouse), "failed_message_id", "success_message_id")
+        matches = retries.read_matches(warehouse)
+        return runs, by_key(matches, "failed_message_id", "success_message_id")
 
     early = [
         (1, "2024-04-01 23:29:59", "failed"),

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import cube, customers, estimates, exchange, merchants, orders, trends
+from tillhouse.layers import rates
 from tillhouse.learning import failure, forecast, segments
+from tillhouse.plans.changes import current_payments
 from tillhouse.plans.models import Models
 from tillhouse.quality import audits, rules
 from tillhouse.risk import anomalies, network
@@ -63,6 +65,15 @@ PREDICTIONS = {
 
 
 def run_analysis(models: Models, name: str, **options) -> DataFrame:
-    """Compute an analysis or prediction and replace its table in the ``analytics`` namespace."""
+    """Compute an analysis or prediction and replace its table in the ``analytics`` namespace.
+
+    Cleaned payments include the deliveries that have been merged since the last full build.
+    """
+
+    def read(model: str) -> DataFrame:
+        if model == _PRICED:
+            return rates.priced_payments(read(_CLEANED), models[_CURRENCIES])
+        return current_payments(models) if model == _CLEANED else models[model]
+
     compute, *inputs = (ANALYSES | PREDICTIONS)[name]
-    return models.warehouse.replace(f"analytics.{name}", compute(*models.get(*inputs), **options))
+    return models.warehouse.replace(f"analytics.{name}", compute(*map(read, inputs), **options))

@@ -10,6 +10,7 @@ from tillhouse.functions.cleaning import SUCCESS
 from tillhouse.layers import gold, rates, silver
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.sizes import is_small
 from tillhouse.plans.catalog import table_of
 from tillhouse.plans.deliveries import DELIVERIES, landed_deliveries
 from tillhouse.plans.models import Models
@@ -36,8 +37,7 @@ def payment_changes(known: DataFrame, delivered: DataFrame) -> DataFrame:
     effect only if it beats all rows of its payment from earlier steps by the silver rule, so
     rows that are merely sent again change nothing. One pass over ``known`` serves all steps.
     """
-    ids = broadcast_if_small(delivered.select("payment_id").distinct())
-    rivals = known.join(ids, "payment_id", "left_semi").withColumn("step", F.lit(0))
+    rivals = _rivals(known, delivered.select("payment_id").distinct()).withColumn("step", F.lit(0))
     rows = rivals.select(*PAYMENT_COLUMNS, "step").union(delivered.select(*PAYMENT_COLUMNS, "step"))
     timed = silver.with_created_time(rows)
     best = first_per_key(timed, ["payment_id", "step"], silver.precedence())
@@ -152,5 +152,14 @@ def change_report(models: Models) -> DataFrame:
     )
 
 
+def _rivals(known: DataFrame, ids: DataFrame) -> DataFrame:
+    """The known raw rows with these ids, or at least the one that counts for each."""
+    if is_small(ids):
+        return known.join(F.broadcast(ids), "payment_id", "left_semi")
+    # Repeats are dropped on their way into the shuffle, so no id is hot in the join.
+    winners = first_per_key(silver.with_created_time(known), ["payment_id"], silver.precedence())
+    return winners.join(ids, "payment_id")
+
+
 def _logged_deliveries(warehouse: Warehouse) -> list[str]:
     return [tag.partition("_")[2] for tag in warehouse.tags(_BASE) if tag.startswith(_LOGGED)]

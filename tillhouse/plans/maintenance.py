@@ -69,8 +69,8 @@ def restate_month(models: Models, month: str) -> None:
 def apply_user_changes(models: Models, raw_changes: DataFrame) -> None:
     """Land a delivery of user changes in bronze and renew everything that describes users."""
     models.warehouse.create(USER_CHANGES, raw_changes.schema)
-    landed = models.warehouse.read(USER_CHANGES)
-    models.warehouse.append(USER_CHANGES, raw_changes.join(landed, "change_id", "left_anti"))
+    new = raw_changes.distinct().join(models.warehouse.read(USER_CHANGES), "change_id", "left_anti")
+    models.warehouse.append(USER_CHANGES, new)
     upsert_users(models, raw_changes)
     repair_user_keys(models)
     models.build(["dim_user_history", "vip_gmv_summary"])

@@ -12,6 +12,7 @@ from tillhouse.layers import marts, silver
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.running import max_before, with_running
+from tillhouse.operators.sizes import is_small
 from tillhouse.sources.schemas import PAYMENT_COLUMNS
 from tillhouse.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ CLEANING_FLAGS = ("country_filled", "amount_filled", "status_normalized", "paid_
 
 def _repeated_ids(raw: DataFrame) -> DataFrame:
     copies = raw.groupBy("payment_id").agg(F.count(F.lit(1)).alias("copies"))
-    return broadcast_if_small(materialize(copies.where(F.col("copies") > 1)))
+    return materialize(copies.where(F.col("copies") > 1))
 
 
 def cleaning_by_day(raw: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def cleaning_by_day(raw: DataFrame) -> DataFrame:
     unreadable = amount.isNotNull() & read_decimal(amount, money.AMOUNT).isNull()
     kept = silver.standardize_payments(silver.winning_rows(raw), unreadable.alias("unreadable"))
     return (
-        kept.join(_repeated_ids(raw), "payment_id", "left")
+        kept.join(broadcast_if_small(_repeated_ids(raw)), "payment_id", "left")
         .groupBy(marts.created_day())
         .agg(
             metrics.payments().alias("silver_rows"),
@@ -50,8 +51,10 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     aggregate, so no task ever holds all the copies of one payment.
     """
     compared = PAYMENT_COLUMNS[1:]
-    repeated = raw.join(_repeated_ids(raw), "payment_id", "left_semi")
-    versions = repeated.groupBy(*PAYMENT_COLUMNS).count()
+    # Single rows are weeded out first only by broadcast: a shuffled join would gather the copies.
+    if is_small(repeated := _repeated_ids(raw)):
+        raw = raw.join(F.broadcast(repeated), "payment_id", "left_semi")
+    versions = raw.groupBy(*PAYMENT_COLUMNS).count()
     moments = (
         silver.with_created_time(versions)
         .groupBy("payment_id", "created_time")
@@ -65,13 +68,14 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
     differing = (F.when(F.min(f"least_{c}") != F.max(f"greatest_{c}"), c) for c in compared)
     earliest = F.min(F.struct(F.isnull("created_time"), "created_time", "versions"))
-    return moments.groupBy("payment_id").agg(
+    payments = moments.groupBy("payment_id").agg(
         F.sum("copies").alias("copies"),
         F.sum("versions").alias("versions"),
         F.concat_ws(",", *differing).alias("differing_columns"),
         F.min("created_time").alias("earliest_created_at"),
         (earliest["versions"] > 1).alias("tied_at_earliest"),
     )
+    return payments.where(F.col("copies") > 1)
 
 
 def double_charges(payments: DataFrame, within_seconds: int = 600) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH kinds AS (
-    SELECT table_name, column_name,
+    SELECT table_name, column_name, weight,
            CASE WHEN v = '' THEN NULL
                 WHEN regexp_full_match(v, '[+-]?\d+') THEN 'integer'
                 WHEN regexp_full_match(v, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?') THEN 'decimal'
@@ -11,7 +11,7 @@ WITH kinds AS (
     FROM (SELECT *, trim(ifnull(cell, ''), ' ') AS v FROM raw_cells)
 )
 SELECT table_name, column_name,
-       count(*) - count(kind) AS missing_count,
+       sum(weight)::BIGINT - count(kind) AS missing_count,
        count(*) FILTER (kind = 'integer') AS integer_count,
        count(*) FILTER (kind = 'decimal') AS decimal_count,
        count(*) FILTER (kind = 'date') AS date_count,

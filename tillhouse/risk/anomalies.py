@@ -64,9 +64,8 @@ def anomaly_scores(payments: DataFrame, users: DataFrame, merchants: DataFrame)
         name: (F.zeroifnull(f"user_{name}") + F.zeroifnull(f"merchant_{name}")) / 2
         for name in SIGNALS[:-1]
     } | {"pace": F.zeroifnull("excess") * per_attempt}
-    strongest = F.greatest(
-        *(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in SIGNALS)
-    )
+    signals = F.array(*(f"{name}_score" for name in SIGNALS))
+    strongest = F.array_position(signals, F.array_max(signals)).cast("int")
     return rows.select(
         "payment_id",
         "user_id",
@@ -77,7 +76,7 @@ def anomaly_scores(payments: DataFrame, users: DataFrame, merchants: DataFrame)
     ).withColumns(
         {
             "anomaly_score": sum(F.col(f"{name}_score") for name in SIGNALS),
-            "main_signal": strongest["name"],
+            "main_signal": F.element_at(F.lit(list(SIGNALS)), strongest),
         }
     )
 
@@ -145,7 +144,8 @@ def _surprises(usual: _Usual) -> dict[str, Column]:
 
     at_home = country.eqNullSafe(F.col("home")).cast("int")
     place = estimate(F.col("here") - 1, "everywhere", (at_home + F.col("country_share")) / 2)
-    time = estimate(F.get("day_parts", part) - 1, "timed", F.get(F.lit(usual.day_part_shares), part))
+    part_share = F.get(F.lit(usual.day_part_shares), part)
+    time = estimate(F.get("day_parts", part) - 1, "timed", part_share)
     return {
         "amount": (size - mean) ** 2 / (2 * variance),
         "place": F.when(country != UNKNOWN_COUNTRY, F.abs(F.log(place))),

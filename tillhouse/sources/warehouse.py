@@ -159,7 +159,7 @@ class Warehouse:
             self._files.create_text(f"{self.path(table)}/{_TAGS}/{tag}")
 
     def _claim_namespace(self, table: str) -> None:
-        """Create the table's namespace if absent. A folder of someone else's is never written to."""
+        """Create the table's namespace if absent. Someone else's folder is never written to."""
         folder = self.path(table).rpartition("/")[0]
         with self._claiming:
             if self._files.exists(f"{folder}/{_NAMESPACE_MARKER}"):

@@ -10,7 +10,7 @@ from functools import cache
 from pathlib import Path
 
 _SUFFIX = "_after_deliveries"
-_ALL_PAYMENTS = "(FROM raw_payments UNION ALL SELECT * EXCLUDE delivered_on FROM raw_payment_batches)"
+_ALL_PAYMENTS = "(FROM raw_payments UNION ALL BY NAME FROM raw_payment_batches)"
 
 
 @cache
