@@ -99,7 +99,7 @@ def test_the_feed_is_landed_and_reconciled(command, tmp_path):
     sent = [message(1, "2024-03-05 12:00:01", payment("P-feed-only"))]
     write_file(tmp_path / "feed.parquet", "payment_messages", sent)
     command("stream", tmp_path / "feed.parquet", "--only", "minute_kpi")
-    assert "2024-03-05 12:00:00" in command("sql", "SELECT * FROM minute_kpi")
+    assert "2024-03-05 12:00:00" in command("live", "minute_kpi")
     assert "|P-feed-only|missing_in_batch" in command("reconcile", "--feed-start", "2024-04-01")
 
 

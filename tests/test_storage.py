@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -36,6 +37,18 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(w
     assert files_in(f"{warehouse.path(TABLE)}/part=c") == spared
 
 
+def test_an_append_does_not_commit_what_a_crashed_one_left_behind(warehouse, things):
+    warehouse.replace(TABLE, things)
+    # This is where a task's output waits when the application dies before the job commits.
+    leftover = Path(warehouse.path(TABLE)) / "_temporary/0/task_202401010000_0001_m_000000"
+    files = files_in(warehouse.path(TABLE))
+    leftover.mkdir(parents=True)
+    for number, file in enumerate(files):
+        shutil.copy(file, leftover / f"part-{number}.parquet")
+    warehouse.append(TABLE, things)
+    assert warehouse.read(TABLE).count() == 6
+
+
 def test_reading_one_partition_lists_no_other(warehouse, things):
     warehouse.replace(TABLE, things, "part")
     (file,) = warehouse.read_partitions(TABLE, ["b", "absent"]).inputFiles()

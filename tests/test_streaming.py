@@ -2,30 +2,20 @@
 
 import json
 import random
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
-from tests.helpers import assert_same_rows, by_key, frame_of, rows_of, run_sql
+from tests.helpers import assert_same_rows, by_key, frame_of, rows_of, run_sql, settings
 from tests.samples import message, payment
-from tillhouse.cli import FEED_JOBS
+from tillhouse.jobs import FEED_JOBS
 from tillhouse.plans.models import Models
 from tillhouse.sql_specs import spec
 from tillhouse.streaming import bursts, dashboards, landing, raw_files, retries
 from tillhouse.streaming.messages import parse_messages
 
-DASHBOARDS = {
-    "stream_minute_kpi": dashboards.MINUTE_KPI,
-    "stream_category_gmv": dashboards.CATEGORY_GMV,
-    "stream_channel_failure_alerts": dashboards.CHANNEL_ALERTS,
-    "stream_feed_health": dashboards.FEED_HEALTH,
-}
-OTHER_TABLES = {
-    "stream_feed_landing": landing.landed_messages,
-    "stream_user_bursts": bursts.read_bursts,
-    "stream_retry_matching": retries.read_matches,
-}
-
 
 def forget_last_commits(root) -> None:
     """Make every stream look as if it had crashed after writing its last batch."""
@@ -37,29 +27,52 @@ def forget_last_commits(root) -> None:
 
 @pytest.fixture(scope="module")
 def streamed(spark, odd_dir, tmp_path_factory):
-    """The shuffled feed after three landing batches, with a crash of all jobs after the first."""
+    """The shuffled feed, landed in four batches on three days; all jobs crash between the days."""
     feed, root = tmp_path_factory.mktemp("feed"), tmp_path_factory.mktemp("live")
     models = Models.over(spark, odd_dir, str(root))
     messages = samples.odd_tables()["payment_messages"]
-    for parts in ([0], [1, 2]):
+    for day, parts in {"2024-04-02": [0], "2024-04-03": [1, 2], "2024-04-04": [3]}.items():
         forget_last_commits(root)
         for part in parts:
-            samples.write_file(feed / f"{part}.parquet", "payment_messages", messages[part::3])
-        landing.start_landing(models.warehouse, str(feed), files_per_batch=1).awaitTermination()
-        for job in [start(models) for start in FEED_JOBS.values()]:
-            job.awaitTermination()
+            samples.write_file(feed / f"{part}.parquet", "payment_messages", messages[part::4])
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(F, "current_timestamp", partial(F.to_timestamp, F.lit(day)))
+            landing.start_landing(models.warehouse, str(feed), files_per_batch=1).awaitTermination()
+        # Without empty batches, the one that a crash repeats is one that had rows.
+        with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            for job in [start(models) for start, _ in FEED_JOBS.values()]:
+                job.awaitTermination()
     return models.warehouse
 
 
-@pytest.mark.parametrize("name", DASHBOARDS)
-def test_dashboard_equals_one_pass_over_the_feed(streamed, odd_dir, name):
-    rows = dashboards.read_dashboard(streamed, DASHBOARDS[name])
-    assert_same_rows(rows, run_sql(odd_dir, spec(name)))
+def test_every_message_is_landed_once(streamed, odd_dir):
+    expected = run_sql(odd_dir, spec("stream_feed_landing"))
+    assert_same_rows(landing.landed_messages(streamed), expected)
+
 
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_live_result_equals_one_pass_over_the_feed(streamed, odd_dir, name):
+    _, read = FEED_JOBS[name]
+    assert_same_rows(read(streamed), run_sql(odd_dir, spec(f"stream_{name}")))
 
-@pytest.mark.parametrize("name", OTHER_TABLES)
-def test_live_table_equals_one_pass_over_the_feed(streamed, odd_dir, name):
-    assert_same_rows(OTHER_TABLES[name](streamed), run_sql(odd_dir, spec(name)))
+
+def test_a_running_stream_outlives_a_rebuild_of_its_masters(models, odd_dir, tmp_path):
+    feed, messages = tmp_path / "feed", samples.odd_tables()["payment_messages"]
+    feed.mkdir()
+    jobs = [landing.start_landing(models.warehouse, str(feed), "1 second")]
+    jobs.append(dashboards.start_category_gmv(models, "1 second"))
+    try:
+        for part in range(2):
+            models.build(["silver_users", "dim_currency"])
+            samples.write_file(tmp_path / "next", "payment_messages", messages[part::2])
+            (tmp_path / "next").rename(feed / f"{part}.parquet")
+            for job in jobs:
+                job.processAllAvailable()
+    finally:
+        for job in jobs:
+            job.stop()
+    expected = run_sql(odd_dir, spec("stream_category_gmv"))
+    assert_same_rows(dashboards.CATEGORY_GMV.read(models.warehouse), expected)
 
 
 def test_rejected_messages_keep_their_payload(streamed):

@@ -70,9 +70,9 @@ def daily_kpi_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.calendar_kpi(*_read(spark, data_dir, "priced_payments"))
 
 
-def gmv_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_gmv_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each country's GMV moved from month to month: traffic, conversion or order value."""
-    return trends.gmv_drivers(*_read(spark, data_dir, "priced_payments"))
+    return trends.gmv_bridge(*_read(spark, data_dir, "priced_payments"))
 
 
 def fx_unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:

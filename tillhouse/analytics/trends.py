@@ -67,7 +67,7 @@ def calendar_kpi(payments: DataFrame) -> DataFrame:
     )
 
 
-def gmv_drivers(payments: DataFrame) -> DataFrame:
+def gmv_bridge(payments: DataFrame) -> DataFrame:
     """Split each country's change in GMV against the month before into three causes.
 
     GMV is attempts times success rate times order value. The three are changed one after the

@@ -18,16 +18,7 @@ from tillhouse.quality import audits, suite
 from tillhouse.session import build_session
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import bursts, dashboards, landing, raw_files, retries
-
-FEED_JOBS = {
-    "minute_kpi": dashboards.start_minute_kpi,
-    "category_gmv": dashboards.start_category_gmv,
-    "channel_alerts": dashboards.start_channel_alerts,
-    "feed_health": dashboards.start_feed_health,
-    "user_bursts": bursts.start_user_runs,
-    "retry_matching": retries.start_retry_matching,
-}
+from tillhouse.streaming import landing, raw_files
 
 # The console shows this many rows; the stored tables are always whole.
 SHOWN_ROWS = 100
@@ -154,7 +145,8 @@ def _stream(models: Models, args: argparse.Namespace) -> None:
     landed = landing.start_landing(models.warehouse, args.feed, args.every)
     if not args.every:
         landed.awaitTermination()
-    started = [FEED_JOBS[name](models, args.every) for name in args.only or FEED_JOBS]
+    chosen = (jobs.FEED_JOBS[name] for name in args.only or jobs.FEED_JOBS)
+    started = [start(models, args.every) for start, _ in chosen]
     if args.every:
         models.spark.streams.awaitAnyTermination()
     else:
@@ -162,6 +154,14 @@ def _stream(models: Models, args: argparse.Namespace) -> None:
             job.awaitTermination()
 
 
+def _live(models: Models, args: argparse.Namespace) -> None:
+    """show the latest rows of one live result"""
+    _, read = jobs.FEED_JOBS[args.name]
+    rows = read(models.warehouse)
+    time = next(column for column, data_type in rows.dtypes if data_type == "timestamp_ntz")
+    _show(rows.orderBy(F.desc(time)))
+
+
 def _stream_files(models: Models, args: argparse.Namespace) -> None:
     """keep a cleaned payment table current from arriving raw files"""
     raw_files.start_silver_payments(models.warehouse, args.inbox, args.every).awaitTermination()
@@ -225,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     stream_files.add_argument("inbox", help="the folder in which Parquet files of payments arrive")
     for options in (stream, stream_files):
         options.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
+    command("live", _live).add_argument("name", choices=jobs.FEED_JOBS)
     command("reconcile", _reconcile).add_argument("--feed-start", **day)
     return parser
 

@@ -1,4 +1,4 @@
-"""The analyses that can be run by name on a stored warehouse."""
+"""The analyses and live jobs that can be run by name on a stored warehouse."""
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from tillhouse.plans.changes import current_payments
 from tillhouse.plans.models import Models
 from tillhouse.quality import audits, rules
 from tillhouse.risk import anomalies, network
+from tillhouse.streaming import bursts, dashboards, retries
 
 _RAW, _CLEANED, _PRICED = "bronze_payments", "silver_payments", "priced_payments"
 _USERS, _MERCHANTS = _PARTIES = ("silver_users", "silver_merchants")
@@ -23,7 +24,7 @@ def _segments(payments: DataFrame, users: DataFrame) -> DataFrame:
 ANALYSES = {
     "monthly_kpi": (trends.monthly_kpi, _PRICED),
     "daily_kpi_calendar": (trends.calendar_kpi, _PRICED),
-    "gmv_change_drivers": (trends.gmv_drivers, _PRICED),
+    "monthly_gmv_bridge": (trends.gmv_bridge, _PRICED),
     "star_gmv_cube": (cube.gmv_cube, _PRICED, *_PARTIES),
     "daily_country_gmv": (exchange.daily_country_gmv, _CLEANED, *_PARTIES, _CURRENCIES, _PERIODS),
     "fx_unmatched_payments": (exchange.unmatched_payments, _CLEANED, _PERIODS),
@@ -63,6 +64,16 @@ PREDICTIONS = {
     "gmv_forecast": (forecast.forecast_gmv, _PRICED),
 }
 
+# Each job on the landed feed: what starts it, and what reads its current result.
+FEED_JOBS = {
+    "minute_kpi": (dashboards.start_minute_kpi, dashboards.MINUTE_KPI.read),
+    "category_gmv": (dashboards.start_category_gmv, dashboards.CATEGORY_GMV.read),
+    "channel_failure_alerts": (dashboards.start_channel_alerts, dashboards.CHANNEL_ALERTS.read),
+    "feed_health": (dashboards.start_feed_health, dashboards.FEED_HEALTH.read),
+    "user_bursts": (bursts.start_user_runs, bursts.read_bursts),
+    "retry_matching": (retries.start_retry_matching, retries.read_matches),
+}
+
 
 def run_analysis(models: Models, name: str, **options) -> DataFrame:
     """Compute an analysis or prediction and replace its table in the ``analytics`` namespace.

@@ -9,7 +9,7 @@ from tillhouse.operators.sizes import input_bytes, is_small, is_tiny
 from tillhouse.sources.scratch import materialize
 
 # In a larger table even the repeated keys are too many to broadcast, so they are not looked for.
-MAX_PROBED_BYTES = 32 * 1024**3
+MAX_PROBED_BYTES = 16 * 1024**3
 
 
 def top_per_key(

@@ -44,15 +44,18 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether the source has a large file and no record that goes on past the end of a line.
+    """Whether a file would hold up the load, and no record goes on past the end of a line.
 
     Spark can split a file across tasks only at line ends. A line with an odd number of quotes
-    leaves a field open, and then each file must be read from its start.
+    leaves a field open, and then each file must be read from its start. A source that comes in
+    enough parts to keep all cores busy is spared the scan for such lines.
     """
-    if Files(spark).size(path) <= WHOLE_FILE_BYTES:
+    total = Files(spark).size(path)
+    if total <= WHOLE_FILE_BYTES:
         return False
+    fair_share = max(WHOLE_FILE_BYTES, total // spark.sparkContext.defaultParallelism)
     files = spark.read.format("binaryFile").load(path).select("length")
-    if files.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+    if files.where(F.col("length") >= fair_share).isEmpty():
         return False
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(path).where(quotes % 2 == 1).count() == 0

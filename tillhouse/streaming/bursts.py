@@ -1,13 +1,16 @@
 """Live risk control: runs of rapid payment attempts by one user.
 
-Runs are kept in a table instead of in session windows. A run shows as soon as it is long enough,
+Runs are kept in a log instead of in session windows. A run shows as soon as it is long enough,
 without waiting for a watermark to close it, and an event of any age can still join two runs.
+
+Runs only ever grow. Each batch appends the runs that it has changed, and an entry is out of date
+once another one covers it. So nothing is rewritten, and a batch that is written twice does no harm.
 """
 
 import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,42 +22,42 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import runtime
 from tillhouse.streaming.landing import FEED, follow_feed, live_events
 
-RUNS = "live.user_runs"
+RUN_LOG = "live.user_run_log"
 # A longer pause between two attempts ends a run.
 MAX_GAP = datetime.timedelta(minutes=5)
 
 
 def start_user_runs(models: Models, every: str | None = None) -> StreamingQuery:
-    """Start merging live events into the stored runs of their users."""
+    """Start merging live events into the runs of their users."""
     warehouse = models.warehouse
-    layout = _merge(_pieces(warehouse.read_partitions(FEED, []))).schema
-    warehouse.create(RUNS, layout, "last_day")
+    layout = _merge(_pieces(warehouse.read_partitions(FEED, []), batch_id=0)).schema
+    warehouse.create(RUN_LOG, layout, "last_day")
     events = live_events(follow_feed(warehouse)).where(is_filled(F.col("user_id")))
     attempts = events.select("user_id", "created_at", "status")
-    return runtime.start(attempts, warehouse, RUNS, partial(merge_batch, warehouse), every)
+    return runtime.start(attempts, warehouse, RUN_LOG, partial(merge_batch, warehouse), every)
 
 
 def merge_batch(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
-    """Merge events with the runs that end late enough to touch one; older days stay unread."""
-    (reach,) = events.agg((F.min("created_at") - F.lit(MAX_GAP)).cast("date").cast("string")).first()
+    """Merge events with the runs that end late enough to touch one; older runs stay unread."""
+    (reach,) = events.agg((F.min("created_at") - F.lit(MAX_GAP)).cast("string")).first()
     if reach is None:
         return
-    days = [day for day in warehouse.partitions(RUNS) if day >= reach]
-
-    def merged() -> DataFrame:
-        stored = warehouse.read_partitions(RUNS, days).drop("last_day")
-        return _merge(stored.unionByName(_pieces(events)))
-
-    runs = warehouse.stage(RUNS, f"batch-{batch_id}", merged)
-    warehouse.replace_partitions(RUNS, runs.hint("rebalance", "last_day"), days)
+    days = [day for day in warehouse.partitions(RUN_LOG) if day >= reach.split()[0]]
+    recent = warehouse.read_partitions(RUN_LOG, days).where(
+        (F.col("last_created_at") >= dates.time_literal(reach)) & (F.col("batch_id") < batch_id)
+    )
+    runs = _merge(_current(recent).drop("last_day").unionByName(_pieces(events, batch_id)))
+    changed = runs.where(F.col("batch_id") == batch_id)
+    warehouse.append(RUN_LOG, changed.hint("rebalance", "last_day"))
 
 
 def read_bursts(warehouse: Warehouse, min_payments: int = 5) -> DataFrame:
     """The runs of at least ``min_payments`` attempts, open ones included."""
-    return warehouse.read(RUNS).where(F.col("payments") >= min_payments).drop("last_day")
+    long_enough = warehouse.read(RUN_LOG).where(F.col("payments") >= min_payments)
+    return _current(long_enough).drop("batch_id", "last_day")
 
 
-def _pieces(events: DataFrame) -> DataFrame:
+def _pieces(events: DataFrame, batch_id: int) -> DataFrame:
     """Fold each user's events by slots as long as the gap, within which no run can end."""
     slot = dates.time_slot(F.col("created_at"), int(MAX_GAP.total_seconds())).alias("slot")
     return (
@@ -64,25 +67,38 @@ def _pieces(events: DataFrame) -> DataFrame:
             F.max("created_at").alias("last_created_at"),
             metrics.payments().alias("payments"),
             metrics.payments(FAILED).alias("failed_payments"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         .drop("slot")
     )
 
 
+def _in_order() -> WindowSpec:
+    """A user's pieces or runs, each before those that it covers. The clock bounds their number."""
+    return Window.partitionBy("user_id").orderBy("first_created_at", F.desc("payments"))
+
+
+def _reached() -> Column:
+    return F.max("last_created_at").over(_in_order().rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _current(entries: DataFrame) -> DataFrame:
+    is_covered = F.coalesce(_reached() >= F.col("last_created_at"), F.lit(False))
+    return entries.withColumn("covered", is_covered).where(~F.col("covered")).drop("covered")
+
+
 def _merge(pieces: DataFrame) -> DataFrame:
-    # The clock bounds a user's pieces, however busy the user is.
-    in_order = Window.partitionBy("user_id").orderBy("first_created_at")
-    reached = F.max("last_created_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    first = F.col("first_created_at")
+    first, reached = F.col("first_created_at"), _reached()
     opening = F.when(reached.isNull() | (first > reached + F.lit(MAX_GAP)), first)
     return (
         pieces.withColumn("opening", opening)
-        .withColumn("first_created_at", F.max("opening").over(in_order))
+        .withColumn("first_created_at", F.max("opening").over(_in_order()))
         .groupBy("user_id", "first_created_at")
         .agg(
             F.max("last_created_at").alias("last_created_at"),
             F.sum("payments").alias("payments"),
             F.sum("failed_payments").alias("failed_payments"),
+            F.max("batch_id").alias("batch_id"),
         )
         .withColumn("last_day", dates.day_of("last_created_at"))
     )

@@ -6,7 +6,8 @@ whatever the order of the feed, and no misdated payment can push the watermark a
 that gets events in several landing hours has one partial count for each; they are added up.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,43 @@ from tillhouse.functions.cleaning import FAILED, SUCCESS
 from tillhouse.layers import gold, rates
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.models import Models
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, partition_values
 from tillhouse.streaming import runtime
 from tillhouse.streaming.landing import FEED, follow_feed, live_events
 
-MINUTE_KPI = "live.minute_kpi"
-CATEGORY_GMV = "live.category_gmv"
-CHANNEL_ALERTS = "live.channel_failure_alerts"
-FEED_HEALTH = "live.feed_health"
-
 LANDING_PERIOD = "1 hour"
 
 
+class Dashboard(NamedTuple):
+    """A live table with one row per window, named by its ``start``, and value of ``keys``.
+
+    ``window`` is the time column and the length, and for a sliding window also the step.
+    """
+
+    table: str
+    start: str
+    window: tuple[str, ...]
+    keys: tuple[str, ...] = ()
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current rows."""
+        return warehouse.read(self.table).drop(gold.MONTH)
+
+
+MINUTE_KPI = Dashboard("live.minute_kpi", "minute_start", ("created_at", "1 minute"))
+CATEGORY_GMV = Dashboard(
+    "live.category_gmv", "hour_start", ("created_at", "1 hour"), ("category", "vip_level")
+)
+CHANNEL_ALERTS = Dashboard(
+    "live.channel_failure_alerts",
+    "window_start",
+    ("created_at", "1 hour", "15 minutes"),
+    ("payment_method",),
+)
+FEED_HEALTH = Dashboard("live.feed_health", "hour_start", ("published_at", "1 hour"))
+
+
 def start_minute_kpi(models: Models, every: str | None = None) -> StreamingQuery:
     """Counts, success rate, GMV and net GMV per minute of creation."""
 
@@ -41,9 +67,8 @@ def start_minute_kpi(models: Models, every: str | None = None) -> StreamingQuery
             money.difference(gmv, refunds).alias("net_gmv_usd"),
         )
 
-    counters = [*metrics.status_counts(), *_money_counters()]
-    counts = _count(_priced_events(models), "minute_start", ("created_at", "1 minute"), [], counters)
-    return _keep_current(models.warehouse, MINUTE_KPI, counts, ["minute_start"], present, every)
+    counts = _count(_priced_events(models), MINUTE_KPI, *metrics.status_counts(), *_money())
+    return _keep_current(models.warehouse, MINUTE_KPI, counts, every, present)
 
 
 def start_category_gmv(models: Models, every: str | None = None) -> StreamingQuery:
@@ -53,24 +78,22 @@ def start_category_gmv(models: Models, every: str | None = None) -> StreamingQue
         ("silver_merchants", "merchant_id", "category"),
         ("silver_users", "user_id", "vip_level"),
     ):
-        attributes = models[master].select(key, attribute)
+        attributes = _snapshot(models[master].select(key, attribute))
         events = lookup(events, attributes, [key], "message_id", sample_from=so_far)
-    counters = [
+    counts = _count(
+        events,
+        CATEGORY_GMV,
         metrics.payments().alias("payments"),
         metrics.payments(SUCCESS).alias("success_payments"),
-        *_money_counters(),
-    ]
-    keys = ["category", "vip_level"]
-    counts = _count(events, "hour_start", ("created_at", "1 hour"), keys, counters)
-    return _keep_current(
-        models.warehouse, CATEGORY_GMV, counts, ["hour_start", *keys], lambda sums: sums, every
+        *_money(),
     )
+    return _keep_current(models.warehouse, CATEGORY_GMV, counts, every)
 
 
 def start_channel_alerts(
     models: Models, every: str | None = None, min_payments: int = 10, min_failed_pct: int = 50
 ) -> StreamingQuery:
-    """Each method's failure rate over a sliding hour, with an alert where it looks like an outage."""
+    """Each method's failure rate over a sliding hour, with an alert for a likely outage."""
     total, failed = F.col("total_payments"), F.col("failed_payments")
 
     def present(sums: DataFrame) -> DataFrame:
@@ -79,13 +102,11 @@ def start_channel_alerts(
 
     counts = _count(
         live_events(follow_feed(models.warehouse)),
-        "window_start",
-        ("created_at", "1 hour", "15 minutes"),
-        ["payment_method"],
-        [metrics.payments().alias("total_payments"), metrics.payments(FAILED).alias("failed_payments")],
+        CHANNEL_ALERTS,
+        metrics.payments().alias("total_payments"),
+        metrics.payments(FAILED).alias("failed_payments"),
     )
-    keys = ["window_start", "payment_method"]
-    return _keep_current(models.warehouse, CHANNEL_ALERTS, counts, keys, present, every)
+    return _keep_current(models.warehouse, CHANNEL_ALERTS, counts, every, present)
 
 
 def start_feed_health(
@@ -105,41 +126,39 @@ def start_feed_health(
         "late_messages": dated & ~on_time,
         "on_time_messages": on_time,
     }
-    counters = [
+    counts = _count(
+        follow_feed(models.warehouse),
+        FEED_HEALTH,
         F.sum("deliveries").alias("deliveries"),
         *(F.count_if(~F.col("redelivered") & kind).alias(name) for name, kind in kinds.items()),
-    ]
-    feed = follow_feed(models.warehouse)
-    counts = _count(feed, "hour_start", ("published_at", "1 hour"), [], counters)
-    return _keep_current(models.warehouse, FEED_HEALTH, counts, ["hour_start"], present, every)
+    )
+    return _keep_current(models.warehouse, FEED_HEALTH, counts, every, present)
 
 
-def read_dashboard(warehouse: Warehouse, table: str) -> DataFrame:
-    """The current rows of one of the live tables."""
-    return warehouse.read(table).drop(gold.MONTH)
+def _snapshot(master: DataFrame) -> DataFrame:
+    """A copy for a running stream, whose files a rebuild of the warehouse cannot take away."""
+    return materialize(master)
 
 
 def _priced_events(models: Models) -> DataFrame:
-    events = live_events(follow_feed(models.warehouse))
-    return rates.priced_payments(events, models["dim_currency"], models.warehouse.read(FEED))
+    events, so_far = live_events(follow_feed(models.warehouse)), models.warehouse.read(FEED)
+    return rates.priced_payments(events, _snapshot(models["dim_currency"]), so_far)
 
 
-def _money_counters() -> list[Column]:
-    return [metrics.known_gmv().alias("gmv_usd"), metrics.known_refunds().alias("refund_amount_usd")]
+def _money() -> list[Column]:
+    return [
+        metrics.known_gmv().alias("gmv_usd"),
+        metrics.known_refunds().alias("refund_amount_usd"),
+    ]
 
 
-def _count(
-    rows: DataFrame,
-    start: str,
-    window: Sequence[str],
-    keys: Sequence[str],
-    counters: Sequence[Column],
-) -> DataFrame:
+def _count(rows: DataFrame, dashboard: Dashboard, *counters: Column) -> DataFrame:
     """Additive counters per window, keys and landing period, as a stateful aggregate."""
+    landed = F.window("landed_at", LANDING_PERIOD).alias("landed")
     return (
-        rows.withColumn(start, F.window(*window)["start"])
+        rows.withColumn(dashboard.start, F.window(*dashboard.window)["start"])
         .withWatermark("landed_at", LANDING_PERIOD)
-        .groupBy(F.window("landed_at", LANDING_PERIOD).alias("landed"), start, *keys)
+        .groupBy(landed, dashboard.start, *dashboard.keys)
         .agg(*counters)
         .withColumn("landed", F.col("landed.start"))
     )
@@ -147,26 +166,26 @@ def _count(
 
 def _keep_current(
     warehouse: Warehouse,
-    table: str,
+    dashboard: Dashboard,
     counts: DataFrame,
-    keys: Sequence[str],
-    present: Callable[[DataFrame], DataFrame],
     every: str | None,
+    present: Callable[[DataFrame], DataFrame] = lambda sums: sums,
 ) -> StreamingQuery:
     """Upsert changed partial counts and add them up again for the months that they fall in.
 
     Both tables have a few rows per window whatever the traffic. The counts arrive as totals, not
     as increments, so writing a batch twice does no harm.
     """
-    partials = f"{table}_partials"
+    table, partials = dashboard.table, f"{dashboard.table}_partials"
+    keys = (dashboard.start, *dashboard.keys)
     sums = [F.sum(name).alias(name) for name in counts.drop("landed", *keys).columns]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return gold.with_month(present(rows.groupBy(*keys).agg(*sums)), keys[0])
+        return gold.with_month(present(rows.groupBy(*keys).agg(*sums)), dashboard.start)
 
     def write_batch(changed: DataFrame, _: int) -> None:
-        try:
-            months = partition_values(changed.persist(), gold.MONTH)
+        with runtime.cached(changed):
+            months = partition_values(changed, gold.MONTH)
             if not months:
                 return
             stored = warehouse.read_partitions(partials, months)
@@ -175,12 +194,10 @@ def _keep_current(
             kept = stored.join(renewed, identity == F.col("renewed"), "left_anti")
             rows = kept.unionByName(changed).hint("rebalance", gold.MONTH)
             warehouse.replace_partitions(partials, rows, months)
-            totals = add_up(warehouse.read_partitions(partials, months))
-            warehouse.replace_partitions(table, totals, months)
-        finally:
-            changed.unpersist()
+        totals = add_up(warehouse.read_partitions(partials, months))
+        warehouse.replace_partitions(table, totals, months)
 
-    stream = gold.with_month(counts, keys[0])
+    stream = gold.with_month(counts, dashboard.start)
     warehouse.create(partials, stream.schema, gold.MONTH)
     warehouse.create(table, add_up(warehouse.read(partials)).schema, gold.MONTH)
     return runtime.start(stream, warehouse, table, write_batch, every)

@@ -42,19 +42,9 @@ def land_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     if not warehouse.partitions(FEED):
         warehouse.append(FEED, arrivals.hint("rebalance", EVENT_DAY))
         return
-    try:
-        days, first, last = (
-            arrivals.persist()
-            .agg(
-                F.collect_set(F.col(EVENT_DAY).cast("string")),
-                F.min("published_at").cast("string"),
-                F.max("published_at").cast("string"),
-            )
-            .first()
-        )
+    with runtime.cached(arrivals):
         seen = (
-            warehouse.read_partitions(FEED, days)
-            .where(F.col("published_at").between(dates.time_literal(first), dates.time_literal(last)))
+            _landed_around(warehouse, arrivals)
             .join(arrivals.select("message_id"), "message_id", "left_semi")
             .groupBy("message_id")
             .agg(F.bool_or(F.col("batch_id") == batch_id).alias("in_this_batch"))
@@ -65,8 +55,17 @@ def land_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
             .withColumn("redelivered", F.isnotnull("in_this_batch"))
         )
         warehouse.append(FEED, rows.hint("rebalance", EVENT_DAY))
-    finally:
-        arrivals.unpersist()
+
+
+def _landed_around(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
+    """The slice of the table in which earlier copies of these messages would lie."""
+    days, *span = arrivals.agg(
+        F.collect_set(F.col(EVENT_DAY).cast("string")),
+        F.min("published_at").cast("string"),
+        F.max("published_at").cast("string"),
+    ).first()
+    is_within = F.col("published_at").between(*map(dates.time_literal, span))
+    return warehouse.read_partitions(FEED, days).where(is_within)
 
 
 def _arrivals(batch: DataFrame, batch_id: int) -> DataFrame:

@@ -30,25 +30,25 @@ def stream_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_minute_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment figures per minute."""
     warehouse = _catch_up(spark, data_dir, dashboards.start_minute_kpi)
-    return dashboards.read_dashboard(warehouse, dashboards.MINUTE_KPI)
+    return dashboards.MINUTE_KPI.read(warehouse)
 
 
 def stream_category_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly GMV per trade and tier."""
     warehouse = _catch_up(spark, data_dir, dashboards.start_category_gmv)
-    return dashboards.read_dashboard(warehouse, dashboards.CATEGORY_GMV)
+    return dashboards.CATEGORY_GMV.read(warehouse)
 
 
 def stream_channel_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's failure rate over a sliding hour, with outages flagged."""
     warehouse = _catch_up(spark, data_dir, dashboards.start_channel_alerts)
-    return dashboards.read_dashboard(warehouse, dashboards.CHANNEL_ALERTS)
+    return dashboards.CHANNEL_ALERTS.read(warehouse)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivered, broken and late messages per hour."""
     warehouse = _catch_up(spark, data_dir, dashboards.start_feed_health)
-    return dashboards.read_dashboard(warehouse, dashboards.FEED_HEALTH)
+    return dashboards.FEED_HEALTH.read(warehouse)
 
 
 def stream_user_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 A failure shows as unrecovered at once and is corrected when its success arrives, in whichever
 order and however late. A stream-to-stream join would hold it back until a watermark passes.
+
+Each batch appends what it finds to a log, and a match outweighs an earlier entry without one. So
+nothing is rewritten, and a batch that is written twice does no harm.
 """
 
 import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,56 +22,51 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import runtime
 from tillhouse.streaming.landing import FEED, follow_feed, live_events
 
-RETRIES = "live.retry_matches"
+RETRY_LOG = "live.retry_log"
 # A success counts as the recovery of a failure for this long after it.
 RETRY_PERIOD = datetime.timedelta(minutes=30)
 
 
 def start_retry_matching(models: Models, every: str | None = None) -> StreamingQuery:
-    """Start keeping the stored matches current."""
+    """Start matching live events with those that have landed so far."""
     warehouse = models.warehouse
-    layout = match_retries(_outcomes(warehouse.read_partitions(FEED, []))).schema
-    warehouse.create(RETRIES, layout, "failed_day")
-    times = _outcomes(follow_feed(warehouse)).select("created_at")
-    return runtime.start(times, warehouse, RETRIES, partial(rematch_batch, warehouse), every)
-
-
-def rematch_batch(warehouse: Warehouse, events: DataFrame, _: int) -> None:
-    """Match again the failures in the span of time that these events can affect."""
-    period = F.lit(RETRY_PERIOD)
-    bounds = (F.min("created_at") - period, F.max("created_at"), F.max("created_at") + period)
-    first, last, horizon = events.agg(*(bound.cast("string") for bound in bounds)).first()
-    if first is None:
+    nothing = warehouse.read_partitions(FEED, [])
+    warehouse.create(RETRY_LOG, match_retries(nothing, nothing).schema, "failed_day")
+    events = _outcomes(follow_feed(warehouse))
+    return runtime.start(events, warehouse, RETRY_LOG, partial(match_batch, warehouse), every)
+
+
+def match_batch(warehouse: Warehouse, events: DataFrame, _: int) -> None:
+    """Log the new failures, and the matches in which a new event takes either part."""
+    time, period = F.col("created_at"), F.lit(RETRY_PERIOD)
+    earliest, latest = time - period, time + period
+    first, last, days = events.agg(
+        F.min(earliest).cast("string"),
+        F.max(latest).cast("string"),
+        F.concat(*(F.collect_set(end.cast("date").cast("string")) for end in (earliest, latest))),
+    ).first()
+    if not days:
         return
-
-    def days(table: str, until: str) -> list[str]:
-        return [day for day in warehouse.partitions(table) if first[:10] <= day <= until[:10]]
-
-    def within(time: str, until: str) -> Column:
-        return F.col(time).between(dates.time_literal(first), dates.time_literal(until))
-
-    nearby = warehouse.read_partitions(FEED, days(FEED, horizon))
-    fresh = match_retries(_outcomes(nearby).where(within("created_at", horizon)))
-    affected, touched = within("failed_at", last), days(RETRIES, last)
-    kept = warehouse.read_partitions(RETRIES, touched).where(~affected)
-    rows = kept.unionByName(fresh.where(affected))
-    warehouse.replace_partitions(RETRIES, rows.hint("rebalance", "failed_day"), touched)
+    is_near = time.between(dates.time_literal(first), dates.time_literal(last))
+    nearby = _outcomes(warehouse.read_partitions(FEED, days)).where(is_near)
+    found = match_retries(events, nearby).union(match_retries(nearby, events, "inner"))
+    warehouse.append(RETRY_LOG, found.hint("rebalance", "failed_day"))
 
 
-def match_retries(outcomes: DataFrame) -> DataFrame:
-    """Each failure with every success of its order within the period, or once with none.
+def match_retries(earlier: DataFrame, later: DataFrame, how: str = "left") -> DataFrame:
+    """Each failure in ``earlier`` with the successes in ``later`` that recover it.
 
     The join is on the order and a slot of time, so a busy order is spread over its slots and a
     failure is compared only with successes that are near it.
     """
     slot = dates.time_slot(F.col("created_at"), int(RETRY_PERIOD.total_seconds()))
-    failures = outcomes.where(metrics.has_status(FAILED)).select(
+    failures = earlier.where(metrics.has_status(FAILED)).select(
         F.col("message_id").alias("failed_message_id"),
         "order_id",
         F.col("created_at").alias("failed_at"),
         slot.alias("slot"),
     )
-    successes = outcomes.where(metrics.has_status(SUCCESS)).select(
+    successes = later.where(metrics.has_status(SUCCESS)).select(
         F.col("message_id").alias("success_message_id"),
         F.col("order_id").alias("success_order_id"),
         F.col("created_at").alias("success_at"),
@@ -80,7 +78,7 @@ def match_retries(outcomes: DataFrame) -> DataFrame:
         & (F.col("slot") == F.col("success_slot"))
         & F.col("success_at").between(failed_at, failed_at + F.lit(RETRY_PERIOD))
     )
-    return failures.join(successes, recovers, "left").select(
+    return failures.join(successes, recovers, how).select(
         "failed_message_id",
         "success_message_id",
         "order_id",
@@ -91,10 +89,15 @@ def match_retries(outcomes: DataFrame) -> DataFrame:
 
 
 def read_matches(warehouse: Warehouse) -> DataFrame:
-    """The current matches; a failure that was not recovered has no success."""
-    return warehouse.read(RETRIES).drop("failed_day")
+    """Every match once, and every failure without one with nulls in place of a success."""
+    entries = warehouse.read(RETRY_LOG).drop("failed_day")
+    is_match = F.isnotnull("success_message_id")
+    recovered = entries.where(is_match).select("failed_message_id").distinct()
+    unrecovered = entries.where(~is_match).join(recovered, "failed_message_id", "left_anti")
+    return entries.where(is_match).union(unrecovered).distinct()
 
 
 def _outcomes(feed: DataFrame) -> DataFrame:
     is_decided = F.col("status").isin(SUCCESS, FAILED)
-    return live_events(feed).where(is_decided & is_filled(F.col("order_id")))
+    outcomes = live_events(feed).where(is_decided & is_filled(F.col("order_id")))
+    return outcomes.select("message_id", "order_id", "status", "created_at")

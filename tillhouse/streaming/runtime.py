@@ -1,6 +1,7 @@
 """How the streaming jobs read files and keep their place."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,3 +51,13 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch for the several passes of one write, and let go of it afterwards."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
