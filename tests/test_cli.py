@@ -75,9 +75,11 @@ def test_checks_can_be_skipped_and_the_rate_strategy_chosen(command, tmp_path):
     assert "gmv=-6.00" in command("sql", TOTAL_GMV)
 
 
-def test_a_first_run_needs_all_five_sources(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="raw_payments"):
-        main(["run", "--source", str(tmp_path), "--warehouse", str(tmp_path / "new")])
+def test_missing_sources_and_tables_are_named(spark, tmp_path, capsys):
+    assert main(["run", "--source", str(tmp_path), "--warehouse", str(tmp_path)]) == 2
+    assert "no source for bronze.raw_payments" in capsys.readouterr().err
+    assert main(["check", "--warehouse", str(tmp_path)]) == 2
+    assert "silver.silver_payments is not in" in capsys.readouterr().err
 
 
 def test_deliveries_user_changes_and_a_restatement_reach_the_marts(command, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, by_key, files_in, frame_of, rows_of, run_sql
 from tests.samples import payment
+from tillhouse.functions import money
 from tillhouse.layers import gold, rates
 from tillhouse.plans import changes, deliveries, incremental, maintenance
 from tillhouse.plans.incremental import FACT, SUMMARY
@@ -82,6 +83,10 @@ def test_a_rebuild_keeps_merged_deliveries_and_the_rate_strategy(spark, models,
     assert_same_rows(reopened["fct_payments"].drop("payment_key"), run_sql(odd_dir, expected))
     assert all(row["matches_fact"] for row in rows_of(suite.mart_totals(reopened)))
 
+    maintenance.restate_month(reopened, "2024-03")
+    at_its_rate = money.to_usd(F.col("amount"), F.col("to_usd_rate"))
+    assert reopened["fct_payments"].where(~at_its_rate.eqNullSafe(F.col("amount_usd"))).isEmpty()
+
 
 def test_the_gate_admits_exactly_five_percent_and_nothing_twice(spark, warehouse):
     days = [datetime.date(2024, 5, day) for day in (1, 2, 3)]

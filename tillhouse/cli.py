@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from tillhouse.plans.models import Models
 from tillhouse.quality import audits, suite
 from tillhouse.session import build_session
 from tillhouse.sources.schemas import SCHEMAS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MissingTableError, Warehouse
 from tillhouse.streaming import landing, raw_files
 
 # The console shows this many rows; the stored tables are always whole.
@@ -86,7 +87,7 @@ def _report(models: Models, args: argparse.Namespace) -> None:
     for name in args.only or reports.REPORTS:
         report, inputs = reports.REPORTS[name]
         print(name)
-        _show(report(*models.get(*inputs)))
+        _show(report(*map(models.read, inputs)))
 
 
 def _show_model(models: Models, args: argparse.Namespace) -> None:
@@ -231,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a quality check failed."""
+    """Run one command. The status is 1 if a quality check failed, 2 if an input is missing."""
     args = _parser().parse_args(argv)
     if args.command == "lineage":
         print(documentation.lineage())
@@ -239,4 +240,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(), args.warehouse)
-    return args.job(Models(warehouse, rate_strategy=args.rate_strategy), args) or 0
+    try:
+        return args.job(Models(warehouse, rate_strategy=args.rate_strategy), args) or 0
+    except (MissingTableError, FileNotFoundError) as error:
+        print(f"tillhouse: {error}", file=sys.stderr)
+        return 2

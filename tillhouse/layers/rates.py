@@ -18,11 +18,14 @@ def fixed_rates(dim_currency: DataFrame) -> DataFrame:
 
 
 def latest_rates(periods: DataFrame) -> DataFrame:
-    """``currency`` and ``latest_rate``: the last snapshot of each currency that has a rate."""
+    """``currency``, ``latest_rate`` and ``latest_date`` of its last snapshot that has a rate."""
     return (
         periods.where(F.col("to_usd_rate").isNotNull())
         .groupBy(F.col("currency_code").alias("currency"))
-        .agg(F.max_by("to_usd_rate", "rate_date").alias("latest_rate"))
+        .agg(
+            F.max_by("to_usd_rate", "rate_date").alias("latest_rate"),
+            F.max("rate_date").alias("latest_date"),
+        )
     )
 
 

@@ -9,15 +9,14 @@ from tillhouse.functions import money
 from tillhouse.layers import gold, rates, silver
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.running import with_dense_key
-from tillhouse.plans import incremental
 from tillhouse.plans.catalog import table_of
 from tillhouse.plans.changes import current_payments
+from tillhouse.plans.incremental import FACT, catch_up
 from tillhouse.plans.models import Models
 from tillhouse.sources.schemas import USER_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import partition_values
 
-FACT = table_of("fct_payments")
 USER_CHANGES = "bronze.raw_user_changes"
 
 
@@ -25,7 +24,7 @@ def rebuild_downstream(models: Models, name: str) -> list[str]:
     """Rebuild and name what depends on a model. Deliveries that had been merged are merged anew."""
     rebuilt = models.rebuild_dependents(name)
     if "fct_payments" in rebuilt:
-        incremental.catch_up(models)
+        catch_up(models)
     return rebuilt
 
 
@@ -63,6 +62,13 @@ def restate_month(models: Models, month: str) -> None:
         "amount_usd",
         F.when(rate.isNull(), F.col("amount_usd")).otherwise(money.to_usd(F.col("amount"), rate)),
     )
+    if models.rate_strategy == rates.DAILY_RATE:
+        restated = restated.withColumns(
+            {
+                "rate_date": F.coalesce("latest_date", "rate_date"),
+                "to_usd_rate": F.coalesce(rate, "to_usd_rate"),
+            }
+        )
     models.warehouse.replace_partitions(FACT, restated, [month])
 
 

@@ -60,9 +60,7 @@ class Models:
         return cls(warehouse, partial(read_table, spark, data_dir), rate_strategy)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in MODELS:
-            return self._read_raw(BRONZE_VIEWS.get(name, name))
-        return self.read(name) if self.is_stored(name) else self.derive(name)
+        return self.derive(name) if name in MODELS and not self.is_stored(name) else self.read(name)
 
     def get(self, *names: str) -> list[DataFrame]:
         """Several models at once."""
@@ -73,7 +71,9 @@ class Models:
         return self.warehouse.has(table_of(name))
 
     def read(self, name: str) -> DataFrame:
-        """A stored model in its own columns, without the month that it is stored under."""
+        """A raw table, or a model that must be stored, without the month that it lies under."""
+        if name not in MODELS:
+            return self._read_raw(BRONZE_VIEWS.get(name, name))
         return self.warehouse.read(table_of(name)).drop(gold.MONTH)
 
     def derive(self, name: str, **options) -> DataFrame:
@@ -124,7 +124,7 @@ class Models:
         layers |= {name: MODELS[name].layer for name in FULL_BUILD}
 
         def entries(name: str) -> DataFrame:
-            rows = self[name] if name in BRONZE_VIEWS else self.read(name)
+            rows = self.read(name)
             usd = next((c for c in ("gmv_usd", "amount_usd") if c in rows.columns), F.lit(None))
             return rows.select(F.lit(layers[name]), F.lit(name), F.lit(1), usd)
 

@@ -199,12 +199,12 @@ def mart_totals(models: Tables) -> DataFrame:
 
 
 def run_checks(models: Models) -> Outcome:
-    """Count the failures of every check in one job and store the results.
+    """Count the failures of every check on the stored models in one job, and store the results.
 
     A failing check is a row like any other, so it never keeps another from running.
     """
     no_column = F.lit(None).cast("string").alias("column_name")
-    tables = {name: models[name] for name in CHECKED_MODELS}
+    tables = {name: models.read(name) for name in CHECKED_MODELS}
     findings = {
         "unique": repeated_keys(tables),
         "not_null": missing_values(tables, REQUIRED),

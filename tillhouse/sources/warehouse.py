@@ -17,6 +17,7 @@ from tillhouse.sources.filesystem import Files
 _NAMESPACE_MARKER = "_namespace"
 _MARKER = "_table.json"
 _TAGS = "_tags"
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 
 
 class MissingTableError(LookupError):
@@ -119,7 +120,9 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table; their columns are matched by name."""
         partition_by = self._describe(table)["partition_by"]
-        rows.to(self.schema(table)).write.parquet(self.path(table), "append", partition_by)
+        # Under the default number, this job would also commit the tasks of one that has crashed.
+        writer = rows.to(self.schema(table)).write.option(_ATTEMPT_NUMBER, uuid.uuid4().int % 2**31)
+        writer.parquet(self.path(table), mode="append", partitionBy=partition_by)
 
     def replace_partitions(self, table: str, rows: DataFrame, values: Iterable[str]) -> None:
         """Make the named partitions hold exactly these rows, and leave the others untouched.
