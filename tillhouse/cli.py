@@ -222,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream, stream_files = command("stream", _stream), command("stream-files", _stream_files)
     stream.add_argument("feed", help="the folder in which Parquet files of messages arrive")
-    stream.add_argument("--only", nargs="+", choices=FEED_JOBS)
+    stream.add_argument("--only", nargs="+", choices=jobs.FEED_JOBS)
     stream_files.add_argument("inbox", help="the folder in which Parquet files of payments arrive")
     for options in (stream, stream_files):
         options.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
