@@ -6,7 +6,7 @@ numbering the fact first.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers import bronze, marts, rates
+from tillhouse.layers import bronze, gold, marts, rates
 from tillhouse.plans.catalog import DIMENSIONS, MODELS
 from tillhouse.plans.models import Models
 
@@ -83,6 +83,13 @@ def stored_star(
     return models
 
 
+def stored_star_with_calendar(spark: SparkSession, data_dir: str) -> Models:
+    """:func:`stored_star` with ``dim_date``, which the fact spans just as silver does."""
+    models = stored_star(spark, data_dir)
+    models.store("dim_date", gold.dim_date(models.read("fct_payments")))
+    return models
+
+
 def fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment fact at fixed exchange rates."""
     return stored_star(spark, data_dir).read("fct_payments")

@@ -22,7 +22,6 @@ INSERTED, UPDATED, RETIRED = "inserted", "updated", "retired"
 
 CHANGE_LOG = "silver.payment_changes"
 _BASE = table_of("silver_payments")
-_LOGGED = "logged-"
 
 
 def is_change(kind: str) -> Column:
@@ -78,8 +77,6 @@ def log_changes(models: Models) -> list[str]:
     has changed since ``silver_payments`` was built, and starts over when that is rebuilt.
     """
     warehouse = models.warehouse
-    if not models.is_stored("silver_payments"):
-        models.store("silver_payments")
     logged = _logged_deliveries(warehouse)
     waiting = [day for day in landed_deliveries(warehouse) if day not in logged]
     if logged and not waiting:
@@ -97,7 +94,7 @@ def log_changes(models: Models) -> list[str]:
     warehouse.create(CHANGE_LOG, cleaned.schema, "step")
     warehouse.replace_partitions(CHANGE_LOG, cleaned, map(str, steps))
     for step, day in steps.items():
-        warehouse.tag(_BASE, f"{_LOGGED}{step:06}_{day}")
+        warehouse.tag(CHANGE_LOG, f"{_base_version(warehouse)}-{step:06}_{day}")
     return logged + waiting
 
 
@@ -112,17 +109,15 @@ def current_payments(
     """``silver_payments`` after a step of the log, by default the last, in all or some months."""
     warehouse = models.warehouse
     step = len(_logged_deliveries(warehouse)) if step is None else step
-    if months is None:
-        exported = models["silver_payments"]
-    else:
+    if months is not None and warehouse.has(_BASE):
         exported = warehouse.read_partitions(_BASE, months).drop(gold.MONTH)
+    else:
+        exported = _in_months(models["silver_payments"], months)
     if not step:
         return exported
 
     images = read_changes(warehouse, 1, step).where(~is_change(RETIRED))
-    latest = first_per_key(images, ["payment_id"], [F.desc("step")])
-    if months is not None:
-        latest = gold.with_month(latest).where(F.col(gold.MONTH).isin(list(months)))
+    latest = _in_months(first_per_key(images, ["payment_id"], [F.desc("step")]), months)
     replaced = broadcast_if_small(images.where(is_change(UPDATED)).select("payment_id"))
     return exported.join(replaced, "payment_id", "left_anti").union(latest.select(exported.columns))
 
@@ -161,5 +156,16 @@ def _rivals(known: DataFrame, ids: DataFrame) -> DataFrame:
     return winners.join(ids, "payment_id")
 
 
+def _in_months(payments: DataFrame, months: Sequence[str] | None) -> DataFrame:
+    if months is None:
+        return payments
+    return payments.where(dates.month_partition(dates.day_of("created_at")).isin(list(months)))
+
+
+def _base_version(warehouse: Warehouse) -> str:
+    return warehouse.version(_BASE) if warehouse.has(_BASE) else "derived"
+
+
 def _logged_deliveries(warehouse: Warehouse) -> list[str]:
-    return [tag.partition("_")[2] for tag in warehouse.tags(_BASE) if tag.startswith(_LOGGED)]
+    version = _base_version(warehouse)
+    return [tag.partition("_")[2] for tag in warehouse.tags(CHANGE_LOG) if tag.startswith(version)]

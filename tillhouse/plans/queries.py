@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import metrics, money
 from tillhouse.layers import marts
 from tillhouse.layers.gold import MONTH
-from tillhouse.layers.queries import stored_star
+from tillhouse.layers.queries import stored_star, stored_star_with_calendar
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.plans import changes, deliveries, incremental, maintenance
 from tillhouse.plans.catalog import STAR
@@ -51,7 +51,7 @@ def fct_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after all daily deliveries have been merged into it."""
-    models = Models.over(spark, data_dir).build([*STAR, "dim_date"])
+    models = stored_star_with_calendar(spark, data_dir)
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
     incremental.merge_into_fact(models)
     return models.warehouse.read(FACT)

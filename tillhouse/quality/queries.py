@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import cleaning
-from tillhouse.layers import gold, marts
+from tillhouse.layers import marts
 from tillhouse.layers import queries as built
 from tillhouse.plans.catalog import STAR
 from tillhouse.plans.models import Models
@@ -65,8 +65,7 @@ def check_amounts_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that fail to resolve in any of the four dimensions."""
-    models = built.stored_star(spark, data_dir)
-    models.store("dim_date", gold.dim_date(models["fct_payments"]))
+    models = built.stored_star_with_calendar(spark, data_dir)
     return suite.rule_failures(models, "check_foreign_keys_resolve")
 
 

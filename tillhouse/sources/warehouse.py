@@ -71,6 +71,10 @@ class Warehouse:
         """The declared columns, which even a table without files has."""
         return StructType.fromJson(self._describe(table)["schema"])
 
+    def version(self, table: str) -> str:
+        """An id that changes whenever the table is replaced as a whole."""
+        return self._describe(table)["version"]
+
     def partitions(self, table: str) -> list[str]:
         """The sorted values of the table's partition column, as text."""
         prefix = f"{self._describe(table)['partition_by']}="
@@ -146,7 +150,7 @@ class Warehouse:
         compute them again from a table that it may already have changed in part.
         """
         staging = _staging_table(table)
-        attempt = f"{self._describe(table)['version']}-{step}"
+        attempt = f"{self.version(table)}-{step}"
         if attempt not in self.tags(staging):
             self.replace(staging, compute())
             self.tag(staging, attempt)

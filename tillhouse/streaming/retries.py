@@ -37,7 +37,7 @@ def start_retry_matching(models: Models, every: str | None = None) -> StreamingQ
 
 
 def match_batch(warehouse: Warehouse, events: DataFrame, _: int) -> None:
-    """Log the new failures, and the matches in which a new event takes either part."""
+    """Log the new failures with their matches, and the other failures that new successes match."""
     time, period = F.col("created_at"), F.lit(RETRY_PERIOD)
     earliest, latest = time - period, time + period
     first, last, days = events.agg(
@@ -49,7 +49,8 @@ def match_batch(warehouse: Warehouse, events: DataFrame, _: int) -> None:
         return
     is_near = time.between(dates.time_literal(first), dates.time_literal(last))
     nearby = _outcomes(warehouse.read_partitions(FEED, days)).where(is_near)
-    found = match_retries(events, nearby).union(match_retries(nearby, events, "inner"))
+    others = nearby.join(events.select("message_id"), "message_id", "left_anti")
+    found = match_retries(events, nearby).union(match_retries(others, events, "inner"))
     warehouse.append(RETRY_LOG, found.hint("rebalance", "failed_day"))
 
 
