@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, by_key, files_in, plan_of, run_sql
+from tests.helpers import AS_IF_HUGE, assert_same_rows, by_key, files_in, plan_of, run_sql, settings
 from tillhouse.layers import rates
-from tillhouse.plans import catalog, maintenance
+from tillhouse.plans import catalog, changes, maintenance
 from tillhouse.plans.catalog import FULL_BUILD, MODELS, table_of
 from tillhouse.plans.models import Models
-from tillhouse.quality import suite
+from tillhouse.quality import audits, suite
 from tillhouse.sql_specs import spec
 
 
@@ -93,6 +93,14 @@ def test_models_stay_in_the_jvm_and_never_pair_all_rows(built, name):
     assert not [word for word in ("Cartesian", "NestedLoop", "Python", "Pandas") if word in plan]
 
 
+def test_the_copies_of_a_payment_never_meet_in_a_shuffled_join(spark, built):
+    raw, delivered = built["bronze_payments"], built["raw_payment_batches"]
+    with settings(spark, AS_IF_HUGE):
+        conflicts = audits.duplicate_conflicts(raw)
+        changed = changes.payment_changes(raw, delivered.withColumn("step", F.lit(1)))
+        assert "LeftSemi" not in plan_of(conflicts) + plan_of(changed)
+
+
 def test_marts_read_only_the_columns_and_rows_that_they_need(built):
     funnel, impact = (plan_of(built.derive(n)) for n in ("payment_funnel", "currency_rate_impact"))
     assert "ReadSchema: struct<amount_usd:decimal(18,2),status:string>" in funnel

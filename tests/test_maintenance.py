@@ -88,6 +88,15 @@ def test_a_rebuild_keeps_merged_deliveries_and_the_rate_strategy(spark, models,
     assert reopened["fct_payments"].where(~at_its_rate.eqNullSafe(F.col("amount_usd"))).isEmpty()
 
 
+def test_the_change_log_starts_over_when_silver_is_rebuilt(models):
+    exported = models["silver_payments"].count()
+    deliver(models, 1, payment("N1"))
+    assert changes.log_changes(models) == ["2024-06-01"]
+    assert changes.current_payments(models).count() == exported + 1
+    models.build(["silver_payments"])
+    assert changes.current_payments(models).count() == exported
+
+
 def test_the_gate_admits_exactly_five_percent_and_nothing_twice(spark, warehouse):
     days = [datetime.date(2024, 5, day) for day in (1, 2, 3)]
     rows = [

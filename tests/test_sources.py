@@ -113,7 +113,7 @@ def test_dropped_files_parse_like_the_standard_csv_reader(spark, medium_dir):
     assert rows_of(parsed) == expected
 
 
-def test_odd_dropped_files_are_landed_or_quarantined_line_by_line(spark, warehouse):
+def test_odd_dropped_files_are_landed_or_quarantined_once_per_line(spark, warehouse):
     texts = [
         '\ufeff"amount",payment_id,note,amount\r\n" 1,5",P1,"x ""y""",2\r\n\r\n"",P2,,\r\n',
         'payment_id,status\nP3\nP4,a,b\n"P5,open\nP6,in"side\n,\n \nP7,""""',
@@ -123,7 +123,8 @@ def test_odd_dropped_files_are_landed_or_quarantined_line_by_line(spark, warehou
         "\nP9",
     ]
     files = [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
-    lines = bronze.land_payment_files(warehouse, frame_of(spark, files, "payment_files"))
+    for drop in (files[:2], files[1:]):
+        lines = bronze.land_payment_files(warehouse, frame_of(spark, drop, "payment_files"))
     expected = [row for file in enumerate(texts) for row in parse_by_hand(*file)]
     assert rows_of(lines.drop("rejected_text").orderBy("file_id", "line_no")) == expected
     assert bronze.accepted_lines(warehouse).count() == sum(row["accepted"] for row in expected)

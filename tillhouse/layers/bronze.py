@@ -59,14 +59,18 @@ def load_report(spark: SparkSession, loads: list[Load]) -> DataFrame:
 
 
 def land_payment_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Store the lines of dropped payment files and return them all.
+    """Add the lines of dropped payment files that are not there yet, and return all lines.
 
     Accepted lines and malformed ones, which keep their text, go to partitions of their own, so
     one pass over the files fills both the raw table and its quarantine.
     """
     outcome = F.when(F.col("accepted"), ACCEPTED).otherwise(QUARANTINED)
     lines = parse_payment_files(files).withColumn("outcome", outcome)
-    return warehouse.replace(FILE_LINES, lines, partition_by="outcome").drop("outcome")
+    warehouse.create(FILE_LINES, lines.schema, "outcome")
+    if warehouse.partitions(FILE_LINES):
+        lines = lines.join(warehouse.read(FILE_LINES), ["file_id", "line_no"], "left_anti")
+    warehouse.append(FILE_LINES, lines)
+    return warehouse.read(FILE_LINES).drop("outcome")
 
 
 def accepted_lines(warehouse: Warehouse) -> DataFrame:

@@ -43,6 +43,8 @@ def parse_payment_files(files: DataFrame) -> DataFrame:
         )
         .select("file_id", "width", *PAYMENT_COLUMNS, F.posexplode("lines").alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
+        # Files differ widely in size, so their lines are spread evenly before they are taken apart.
+        .hint("rebalance", "file_id", "index")
         .withColumn("fields", split_fields(F.col("line")))
         .withColumn("accepted", F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)))
     )
