@@ -10,8 +10,8 @@ from tillhouse.plans.models import Models
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
-# The tests run thousands of very short jobs, for which the optimizing compiler never pays.
-JVM_OPTIONS = "-XX:+UseParallelGC -Xmn700m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests run thousands of very short jobs, each with generated code of its own.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn700m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

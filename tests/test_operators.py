@@ -2,6 +2,8 @@
 
 import datetime
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -66,6 +68,14 @@ def test_dense_keys_follow_byte_order_whatever_the_sample(spark, monkeypatch):
         assert by_key(numbered, "id", "key") == expected
 
 
+def test_the_plan_does_not_repeat_the_cuts_for_every_search_step(spark, monkeypatch):
+    monkeypatch.setattr(running, "MAX_ROWS_PER_RANGE", 2)
+    rows = frame_of(spark, [(f"id-{number}",) for number in range(512)], "id string")
+    mentions = Counter(re.findall(r"id-\d+", plan_of(running.with_dense_key(rows, "key", "id"))))
+    # Once where the ranges are counted, and once where the rows are numbered.
+    assert (len(mentions), set(mentions.values())) == (255, {2})
+
+
 def test_as_of_join_finds_the_latest_state(spark):
     dice = random.Random(5)
     times = [None] + [datetime.datetime(2024, 1, day, 0, 0, 0, day) for day in range(1, 15)]

@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from tillhouse.operators.sizes import is_tiny
 
-# Every core gets a range as long as each has the least number of rows; more are cut at the most.
+# One range per core, but fewer if they would be very short and more if they would be very long.
 MIN_ROWS_PER_RANGE = 25_000
 MAX_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 2**17
@@ -85,13 +86,15 @@ def with_running(
         )
 
     key = F.struct(*partition_by, *order_by)
-    cuts, ranges = _sample_cuts(rows if sample_from is None else sample_from, key)
-    ranged = _with_range(rows, key, cuts, ranges)
+    keyed = rows.withColumn("_key", key)
+    cuts = _sample_cuts(rows if sample_from is None else sample_from, key)
+    ranged = _with_range(keyed, cuts)
     piece = [*partition_by, "_range"]
-    scanned = ranged.repartitionById(ranges, "_range").withColumns(
+    scanned = ranged.repartitionById(len(cuts) + 1, "_range").withColumns(
         {name: each.over(each.value, piece, order_by) for name, each in aggregates.items()}
     )
-    carried = F.broadcast(_carry_over(ranged, aggregates, partition_by, cuts))
+    all_cuts = _as_constant(cuts, keyed.schema["_key"].dataType)
+    carried = F.broadcast(_carry_over(ranged, aggregates, partition_by, all_cuts))
     return scanned.join(carried, F.struct(*piece) == F.col("_piece"), "left").select(
         *rows.columns,
         *(
@@ -109,33 +112,41 @@ def with_dense_key(
     return counted.select((F.col(name) + (after + 1)).alias(name), *rows.columns)
 
 
-def _sample_cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """A constant sorted array of keys, and the power of two of ranges into which they cut."""
+def _sample_cuts(rows: DataFrame, key: Column) -> list[str]:
+    """Sorted keys that cut the rows into a power of two of ranges.
+
+    The keys are JSON text, which keeps every type exact on the way out of Spark and back.
+    """
     count = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     needed = max(2, min(cores, count / MIN_ROWS_PER_RANGE), count / MAX_ROWS_PER_RANGE)
     ranges = min(2 ** math.ceil(math.log2(needed)), MAX_RANGES)
     wanted = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES)
 
-    # The keys travel as JSON, which keeps every type exact and makes them a single literal.
     keys = rows.select(key.alias("key"))
-    sampled = keys.sample(min(1.0, wanted / count), seed=0).orderBy("key").limit(2 * wanted)
+    sampled = keys.sample(min(1.0, wanted / count), seed=0).limit(2 * wanted).orderBy("key")
     sample = [text for (text,) in sampled.select(F.to_json("key", _JSON_OPTIONS)).collect()]
     sample = sample or ["{}"]
-    cuts = ",".join(sample[index * len(sample) // ranges] for index in range(1, ranges))
-    key_type = keys.schema["key"].dataType.simpleString()
-    return F.from_json(F.lit(f"[{cuts}]"), f"array<{key_type}>", _JSON_OPTIONS), ranges
+    return [sample[index * len(sample) // ranges] for index in range(1, ranges)]
+
 
+def _as_constant(cuts: Sequence[str], key_type: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type), _JSON_OPTIONS)
 
-def _with_range(rows: DataFrame, key: Column, cuts: Column, ranges: int) -> DataFrame:
-    """Find each row's ``_range`` by binary search, one compiled projection per step."""
-    searched = rows.withColumns({"_key": key, "_cuts": cuts, "_low": F.lit(0)})
-    stride = ranges
+
+def _with_range(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Replace each row's ``_key`` with its ``_range``, by one compiled projection per search step.
+
+    A step of the binary search holds only the cuts that it can reach, so the plan has each once.
+    """
+    key_type, node = keyed.schema["_key"].dataType, F.col("_node")
+    searched, stride = keyed.withColumn("_node", F.lit(0)), len(cuts) + 1
     while stride := stride // 2:
-        step = F.expr(f"_low + if(_key >= _cuts[_low + {stride - 1}], {stride}, 0)")
-        searched = searched.withColumn("_low", step)
+        reachable = _as_constant(cuts[stride - 1 :: 2 * stride], key_type)
+        goes_right = (F.col("_key") >= F.get(reachable, node)).cast("int")
+        searched = searched.withColumn("_node", 2 * node + goes_right)
     # The generator keeps the optimizer from ever expanding the steps into one expression.
-    return searched.select(*rows.columns, F.explode(F.array("_low")).alias("_range"))
+    return searched.withColumn("_range", F.explode(F.array(node))).drop("_key", "_node")
 
 
 def _carry_over(

@@ -16,10 +16,12 @@ class Files:
         return location.getFileSystem(self._configuration), location
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at the path."""
         system, location = self._open(path)
         return system.exists(location)
 
     def is_folder(self, path: str) -> bool:
+        """Whether the path, which must exist, is a folder."""
         system, location = self._open(path)
         return system.getFileStatus(location).isDirectory()
 
@@ -35,7 +37,14 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def any_name(self, folder: str, pattern: str = "*") -> str | None:
+        """One matching name in a folder, if any. Unlike :meth:`names`, this suits a huge folder."""
+        system, location = self._open(f"{folder}/{pattern}")
+        entries = system.globStatus(location)
+        return entries[0].getPath().getName() if entries else None
+
     def read_text(self, path: str) -> str:
+        """The whole of a small file."""
         system, location = self._open(path)
         stream = system.open(location)
         try:

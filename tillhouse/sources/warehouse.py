@@ -97,7 +97,7 @@ class Warehouse:
         """Declare an empty table, unless it is already there."""
         if self.has(table):
             return
-        if self._files.names(self.path(table)):
+        if self._files.any_name(self.path(table)):
             raise MissingTableError(f"{table} is unfinished and must be replaced")
         self._claim_namespace(table)
         self._finish(table, schema, partition_by)
@@ -134,14 +134,16 @@ class Warehouse:
         The rows may be read from those very partitions: Spark swaps them in only at the end.
         """
         schema, partition_by = self.schema(table), self._describe(table)["partition_by"]
-        before = {path: self._files.names(path) for path in self._partition_folders(table, values)}
+        folders = self._partition_folders(table, values)
+        old_files = {folder: self._files.any_name(folder, "*.parquet") for folder in folders}
         writer = rows.to(schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
-        # A dynamic overwrite skips the partitions for which no rows are left.
-        for path, names in before.items():
-            if self._files.names(path) == names:
+        # A dynamic overwrite skips the partitions for which no rows are left. Every write names its
+        # files anew, so these are the ones in which an old file has survived.
+        for folder, old_file in old_files.items():
+            if old_file and self._files.exists(f"{folder}/{old_file}"):
                 nothing = constant_rows(self.spark, [], schema).drop(partition_by)
-                nothing.write.parquet(path, mode="overwrite")
+                nothing.write.parquet(folder, mode="overwrite")
 
     def stage(self, table: str, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Store the rows that ``step`` is about to write to the table, and return them.
@@ -171,7 +173,7 @@ class Warehouse:
         with self._claiming:
             if self._files.exists(f"{folder}/{_NAMESPACE_MARKER}"):
                 return
-            if self._files.names(folder):
+            if self._files.any_name(folder):
                 raise FileExistsError(f"{folder} holds files but is no namespace of a warehouse")
             self._files.create_text(f"{folder}/{_NAMESPACE_MARKER}")
 
