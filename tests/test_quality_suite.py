@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import by_key, frame_of, rows_of
+from tests.helpers import AS_IF_HUGE, by_key, frame_of, rows_of, settings
 from tillhouse.quality import rules, suite
 from tillhouse.quality.suite import Check
 
@@ -45,6 +45,16 @@ def test_planted_faults_are_counted_and_can_be_listed(models, built):
     assert agrees == dict.fromkeys(suite.ADDITIVE_MARTS, False) | {"fct_payments": True}
 
 
+@pytest.mark.parametrize("sizes", [{}, AS_IF_HUGE], ids=["small dimension", "large dimension"])
+def test_null_and_dangling_keys_are_both_unresolved(spark, sizes):
+    keys = [("found", 1), ("dangling", 2), ("null", None)]
+    fact = frame_of(spark, keys, "payment_id string, user_key bigint")
+    users = frame_of(spark, zip([1, 1, 3, None]), "user_key bigint")
+    with settings(spark, sizes):
+        orphans = rules.unresolved_payments(fact, {"user_key": users})
+        assert by_key(orphans, "payment_id", "user_missing") == {"dangling": True, "null": True}
+
+
 def test_an_unknown_check_is_refused(built):
     with pytest.raises(KeyError):
         suite.failing_rows(built, Check("fct_payments", "unique", "amount"))

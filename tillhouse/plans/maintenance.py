@@ -115,20 +115,17 @@ def repair_user_keys(models: Models) -> DataFrame:
     Only months with such a row are rewritten. Returns ``payment_id`` and ``user_id`` of all the
     payments that had no key beforehand.
     """
-    warehouse = models.warehouse
-    keyless = warehouse.read(FACT).where(F.col("user_key").isNull())
-    keyless = materialize(keyless.select("payment_id", gold.MONTH))
+    warehouse, is_keyless = models.warehouse, F.isnull("user_key")
+    keyless = materialize(warehouse.read(FACT).where(is_keyless).select("payment_id", gold.MONTH))
     payers = current_payments(models).select("payment_id", "user_id")
     orphans = materialize(payers.join(broadcast_if_small(keyless), "payment_id"))
 
-    users = models["dim_user"].select("user_id", F.col("user_key").alias("found_key"))
-    found = lookup(orphans, users, ["user_id"], "payment_id").dropna(subset=["found_key"])
-    months = partition_values(found, gold.MONTH)
-    repaired = (
-        warehouse.read_partitions(FACT, months)
-        .join(broadcast_if_small(found.select("payment_id", "found_key")), "payment_id", "left")
-        .withColumn("user_key", F.coalesce("user_key", "found_key"))
-    )
-    if months:
-        warehouse.replace_partitions(FACT, repaired, months)
+    users = models["dim_user"].select("user_id", "user_key")
+    found = lookup(orphans, users, ["user_id"], "payment_id").dropna(subset=["user_key"])
+    if months := partition_values(found, gold.MONTH):
+        # Only the few rows without a key go through the join.
+        stored = warehouse.read_partitions(FACT, months)
+        keys = broadcast_if_small(found.select("payment_id", "user_key"))
+        repaired = stored.where(is_keyless).drop("user_key").join(keys, "payment_id", "left")
+        warehouse.replace_partitions(FACT, stored.where(~is_keyless).unionByName(repaired), months)
     return orphans.drop(gold.MONTH)

@@ -13,6 +13,7 @@ from tillhouse.functions.parsing import is_filled
 from tillhouse.layers import marts
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import is_small
 from tillhouse.sources.scratch import materialize
 
 # Alert thresholds: faults per hundred raw rows, and the fall of GMV against the week before.
@@ -29,19 +30,20 @@ def negative_amounts(payments: DataFrame) -> DataFrame:
 def unresolved_payments(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Fact rows with a key that is null or absent from its dimension, and which keys those are.
 
-    ``dimensions`` maps each key column, such as ``user_key``, to its dimension.
+    ``dimensions`` maps each key column, such as ``user_key``, to its dimension. In place of a large
+    dimension, the keys that it lacks are joined. They are usually none, so the fact stays put.
     """
     rows, flags = fact.select("payment_id", *dimensions), []
     for key, dimension in dimensions.items():
         flag = key.replace("_key", "_missing")
-        known = dimension.select(key).distinct().withColumn(flag, F.lit(False))
-        rows = lookup(rows, known, [key], "payment_id", sample_from=fact)
+        keys = dimension.select(key).distinct()
+        if lists_missing := not is_small(keys):
+            keys = materialize(fact.select(key).distinct().join(keys, key, "left_anti"))
+        marked = keys.withColumn(flag, F.lit(lists_missing))
+        rows = lookup(rows, marked, [key], "payment_id", sample_from=fact)
+        rows = rows.withColumn(flag, F.isnull(key) | F.coalesce(flag, F.lit(not lists_missing)))
         flags.append(flag)
-    return (
-        rows.fillna(True, flags)
-        .where(reduce(operator.or_, map(F.col, flags)))
-        .select("payment_id", *flags)
-    )
+    return rows.where(reduce(operator.or_, map(F.col, flags))).select("payment_id", *flags)
 
 
 def is_impossible_rate() -> Column:

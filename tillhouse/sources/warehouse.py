@@ -33,6 +33,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        if set(root) & set("*?[{"):
+            raise ValueError(f"Spark would read {root!r} as a pattern, not as a folder")
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
