@@ -4,12 +4,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_HUGE, assert_same_rows, by_key, files_in, plan_of, run_sql, settings
+from tests.helpers import AS_IF_HUGE, assert_same_rows, by_key, files_in, plan_of, run_sql
 from tillhouse.layers import rates
 from tillhouse.plans import catalog, changes, maintenance
 from tillhouse.plans.catalog import FULL_BUILD, MODELS, table_of
 from tillhouse.plans.models import Models
 from tillhouse.quality import audits, suite
+from tillhouse.session import settings
 from tillhouse.sql_specs import spec
 
 

@@ -7,8 +7,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame_of, rows_of, settings
+from tests.helpers import frame_of, rows_of
 from tillhouse.functions import dates, money
+from tillhouse.session import settings
 
 
 def rounded(value: Fraction, places: int) -> Fraction:

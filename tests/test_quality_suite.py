@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_HUGE, by_key, frame_of, rows_of, settings
+from tests.helpers import AS_IF_HUGE, by_key, frame_of, rows_of
 from tillhouse.quality import rules, suite
 from tillhouse.quality.suite import Check
+from tillhouse.session import settings
 
 
 def test_the_suite_has_its_52_different_checks():

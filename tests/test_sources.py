@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.helpers import assert_same_rows, by_key, frame_of, rows_of, settings
+from tests.helpers import assert_same_rows, by_key, frame_of, rows_of
 from tillhouse.layers import bronze, queries
 from tillhouse.quality.profiling import column_profile
+from tillhouse.session import settings
 from tillhouse.sources import csv_export
 from tillhouse.sources.schemas import PAYMENT_COLUMNS, read_table
 

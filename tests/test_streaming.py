@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.helpers import assert_same_rows, by_key, frame_of, rows_of, run_sql, settings
+from tests.helpers import assert_same_rows, by_key, frame_of, rows_of, run_sql
 from tests.samples import message, payment
 from tillhouse.jobs import FEED_JOBS
 from tillhouse.plans.models import Models
@@ -38,10 +38,8 @@ def streamed(spark, odd_dir, tmp_path_factory):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(F, "current_timestamp", partial(F.to_timestamp, F.lit(day)))
             landing.start_landing(models.warehouse, str(feed), files_per_batch=1).awaitTermination()
-        # Without empty batches, the one that a crash repeats is one that had rows.
-        with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            for job in [start(models) for start, _ in FEED_JOBS.values()]:
-                job.awaitTermination()
+        for job in [start(models) for start, _ in FEED_JOBS.values()]:
+            job.awaitTermination()
     return models.warehouse
 
 
@@ -68,6 +66,8 @@ def test_a_running_stream_outlives_a_rebuild_of_its_masters(models, odd_dir, tmp
             (tmp_path / "next").rename(feed / f"{part}.parquet")
             for job in jobs:
                 job.processAllAvailable()
+        assert jobs[1].lastProgress["stateOperators"][0]["numShufflePartitions"] == 4
+        assert models.spark.conf.get("spark.sql.shuffle.partitions") == "8"
     finally:
         for job in jobs:
             job.stop()

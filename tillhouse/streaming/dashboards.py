@@ -18,6 +18,7 @@ from tillhouse.functions.cleaning import FAILED, SUCCESS
 from tillhouse.layers import gold, rates
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.models import Models
+from tillhouse.session import settings
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, partition_values
 from tillhouse.streaming import runtime
@@ -25,6 +26,13 @@ from tillhouse.streaming.landing import FEED, follow_feed, live_events
 
 LANDING_PERIOD = "1 hour"
 
+# A stream keeps the settings that it is started with. The state is a few rows per window whatever
+# the traffic, so it needs neither a store per shuffle partition nor batches just to clean it up.
+_STATE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 class Dashboard(NamedTuple):
     """A live table with one row per window, named by its ``start``, and value of ``keys``.
@@ -200,4 +208,5 @@ def _keep_current(
     stream = gold.with_month(counts, dashboard.start)
     warehouse.create(partials, stream.schema, gold.MONTH)
     warehouse.create(table, add_up(warehouse.read(partials)).schema, gold.MONTH)
-    return runtime.start(stream, warehouse, table, write_batch, every)
+    with settings(warehouse.spark, _STATE_SETTINGS):
+        return runtime.start(stream, warehouse, table, write_batch, every)
