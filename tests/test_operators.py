@@ -9,15 +9,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_HUGE, assert_same_rows, by_key, frame_of, plan_of
+from tests.helpers import AS_IF_HUGE, UNCOALESCED, assert_same_rows, by_key, frame_of, plan_of
 from tillhouse.operators import assertions, dedup, joins, running
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.sizes import BROADCAST_SETTING, TINY_SETTING, is_small
 from tillhouse.session import settings
 from tillhouse.sources.scratch import materialize
 
-UNCOALESCED = AS_IF_HUGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 @pytest.fixture(scope="module")
 def skewed(spark) -> DataFrame:

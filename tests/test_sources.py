@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, by_key, frame_of, rows_of
+from tests.helpers import UNCOALESCED, assert_same_rows, by_key, frame_of, rows_of
 from tillhouse.layers import bronze, queries
 from tillhouse.quality.profiling import column_profile
 from tillhouse.session import settings
@@ -24,43 +25,55 @@ def write_rates(folder: Path, lines: str, header: str = RATES_HEADER) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def is_split(request, spark, monkeypatch):
+    """Runs a test once as it is, and once as if its files were too large for one task."""
+    if request.param == "whole files":
+        yield False
+        return
+    monkeypatch.setattr(csv_export, "WHOLE_FILE_BYTES", 10)
+    with settings(spark, UNCOALESCED | {"spark.sql.files.maxPartitionBytes": "3000"}):
+        yield True
+
+
+@pytest.mark.usefixtures("is_split")
 def test_any_text_survives_the_round_trip_and_empty_text_becomes_null(spark, tmp_path):
     dice = random.Random(2)
     pieces = ['"', '""', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "#", "null", "商", "\U0001f600"]
     texts = [None] + ["".join(dice.choices(pieces, k=dice.randrange(5))) for _ in range(400)]
     rows = [dice.choices(texts, k=3) for _ in range(1000)] + [["x" * 70_000, "", None], [None] * 3]
     table = "raw_currency_rates"
-    csv_export.write_source(frame_of(spark, rows, table), str(tmp_path), table)
+    csv_export.write_source(frame_of(spark, rows, table).coalesce(2), str(tmp_path), table)
     landed = [[text or None for text in row] for row in rows]
     read_back = csv_export.read_source(spark, str(tmp_path), table)
     assert_same_rows(read_back, frame_of(spark, landed, table))
 
 
+@pytest.mark.usefixtures("is_split")
 def test_a_source_may_have_a_byte_order_mark_and_crlf(spark, tmp_path):
-    folder = write_rates(tmp_path, "QAA,,1\r\n", "\ufeff" + RATES_HEADER.replace("\n", "\r\n"))
+    header = "\ufeff" + RATES_HEADER.replace("\n", "\r\n")
+    folder = write_rates(tmp_path, '"Q\nA",,1\r\n\r\n', header)
     rows = csv_export.read_source(spark, folder, "raw_currency_rates")
-    assert rows.collect() == [("QAA", None, "1")]
+    assert rows.collect() == [("Q\nA", None, "1")]
 
 
-@pytest.mark.parametrize(("field", "is_split"), [('"a,b"', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(
-    spark, tmp_path, monkeypatch, field, is_split
-):
-    monkeypatch.setattr(csv_export, "WHOLE_FILE_BYTES", 1000)
+@pytest.mark.parametrize("field", ['"a,b"', '"a\n\nb"', 'stray"quote'])
+def test_a_large_file_is_split_unless_it_has_stray_quotes(spark, tmp_path, is_split, field):
     folder = write_rates(tmp_path, f"{field},2024-01-01,1\n" * 500)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = csv_export.read_source(spark, folder, "raw_currency_rates")
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert rows.groupBy("currency_code").count().collect() == [(field.strip('"'), 500)]
+    rows = csv_export.read_source(spark, folder, "raw_currency_rates")
+    tasks = rows.select(F.spark_partition_id()).distinct().count()
+    assert (tasks > 1) == (is_split and field.startswith('"'))
+    assert rows.groupBy("currency_code").count().collect() == [(field.strip('"'), 500)]
 
 
+@pytest.mark.usefixtures("is_split")
 @pytest.mark.parametrize(
     ("header", "line"),
-    [("rate_date,currency_code,to_usd_rate\n", "a,b,c\n"), (RATES_HEADER, "a,b\n")],
+    [("rate_date,currency_code,to_usd_rate\n", '"a\n",b,c\n'), (RATES_HEADER, '"a\n",b\n')],
     ids=["wrong header", "short record"],
 )
 def test_a_source_that_does_not_fit_its_schema_is_an_error(warehouse, tmp_path, header, line):
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+    with pytest.raises((Py4JJavaError, ValueError), match="header|MALFORMED_RECORD"):
         bronze.load_export(warehouse, write_rates(tmp_path / "source", line, header))
     assert not warehouse.has("bronze.raw_currency_rates")
 

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.sources.csv_records import has_odd_quotes, read_records
 from tillhouse.sources.filesystem import Files
 from tillhouse.sources.schemas import SCHEMAS
 
 _DIALECT = {
-    "header": True,
+    "header": "true",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
 }
 
 # A source up to this size is read one task per file without a closer look.
@@ -34,28 +37,29 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     A header that differs from the declared columns, or a record with too few or too many
     fields, is an error.
     """
-    path = source_path(source_dir, table)
-    return (
-        spark.read.schema(SCHEMAS[table])
-        .options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-        .option("multiLine", not _is_worth_splitting(spark, path))
-        .csv(path)
-    )
+    path, schema = source_path(source_dir, table), SCHEMAS[table]
+    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False)
+    if _has_outsized_file(spark, path):
+        if spark.read.text(path).where(has_odd_quotes()).count() == 0:
+            return reader.csv(path)
+        if (records := read_records(spark, path)) is not None:
+            return _parse(records, schema)
+    return reader.csv(path, multiLine=True)
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether a file would hold up the load, and no record goes on past the end of a line.
-
-    Spark can split a file across tasks only at line ends. A line with an odd number of quotes
-    leaves a field open, and then each file must be read from its start. A source that comes in
-    enough parts to keep all cores busy is spared the scan for such lines.
-    """
+def _has_outsized_file(spark: SparkSession, path: str) -> bool:
+    """Whether one task per file would hold up the load, so that files have to be split."""
     total = Files(spark).size(path)
     if total <= WHOLE_FILE_BYTES:
         return False
     fair_share = max(WHOLE_FILE_BYTES, total // spark.sparkContext.defaultParallelism)
     files = spark.read.format("binaryFile").load(path).select("length")
-    if files.where(F.col("length") >= fair_share).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).count() == 0
+    return not files.where(F.col("length") >= fair_share).isEmpty()
+
+
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+    fields = F.from_csv("record", schema.toDDL(), _DIALECT).alias("fields")
+    for (header,) in records.where("is_header").select(fields).distinct().take(2):
+        if list(header) != schema.names:
+            raise ValueError(f"the header {list(header)} is not {schema.names}")
+    return records.where(~F.col("is_header")).select(fields).select("fields.*")

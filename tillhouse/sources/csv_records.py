@@ -1,0 +1,61 @@
+"""Cut a large CSV file into records on many tasks, although its values hold line breaks.
+
+Spark reads such a file in one task, because a task that starts in the middle cannot know whether
+it is inside a quoted value. But a line with an odd number of quotes either opens a value or closes
+one, so a running count of those lines tells for every line.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.running import count_before, sum_before, with_running
+from tillhouse.sources.scratch import materialize
+
+_OPEN_VALUE = r'"[^"]*+(?:""[^"]*+)*+'
+_OPENING_LINE = rf'^(?:(?:{_OPEN_VALUE}"|[^",]*+),)*+{_OPEN_VALUE}\z'
+
+
+def has_odd_quotes() -> Column:
+    """Whether the line in ``value`` has an odd number of quotes."""
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text of each ``record`` and whether it ``is_header``.
+
+    ``None`` if a stray quote makes the count meaningless.
+    """
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("position"),
+            "value",
+            has_odd_quotes().alias("is_odd"),
+        )
+    )
+    is_odd, is_inside = F.col("is_odd"), F.col("odd_before") % 2 == 1
+    counts = {"line_no": count_before(), "odd_before": sum_before(is_odd.cast("int"))}
+    in_order = ["file_block_start", "position"]
+    lines = materialize(with_running(lines, counts, in_order, ["file_path"]))
+
+    is_stray = ~is_inside & ~F.col("value").rlike(_OPENING_LINE)
+    is_unsound = F.bool_or(is_stray) | (F.count(F.lit(1)) % 2 == 1)
+    files = lines.where(is_odd).groupBy("file_path").agg(is_unsound.alias("is_unsound"))
+    if not files.where("is_unsound").isEmpty():
+        return None
+
+    # A record of several lines starts and ends with an odd one, and has no other.
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+    joined = (
+        lines.where(is_odd | is_inside)
+        .groupBy("file_path", F.floor(F.col("odd_before") / 2))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(parts["value"], "\n").alias("value"))
+    )
+    record = F.regexp_replace("value", r"\r\z", "").alias("record")
+    return (
+        lines.where(~is_odd & ~is_inside)
+        .unionByName(joined, allowMissingColumns=True)
+        .select(record, (F.col("line_no") == 0).alias("is_header"))
+        .where(F.col("record") != "")
+    )
