@@ -32,6 +32,7 @@ def is_split(request, spark, monkeypatch):
         yield False
         return
     monkeypatch.setattr(csv_export, "WHOLE_FILE_BYTES", 10)
+    monkeypatch.setattr(csv_export, "STITCHING_COST", 0)
     with settings(spark, UNCOALESCED | {"spark.sql.files.maxPartitionBytes": "3000"}):
         yield True
 

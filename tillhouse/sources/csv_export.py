@@ -18,6 +18,8 @@ _DIALECT = {
 
 # A source up to this size is read one task per file without a closer look.
 WHOLE_FILE_BYTES = 128 * 1024**2
+# Putting records together from their lines is roughly this many times the work of a plain read.
+STITCHING_COST = 16
 
 
 def source_path(source_dir: str, table: str) -> str:
@@ -39,22 +41,21 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """
     path, schema = source_path(source_dir, table), SCHEMAS[table]
     reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False)
-    if _has_outsized_file(spark, path):
-        if spark.read.text(path).where(has_odd_quotes()).count() == 0:
-            return reader.csv(path)
-        if (records := read_records(spark, path)) is not None:
-            return _parse(records, schema)
+    shares = _shares_in_largest_file(spark, path)
+    if shares > 1 and spark.read.text(path).where(has_odd_quotes()).count() == 0:
+        return reader.csv(path)
+    if shares > STITCHING_COST and (records := read_records(spark, path)) is not None:
+        return _parse(records, schema)
     return reader.csv(path, multiLine=True)
 
 
-def _has_outsized_file(spark: SparkSession, path: str) -> bool:
-    """Whether one task per file would hold up the load, so that files have to be split."""
+def _shares_in_largest_file(spark: SparkSession, path: str) -> float:
+    """How many times a core's fair share of the source one task would get with the largest file."""
     total = Files(spark).size(path)
     if total <= WHOLE_FILE_BYTES:
-        return False
-    fair_share = max(WHOLE_FILE_BYTES, total // spark.sparkContext.defaultParallelism)
-    files = spark.read.format("binaryFile").load(path).select("length")
-    return not files.where(F.col("length") >= fair_share).isEmpty()
+        return 1
+    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
+    return largest / max(WHOLE_FILE_BYTES, total / spark.sparkContext.defaultParallelism)
 
 
 def _parse(records: DataFrame, schema: StructType) -> DataFrame:
