@@ -8,10 +8,11 @@ from collections import defaultdict
 
 import pytest
 
-from tests.helpers import AS_IF_HUGE, by_key, frame_of, rows_of, settings, sql_rows
+from tests.helpers import AS_IF_HUGE, by_key, frame_of, rows_of, sql_rows
 from tests.samples import payment, write_tables
 from tillhouse.operators import graph
 from tillhouse.risk import anomalies, network, queries
+from tillhouse.session import settings
 
 
 def test_contraction_finds_long_chains_and_hubs(spark):
