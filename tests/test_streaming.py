@@ -59,6 +59,7 @@ def test_a_running_stream_outlives_a_rebuild_of_its_masters(models, odd_dir, tmp
     feed.mkdir()
     jobs = [landing.start_landing(models.warehouse, str(feed), "1 second")]
     jobs.append(dashboards.start_category_gmv(models, "1 second"))
+    jobs.append(dashboards.start_minute_kpi(models, "1 second"))
     try:
         for part in range(2):
             models.build(["silver_users", "dim_currency"])
@@ -66,7 +67,9 @@ def test_a_running_stream_outlives_a_rebuild_of_its_masters(models, odd_dir, tmp
             (tmp_path / "next").rename(feed / f"{part}.parquet")
             for job in jobs:
                 job.processAllAvailable()
-        assert jobs[1].lastProgress["stateOperators"][0]["numShufflePartitions"] == 4
+        # Only the stream that joins the masters needs all of the session's partitions.
+        states = [job.lastProgress["stateOperators"][0] for job in jobs[1:]]
+        assert [state["numShufflePartitions"] for state in states] == [8, 4]
         assert models.spark.conf.get("spark.sql.shuffle.partitions") == "8"
     finally:
         for job in jobs:

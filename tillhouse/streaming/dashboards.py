@@ -28,22 +28,22 @@ LANDING_PERIOD = "1 hour"
 
 # A stream keeps the settings that it is started with. The state is a few rows per window whatever
 # the traffic, so it needs neither a store per shuffle partition nor batches just to clean it up.
-_STATE_SETTINGS = {
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class Dashboard(NamedTuple):
     """A live table with one row per window, named by its ``start``, and value of ``keys``.
 
-    ``window`` is the time column and the length, and for a sliding window also the step.
+    ``window`` is the time column and the length, and for a sliding window also the step. A stream
+    that ``joins_masters`` may shuffle every event, so it keeps all of the session's partitions.
     """
 
     table: str
     start: str
     window: tuple[str, ...]
     keys: tuple[str, ...] = ()
+    joins_masters: bool = False
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current rows."""
@@ -52,7 +52,11 @@ class Dashboard(NamedTuple):
 
 MINUTE_KPI = Dashboard("live.minute_kpi", "minute_start", ("created_at", "1 minute"))
 CATEGORY_GMV = Dashboard(
-    "live.category_gmv", "hour_start", ("created_at", "1 hour"), ("category", "vip_level")
+    "live.category_gmv",
+    "hour_start",
+    ("created_at", "1 hour"),
+    ("category", "vip_level"),
+    joins_masters=True,
 )
 CHANNEL_ALERTS = Dashboard(
     "live.channel_failure_alerts",
@@ -208,5 +212,6 @@ def _keep_current(
     stream = gold.with_month(counts, dashboard.start)
     warehouse.create(partials, stream.schema, gold.MONTH)
     warehouse.create(table, add_up(warehouse.read(partials)).schema, gold.MONTH)
-    with settings(warehouse.spark, _STATE_SETTINGS):
+    partitions = {} if dashboard.joins_masters else _FEW_PARTITIONS
+    with settings(warehouse.spark, _NO_EMPTY_BATCHES | partitions):
         return runtime.start(stream, warehouse, table, write_batch, every)
