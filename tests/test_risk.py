@@ -22,7 +22,7 @@ def test_contraction_finds_long_chains_and_hubs(spark):
     edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes)]
     edges += [("x", "y"), ("y", "x"), ("alone", "alone")]
     links = frame_of(spark, edges, "a string, b string")
-    labels = graph.connected_components(links, remainder_edges=40)
+    labels = graph.connected_components(links)
     groups = defaultdict(set)
     for node, component in by_key(labels, "node", "component").items():
         groups[component].add(node)

@@ -1,59 +1,52 @@
 """Graph algorithms as joins and aggregates over a table of edges."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import ROWS_PER_SALT, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace, materialize
 
-# Once contraction has left no more edges than this, a single task labels the remainder.
-REMAINDER_EDGES = 100_000
 # Scores are stored this often, so a lost executor never sets a diffusion back to its start.
 ITERATIONS_PER_CHECKPOINT = 5
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """``node`` and ``component`` for every node on an edge between different text ids ``a``, ``b``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for every node on an edge between different ids ``a`` and ``b``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with
-    the lowest hash, and the graph of what is left is contracted again. Each pass removes a fixed
-    share of the nodes, so even a chain of any length takes logarithmically many. A component is
-    named after any one of its nodes.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins its lowest
+    neighbour, and the graph of what is left is contracted again until it has no edge. Passes rank
+    the nodes in turn by id, which folds a star around its least node at once, and by a new hash,
+    which removes a fixed share of any graph's nodes. Even a chain therefore takes logarithmically
+    many. A component is named after any one of its nodes.
     """
-    edges = _simple_edges(edges, "a", "b")
-    merges = []
-    for seed in count():
-        if edges.count() <= remainder_edges:
-            break
-        merge = materialize(_lowest_neighbours(edges, seed))
-        merges.append(merge)
-        renamed = edges
-        for end, other in ("ab", "ba"):
-            leaders = merge.toDF(end, f"leader_{end}")
-            renamed = lookup(renamed, leaders, [end], spread_by=other, sample_from=edges)
-        edges = _simple_edges(renamed, "leader_a", "leader_b")
-
-    labels = materialize(_label_remainder(edges))
-    for merge in reversed(merges):
-        labelled = lookup(merge, labels.toDF("leader", "component"), ["leader"], spread_by="node")
-        labels = materialize(
-            labelled.select("node", F.coalesce("component", "leader").alias("component"))
-        )
-    return labels
+    with Workspace(edges.sparkSession) as work:
+        edges = work.store(_simple_edges(edges, "a", "b"))
+        merges = []
+        while not edges.isEmpty():
+            merges.append(work.store(_lowest_neighbours(edges, len(merges))))
+            renamed = edges
+            for end, other in ("ab", "ba"):
+                leaders = merges[-1].toDF(end, f"leader_{end}")
+                renamed = lookup(renamed, leaders, [end], spread_by=other, sample_from=edges)
+            edges = work.store(_simple_edges(renamed, "leader_a", "leader_b"))
+
+        labels = (merges.pop() if merges else edges).toDF("node", "component")
+        for depth, merge in enumerate(reversed(merges)):
+            known = (work.store(labels) if depth else labels).toDF("leader", "component")
+            labelled = lookup(merge, known, ["leader"], spread_by="node")
+            labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
+        return work.keep(labels)
 
 
 def _simple_edges(edges: DataFrame, one: str, other: str) -> DataFrame:
     ends = edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize(ends.where(F.col("a") != F.col("b")).distinct())
+    return ends.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, turn: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
+        draw = F.xxhash64(F.lit(turn), end) if turn % 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
 
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best")
@@ -61,25 +54,6 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["a"], batch["b"]):
-                parent[root(one)] = root(other)
-        nodes = list(parent)
-        yield pd.DataFrame({"node": nodes, "component": list(map(root, nodes))}, dtype=object)
-
-    return edges.coalesce(1).mapInPandas(label, "node string, component string")
-
-
 def diffuse(
     edges: DataFrame, left: DataFrame, right: DataFrame, iterations: int, own_weight: float
 ) -> tuple[DataFrame, DataFrame]:

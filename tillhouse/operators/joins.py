@@ -31,25 +31,43 @@ def lookup(
 ) -> DataFrame:
     """Left-join a dimension to facts of which any share may have the same key.
 
-    A small dimension is broadcast. Otherwise both sides are shuffled, and the facts of each hot
-    key are dealt out by their ``spread_by`` value to as many copies of its dimension rows as they
-    need. ``where`` narrows the match further. Hot keys are found in ``sample_from``, for when
-    the facts are a stream or costly to compute twice.
+    A small dimension is broadcast, and a large one takes :func:`salted_lookup`. ``where`` narrows
+    the match further.
     """
+    if is_small(dimension):
+        return _left_join(facts, F.broadcast(dimension), on, where)
+    return salted_lookup(facts, dimension, on, spread_by, where, sample_from)
+
+
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    where: Column | None = None,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join by a shuffle of both sides in which no key of the facts is hot.
+
+    The facts of each hot key are dealt out by their ``spread_by`` value to as many copies of its
+    dimension rows as they need. Hot keys are found in ``sample_from``, for when the facts are a
+    stream or costly to compute twice.
+    """
+    hot = F.broadcast(hot_keys(facts if sample_from is None else sample_from, on))
+    dealt, copied = _deal_out(facts, hot, on, spread_by), _copy_per_salt(dimension, hot, on)
+    return _left_join(dealt, copied, [*on, "_salt"], where).drop("_salt")
+
+
+def _left_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], where: Column | None
+) -> DataFrame:
     renamed = {key: f"_dimension_{key}" for key in on}
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if where is not None:
         conditions.append(where)
-    if is_small(dimension):
-        dimension = F.broadcast(dimension)
-    else:
-        hot = F.broadcast(hot_keys(facts if sample_from is None else sample_from, on))
-        facts = _deal_out(facts, hot, on, spread_by)
-        dimension = _copy_per_salt(dimension, hot, on)
-        conditions.append(F.col("_salt") == F.col("_dimension_salt"))
     matched = reduce(operator.and_, conditions)
     joined = facts.join(dimension.withColumnsRenamed(renamed), matched, "left")
-    return joined.drop(*renamed.values(), "_salt", "_dimension_salt")
+    return joined.drop(*renamed.values())
 
 
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -83,5 +101,5 @@ def _deal_out(facts: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: st
 def _copy_per_salt(dimension: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
     salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
     return dimension.join(hot, list(on), "left").select(
-        *dimension.columns, F.explode(salts).alias("_dimension_salt")
+        *dimension.columns, F.explode(salts).alias("_salt")
     )

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -61,10 +63,16 @@ class Files:
         finally:
             stream.close()
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Make a new folder that goes away again when this application ends."""
+    def create_temporary_folder(self, path: str) -> Callable[[], None]:
+        """Make a new folder that goes away when this application ends, or on the returned call."""
         system, location = self._open(path)
         if system.exists(location):
             raise FileExistsError(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
+
+        def remove() -> None:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+        return remove

@@ -6,12 +6,15 @@ and later passes read only the columns that they need.
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import settings
 from tillhouse.sources.filesystem import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,14 +31,48 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+    folder = _unused_path(spark)
     Files(spark).create_temporary_folder(folder)
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them read back, with their lineage cut."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
+    return _write(rows, f"{new_folder(rows.sparkSession)}/rows")
+
+
+class Workspace:
+    """A scratch folder for the steps of one job, which frees it at the end of its ``with`` block.
+
+    A step's shuffle files are freed as soon as its rows are stored.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.folder = _unused_path(spark)
+
+    def __enter__(self) -> Self:
+        self._remove = Files(self._spark).create_temporary_folder(self.folder)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows that are needed only inside the block."""
+        with settings(self._spark, _FREE_SHUFFLES):
+            return _write(rows, f"{self.folder}/{uuid.uuid4().hex}")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize the job's result, which outlives the block."""
+        with settings(self._spark, _FREE_SHUFFLES):
+            return materialize(rows)
+
+
+def _unused_path(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
