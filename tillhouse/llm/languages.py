@@ -7,12 +7,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
+from tillhouse.llm.corpus import readable
 from tillhouse.operators.dedup import top_per_key
 
 UNDETERMINED = "und"
@@ -20,18 +22,21 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.02
 # These bound the training sample and the model, which every task receives.
 TRAINING_TEXTS = 512
-DICTIONARY_BYTES = 2**16
-MAX_LANGUAGES = 1000
+DICTIONARY_BYTES = 2**17
+MAX_LANGUAGES = 256
 
 # A text is compressed in parts of this size, lest it become its own best dictionary.
-_PART_BYTES = 2048
-_PASSAGE_BYTES = 128
+_PART_BYTES = 512
+_PASSAGE_BYTES = 160
+# Without something easy to compress, zstandard would store a very short text as it is.
+_PADDING = bytes(64)
 _PARAMETERS = {
-    "strategy": zstandard.STRATEGY_DFAST,
-    "min_match": 4,
-    "window_log": 17,
-    "hash_log": 15,
-    "chain_log": 15,
+    "strategy": zstandard.STRATEGY_LAZY,
+    "min_match": 5,
+    "search_log": 2,
+    "window_log": 18,
+    "hash_log": 17,
+    "chain_log": 17,
     "write_content_size": False,
 }
 
@@ -48,7 +53,7 @@ def train_dictionaries(
     No rows give no dictionaries.
     """
     texts = documents.where(F.col("lang").isNotNull() & _has_letter()).select(
-        "lang", F.xxhash64("text").alias("draw"), F.col("text").cast("binary")
+        "lang", F.xxhash64("text").alias("draw"), readable("text")
     )
     if texts.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -56,7 +61,7 @@ def train_dictionaries(
     sample = texts.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
 
     def split(batch: pa.RecordBatch) -> list:
-        passages = [_passages(text, dictionary_bytes) for text in batch["text"].to_pylist()]
+        passages = [_passages(text, dictionary_bytes) for text in _letters(batch["text"])]
         return [batch["lang"], batch["draw"], passages]
 
     passages = arrays.map_texts(sample, split, "lang string, draw bigint, passages array<binary>")
@@ -86,9 +91,9 @@ def identify_languages(
     coders = _Coders(dictionaries)
 
     def identify(batch: pa.RecordBatch) -> list:
-        return [batch["doc_id"], *zip(*map(coders.judge, batch["text"].to_pylist()))]
+        return [batch["doc_id"], *zip(*map(coders.judge, _letters(batch["text"])))]
 
-    text = F.when(_has_letter(), F.col("text").cast("binary")).alias("text")
+    text = F.when(_has_letter(), readable("text")).alias("text")
     rows = documents.select(F.col("doc_id").cast("bigint"), text)
     schema = "doc_id bigint, best_lang string, margin double, score double"
     verdict = F.when(F.col("margin") >= min_margin, F.col("best_lang")).otherwise(UNDETERMINED)
@@ -116,7 +121,7 @@ class _Coders:
     def judge(self, text: bytes | None) -> tuple[str, float, float]:
         if text is None or not self._names:
             return UNDETERMINED, 0.0, 0.0
-        parts = list(_parts(text, _PART_BYTES))
+        parts = [part + _PADDING for part in _parts(text, _PART_BYTES)]
         sizes = [sum(len(coder.compress(part)) for part in parts) for coder in self._compressors]
         best, second, *_ = *sorted(sizes), math.inf
         # By chance, sizes differ by about the root of their size.
@@ -128,6 +133,12 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _letters(texts: pa.Array) -> list[bytes | None]:
+    """The words in lower case between spaces; case, digits and signs say little about a language."""
+    words = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ][^\pL\pM]*", " ")
+    return pc.binary_join_element_wise("", words, "", " ").cast(pa.binary()).to_pylist()
+
+
 def _parts(text: bytes, size: int) -> Iterable[bytes]:
     return (text[start : start + size] for start in range(0, len(text), size))
 
