@@ -9,6 +9,7 @@ PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = TERMS = (
     "restricted",
     "proprietary",
 )
+RIGHTS_RESERVED = "All-Rights-Reserved"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -97,7 +98,7 @@ _ARTICLES = ("", "a", "the", "the terms of the")
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """The SPDX id, the kind of terms and the wording of every licence text and notice known."""
-    yield "All-Rights-Reserved", PROPRIETARY, "All rights reserved."
+    yield RIGHTS_RESERVED, PROPRIETARY, "All rights reserved."
     for spdx_id, terms, names, texts in _licenses():
         notices = [f"SPDX-License-Identifier: {spdx_id}{end}" for end in ("", "-only", "-or-later")]
         notices += [f"License: {name}" for name in (spdx_id, *names)]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.license_texts import TERMS, known_texts
+from tillhouse.llm.license_texts import RIGHTS_RESERVED, TERMS, known_texts
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.constants import constant_rows
 from tillhouse.sources.scratch import materialize
@@ -41,6 +41,7 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     The entire text is looked up, and so is each entire paragraph and line, which finds the notice
     under an article. Only equal canonical forms match: a licence with one word changed does not.
     ``catalog`` has a ``license``, its ``terms`` and its ``text``, and defaults to the built-in one.
+    "All rights reserved" heads many a licence, so it counts only where nothing else is found.
 
     A document without a match, as with a null or empty text, has no licences and null terms. Rows
     that share a ``doc_id``, also a null one, are reported as one. Wording that two licences share
@@ -64,13 +65,15 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
         .select("doc_id", "is_whole", _digest())
     )
     is_known = F.col("license").isNotNull()
-    strictness = F.struct(F.array_position(F.lit(list(TERMS)), F.col("terms")), "terms")
+    is_grant, found = F.col("license") != RIGHTS_RESERVED, F.sort_array(F.collect_set("license"))
+    strictness = F.struct(is_grant, F.array_position(F.lit(list(TERMS)), F.col("terms")), "terms")
+    counted = F.when(F.bool_or(is_grant), F.array_remove(found, RIGHTS_RESERVED)).otherwise(found)
     return (
         lookup(units, materialize(known), ["digest"], "doc_id")
         .where(is_known | F.col("is_whole"))
         .groupBy("doc_id")
         .agg(
-            F.sort_array(F.collect_set("license")).alias("licenses"),
+            counted.alias("licenses"),
             F.max(strictness)["terms"].alias("terms"),
             F.bool_or(is_known & F.col("is_whole")).alias("is_license_text"),
         )
