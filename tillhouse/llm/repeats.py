@@ -81,13 +81,13 @@ def remove_repeats(
     of which only white space is left goes; one without a span stays as it is, even if null or empty.
     """
 
-    def shorten(text: bytes, spans: list[dict]) -> str:
+    def shorten(text: bytes, spans: list[dict]) -> str | None:
         def counts(span: dict) -> bool:
             passage = text[span["start"] : span["end"]]
             return len(passage) >= MIN_BYTES or len(passage.split()) >= min_words
 
         parts = _outside(text, list(filter(counts, spans)))
-        return "".join(part.decode(errors="ignore") for part in parts)
+        return "".join(part.decode(errors="ignore") for part in parts) if len(parts) > 1 else None
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
