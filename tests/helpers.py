@@ -3,27 +3,24 @@
 import contextlib
 import io
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.sizes import BROADCAST_SETTING, TINY_SETTING
+from tillhouse.operators.sizes import BROADCAST_SETTING
 from tillhouse.sources.schemas import SCHEMAS, table_path
 from tillhouse.sources.scratch import materialize
 from tillhouse.sql_specs import complete
 
 # Under these settings no table is small, so a few rows take the way of a very large table.
-AS_IF_HUGE = {
-    BROADCAST_SETTING: "0",
-    TINY_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+AS_IF_HUGE = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 UNCOALESCED = AS_IF_HUGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -73,6 +70,24 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the physical plan of every write in the block."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *args, **kwargs):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *args, **kwargs)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "insertInto"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        yield plans
+
+
 def _counted(table: pa.Table) -> Counter:
     def comparable(value):
         return float(f"{value:.12g}") if isinstance(value, float) else value

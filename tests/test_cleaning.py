@@ -58,6 +58,9 @@ RULES = {
         " 2.8400005": Decimal("2.840001"),
         "3.1e-5": Decimal("0.000031"),
         "1e12": None,
+        "1e-10000": Decimal(0),
+        "1e-99999999999": Decimal(0),
+        "1e999999999": None,
         "n/a": None,
     },
 }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import AS_IF_HUGE, UNCOALESCED, assert_same_rows, by_key, frame_of, plan_of
 from tillhouse.operators import assertions, dedup, joins, running
 from tillhouse.operators.as_of import as_of_join
-from tillhouse.operators.sizes import BROADCAST_SETTING, TINY_SETTING, is_small
+from tillhouse.operators.sizes import is_small
 from tillhouse.session import settings
 from tillhouse.sources.scratch import materialize
 
@@ -123,16 +123,10 @@ def test_lookup_spreads_hot_and_null_keys_and_keeps_every_row(spark, skewed, mon
         assert largest_share(salted) < 0.3 < largest_share(plain)
 
 
-@pytest.mark.parametrize(
-    "sizes",
-    [{}, {TINY_SETTING: "0"}, {TINY_SETTING: "0", BROADCAST_SETTING: "0"}],
-    ids=["tiny", "few repeats", "many repeats"],
-)
-def test_drop_repeats_keeps_the_same_rows_on_every_path(spark, skewed, sizes):
+def test_first_per_key_keeps_one_row_of_hot_null_and_single_keys(skewed):
     rows = materialize(skewed.withColumn("key", F.expr("if(id % 2 = 0, key, string(id))")))
-    with settings(spark, sizes):
-        kept = dedup.drop_repeats(rows, "key", [F.desc("id")])
-        assert_same_rows(kept.select("key", "id"), rows.groupBy("key").agg(F.max("id").alias("id")))
+    kept = dedup.first_per_key(rows, ["key"], [F.desc("id")])
+    assert_same_rows(kept.select("key", "id"), rows.groupBy("key").agg(F.max("id").alias("id")))
 
 
 def test_top_rows_are_cut_down_before_the_shuffle(skewed):

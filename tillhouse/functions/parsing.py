@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 DATE_PATTERN = r"\d{4}-\d\d-\d\d"
 TIME_PATTERN = DATE_PATTERN + r"[ T]\d\d:\d\d:\d\d"
 INTEGER_PATTERN = r"[+-]?\d++"
-NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
+NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # The spellings of "true"; every other flag is false.
 TRUE_WORDS = ("1", "t", "true", "y", "yes")
@@ -42,7 +42,9 @@ def read_integer(text: Column) -> Column:
 
 def read_decimal(text: Column, data_type: str) -> Column:
     """A number as the given decimal type, halves rounded away from zero."""
-    return _read(text, NUMBER_PATTERN, data_type)
+    # A decimal would work out every digit of a huge power of ten, where a double is 0 or infinite.
+    number = F.when(text.rlike(r"[eE][+-]?0*+\d{5}"), text.try_cast("double").try_cast(data_type))
+    return F.when(is_spelled(text, NUMBER_PATTERN), number.otherwise(text.try_cast(data_type)))
 
 
 def read_flag(text: Column) -> Column:

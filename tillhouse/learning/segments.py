@@ -10,33 +10,26 @@ from tillhouse.sources.scratch import materialize
 
 MEASURES = ("recency_days", "success_payments", "gmv_usd")
 RESTARTS = 4
-# Cell widths in standard deviations: the second is for users so alike that the first merges them.
-CELL_WIDTHS = (0.1, 1e-9)
-MIN_CELLS = 100
 
 
 def segment_users(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster the users who have spent anything; segment 1 spends least on average.
 
-    A user's point is the logarithm of each measure, standardized. k-means runs on the weighted
-    centres of a fine grid over these points, so its iterations and restarts cost the same for
-    any number of users. Each user then goes to the centre nearest to their own point.
+    A user's point is the logarithm of each measure, standardized. k-means runs on the distinct
+    points, each weighted by its users, and the best of several starts counts.
     """
     users = materialize(
         profiles.where(F.isnotnull("recency_days") & (F.col("gmv_usd") > 0))
         .select("user_id", *MEASURES)
     )
     points = _with_points(users)
-    for width in CELL_WIDTHS:
-        cells = materialize(_grid(points, width))
-        if (cell_count := cells.count()) >= MIN_CELLS:
-            break
-    if cell_count < 2:
+    distinct = materialize(points.groupBy("point").agg(F.count(F.lit(1)).alias("users")))
+    if distinct.count() < 2:
         return users.withColumn("segment", F.lit(1))
 
     def fit(seed: int) -> KMeansModel:
         clustering = KMeans(k=segments, seed=seed, weightCol="users", maxIter=50, tol=5e-3)
-        return clustering.fit(cells.withColumn("features", array_to_vector("point")))
+        return clustering.fit(distinct.withColumn("features", array_to_vector("point")))
 
     candidates = run_concurrently(users.sparkSession, fit, range(RESTARTS))
     model = min(candidates, key=lambda candidate: candidate.summary.trainingCost)
@@ -55,12 +48,3 @@ def _with_points(users: DataFrame) -> DataFrame:
         for log, (mean, deviation) in zip(logs, spreads)
     ]
     return users.withColumn("point", F.array(*scaled))
-
-
-def _grid(points: DataFrame, width: float) -> DataFrame:
-    axes = [F.col("point")[index] for index in range(len(MEASURES))]
-    return (
-        points.groupBy(*(F.floor(axis / width) for axis in axes))
-        .agg(F.array(*map(F.avg, axes)).alias("point"), F.count(F.lit(1)).alias("users"))
-        .select("point", "users")
-    )

@@ -5,12 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizes import input_bytes, is_small, is_tiny
-from tillhouse.sources.scratch import materialize
-
-# In a larger table even the repeated keys are too many to broadcast, so they are not looked for.
-MAX_PROBED_BYTES = 16 * 1024**3
-
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], count: int, rank: str
@@ -29,23 +23,3 @@ def first_per_key(
 ) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, key, order_by, 1, "_position").drop("_position")
-
-
-def drop_repeats(rows: DataFrame, key: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """:func:`first_per_key` for a stored table in which most keys occur only once.
-
-    If the hashes of the repeated keys turn out to fit a broadcast, only their rows are shuffled
-    and sorted, and all others pass straight through. A hash collision merely sends a single row
-    the long way.
-    """
-    if is_tiny(rows) or input_bytes(rows) > MAX_PROBED_BYTES:
-        return first_per_key(rows, [key], order_by)
-    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
-    hashes = materialize(counts.where(F.col("count") > 1).select("_hash"))
-    if not is_small(hashes):
-        return first_per_key(rows, [key], order_by)
-    single, repeated = (
-        rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), kind)
-        for kind in ("left_anti", "left_semi")
-    )
-    return single.union(first_per_key(repeated, [key], order_by))

@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tillhouse.operators.sizes import is_tiny
-
 # One range per core, but fewer if they would be very short and more if they would be very long.
 MIN_ROWS_PER_RANGE = 25_000
 MAX_ROWS_PER_RANGE = 2_000_000
@@ -77,14 +75,6 @@ def with_running(
     themselves, so end ``order_by`` with a unique column. The cuts are sampled ahead of the work.
     If the rows are costly to compute, give stored rows with about the same keys as ``sample_from``.
     """
-    if partition_by and is_tiny(rows):
-        return rows.withColumns(
-            {
-                name: each.combine(each.over(each.value, partition_by, order_by), F.lit(None))
-                for name, each in aggregates.items()
-            }
-        )
-
     key = F.struct(*partition_by, *order_by)
     keyed = rows.withColumn("_key", key)
     cuts = _sample_cuts(rows if sample_from is None else sample_from, key)
@@ -124,10 +114,12 @@ def _sample_cuts(rows: DataFrame, key: Column) -> list[str]:
     wanted = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES)
 
     keys = rows.select(key.alias("key"))
-    sampled = keys.sample(min(1.0, wanted / count), seed=0).limit(2 * wanted).orderBy("key")
-    sample = [text for (text,) in sampled.select(F.to_json("key", _JSON_OPTIONS)).collect()]
-    sample = sample or ["{}"]
-    return [sample[index * len(sample) // ranges] for index in range(1, ranges)]
+    sampled = keys.sample(min(1.0, wanted / count), seed=0).limit(2 * wanted)
+    # This window sees only the bounded sample, and only the cuts leave Spark.
+    tiled = sampled.withColumn("tile", F.ntile(ranges).over(Window.orderBy("key")))
+    firsts = tiled.groupBy("tile").agg(F.to_json(F.min("key"), _JSON_OPTIONS)).collect()
+    starts = [text for _, text in sorted(firsts)] or ["{}"]
+    return starts[1:] + starts[-1:] * (ranges - len(starts))
 
 
 def _as_constant(cuts: Sequence[str], key_type: DataType) -> Column:

@@ -1,12 +1,10 @@
-"""How large an input is, so that an operator can choose its way without running a job first."""
+"""How large an input is, so that a join can decide on a broadcast without running a job first."""
 
 from pyspark.sql import DataFrame
 
-# Session settings, in bytes of input files: the most that a broadcast side may hold, and the size
-# up to which an extra pass over the rows costs more than it can save.
+# A session setting: the most bytes that the input files of a broadcast side may hold.
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
-TINY_SETTING = "spark.tillhouse.tinyBytes"
-DEFAULTS = {BROADCAST_SETTING: 32 * 1024**2, TINY_SETTING: 2 * 1024**2}
+BROADCAST_BYTES = 32 * 1024**2
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -20,13 +18,5 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a projection, filter or aggregate of stored rows is sure to fit a broadcast."""
-    return _is_within(rows, BROADCAST_SETTING)
-
-
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether the rows are too few for their distribution to be worth a look."""
-    return _is_within(rows, TINY_SETTING)
-
-
-def _is_within(rows: DataFrame, setting: str) -> bool:
-    return input_bytes(rows) <= int(rows.sparkSession.conf.get(setting, str(DEFAULTS[setting])))
+    limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
+    return input_bytes(rows) <= int(limit)
