@@ -85,6 +85,21 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     assert error <= baseline_error
 
 
+def test_a_country_that_started_late_is_forecast_from_its_own_days(spark):
+    weekly = [100, 100, 100, 100, 120, 150, 80]
+    rows = [
+        (country, datetime.datetime(2024, 4, 1) + datetime.timedelta(day), "success", Decimal(usd))
+        for country, first_day, size in (("old", -152, 1), ("new", -31, 3))
+        for day in range(first_day, 14)
+        for usd in [size * weekly[day % 7]]
+    ]
+    schema = "country_code string, created_at timestamp_ntz, status string, amount_usd decimal(18,2)"
+    days = rows_of(forecast.forecast_gmv(frame_of(spark, rows, schema), CUTOFF))
+    actual = [float(day["actual_gmv_usd"]) for day in days]
+    assert len(days) == 28
+    assert [day["forecast_gmv_usd"] for day in days] == pytest.approx(actual, rel=0.02)
+
+
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 

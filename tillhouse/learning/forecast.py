@@ -5,75 +5,81 @@ import math
 from collections.abc import Mapping
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, metrics, money
 from tillhouse.sources.scratch import materialize
 
-HISTORY_DAYS = 84
+# A day weighs half as much in a country's level as the one this many days after it.
+HALF_LIFE_DAYS = 21
+# Growth is measured between every two days that lie this many weeks apart.
+GROWTH_WEEKS = range(4, 13)
 
 
-def common_shape(totals: Mapping[int, float], days: range) -> list[float]:
-    """The relative GMV that steady growth and the weekly cycle give each of ``days``.
+def common_shape(totals: Mapping[int, float], day_no: Column) -> Column:
+    """The relative GMV that steady growth and the weekly cycle give a numbered day.
 
-    ``totals`` is the GMV of all countries on numbered past days. Both parts are medians, so sale
-    peaks and outages do not bend them.
+    ``totals`` is the GMV of all countries on the past days. Both parts are medians, so sale peaks
+    and outages do not bend them.
     """
-    logs = {day: math.log(total) for day, total in totals.items() if total > 0}
+    logs = {day: math.log(total) for day, total in totals.items()}
     slopes = [
-        (logs[day + gap] - logs[day]) / gap
+        (logs[day + 7 * weeks] - logs[day]) / (7 * weeks)
         for day in logs
-        for gap in range(28, HISTORY_DAYS, 7)
-        if day + gap in logs
+        for weeks in GROWTH_WEEKS
+        if day + 7 * weeks in logs
     ]
     growth = median(slopes or [0.0])
     flat = {day: value - growth * day for day, value in logs.items()}
     typical = median(flat.values() or [0.0])
     cycle = [
-        median([value for day, value in flat.items() if day % 7 == weekday] or [typical])
+        median([value - typical for day, value in flat.items() if day % 7 == weekday] or [0.0])
         for weekday in range(7)
     ]
-    return [math.exp(cycle[day % 7] - typical + growth * day) for day in days]
+    return F.exp(F.get(F.lit(cycle), F.pmod(day_no, F.lit(7))) + growth * day_no)
 
 
 def forecast_gmv(payments: DataFrame, cutoff: datetime.date, horizon_days: int = 14) -> DataFrame:
-    """Learn from the days before ``cutoff`` and forecast the following ones, beside the truth.
+    """Learn from all days before ``cutoff`` and forecast the following ones, beside the truth.
 
     All countries share one growth rate and weekly cycle, which even small ones could not show on
-    their own. A country's level is the median of its recent days relative to that shape.
+    their own. A country's series starts with its first payment, and its level is the median of
+    those days relative to the shared shape, weighted by recency.
     """
-    day_no = F.col("day_no")
+    day_no, gmv = F.col("day_no"), F.col("gmv").cast("double")
     daily = materialize(
         payments.groupBy(
             "country_code", F.datediff(dates.day_of("created_at"), F.lit(cutoff)).alias("day_no")
         ).agg(metrics.known_gmv().alias("gmv"))
     )
-    recent = daily.where(day_no.between(-HISTORY_DAYS, -1))
-    totals = dict(recent.groupBy(day_no).agg(F.sum("gmv").cast("double")).collect())
-    days = range(min(totals, default=-HISTORY_DAYS), horizon_days)
-
-    grid = (
+    series = (
         daily.where(day_no < 0)
-        .select("country_code")
-        .distinct()
-        .select("*", F.posexplode(F.lit(common_shape(totals, days))).alias("index", "shape"))
-        .withColumn("day_no", F.col("index") + days.start)
+        .groupBy("country_code")
+        .agg(F.sequence(F.min(day_no), F.lit(horizon_days - 1)).alias("days"))
+        .select("country_code", F.explode("days").alias("day_no"))
         .join(daily, ["country_code", "day_no"], "left")
         .withColumn("gmv", money.or_zero("gmv"))
     )
-    levels = (
-        grid.where(day_no < 0)
-        .groupBy("country_code")
-        .agg(F.median(F.col("gmv") / F.col("shape")).alias("level"))
+    past = series.where(day_no < 0)
+
+    # A day's total is set against what its countries usually bring, so a new one is not growth.
+    totals = (
+        past.withColumn("usual", F.avg(gmv).over(Window.partitionBy("country_code")))
+        .groupBy(day_no)
+        .agg(F.try_divide(F.sum(gmv), F.sum("usual")).alias("total"))
+        .where(F.col("total") > 0)
     )
+    shape = common_shape(dict(totals.collect()), day_no)
+    weight = F.floor(1e9 * F.pow(2, day_no / HALF_LIFE_DAYS)) + 1
+    level = F.percentile(F.try_divide(gmv, shape), 0.5, weight).alias("level")
     return (
-        grid.where(day_no >= 0)
-        .join(levels, "country_code")
+        series.where(day_no >= 0)
+        .join(past.groupBy("country_code").agg(level), "country_code")
         .select(
             "country_code",
             F.date_add(F.lit(cutoff), day_no).alias("date_day"),
             F.col("gmv").alias("actual_gmv_usd"),
-            F.greatest(F.col("level") * F.col("shape"), F.lit(0.0)).alias("forecast_gmv_usd"),
+            F.greatest(F.col("level") * shape, F.lit(0.0)).alias("forecast_gmv_usd"),
         )
     )
