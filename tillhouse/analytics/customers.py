@@ -88,14 +88,17 @@ def growth_accounting(payments: DataFrame) -> DataFrame:
 
     A user with a success is new, retained from the month before, or returned after a pause. A
     month's paying users are those of the month before, plus new and returned, minus lost ones.
+    The months run up to the last one with any payment, even if none of those succeeded.
     """
     month = F.col("month_start")
-    active = (
-        payments.where(metrics.has_status(SUCCESS) & is_filled(F.col("user_id")))
-        .select("user_id", F.trunc(dates.day_of("created_at"), "month").alias("month_start"))
-        .dropna()
+    payer = F.when(metrics.has_status(SUCCESS) & is_filled(F.col("user_id")), F.col("user_id"))
+    seen = materialize(
+        payments.dropna(subset=["created_at"])
+        .select(payer.alias("user_id"), F.trunc(dates.day_of("created_at"), "month"))
+        .toDF("user_id", "month_start")
         .distinct()
     )
+    active = seen.dropna()
     # A user has one row per month here.
     previous = F.lag(month).over(Window.partitionBy("user_id").orderBy(month))
     pause = F.col("pause")
@@ -110,7 +113,7 @@ def growth_accounting(payments: DataFrame) -> DataFrame:
         )
     )
     counts = materialize(counts)
-    carried = counts.where(month < counts.agg(F.max(month)).scalar()).select(
+    carried = counts.where(month < seen.agg(F.max(month)).scalar()).select(
         F.add_months(month, 1).alias("month_start"), F.col("paying_users").alias("users_before")
     )
     return (

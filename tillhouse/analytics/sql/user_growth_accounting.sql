@@ -14,5 +14,5 @@ SELECT month_start,
        count(*) FILTER (first_month < month_start AND paid_before IS NULL) AS returned_users,
        count(*) FILTER (first_month IS NULL) AS lost_users
 FROM active FULL JOIN expected USING (user_id, month_start)
-WHERE month_start <= (SELECT max(month_start) FROM active)
+WHERE month_start <= (SELECT max(created_at) FROM silver_payments)
 GROUP BY month_start

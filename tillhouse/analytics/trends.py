@@ -71,32 +71,43 @@ def gmv_bridge(payments: DataFrame) -> DataFrame:
     """Split each country's change in GMV against the month before into three causes.
 
     GMV is attempts times success rate times order value. The three are changed one after the
-    other, in that order, so their effects add up to the whole change. Only months that follow a
-    month with successes have a row.
+    other, in that order, so their effects add up to the whole change, to the cent. All of a country
+    that is new or falls silent is traffic, and all of its first successes after a month of failures
+    is conversion. A country has a row in every month but the first if it has payments then or in
+    the month before.
     """
+    month = F.col("month_start")
     figures = F.struct(
         metrics.payments().alias("attempts"),
         metrics.payments(SUCCESS).alias("successes"),
         metrics.known_gmv().alias("gmv"),
     )
-    # A country has one row per month here.
-    by_month = Window.partitionBy("country_code").orderBy(dates.month_number(F.col("month_start")))
-    months = (
+    months = materialize(
         payments.dropna(subset=["created_at"])
         .groupBy("country_code", F.trunc(dates.day_of("created_at"), "month").alias("month_start"))
         .agg(figures.alias("now"))
-        .withColumn("then", F.first("now").over(by_month.rangeBetween(-1, -1)))
-        .where(F.col("then.successes") > 0)
     )
-    before, after = F.col("then.gmv").cast("double"), F.col("now.gmv").cast("double")
-    with_new_traffic = before * F.col("now.attempts") / F.col("then.attempts")
-    with_new_conversion = before * F.col("now.successes") / F.col("then.successes")
-    return months.select(
-        "country_code",
-        "month_start",
-        F.col("now.gmv").alias("gmv_usd"),
-        F.col("then.gmv").alias("gmv_prev_month"),
-        (with_new_traffic - before).alias("traffic_effect_usd"),
-        (with_new_conversion - with_new_traffic).alias("conversion_effect_usd"),
-        (after - with_new_conversion).alias("order_value_effect_usd"),
+    carried = months.select(
+        "country_code", F.add_months(month, 1).alias("month_start"), F.col("now").alias("then")
+    )
+    first, last = (months.agg(end(month)).scalar() for end in (F.min, F.max))
+    before, after = money.or_zero("then.gmv"), money.or_zero("now.gmv")
+
+    def with_new(count: str) -> Column:
+        scaled = money.prorated(before, F.zeroifnull(f"now.{count}"), F.col(f"then.{count}"))
+        return F.coalesce(scaled, after)
+
+    return (
+        months.join(carried, ["country_code", "month_start"], "full")
+        .where((month > first) & (month <= last))
+        .withColumns({"traffic": with_new("attempts"), "conversion": with_new("successes")})
+        .select(
+            "country_code",
+            month,
+            after.alias("gmv_usd"),
+            before.alias("gmv_prev_month"),
+            money.difference(F.col("traffic"), before).alias("traffic_effect_usd"),
+            money.difference(F.col("conversion"), F.col("traffic")).alias("conversion_effect_usd"),
+            money.difference(after, F.col("conversion")).alias("order_value_effect_usd"),
+        )
     )

@@ -49,6 +49,12 @@ def ratio(numerator: Column, denominator: Column, places: int) -> Column:
     return F.round(truncated, -1).cast("double") / shift
 
 
+def prorated(amount: Column, part: Column, whole: Column) -> Column:
+    """A total times one count over another, cut off at whole cents; null if ``whole`` is 0."""
+    cents = (amount.cast(_OPERAND) * 100).cast("decimal(30,0)") * part
+    return (F.try_divide(cents - F.try_mod(cents, whole), whole) / 100).cast(TOTAL)
+
+
 def percent(part: Column, whole: Column, places: int) -> Column:
     """``part`` per hundred of ``whole``."""
     return ratio(part.cast(_OPERAND) * 100, whole, places)
