@@ -86,6 +86,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "raw_payment_batches": [row | {"delivered_on": dice.choice(days)} for row in later],
         "raw_user_changes": _changes(dice),
         "payment_messages": _messages(dice, export),
+        "raw_rate_batches": [
+            row | {"delivered_on": datetime.date(2024, 5, dice.choice([2, 3, 5]))}
+            for row in _rates(dice)
+        ],
     }
 
 

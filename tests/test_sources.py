@@ -9,12 +9,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.helpers import UNCOALESCED, assert_same_rows, by_key, frame_of, rows_of
+from tests.helpers import assert_same_rows, by_key, frame_of, rows_of
 from tillhouse.layers import bronze, queries
 from tillhouse.quality.profiling import column_profile
 from tillhouse.session import settings
 from tillhouse.sources import csv_export
 from tillhouse.sources.schemas import PAYMENT_COLUMNS, read_table
+from tillhouse.sources.warehouse import Warehouse
 
 RATES_HEADER = "currency_code,rate_date,to_usd_rate\n"
 
@@ -25,19 +26,20 @@ def write_rates(folder: Path, lines: str, header: str = RATES_HEADER) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def is_split(request, spark, monkeypatch):
-    """Runs a test once as it is, and once as if its files were too large for one task."""
-    if request.param == "whole files":
-        yield False
-        return
-    monkeypatch.setattr(csv_export, "WHOLE_FILE_BYTES", 10)
-    monkeypatch.setattr(csv_export, "STITCHING_COST", 0)
-    with settings(spark, UNCOALESCED | {"spark.sql.files.maxPartitionBytes": "3000"}):
-        yield True
+@pytest.fixture(params=[(), ("raw_currency_rates",)], ids=["any text", "declared single-line"])
+def load(request, spark, warehouse, tmp_path):
+    """Loads a rate source, with splits far smaller than the file, and returns the landed rows."""
+
+    def run(lines: str, header: str = RATES_HEADER) -> list:
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        source = write_rates(tmp_path / "source", lines, header)
+        bronze.load_export(Warehouse(session, warehouse.root), source, request.param)
+        return warehouse.read("bronze.raw_currency_rates").collect()
+
+    return run
 
 
-@pytest.mark.usefixtures("is_split")
 def test_any_text_survives_the_round_trip_and_empty_text_becomes_null(spark, tmp_path):
     dice = random.Random(2)
     pieces = ['"', '""', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "#", "null", "商", "\U0001f600"]
@@ -50,33 +52,45 @@ def test_any_text_survives_the_round_trip_and_empty_text_becomes_null(spark, tmp
     assert_same_rows(read_back, frame_of(spark, landed, table))
 
 
-@pytest.mark.usefixtures("is_split")
-def test_a_source_may_have_a_byte_order_mark_and_crlf(spark, tmp_path):
-    header = "\ufeff" + RATES_HEADER.replace("\n", "\r\n")
-    folder = write_rates(tmp_path, '"Q\nA",,1\r\n\r\n', header)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_of_every_kind_survive_either_line_end(spark, tmp_path, line_end):
+    header = "\ufeff" + RATES_HEADER.replace("\n", line_end)
+    folder = write_rates(tmp_path, f'"a\r\nb","c\nd","e\rf"{line_end * 2}g,,1{line_end}', header)
     rows = csv_export.read_source(spark, folder, "raw_currency_rates")
-    assert rows.collect() == [("Q\nA", None, "1")]
+    assert rows.collect() == [("a\r\nb", "c\nd", "e\rf"), ("g", None, "1")]
 
 
-@pytest.mark.parametrize("field", ['"a,b"', '"a\n\nb"', 'stray"quote'])
-def test_a_large_file_is_split_unless_it_has_stray_quotes(spark, tmp_path, is_split, field):
-    folder = write_rates(tmp_path, f"{field},2024-01-01,1\n" * 500)
-    rows = csv_export.read_source(spark, folder, "raw_currency_rates")
-    tasks = rows.select(F.spark_partition_id()).distinct().count()
-    assert (tasks > 1) == (is_split and field.startswith('"'))
-    assert rows.groupBy("currency_code").count().collect() == [(field.strip('"'), 500)]
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_blank_line_before_the_header_is_skipped(load, line_end):
+    header = line_end + RATES_HEADER.replace("\n", line_end)
+    assert load(f'stray"quote,"b,c", {line_end}' * 500, header) == [('stray"quote', "b,c", " ")] * 500
+
+
+def test_only_a_source_that_is_declared_single_line_is_split(spark, tmp_path):
+    folder = write_rates(tmp_path, "a,2024-01-01,1\n" * 500)
+
+    def tasks(single_line: bool) -> int:
+        rows = csv_export.read_source(spark, folder, "raw_currency_rates", single_line)
+        return rows.select(F.spark_partition_id(), "*").distinct().count()
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert (tasks(False), tasks(True)) == (1, 3)
 
 
-@pytest.mark.usefixtures("is_split")
 @pytest.mark.parametrize(
     ("header", "line"),
-    [("rate_date,currency_code,to_usd_rate\n", '"a\n",b,c\n'), (RATES_HEADER, '"a\n",b\n')],
-    ids=["wrong header", "short record"],
+    [
+        ("rate_date,currency_code,to_usd_rate\n", "a,b,c\n"),
+        (RATES_HEADER, "a,b,c\na,b\n"),
+        (RATES_HEADER, "a,b,c\n  \na,b,c\n"),
+    ],
+    ids=["wrong header", "short record", "line of spaces"],
 )
-def test_a_source_that_does_not_fit_its_schema_is_an_error(warehouse, tmp_path, header, line):
-    with pytest.raises((Py4JJavaError, ValueError), match="header|MALFORMED_RECORD"):
-        bronze.load_export(warehouse, write_rates(tmp_path / "source", line, header))
-    assert not warehouse.has("bronze.raw_currency_rates")
+def test_a_malformed_source_is_an_error_that_keeps_the_old_table(load, warehouse, header, line):
+    good = load("x,y,z\n")
+    with pytest.raises((Py4JJavaError, ValueError), match="header|MALFORMED_RECORD|of spaces"):
+        load(line, header)
+    assert warehouse.read("bronze.raw_currency_rates").collect() == good == [("x", "y", "z")]
 
 
 def test_a_load_replaces_what_came_and_keeps_what_is_missing(warehouse, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import by_key, files_in, frame_of
 from tillhouse.sources import scratch
+from tillhouse.sources.filesystem import Files
 from tillhouse.sources.warehouse import MissingTableError
 
 TABLE = "gold.things"
@@ -18,11 +19,29 @@ def things(spark):
     return frame_of(spark, [(1, "a"), (2, "b"), (3, "c")], "id int, part string")
 
 
-def test_a_failed_write_leaves_a_table_that_is_not_taken_as_finished(warehouse, things):
+def test_a_failed_replace_keeps_the_table_and_its_tags(warehouse, things):
     warehouse.replace(TABLE, things)
     warehouse.tag(TABLE, "checked")
+    before = files_in(warehouse.root)
     with pytest.raises(SparkRuntimeException):
         warehouse.replace(TABLE, things.where(F.assert_true(F.col("id") < 3).isNull()))
+    assert (files_in(warehouse.root), warehouse.tags(TABLE)) == (before, ["checked"])
+    assert warehouse.read(TABLE).count() == 3
+
+
+def test_a_workspace_frees_its_steps_and_keeps_its_result(spark, things):
+    with scratch.Workspace(spark) as work:
+        result = work.keep(work.store(things))
+        assert Files(spark).exists(work.folder)
+    assert not Files(spark).exists(work.folder)
+    assert result.count() == 3
+
+
+def test_a_failed_overwrite_leaves_a_table_that_is_not_taken_as_finished(warehouse, things):
+    warehouse.replace(TABLE, things)
+    warehouse.tag(TABLE, "checked")
+    with pytest.raises(SparkRuntimeException):
+        warehouse.overwrite(TABLE, things.where(F.assert_true(F.col("id") < 3).isNull()))
     assert (warehouse.tables(), warehouse.tags(TABLE)) == ([], [])
     with pytest.raises(MissingTableError):
         warehouse.read(TABLE)
@@ -67,7 +86,7 @@ def test_a_rewrite_recovers_a_table_that_a_crash_left_unfinished(warehouse, thin
     warehouse.replace(TABLE, things)
     warehouse.rewrite(TABLE, lambda rows: rows.where("id > 1"))
     with pytest.raises(SparkRuntimeException):
-        warehouse.replace(TABLE, things.where(F.assert_true(F.col("id") < 0).isNull()))
+        warehouse.overwrite(TABLE, things.where(F.assert_true(F.col("id") < 0).isNull()))
     recovered = warehouse.rewrite(TABLE, lambda rows: rows.where("id < 3"))
     assert by_key(recovered, "id", "part") == {2: "b"}
 

@@ -1,6 +1,7 @@
 """Bronze: raw rows landed exactly as they came, every value as text."""
 
 import logging
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,14 @@ class Load(NamedTuple):
     rows_after: int | None
 
 
-def load_export(warehouse: Warehouse, source_dir: str) -> list[Load]:
+def load_export(
+    warehouse: Warehouse, source_dir: str, single_line: Collection[str] = ()
+) -> list[Load]:
     """Replace each raw table with its CSV source, and count it in storage before and after.
 
-    A missing source is no error: it is reported as skipped and its table keeps its rows.
+    A missing source is no error: it is reported as skipped and its table keeps its rows. So does
+    the table of a malformed source, which is an error. ``single_line`` names the tables whose values
+    hold no line breaks, so that their files can be split.
     """
     spark = warehouse.spark
 
@@ -44,7 +49,8 @@ def load_export(warehouse: Warehouse, source_dir: str) -> list[Load]:
         before = stored_rows(table)
         delivered = Files(spark).exists(csv_export.source_path(source_dir, name))
         if delivered:
-            warehouse.replace(table, csv_export.read_source(spark, source_dir, name))
+            rows = csv_export.read_source(spark, source_dir, name, name in single_line)
+            warehouse.replace(table, rows)
         else:
             log.warning("no source for %s in %s; the table is left as it is", name, source_dir)
         return Load(name, "replaced" if delivered else "skipped", before, stored_rows(table))
@@ -62,19 +68,29 @@ def land_payment_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Add the lines of dropped payment files that are not there yet, and return all lines.
 
     Accepted lines and malformed ones, which keep their text, go to partitions of their own, so
-    one pass over the files fills both the raw table and its quarantine.
+    one pass over the files fills both the raw table and its quarantine. The new lines make up one
+    ``landing``, which is later merged like a delivery.
     """
+    landing = f"files-{len(landings(warehouse)) + 1:06}"
     outcome = F.when(F.col("accepted"), ACCEPTED).otherwise(QUARANTINED)
-    lines = parse_payment_files(files).withColumn("outcome", outcome)
+    lines = parse_payment_files(files).withColumns({"landing": F.lit(landing), "outcome": outcome})
     warehouse.create(FILE_LINES, lines.schema, "outcome")
     if warehouse.partitions(FILE_LINES):
         lines = lines.join(warehouse.read(FILE_LINES), ["file_id", "line_no"], "left_anti")
     warehouse.append(FILE_LINES, lines)
-    return warehouse.read(FILE_LINES).drop("outcome")
+    landed = warehouse.read(FILE_LINES)
+    if not landed.where(F.col("landing") == landing).isEmpty():
+        warehouse.tag(FILE_LINES, landing)
+    return landed.drop("landing", "outcome")
+
+
+def landings(warehouse: Warehouse) -> list[str]:
+    """The names of the finished landings of dropped files, oldest first."""
+    return warehouse.tags(FILE_LINES)
 
 
 def accepted_lines(warehouse: Warehouse) -> DataFrame:
-    """The raw payments from dropped files, each with its file and line number."""
+    """The raw payments from dropped files, each with its file, line number and landing."""
     lines = warehouse.read_partitions(FILE_LINES, [ACCEPTED])
     return lines.drop("accepted", "rejected_text", "outcome")
 
@@ -83,3 +99,9 @@ def quarantined_lines(warehouse: Warehouse) -> DataFrame:
     """The malformed lines of dropped files, each with its file and line number."""
     lines = warehouse.read_partitions(FILE_LINES, [QUARANTINED])
     return lines.select("file_id", "line_no", "rejected_text")
+
+
+def rejected_lines(warehouse: Warehouse) -> DataFrame:
+    """The lines that can never be merged, with their text: malformed, or without a payment id."""
+    lines = warehouse.read(FILE_LINES).where(F.isnull("payment_id"))
+    return lines.select("file_id", "line_no", "rejected_text")

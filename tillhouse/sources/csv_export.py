@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillhouse.sources.csv_records import has_odd_quotes, read_records
 from tillhouse.sources.filesystem import Files
 from tillhouse.sources.schemas import SCHEMAS
 
@@ -16,11 +14,6 @@ _DIALECT = {
     "mode": "FAILFAST",
 }
 
-# A source up to this size is read one task per file without a closer look.
-WHOLE_FILE_BYTES = 128 * 1024**2
-# Putting records together from their lines is roughly this many times the work of a plain read.
-STITCHING_COST = 16
-
 
 def source_path(source_dir: str, table: str) -> str:
     """Where a table's source lies, such as ``payments.csv``: one file or a folder of parts."""
@@ -33,34 +26,33 @@ def write_source(rows: DataFrame, source_dir: str, table: str) -> None:
     exported.write.options(**_DIALECT).csv(source_path(source_dir, table))
 
 
-def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+def read_source(
+    spark: SparkSession, source_dir: str, table: str, single_line: bool = False
+) -> DataFrame:
     """Read a source as text, exactly as written; an empty field, quoted or not, is null.
 
-    A header that differs from the declared columns, or a record with too few or too many
-    fields, is an error.
-    """
-    path, schema = source_path(source_dir, table), SCHEMAS[table]
-    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False)
-    shares = _shares_in_largest_file(spark, path)
-    if shares > 1 and spark.read.text(path).where(has_odd_quotes()).count() == 0:
-        return reader.csv(path)
-    if shares > STITCHING_COST and (records := read_records(spark, path)) is not None:
-        return _parse(records, schema)
-    return reader.csv(path, multiLine=True)
-
+    Records end as the first line does, with LF or CRLF, and a quoted value may hold either. Empty
+    lines are skipped. A header that differs from the declared columns is an error, and so is a
+    record with too few or too many fields, such as a line of spaces.
 
-def _shares_in_largest_file(spark: SparkSession, path: str) -> float:
-    """How many times a core's fair share of the source one task would get with the largest file."""
-    total = Files(spark).size(path)
-    if total <= WHOLE_FILE_BYTES:
-        return 1
-    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
-    return largest / max(WHOLE_FILE_BYTES, total / spark.sparkContext.defaultParallelism)
-
-
-def _parse(records: DataFrame, schema: StructType) -> DataFrame:
-    fields = F.from_csv("record", schema.toDDL(), _DIALECT).alias("fields")
-    for (header,) in records.where("is_header").select(fields).distinct().take(2):
-        if list(header) != schema.names:
-            raise ValueError(f"the header {list(header)} is not {schema.names}")
-    return records.where(~F.col("is_header")).select(fields).select("fields.*")
+    Nothing tells where a record starts in the middle of such a file, so each file is read by one
+    task. A source that is declared ``single_line``, without line breaks in values, is split freely.
+    """
+    path = source_path(source_dir, table)
+    line_end = _line_end(spark, path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, lineSep=line_end)
+    if single_line:
+        # Spark's line reader would pass over these in silence.
+        blank = spark.read.text(path, lineSep=line_end).where(F.col("value").rlike(r"^[\x00- ]+\z"))
+        if blank.count():
+            raise ValueError(f"{path} has a line of spaces, which is no record")
+    return reader.csv(path, SCHEMAS[table], multiLine=not single_line)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    files = Files(spark)
+    for file in spark.read.text(path).inputFiles():
+        line, line_feed, _ = files.read_start(file, 2**16).partition(b"\n")
+        if line_feed:
+            return "\r\n" if line.endswith(b"\r") else "\n"
+    return "\n"

@@ -29,7 +29,7 @@ def parse_payment_files(files: DataFrame) -> DataFrame:
 
     A line is ``accepted`` when its quotes close and it has as many fields as its header. Values
     go to the payment columns by header name; absent columns and empty fields are null. Any other
-    line has only nulls there and keeps its text in ``rejected_text``.
+    line has only nulls there. A line that gives no ``payment_id`` keeps its ``rejected_text``.
     """
     text = F.regexp_replace("csv_text", "^\ufeff", "")
     lines = (
@@ -48,14 +48,14 @@ def parse_payment_files(files: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("line")))
         .withColumn("accepted", F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)))
     )
-    accepted = F.col("accepted")
+    values = {
+        name: F.when(F.col("accepted"), F.nullif(F.get("fields", F.col(name) - 1), F.lit("")))
+        for name in PAYMENT_COLUMNS
+    }
     return lines.select(
         "file_id",
         (F.col("index") + 1).cast("bigint").alias("line_no"),
-        accepted,
-        *(
-            F.when(accepted, F.nullif(F.get("fields", F.col(name) - 1), F.lit(""))).alias(name)
-            for name in PAYMENT_COLUMNS
-        ),
-        F.when(~accepted, F.col("line")).alias("rejected_text"),
+        "accepted",
+        *(value.alias(name) for name, value in values.items()),
+        F.when(values["payment_id"].isNull(), F.col("line")).alias("rejected_text"),
     )

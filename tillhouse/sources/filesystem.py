@@ -17,6 +17,11 @@ class Files:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """The path as an absolute one with its scheme."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at the path."""
         system, location = self._open(path)
@@ -27,11 +32,6 @@ class Files:
         system, location = self._open(path)
         return system.getFileStatus(location).isDirectory()
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of everything in a folder."""
-        system, location = self._open(path)
-        return system.getContentSummary(location).getLength()
-
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
         system, location = self._open(folder)
@@ -47,10 +47,14 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The whole of a small file."""
+        return self.read_start(path, 2**31 - 1).decode()
+
+    def read_start(self, path: str, length: int) -> bytes:
+        """The first bytes of a file, or all of a shorter one."""
         system, location = self._open(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(length))
         finally:
             stream.close()
 

@@ -52,6 +52,7 @@ SCHEMAS = {
     "raw_payment_batches": StructType(
         [*_text(PAYMENT_COLUMNS), StructField("delivered_on", DateType())]
     ),
+    "raw_rate_batches": StructType([*_text(RATE_COLUMNS), StructField("delivered_on", DateType())]),
     "raw_user_changes": StructType(
         [
             StructField("change_id", LongType()),

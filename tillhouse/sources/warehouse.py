@@ -3,7 +3,8 @@
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,23 +106,52 @@ class Warehouse:
         self._finish(table, schema, partition_by)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make the table hold exactly these rows, which must not be read from it."""
+        """Make the table hold exactly these rows. If they cannot be computed, it stays as it was."""
+        if not self.has(table):
+            return self.overwrite(table, rows, partition_by)
+        with scratch.Workspace(self.spark) as staging:
+            return self.overwrite(table, staging.store(rows), partition_by)
+
+    def overwrite(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, tags: Iterable[str] = ()
+    ) -> DataFrame:
+        """Replace a table that can be derived again, in a single write; a failure unfinishes it."""
         self._claim_namespace(table)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
+        self._write(table, rows, partition_by, tags)
         self._finish(table, rows.schema, partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
-    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace an unpartitioned table with a function of its own rows.
+    def truncate(self, table: str, schema: StructType, tags: Iterable[str] = ()) -> None:
+        """Replace a table with an unpartitioned one that has no rows."""
+        self._claim_namespace(table)
+        # Only a partitioned write leaves no empty file, which would belong to no bucket.
+        self._write(table, constant_rows(self.spark, [], schema), schema.names[-1], tags)
+        self._finish(table, schema, None)
+
+    def rewrite(
+        self,
+        table: str,
+        change: Callable[[DataFrame], DataFrame],
+        retag: Callable[[list[str]], Iterable[str]] = list,
+    ) -> DataFrame:
+        """Replace a table with a function of its own rows, and its tags with one of those.
 
         The new rows are staged first. If a crash has left the table unfinished, it is restored
         from that copy, so what only the table knew, such as its keys, is never lost.
         """
         staging = _staging_table(table)
+
+        def copy(source: str, target: str, rows: DataFrame, tags: Iterable[str]) -> DataFrame:
+            return self.overwrite(target, rows, self._describe(source)["partition_by"], tags)
+
         if not self.has(table) and self.has(staging):
-            self.replace(table, self.read(staging))
-        return self.replace(table, self.replace(staging, change(self.read(table))))
+            copy(staging, table, self.read(staging), self.tags(staging))
+        staged = copy(table, staging, change(self.read(table)), retag(self.tags(table)))
+        return copy(staging, table, staged, self.tags(staging))
+
+    def can_rewrite(self, table: str) -> bool:
+        """Whether the table is finished, or can be restored from its last rewrite."""
+        return self.has(table) or self.has(_staging_table(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table; their columns are matched by name."""
@@ -147,19 +177,37 @@ class Warehouse:
                 nothing = constant_rows(self.spark, [], schema).drop(partition_by)
                 nothing.write.parquet(folder, mode="overwrite")
 
+    @contextmanager
+    def bucketed(self, table: str, column: str, buckets: int) -> Iterator[str]:
+        """A name under which Spark knows, during the block, that the table's files are bucketed."""
+        name, columns = f"tillhouse_{uuid.uuid4().hex}", self.schema(table).toDDL()
+        location = self._files.qualified(self.path(table)).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({column}) "
+            f"SORTED BY ({column}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            yield name
+        finally:
+            # The table is external, so this forgets the name and leaves the files.
+            self.spark.sql(f"DROP TABLE {name}")
+
     def stage(self, table: str, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Store the rows that ``step`` is about to write to the table, and return them.
 
         A step that is repeated after a crash gets the rows of its first attempt. It does not
         compute them again from a table that it may already have changed in part.
         """
-        staging = _staging_table(table)
-        attempt = f"{self.version(table)}-{step}"
-        if attempt not in self.tags(staging):
-            self.replace(staging, compute())
-            self.tag(staging, attempt)
+        staging = _step_table(table)
+        if not self.has_staged(table, step):
+            self.overwrite(staging, compute())
+            self.tag(staging, f"{self.version(table)}-{step}")
         return self.read(staging)
 
+    def has_staged(self, table: str, step: str) -> bool:
+        """Whether an earlier attempt of the step has come as far as staging its rows."""
+        return f"{self.version(table)}-{step}" in self.tags(_step_table(table))
+
     def tags(self, table: str) -> list[str]:
         """What has been recorded on the table since it was last replaced, sorted."""
         return self._files.names(f"{self.path(table)}/{_TAGS}")
@@ -169,6 +217,12 @@ class Warehouse:
         if tag not in self.tags(table):
             self._files.create_text(f"{self.path(table)}/{_TAGS}/{tag}")
 
+    def _write(self, table: str, rows: DataFrame, split_by: str | None, tags: Iterable[str]) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(table), mode="overwrite", partitionBy=split_by)
+        for tag in tags:
+            self.tag(table, tag)
+
     def _claim_namespace(self, table: str) -> None:
         """Create the table's namespace if absent. Someone else's folder is never written to."""
         folder = self.path(table).rpartition("/")[0]
@@ -206,6 +260,10 @@ def _staging_table(table: str) -> str:
     return f"staging.{table.replace('.', '_')}"
 
 
+def _step_table(table: str) -> str:
+    return f"{_staging_table(table)}_step"
+
+
 def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The days or months that occur in a partition column; the calendar bounds their number."""
     values = rows.select(F.col(column).cast("string")).distinct().collect()
