@@ -1,7 +1,7 @@
 """General column checks. Each returns what fails it, so no rows means that it passes."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import broadcast_if_small
 
+_CELL = ["column_name", "column_value"]
+
 
 def _occurrences(rows: DataFrame, column: str) -> DataFrame:
     return rows.dropna(subset=[column]).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
@@ -22,6 +24,19 @@ def _as_findings(counted: DataFrame, column: str) -> DataFrame:
     )
 
 
+def stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The non-null cells of several columns as ``column_name`` and text ``column_value``."""
+    cells = (part for name in columns for part in (F.lit(name), F.col(name).cast("string")))
+    return rows.select(F.stack(F.lit(len(columns)), *cells).alias(*_CELL)).dropna()
+
+
+def dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`dangling_values` for several keys, named alike in their parents; a single scan."""
+    known = reduce(DataFrame.union, (stacked(parent, [key]) for key, parent in parents.items()))
+    used = stacked(rows, list(parents)).groupBy(*_CELL).agg(F.count(F.lit(1)).alias("occurrences"))
+    return used.join(broadcast_if_small(known), _CELL, "left_anti")
+
+
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once."""
     return _as_findings(_occurrences(rows, column).where(F.col("occurrences") > 1), column)

@@ -152,7 +152,7 @@ def stratified_sample(payments: DataFrame, per_stratum: int = 20, seed: int = 0)
     the order of the rows. Another ``seed`` gives another draw.
     """
     strata = ["country_code", "status"]
-    candidates = payments.select("payment_id", *strata, "amount")
+    candidates = materialize(payments.select("payment_id", *strata, "amount"))
     lottery = [F.xxhash64(F.lit(seed), "payment_id"), "payment_id"]
     drawn = top_per_key(candidates, strata, lottery, per_stratum, "draw_no")
     sizes = candidates.groupBy(*strata).agg(F.count(F.lit(1)).alias("stratum_size"))

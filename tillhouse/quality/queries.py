@@ -120,8 +120,8 @@ def check_party_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_rate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate snapshots that are unreadable, jump or go stale, with the payments that use them."""
-    inputs = Models.over(spark, data_dir).get("silver_payments", "dim_currency_rate")
-    return rules.doubtful_rates(*inputs)
+    inputs = "silver_payments", "dim_currency_rate", "bronze_currency_rates"
+    return rules.doubtful_rates(*Models.over(spark, data_dir).get(*inputs))
 
 
 def raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Business rules of the payments warehouse. Each returns the rows that break it."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.cleaning import UNKNOWN_COUNTRY
 from tillhouse.functions.parsing import is_filled
-from tillhouse.layers import marts
+from tillhouse.layers import marts, silver
+from tillhouse.operators.assertions import dangling_keys
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizes import is_small
+from tillhouse.sources.schemas import RATE_COLUMNS
 from tillhouse.sources.scratch import materialize
 
 # Alert thresholds: faults per hundred raw rows, and the fall of GMV against the week before.
@@ -21,29 +22,43 @@ MAX_DIRTY_PCT = 5
 MAX_WEEKLY_DROP_PCT = 30
 
 
+def is_negative() -> Column:
+    """Whether a payment is below zero in either currency."""
+    return (F.col("amount") < 0) | (F.col("amount_usd") < 0)
+
+
 def negative_amounts(payments: DataFrame) -> DataFrame:
     """Payments below zero in either currency. Refunds too are stored as positive amounts."""
-    is_negative = (F.col("amount") < 0) | (F.col("amount_usd") < 0)
-    return payments.where(is_negative).select("payment_id", "amount", "amount_usd")
+    return payments.where(is_negative()).select("payment_id", "amount", "amount_usd")
 
 
 def unresolved_payments(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Fact rows with a key that is null or absent from its dimension, and which keys those are.
 
-    ``dimensions`` maps each key column, such as ``user_key``, to its dimension. In place of a large
-    dimension, the keys that it lacks are joined. They are usually none, so the fact stays put.
+    ``dimensions`` maps each key column, such as ``user_key``, to its dimension.
+    """
+    dangling = materialize(dangling_keys(fact, dimensions))
+    rows, flags = flag_unresolved(fact.select("payment_id", *dimensions), dimensions, dangling)
+    named = (flag.alias(key.replace("_key", "_missing")) for key, flag in zip(dimensions, flags))
+    return rows.where(reduce(operator.or_, flags)).select("payment_id", *named)
+
+
+def flag_unresolved(
+    fact: DataFrame, keys: Iterable[str], dangling: DataFrame
+) -> tuple[DataFrame, list[Column]]:
+    """The fact and, per key, whether a row's is null or among the stored ``dangling`` values.
+
+    There are usually none of those, and then nothing is joined.
     """
-    rows, flags = fact.select("payment_id", *dimensions), []
-    for key, dimension in dimensions.items():
-        flag = key.replace("_key", "_missing")
-        keys = dimension.select(key).distinct()
-        if lists_missing := not is_small(keys):
-            keys = materialize(fact.select(key).distinct().join(keys, key, "left_anti"))
-        marked = keys.withColumn(flag, F.lit(lists_missing))
-        rows = lookup(rows, marked, [key], "payment_id", sample_from=fact)
-        rows = rows.withColumn(flag, F.isnull(key) | F.coalesce(flag, F.lit(not lists_missing)))
-        flags.append(flag)
-    return rows.where(reduce(operator.or_, map(F.col, flags))).select("payment_id", *flags)
+    rows, flags = fact, {key: F.isnull(key) for key in keys}
+    for (key,) in dangling.select("column_name").distinct().collect():
+        values = dangling.where(F.col("column_name") == key).select(
+            F.col("column_value").cast(fact.schema[key].dataType).alias(key),
+            F.lit(True).alias(f"{key}_dangles"),
+        )
+        rows = lookup(rows, values, [key], "payment_id", sample_from=fact)
+        flags[key] |= F.isnotnull(f"{key}_dangles")
+    return rows, list(flags.values())
 
 
 def is_impossible_rate() -> Column:
@@ -113,12 +128,18 @@ def premature_payments(
 
 
 def doubtful_rates(
-    payments: DataFrame, periods: DataFrame, max_jump_pct: int = 5, max_age_days: int = 7
+    payments: DataFrame,
+    periods: DataFrame,
+    raw_snapshots: DataFrame,
+    max_jump_pct: int = 5,
+    max_age_days: int = 7,
 ) -> DataFrame:
-    """Rate periods that should not be trusted, with the successes that were paid in each.
+    """Rate snapshots that should not be trusted, with the successes that were paid under each.
 
-    The ``problem`` is the first that applies: ``no_rate``, a ``jump`` against the last readable
-    rate, or ``stale`` if a payment was converted at a snapshot older than ``max_age_days``.
+    Every raw row whose code, date or rate cannot be read is ``unreadable`` and shows its raw text.
+    It has payments only if it opened a period that no other row gave a rate. A readable period is a
+    ``jump`` against the last readable rate, or else ``stale`` if it converted a payment when it was
+    older than ``max_age_days``.
     """
     rate = F.col("to_usd_rate")
     usage = (
@@ -133,23 +154,30 @@ def doubtful_rates(
     earlier = Window.partitionBy("currency_code").orderBy("rate_date")
     previous = F.last(rate, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     jump = 100 * F.abs(rate - F.col("previous_rate")) > max_jump_pct * F.abs("previous_rate")
-    problem = (
-        F.when(rate.isNull(), "no_rate")
-        .when(jump, "jump")
-        .when(F.col("max_age_days") > max_age_days, "stale")
+    problem = F.when(jump, "jump").when(F.col("max_age_days") > max_age_days, "stale")
+    period = ["currency_code", "rate_date"]
+    used = materialize(periods.withColumn("previous_rate", previous).join(usage, period, "left"))
+
+    raw_text = {f"raw_{name}": F.col(name) for name in RATE_COLUMNS}
+    unreadable = (
+        silver.silver_currency_rates(raw_snapshots.withColumns(raw_text))
+        .where(~is_filled(F.col("currency_code")) | F.isnull("rate_date") | rate.isNull())
+        .join(used.where(rate.isNull()).drop("to_usd_rate"), period, "left")
+        .withColumn("problem", F.lit("unreadable"))
     )
     return (
-        periods.withColumn("previous_rate", previous)
-        .join(usage, ["currency_code", "rate_date"], "left")
+        used.where(rate.isNotNull())
+        .withColumn("problem", problem)
+        .dropna(subset=["problem"])
+        .unionByName(unreadable, allowMissingColumns=True)
         .select(
-            "currency_code",
-            "rate_date",
-            problem.alias("problem"),
+            *period,
+            "problem",
             rate,
             "previous_rate",
             "max_age_days",
             F.zeroifnull("payments").alias("success_payments"),
             money.or_zero("amount").alias("amount_local"),
+            *raw_text,
         )
-        .dropna(subset=["problem"])
     )

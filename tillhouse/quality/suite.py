@@ -1,6 +1,7 @@
 """The checks that every warehouse build must pass, and the job that runs them all."""
 
 import logging
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from tillhouse.operators import assertions
 from tillhouse.plans.models import Models
 from tillhouse.quality import rules
 from tillhouse.sources.constants import constant_rows
+from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -107,12 +109,10 @@ def _labelled(findings: Iterable[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def repeated_keys(models: Tables, unique: Mapping[str, Sequence[str]] = UNIQUE) -> DataFrame:
-    """The repeated values of the columns that should be unique."""
-    return _labelled(
-        (model, assertions.repeated_values(models[model], column))
-        for model, columns in unique.items()
-        for column in columns
-    )
+    """The repeated values of the columns that should be unique; one scan of each model."""
+    cells = _labelled((name, assertions.stacked(models[name], unique[name])) for name in unique)
+    counted = cells.groupBy(cells.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.where(F.col("occurrences") > 1)
 
 
 def missing_values(models: Tables, names: Iterable[str], *keep: str) -> DataFrame:
@@ -142,8 +142,8 @@ def dangling_references(
 
 def dangling_fact_keys(models: Tables) -> DataFrame:
     """The fact's non-null keys that their dimension lacks."""
-    parents = {key: (dimension, key) for key, dimension in FOREIGN_KEYS.items()}
-    return dangling_references(models, "fct_payments", parents)
+    parents = {key: models[dimension] for key, dimension in FOREIGN_KEYS.items()}
+    return _labelled([("fct_payments", assertions.dangling_keys(models["fct_payments"], parents))])
 
 
 def rule_failures(models: Tables, rule: str) -> DataFrame:
@@ -198,41 +198,60 @@ def mart_totals(models: Tables) -> DataFrame:
     return compared.withColumn("matches_fact", figures == of_fact.over(Window.partitionBy()))
 
 
-def run_checks(models: Models) -> Outcome:
-    """Count the failures of every check on the stored models in one job, and store the results.
+def count_failures(tables: Tables, dangling: DataFrame) -> DataFrame:
+    """The ``failures`` of every check, given the stored rows of :func:`dangling_fact_keys`.
 
-    A failing check is a row like any other, so it never keeps another from running.
+    A model is scanned twice: once for its unique columns, and once for all that a row shows alone.
     """
-    no_column = F.lit(None).cast("string").alias("column_name")
-    tables = {name: models.read(name) for name in CHECKED_MODELS}
-    findings = {
-        "unique": repeated_keys(tables),
-        "not_null": missing_values(tables, REQUIRED),
-        "accepted_values": unexpected_statuses(tables),
-        "relationships": dangling_fact_keys(tables),
-    }
-    for rule, (model, _) in RULES.items():
-        findings[rule] = _labelled([(model, rule_failures(tables, rule).select(no_column))])
-
-    # A relationship counts the rows behind each dangling value; all others count their findings.
-    counts = [
-        rows.select(
-            "model_name",
-            F.lit(kind),
-            "column_name",
-            "occurrences" if kind == "relationships" else F.lit(1),
-        )
-        for kind, rows in findings.items()
+    no_text, one = F.lit(None).cast("string"), F.lit(1)
+    findings = [
+        repeated_keys(tables).select("model_name", F.lit("unique"), "column_name", no_text, one),
+        dangling.select("model_name", F.lit("relationships"), "column_name", no_text, "occurrences"),
+        *(_faults_of_rows(tables[model], model, dangling) for model in REQUIRED),
+        *(
+            rule_failures(tables, rule).select(F.lit(model), F.lit(rule), no_text, no_text, one)
+            for rule, (model, _) in RULES.items()
+            if model != "fct_payments"
+        ),
     ]
-    schema = "model_name string, check_type string, column_name string, failures bigint"
-    listed = constant_rows(models.spark, [(*check, 0) for check in CHECKS], schema)
-    results = models.warehouse.replace(
-        RESULTS,
-        reduce(DataFrame.union, counts, listed)
+    schema = "model_name string, check_type string, column_name string, value string, rows bigint"
+    listed = constant_rows(dangling.sparkSession, [(*check, None, 0) for check in CHECKS], schema)
+    # A status that is not accepted counts once, however many rows have it.
+    failures = F.count_distinct("value") + F.sum(F.when(F.isnull("value"), F.col("rows")))
+    return (
+        reduce(DataFrame.union, findings, listed)
         .groupBy(*Check._fields)
-        .agg(F.sum("failures").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0),
+        .agg(failures.alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
+
+
+def _faults_of_rows(rows: DataFrame, model: str, dangling: DataFrame) -> DataFrame:
+    faults = {Check(model, "not_null", column): F.isnull(column) for column in REQUIRED[model]}
+    if model in STATUS_MODELS:
+        faults[Check(model, "accepted_values", "status")] = ~F.col("status").isin(*STATUSES)
+    if model == "fct_payments":
+        rows, flags = rules.flag_unresolved(rows, FOREIGN_KEYS, dangling)
+        faults[Check(model, "check_foreign_keys_resolve", None)] = reduce(operator.or_, flags)
+        faults[Check(model, "check_amounts_non_negative", None)] = rules.is_negative()
+
+    def finding(check: Check) -> Column:
+        value = F.col("status") if check.check_type == "accepted_values" else F.lit(None)
+        return F.when(faults[check], F.array(*map(F.lit, check), value))
+
+    faulty = rows.where(reduce(operator.or_, faults.values()))
+    found = faulty.select(F.explode(F.array(*map(finding, faults))).alias("found")).dropna()
+    return found.select(*(F.col("found")[index] for index in range(4)), F.lit(1))
+
+
+def run_checks(models: Models) -> Outcome:
+    """Count the failures of every check on the stored models, and store the results.
+
+    A failing check is a row like any other, so it never keeps another from running.
+    """
+    tables = {name: models.read(name) for name in CHECKED_MODELS}
+    counted = count_failures(tables, materialize(dangling_fact_keys(tables)))
+    results = models.warehouse.overwrite(RESULTS, counted)
     failed = results.where(~F.col("passed")).count()
     level = logging.WARNING if failed else logging.INFO
     log.log(level, "%d of %d quality checks failed", failed, len(CHECKS))

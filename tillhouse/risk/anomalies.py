@@ -44,7 +44,9 @@ def anomaly_scores(payments: DataFrame, users: DataFrame, merchants: DataFrame)
     observed = materialize(_observe(payments))
     usual = _learn_usual(observed)
     masters = {"user": users, "merchant": merchants}
-    lazy = [_profiles(observed, master, party, usual) for party, master in masters.items()]
+    share = F.count(F.lit(1)) / max(usual.payments, 1)
+    countries = materialize(observed.groupBy("country_code").agg(share.alias("country_share")))
+    lazy = [_profiles(observed, master, party, countries) for party, master in masters.items()]
     *profiles, hurried = run_concurrently(
         payments.sparkSession, materialize, [*lazy, _hurried_slots(observed, usual)]
     )
@@ -111,7 +113,9 @@ def _learn_usual(observed: DataFrame) -> _Usual:
     return _Usual(mean or 0.0, variance or 0.0, shares, slots or 1, payments)
 
 
-def _profiles(observed: DataFrame, master: DataFrame, party: str, usual: _Usual) -> DataFrame:
+def _profiles(
+    observed: DataFrame, master: DataFrame, party: str, countries: DataFrame
+) -> DataFrame:
     """One row per party and country of payment, so that a single join brings all of a profile."""
     key = f"{party}_id"
     named = observed.dropna(subset=[key])
@@ -124,8 +128,6 @@ def _profiles(observed: DataFrame, master: DataFrame, party: str, usual: _Usual)
         F.count("day_part").alias("timed"),
         _day_part_counts().alias("day_parts"),
     )
-    share = F.count(F.lit(1)) / max(usual.payments, 1)
-    countries = materialize(observed.groupBy("country_code").agg(share.alias("country_share")))
     places = named.groupBy(key, "country_code").agg(F.count(F.lit(1)).alias("here"))
     places = lookup(places, countries, ["country_code"], key)
     return places.join(habits.join(homes, key, "left"), key)
