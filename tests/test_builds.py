@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import AS_IF_HUGE, assert_same_rows, by_key, files_in, plan_of, run_sql
 from tillhouse.layers import rates
-from tillhouse.plans import catalog, changes, maintenance
+from tillhouse.plans import catalog, maintenance
 from tillhouse.plans.catalog import FULL_BUILD, MODELS, table_of
 from tillhouse.plans.models import Models
 from tillhouse.quality import audits, suite
@@ -44,8 +44,8 @@ def test_the_fact_depends_on_the_snapshots_only_at_daily_rates():
 
 def test_a_stopped_build_goes_on_where_it_was(spark, odd_dir, built, tmp_path):
     class Crashing(Models):
-        def derive(self, name, **options):
-            rows = super().derive(name, **options)
+        def derive(self, name):
+            rows = super().derive(name)
             if name == "fct_payments":
                 return rows.where(F.assert_true(F.col("payment_key") < 300).isNull())
             return rows
@@ -55,7 +55,7 @@ def test_a_stopped_build_goes_on_where_it_was(spark, odd_dir, built, tmp_path):
     models = Models.over(spark, odd_dir, str(tmp_path))
     files = stored_files(models)
     finished = {name: files[name] for name in filter(models.is_stored, FULL_BUILD)}
-    assert set(finished) == {name for name in FULL_BUILD if name.startswith(("silver_", "dim_"))}
+    assert set(FULL_BUILD) - set(finished) == {"fct_payments", *catalog.dependents("fct_payments")}
 
     models.build(run_id="night/1")
     assert finished.items() <= stored_files(models).items()
@@ -95,11 +95,8 @@ def test_models_stay_in_the_jvm_and_never_pair_all_rows(built, name):
 
 
 def test_the_copies_of_a_payment_never_meet_in_a_shuffled_join(spark, built):
-    raw, delivered = built["bronze_payments"], built["raw_payment_batches"]
     with settings(spark, AS_IF_HUGE):
-        conflicts = audits.duplicate_conflicts(raw)
-        changed = changes.payment_changes(raw, delivered.withColumn("step", F.lit(1)))
-        assert "LeftSemi" not in plan_of(conflicts) + plan_of(changed)
+        assert "LeftSemi" not in plan_of(audits.duplicate_conflicts(built["bronze_payments"]))
 
 
 def test_marts_read_only_the_columns_and_rows_that_they_need(built):

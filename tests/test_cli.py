@@ -6,10 +6,13 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.helpers import files_in
 from tests.samples import message, payment, write_file
 from tillhouse import jobs
+from tillhouse.analytics import reports
 from tillhouse.cli import main
 from tillhouse.sources.csv_export import source_path
 from tillhouse.sources.schemas import SCHEMAS
@@ -97,6 +100,42 @@ def test_deliveries_user_changes_and_a_restatement_reach_the_marts(command, tmp_
     assert "gmv=200.00" in command("sql", TOTAL_GMV)
 
 
+def test_whole_results_can_be_written(command, tmp_path):
+    command("sql", "SELECT explode(sequence(1, 250))", "--output", tmp_path / "numbers")
+    assert len(pq.read_table(tmp_path / "numbers")) == 250
+    command("report", "--output", tmp_path / "reports", "--format", "csv")
+    assert {path.parent.name for path in tmp_path.glob("reports/*/*.csv")} == set(reports.REPORTS)
+
+
+def test_every_command_sees_the_days_users_payments_files_and_rate_strategy(command, tmp_path):
+    day, paid_at = datetime.date(2024, 3, 11), "2024-03-06 00:00:00"
+    late = payment("P10", user_id="U2", paid_at=paid_at)
+    edit = {"change_id": 1, "user_id": "U2", "changed_at": datetime.datetime(2024, 3, 10, 23)}
+    too_new = edit | {"change_id": 2, "vip_level": "3", "changed_at": datetime.datetime(2024, 3, 11)}
+    dropped = payment("P11", user_id="U2", paid_at=paid_at)
+    csv_text = f"{','.join(dropped)}\n{','.join(dropped.values())}"
+    write_file(tmp_path / "delivery", "raw_payment_batches", [late | {"delivered_on": day}])
+    write_file(tmp_path / "edits", "raw_user_changes", [edit, too_new])
+    write_file(tmp_path / "files", "payment_files", [{"file_id": 1, "csv_text": csv_text}])
+    write_file(tmp_path / "feed", "payment_messages", [message(1, "2024-03-05 12:00:01", late)])
+
+    command("daily", tmp_path / "delivery", tmp_path / "edits")
+    finished = files_in(tmp_path / "warehouse" / "marts")
+    command("daily", tmp_path / "delivery", tmp_path / "edits", "--day", day)
+    assert files_in(tmp_path / "warehouse" / "marts") == finished
+
+    command("stream", tmp_path / "feed", "--only", "minute_kpi")
+    assert "P10" not in command("reconcile", "--feed-start", "2024-04-01")
+    command("merge-files", tmp_path / "files")
+    assert "gmv=110.00" in command("sql", TOTAL_GMV)
+    command("switch-rates", "daily_rate")
+    command("analyze", "user_payment_profile")
+    profile = "SELECT concat(vip_level, '/', gmv_usd) FROM user_payment_profile WHERE user_id = 'U2'"
+    assert "0/40.00" in command("sql", profile)
+    assert "removed" in command("withdraw", "--day", day)
+    assert "gmv=200.00" in command("sql", TOTAL_GMV)
+
+
 def test_the_feed_is_landed_and_reconciled(command, tmp_path):
     sent = [message(1, "2024-03-05 12:00:01", payment("P-feed-only"))]
     write_file(tmp_path / "feed.parquet", "payment_messages", sent)

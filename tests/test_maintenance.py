@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, by_key, files_in, frame_of, rows_of, run_sql
-from tests.samples import payment
+from tests.samples import payment, write_tables
 from tillhouse.functions import money
-from tillhouse.layers import gold, rates
-from tillhouse.plans import changes, deliveries, incremental, maintenance
+from tillhouse.layers import bronze, gold, rates
+from tillhouse.plans import changes, deliveries, incremental, maintenance, payment_files
+from tillhouse.plans.catalog import MARTS, STAR
 from tillhouse.plans.incremental import FACT, SUMMARY
 from tillhouse.plans.models import Models
 from tillhouse.quality import suite
@@ -31,9 +32,10 @@ def changed_months(models: Models, table: str, before: dict) -> set[str]:
 def test_a_merge_that_crashed_is_finished_without_loss_or_doubles(models, odd_dir, monkeypatch):
     apply_changes, calls = changes.apply_changes, []
 
-    def crash_after_the_second(*args):
-        calls.append(apply_changes(*args))
-        if len(calls) == 2:
+    def crash_after_the_second(warehouse, table, *args):
+        apply_changes(warehouse, table, *args)
+        calls.append(table)
+        if calls.count(FACT) == 2:
             raise ConnectionError
 
     monkeypatch.setattr(changes, "apply_changes", crash_after_the_second)
@@ -43,7 +45,7 @@ def test_a_merge_that_crashed_is_finished_without_loss_or_doubles(models, odd_di
     assert incremental.catch_up(models) == ["2024-05-02", "2024-05-04"]
 
     assert_same_rows(models.warehouse.read(FACT), run_sql(odd_dir, spec("fct_incremental_merge")))
-    for name in ("dim_date", "daily_payment_summary", "daily_kpi"):
+    for name in ("silver_payments", "dim_date", *MARTS):
         rebuilt = complete(f"SELECT * FROM {name}_after_deliveries")
         assert_same_rows(models[name], run_sql(odd_dir, rebuilt))
 
@@ -77,8 +79,13 @@ def test_a_rebuild_keeps_merged_deliveries_and_the_rate_strategy(spark, models,
     root = models.warehouse.root
     Models.over(spark, odd_dir, root, rates.DAILY_RATE).build(["fct_payments"])
     reopened = Models.over(spark, odd_dir, root)
-    deliveries.land_deliveries(reopened.warehouse, reopened["raw_payment_batches"])
+    offered = reopened["raw_payment_batches"]
+    deliveries.land_deliveries(reopened.warehouse, offered.where("delivered_on = '2024-05-01'"))
+    incremental.merge_into_fact(reopened)
+    keys = by_key(reopened["fct_payments"], "payment_id", "payment_key")
+    deliveries.land_deliveries(reopened.warehouse, offered)
     maintenance.rebuild_downstream(reopened, "dim_currency")
+    assert keys.items() < by_key(reopened["fct_payments"], "payment_id", "payment_key").items()
     expected = complete("SELECT * EXCLUDE payment_key FROM fct_payments_daily_fx_after_deliveries")
     assert_same_rows(reopened["fct_payments"].drop("payment_key"), run_sql(odd_dir, expected))
     assert all(row["matches_fact"] for row in rows_of(suite.mart_totals(reopened)))
@@ -92,9 +99,112 @@ def test_the_change_log_starts_over_when_silver_is_rebuilt(models):
     exported = models["silver_payments"].count()
     deliver(models, 1, payment("N1"))
     assert changes.log_changes(models) == ["2024-06-01"]
-    assert changes.current_payments(models).count() == exported + 1
+    assert models["silver_payments"].count() == exported + 1
     models.build(["silver_payments"])
-    assert changes.current_payments(models).count() == exported
+    assert (models["silver_payments"].count(), changes.logged_steps(models.warehouse)) == (exported, [])
+    assert changes.log_changes(models) == ["2024-06-01"]
+    assert models["silver_payments"].count() == exported + 1
+
+
+def test_an_insert_only_delivery_rewrites_no_stored_payment_file(models):
+    folders = [models.warehouse.path(table) for table in (changes.SILVER, FACT)]
+    before = [files_in(folder) for folder in folders]
+    deliver(models, 1, payment("N1"), payment("P0", created_at="2030-01-01 00:00:00"))
+    incremental.merge_into_fact(models)
+    assert all(old.items() < files_in(folder).items() for old, folder in zip(before, folders))
+
+
+def test_a_withdrawal_restores_what_was_displaced_and_never_frees_a_key(models):
+    def at(day: int, payment_id: str, **values) -> dict:
+        return payment(payment_id, created_at=f"2024-06-{day:02} 10:00:00", **values)
+
+    last = models["fct_payments"].count()
+    deliver(models, 1, at(20, "A", amount="1"), at(20, "B"), at(20, "C"))
+    deliver(models, 2, at(10, "A", amount="2"), at(20, "B"), at(10, "C", amount="2"), at(5, "Z"))
+    deliver(models, 3, at(15, "C", amount="3"))
+    incremental.merge_into_fact(models)
+    incremental.refresh_summary(models)
+
+    before, day = files_in(models.warehouse.root), datetime.date(2024, 6, 2)
+    report = maintenance.withdraw_delivery(models, day)
+    figures = ("payment_key", "outcome", "amount_usd_before", "amount_usd_after")
+    assert by_key(report, "payment_id", *figures) == {
+        "A": (last + 1, "changed", 2, 1),
+        "B": (last + 2, "unchanged", 10, 10),
+        "C": (last + 3, "changed", 2, 3),
+        "Z": (last + 4, "removed", 10, None),
+    }
+    assert changed_months(models, FACT, before) == {"2024-06"}
+    june = models["daily_payment_summary"].where("date_day >= '2024-06-01'")
+    assert {day.day: gmv for day, gmv in by_key(june, "date_day", "gmv_usd").items()} == {15: 3, 20: 11}
+
+    before = files_in(models.warehouse.root)
+    maintenance.withdraw_delivery(models, day)
+    deliver(models, 2, at(5, "Z"))
+    assert incremental.merge_into_fact(models) == []
+    assert files_in(models.warehouse.root) == before
+
+    deliver(models, 4, at(12, "A", amount="4"), at(1, "Y"))
+    incremental.merge_into_fact(models)
+    recent = models["fct_payments"].where("payment_id IN ('A', 'Y', 'Z')")
+    stored = by_key(recent, "payment_id", "payment_key", "amount")
+    assert stored == {"A": (last + 1, 4), "Y": (last + 5, 10)}
+
+
+def test_switching_the_rate_strategy_and_back_restores_the_fact_and_spares_the_rest(models, built):
+    before = files_in(models.warehouse.root)
+    daily = maintenance.switch_rate_strategy(models, rates.DAILY_RATE)
+    assert Models(models.warehouse).rate_strategy == rates.DAILY_RATE
+    touched = {path for path, _ in before.items() - files_in(models.warehouse.root).items()}
+    spared = ("/silver/", "/dim_", "/currency_rate_impact/", "/data_quality_audit/")
+    assert touched and not [path for path in touched if any(part in path for part in spared)]
+
+    fixed = maintenance.switch_rate_strategy(daily, rates.FIXED_LATEST)
+    assert Models(models.warehouse).rate_strategy == rates.FIXED_LATEST
+    for name in ("fct_payments", "daily_kpi"):
+        assert_same_rows(fixed[name], built[name])
+
+
+def test_every_line_of_a_dropped_file_is_accounted_for_once(spark, tmp_path):
+    def line(payment_id: str, **values) -> str:
+        return ",".join(value or "" for value in payment(payment_id, **values).values())
+
+    data_dir = write_tables(
+        tmp_path,
+        raw_payments=[payment("same"), payment("beaten")],
+        raw_users=[{"user_id": "U1"}],
+        raw_merchants=[{"merchant_id": "M1"}],
+        raw_currencies=[{"currency_code": "USD", "to_usd_rate": "1"}],
+    )
+    earlier = line("beaten", created_at="2024-02-01 00:00:00", amount="7")
+    lines = [line("same"), earlier, line("new", user_id="U9"), line("new", user_id="U9")]
+    text = "\n".join([",".join(payment("")), *lines, line(""), "too,short"])
+    texts = [{"file_id": number, "csv_text": csv} for number, csv in enumerate([text, text, ""])]
+    models = Models.over(spark, data_dir).build([*STAR, "dim_date"])
+    for _ in range(2):
+        report = payment_files.load_files(models, frame_of(spark, texts, "payment_files"))
+        expected = [(0, 6, 2, 2, 2, 1, 17), (1, 6, 2, 0, 4, 0, 0), (2, 0, 0, 0, 0, 0, 0)]
+        assert sorted(report.collect()) == expected
+        for name in ("silver_payments", "fct_payments"):
+            assert by_key(models[name], "payment_id", "amount") == {"same": 10, "beaten": 7, "new": 10}
+    assert models["dim_date"].count() == 34
+    rejected = bronze.rejected_lines(models.warehouse).where("file_id = 0")
+    assert by_key(rejected, "line_no", "rejected_text") == {6: line(""), 7: "too,short"}
+
+
+def test_a_day_that_is_offered_again_stays_in_exactly_one_place(spark, warehouse):
+    def offer(rows: int, faults: int) -> tuple:
+        day = datetime.date(2024, 5, 1)
+        amounts = [None] * faults + ["1"] * (rows - faults)
+        delivery = [payment(f"P{n}", amount=a, delivered_on=day) for n, a in enumerate(amounts)]
+        offered = frame_of(spark, delivery, "raw_payment_batches")
+        verdicts = deliveries.admit_deliveries(warehouse, offered)
+        return verdicts.select("row_count", "accepted", "rows_loaded", "rows_held").first()
+
+    assert offer(20, faults=9) == (20, False, 0, 20)
+    assert offer(21, faults=5) == (21, False, 0, 21)
+    assert offer(22, faults=0) == (22, True, 22, 0)
+    assert offer(23, faults=9) == (22, True, 22, 0)
 
 
 def test_the_gate_admits_exactly_five_percent_and_nothing_twice(spark, warehouse):

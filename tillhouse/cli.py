@@ -12,16 +12,24 @@ from pyspark.sql import functions as F
 from tillhouse import jobs
 from tillhouse.analytics import reports
 from tillhouse.layers import bronze, rates
-from tillhouse.plans import deliveries, documentation, full_run, incremental, maintenance
-from tillhouse.plans.catalog import BRONZE_VIEWS, FULL_BUILD, MODELS
+from tillhouse.plans import (
+    daily_run,
+    deliveries,
+    documentation,
+    full_run,
+    incremental,
+    maintenance,
+    payment_files,
+)
+from tillhouse.plans.catalog import BRONZE_VIEWS, MODELS
 from tillhouse.plans.models import Models
 from tillhouse.quality import audits, suite
 from tillhouse.session import build_session
-from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.schemas import EXPORT_TABLES, SCHEMAS
 from tillhouse.sources.warehouse import MissingTableError, Warehouse
 from tillhouse.streaming import landing, raw_files
 
-# The console shows this many rows; the stored tables are always whole.
+# The console shows this many rows; stored tables and what --output writes are always whole.
 SHOWN_ROWS = 100
 
 
@@ -29,6 +37,16 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _present(rows: DataFrame, args: argparse.Namespace, name: str = "") -> None:
+    """Write the whole result to the new folder that ``--output`` names, or show its first rows."""
+    if args.output:
+        writer = rows.write.format(args.format).options(header=True, escape='"')
+        writer.save(path := f"{args.output}/{name}".rstrip("/"))
+        print("Written to", path)
+    else:
+        _show(rows)
+
+
 def _read(models: Models, table: str, path: str) -> DataFrame:
     return models.spark.read.schema(SCHEMAS[table]).parquet(path)
 
@@ -45,7 +63,12 @@ def _verdict(outcome: suite.Outcome) -> int:
 def _run(models: Models, args: argparse.Namespace) -> int:
     """load the CSV sources, build every layer and run the quality checks"""
     run = full_run.run_warehouse(
-        models.warehouse, args.source, args.skip_checks, args.run_id, models.rate_strategy
+        models.warehouse,
+        args.source,
+        args.skip_checks,
+        args.run_id,
+        models.rate_strategy,
+        args.single_line,
     )
     _show(run.models.inventory().orderBy("layer", "model_name"))
     return _verdict(run.checks) if run.checks else 0
@@ -53,18 +76,19 @@ def _run(models: Models, args: argparse.Namespace) -> int:
 
 def _load(models: Models, args: argparse.Namespace) -> None:
     """replace the raw tables with the CSV sources that are present"""
-    _show(bronze.load_report(models.spark, bronze.load_export(models.warehouse, args.source)))
+    loads = bronze.load_export(models.warehouse, args.source, args.single_line)
+    _show(bronze.load_report(models.spark, loads))
 
 
 def _land_files(models: Models, args: argparse.Namespace) -> None:
-    """land the CSV files of outside processors and show the lines that went to quarantine"""
+    """land the CSV files of outside processors and show the lines that cannot be merged"""
     bronze.land_payment_files(models.warehouse, _read(models, "payment_files", args.files))
-    _show(bronze.quarantined_lines(models.warehouse))
+    _show(bronze.rejected_lines(models.warehouse))
 
 
 def _build(models: Models, args: argparse.Namespace) -> None:
     """store the models, all or some, from the raw tables that are there"""
-    models.build(args.only or FULL_BUILD)
+    models.build(args.only)
 
 
 def _rebuild(models: Models, args: argparse.Namespace) -> None:
@@ -87,20 +111,20 @@ def _report(models: Models, args: argparse.Namespace) -> None:
     for name in args.only or reports.REPORTS:
         report, inputs = reports.REPORTS[name]
         print(name)
-        _show(report(*map(models.read, inputs)))
+        _present(report(*map(models.read, inputs)), args, name)
 
 
 def _show_model(models: Models, args: argparse.Namespace) -> None:
     """show the first rows of a model, a mart in its reading order"""
     rows = models[args.model]
     is_ordered = args.model in reports.READING_ORDER
-    _show(rows.orderBy(*reports.reading_order(args.model)) if is_ordered else rows)
+    _present(rows.orderBy(*reports.reading_order(args.model)) if is_ordered else rows, args)
 
 
 def _sql(models: Models, args: argparse.Namespace) -> None:
     """run a Spark SQL query; every stored table is a view of its plain name"""
     full_run.register_views(models.warehouse)
-    _show(models.spark.sql(args.query))
+    _present(models.spark.sql(args.query), args)
 
 
 def _docs(models: Models, _: argparse.Namespace) -> None:
@@ -122,9 +146,40 @@ def _merge(models: Models, args: argparse.Namespace) -> None:
     """check daily deliveries and merge the clean ones into the fact and its marts"""
     offered = _read(models, "raw_payment_batches", args.deliveries)
     _show(deliveries.admit_deliveries(models.warehouse, offered).orderBy("delivered_on"))
+    if args.rates:
+        snapshots = _read(models, "raw_rate_batches", args.rates)
+        deliveries.land_rate_deliveries(models.warehouse, snapshots)
     print("Merged:", ", ".join(incremental.catch_up(models)) or "nothing")
 
 
+def _merge_files(models: Models, args: argparse.Namespace) -> None:
+    """merge the CSV files of outside processors as a delivery, and account for their lines"""
+    report = payment_files.load_files(models, _read(models, "payment_files", args.files))
+    _present(report.orderBy("file_id"), args)
+    incremental.catch_up(models)
+
+
+def _daily(models: Models, args: argparse.Namespace) -> int:
+    """for each unfinished day, apply user changes and merge the delivery; then run the checks"""
+    payments = _read(models, "raw_payment_batches", args.deliveries)
+    edits = _read(models, "raw_user_changes", args.changes)
+    if args.day:
+        daily_run.run_day(models, args.day, payments, edits)
+        return _verdict(suite.run_checks(models))
+    return _verdict(daily_run.run_days(models, payments, edits))
+
+
+def _withdraw(models: Models, args: argparse.Namespace) -> None:
+    """take a merged delivery out again and restore the payments that it displaced"""
+    _present(maintenance.withdraw_delivery(models, args.day), args)
+    incremental.catch_up(models)
+
+
+def _switch_rates(models: Models, args: argparse.Namespace) -> None:
+    """convert the fact by another rate strategy, which all marts and analyses then follow"""
+    maintenance.switch_rate_strategy(models, args.strategy)
+
+
 def _update_users(models: Models, args: argparse.Namespace) -> None:
     """apply user changes to the dimension, its history and the payments of late users"""
     maintenance.apply_user_changes(models, _read(models, "raw_user_changes", args.changes))
@@ -160,7 +215,7 @@ def _live(models: Models, args: argparse.Namespace) -> None:
     _, read = jobs.FEED_JOBS[args.name]
     rows = read(models.warehouse)
     time = next(column for column, data_type in rows.dtypes if data_type == "timestamp_ntz")
-    _show(rows.orderBy(F.desc(time)))
+    _present(rows.orderBy(F.desc(time)), args)
 
 
 def _stream_files(models: Models, args: argparse.Namespace) -> None:
@@ -183,15 +238,26 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": datetime.date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
     any_model = {"choices": [*BRONZE_VIEWS, *MODELS], "metavar": "model"}
 
-    def command(name: str, job: Callable) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, exports: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+        if exports:
+            options.add_argument("--output", help="a new folder to write the whole result to")
+            options.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         options.set_defaults(job=job)
         return options
 
     run, load, build = command("run", _run), command("load", _load), command("build", _build)
     for options in (run, load):
         options.add_argument("--source", required=True, help="the folder with the CSV sources")
+        options.add_argument(
+            "--single-line",
+            nargs="+",
+            default=(),
+            choices=EXPORT_TABLES,
+            metavar="table",
+            help="raw tables without line breaks in their values, whose files can be split",
+        )
     for options in (run, build):
         options.add_argument("--rate-strategy", choices=rates.RATE_STRATEGIES)
     run.add_argument("--skip-checks", action="store_true")
@@ -206,17 +272,27 @@ def _parser() -> argparse.ArgumentParser:
     failures.add_argument("check", help="a check type such as not_null, or a rule's name")
     failures.add_argument("column", nargs="?")
 
-    command("report", _report).add_argument("--only", nargs="+", choices=reports.REPORTS)
-    command("show", _show_model).add_argument("model", **any_model)
-    command("sql", _sql).add_argument("query")
+    report = command("report", _report, exports=True)
+    report.add_argument("--only", nargs="+", choices=reports.REPORTS)
+    command("show", _show_model, exports=True).add_argument("model", **any_model)
+    command("sql", _sql, exports=True).add_argument("query")
     command("docs", _docs)
     command("analyze", _analyze).add_argument("name", choices=jobs.ANALYSES)
     predict = command("predict", _predict)
     predict.add_argument("name", choices=jobs.PREDICTIONS)
     predict.add_argument("--cutoff", **day)
 
-    command("merge", _merge).add_argument("deliveries", help="Parquet rows with delivered_on")
-    command("update-users", _update_users).add_argument("changes", help="Parquet user changes")
+    merge, daily = command("merge", _merge), command("daily", _daily)
+    for options in (merge, daily):
+        options.add_argument("deliveries", help="Parquet rows with delivered_on")
+    for options in (daily, command("update-users", _update_users)):
+        options.add_argument("changes", help="Parquet user changes")
+    merge.add_argument("--rates", help="Parquet rate snapshots with delivered_on")
+    daily.add_argument("--day", **day | {"required": False}, help="run only this day")
+    merge_files = command("merge-files", _merge_files, exports=True)
+    merge_files.add_argument("files", help="Parquet rows with csv_text")
+    command("withdraw", _withdraw, exports=True).add_argument("--day", **day)
+    command("switch-rates", _switch_rates).add_argument("strategy", choices=rates.RATE_STRATEGIES)
     command("restate", _restate).add_argument("month", help="YYYY-MM")
     command("refresh-rates", _refresh_rates)
 
@@ -226,7 +302,7 @@ def _parser() -> argparse.ArgumentParser:
     stream_files.add_argument("inbox", help="the folder in which Parquet files of payments arrive")
     for options in (stream, stream_files):
         options.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
-    command("live", _live).add_argument("name", choices=jobs.FEED_JOBS)
+    command("live", _live, exports=True).add_argument("name", choices=jobs.FEED_JOBS)
     command("reconcile", _reconcile).add_argument("--feed-start", **day)
     return parser
 

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics import cube, customers, estimates, exchange, merchants, orders, trends
 from tillhouse.layers import rates
 from tillhouse.learning import failure, forecast, segments
-from tillhouse.plans.changes import current_payments
+from tillhouse.plans.changes import all_raw_payments
 from tillhouse.plans.models import Models
 from tillhouse.quality import audits, rules
 from tillhouse.risk import anomalies, network
+from tillhouse.sources.schemas import USER_COLUMNS
 from tillhouse.streaming import bursts, dashboards, retries
 
 _RAW, _CLEANED, _PRICED = "bronze_payments", "silver_payments", "priced_payments"
-_USERS, _MERCHANTS = _PARTIES = ("silver_users", "silver_merchants")
+_USERS, _MERCHANTS = _PARTIES = ("dim_user", "silver_merchants")
 _CURRENCIES, _PERIODS = "dim_currency", "dim_currency_rate"
 
 
@@ -20,6 +21,12 @@ def _segments(payments: DataFrame, users: DataFrame) -> DataFrame:
     return segments.segment_users(customers.payment_profiles(payments, users))
 
 
+def _fx_impact(payments: DataFrame, currencies: DataFrame, periods: DataFrame) -> DataFrame:
+    """This compares the two strategies, so it starts from fixed rates whichever is in force."""
+    priced = rates.priced_payments(payments, currencies)
+    return exchange.impact_by_currency(priced, currencies, periods)
+
+
 # Each analysis, followed by the models that it reads.
 ANALYSES = {
     "monthly_kpi": (trends.monthly_kpi, _PRICED),
@@ -28,7 +35,7 @@ ANALYSES = {
     "star_gmv_cube": (cube.gmv_cube, _PRICED, *_PARTIES),
     "daily_country_gmv": (exchange.daily_country_gmv, _CLEANED, *_PARTIES, _CURRENCIES, _PERIODS),
     "fx_unmatched_payments": (exchange.unmatched_payments, _CLEANED, _PERIODS),
-    "fx_impact_by_currency": (exchange.impact_by_currency, _PRICED, _CURRENCIES, _PERIODS),
+    "fx_impact_by_currency": (_fx_impact, _CLEANED, _CURRENCIES, _PERIODS),
     "top_merchants_by_country": (merchants.top_by_country, _PRICED, _MERCHANTS),
     "merchant_gmv_concentration": (merchants.concentration, _PRICED, _MERCHANTS),
     "merchant_weekly_drop_alerts": (merchants.weekly_drops, _PRICED, _MERCHANTS),
@@ -52,7 +59,7 @@ ANALYSES = {
     "audit_sample": (audits.stratified_sample, _CLEANED),
     "check_country_currency": (rules.unusual_currencies, _CLEANED),
     "check_party_timeline": (rules.premature_payments, _CLEANED, *_PARTIES),
-    "check_rate_snapshots": (rules.doubtful_rates, _CLEANED, _PERIODS),
+    "check_rate_snapshots": (rules.doubtful_rates, _CLEANED, _PERIODS, "bronze_currency_rates"),
     "linked_accounts": (network.linked_accounts, _CLEANED),
     "chargeback_exposure": (network.chargeback_exposure, _CLEANED),
     "payment_anomaly_scores": (anomalies.anomaly_scores, _PRICED, *_PARTIES),
@@ -78,13 +85,13 @@ FEED_JOBS = {
 def run_analysis(models: Models, name: str, **options) -> DataFrame:
     """Compute an analysis or prediction and replace its table in the ``analytics`` namespace.
 
-    Cleaned payments include the deliveries that have been merged since the last full build.
+    It sees the merged deliveries and files, the users as changed, and the fact's rate strategy.
     """
 
     def read(model: str) -> DataFrame:
-        if model == _PRICED:
-            return rates.priced_payments(read(_CLEANED), models[_CURRENCIES])
-        return current_payments(models) if model == _CLEANED else models[model]
+        if model == _USERS:
+            return models[model].select(*USER_COLUMNS)
+        return all_raw_payments(models) if model == _RAW else models[model]
 
     compute, *inputs = (ANALYSES | PREDICTIONS)[name]
     return models.warehouse.replace(f"analytics.{name}", compute(*map(read, inputs), **options))

@@ -1,9 +1,11 @@
 """Gold: the star schema of one payment fact and its dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import cleaning, dates, money
+from tillhouse.functions import cleaning, dates
 from tillhouse.layers import rates
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import (
@@ -33,6 +35,8 @@ FACT_COLUMNS = (
     "paid_at",
 )
 MONTH = "created_month"
+# In a fact at daily rates: the last delivery that changed the rate of a stored payment.
+REPRICED = "repriced_on"
 
 
 def dim_user(users: DataFrame) -> DataFrame:
@@ -144,16 +148,13 @@ def fct_payments(
     currencies: DataFrame,
     rate_periods: DataFrame | None = None,
     rate_strategy: str = rates.FIXED_LATEST,
-    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """One fact row per cleaned payment, numbered in the order of ``payment_id``.
 
-    Ids are sampled ahead of the work. Unless ``payments`` is a stored table, give the raw payments
-    as ``sample_from``.
+    Numbering reads the ids ahead of the work, so ``payments`` should be a stored table.
     """
-    sample_from = payments if sample_from is None else sample_from
-    rows = with_dense_key(payments, "payment_key", "payment_id", sample_from=sample_from)
-    return fact_rows(rows, users, merchants, currencies, rate_periods, rate_strategy, sample_from)
+    rows = with_dense_key(payments, "payment_key", "payment_id")
+    return fact_rows(rows, users, merchants, currencies, rate_periods, rate_strategy, payments)
 
 
 def fact_rows(
@@ -164,30 +165,45 @@ def fact_rows(
     rate_periods: DataFrame | None = None,
     rate_strategy: str = rates.FIXED_LATEST,
     sample_from: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give payments that have a ``payment_key`` their dimension keys and USD amount.
 
     A reference without a match leaves a null key; no payment is dropped. The calendar covers
-    every payment, so ``date_key`` is computed rather than looked up. Under ``daily_rate`` the
-    amount is converted at the rate of the day paid, which is added with its ``rate_date``.
+    every payment, so ``date_key`` is computed rather than looked up. The columns in ``keep`` are
+    passed on.
     """
-    if rate_strategy not in rates.RATE_STRATEGIES:
-        raise ValueError(f"rate_strategy must be one of {rates.RATE_STRATEGIES}")
-    if rate_strategy == rates.DAILY_RATE and rate_periods is None:
-        raise ValueError(f"{rates.DAILY_RATE} needs rate_periods")
     sample_from = payments if sample_from is None else sample_from
 
     rows = payments.withColumn("date_key", dates.date_key(dates.day_of("created_at")))
     for dimension, name in ((users, "user"), (merchants, "merchant")):
         keys = dimension.select(f"{name}_id", f"{name}_key")
         rows = lookup(rows, keys, [f"{name}_id"], "payment_id", sample_from=sample_from)
-    rows = rates.priced_payments(rows, currencies, sample_from).select(*FACT_COLUMNS)
+    return converted(rows, currencies, rate_periods, rate_strategy, sample_from, keep)
+
+
+def converted(
+    facts: DataFrame,
+    currencies: DataFrame,
+    rate_periods: DataFrame | None,
+    rate_strategy: str,
+    sample_from: DataFrame | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Fact rows with their USD amount by a strategy, whatever amount they had before.
+
+    Under ``daily_rate`` the rate of the day paid is added with its ``rate_date``.
+    """
+    if rate_strategy not in rates.RATE_STRATEGIES:
+        raise ValueError(f"rate_strategy must be one of {rates.RATE_STRATEGIES}")
+    if rate_strategy == rates.DAILY_RATE and rate_periods is None:
+        raise ValueError(f"{rates.DAILY_RATE} needs rate_periods")
+    priced = rates.priced_payments(facts.drop("currency_key"), currencies, sample_from)
+    rows = priced.select(*FACT_COLUMNS, *keep)
     if rate_strategy == rates.FIXED_LATEST:
         return rows
-
-    paid_day = dates.day_of("paid_at")
-    rows = rates.with_rate_of_day(rows, rate_periods, paid_day, "payment_id", sample_from)
-    return rows.withColumn("amount_usd", money.to_usd(F.col("amount"), F.col("to_usd_rate")))
+    rows = rates.at_daily_rates(rows, rate_periods, sample_from)
+    return rows.withColumn(REPRICED, F.lit(None).cast("date"))
 
 
 def with_month(rows: DataFrame, time: str = "created_at") -> DataFrame:

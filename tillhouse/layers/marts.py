@@ -40,6 +40,21 @@ def daily_kpi(payments: DataFrame) -> DataFrame:
         metrics.gmv().alias("gmv_usd"),
         metrics.success_rate().alias("success_rate"),
     )
+    return _with_changes(days)
+
+
+def daily_kpi_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`daily_kpi` rolled up from the daily summary, without reading a payment."""
+    counts = ("total_payments", "success_payments", "failed_payments", "refund_payments")
+    days = summary.groupBy("date_day").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        money.total("gmv_usd").alias("gmv_usd"),
+        metrics.rate(F.sum("success_payments"), F.sum("total_payments")).alias("success_rate"),
+    )
+    return _with_changes(days)
+
+
+def _with_changes(days: DataFrame) -> DataFrame:
     # This window sees one row per day, however many payments there are.
     by_day = Window.orderBy(F.asc_nulls_last("date_day"))
     gmv = F.col("gmv_usd")
@@ -81,6 +96,17 @@ def gmv_by_country(payments: DataFrame) -> DataFrame:
     )
 
 
+def gmv_by_country_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`gmv_by_country` rolled up from the daily summary, without reading a payment."""
+    gmv, refunds = money.total("gmv_usd"), money.total("refund_amount_usd")
+    return summary.groupBy("country_code").agg(
+        F.sum("total_payments").alias("payments"),
+        gmv.alias("gmv_usd"),
+        refunds.alias("refund_amount_usd"),
+        money.difference(gmv, refunds).alias("net_gmv_usd"),
+    )
+
+
 def refund_rate_by_merchant_category(
     payments: DataFrame, merchants: DataFrame, key: str = "merchant_key"
 ) -> DataFrame:

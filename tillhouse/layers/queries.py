@@ -4,10 +4,12 @@ Only what the model needs is computed: a mart is aggregated from the priced paym
 numbering the fact first.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers import bronze, gold, marts, rates
-from tillhouse.plans.catalog import DIMENSIONS, MODELS
+from tillhouse.layers import bronze, marts, rates
+from tillhouse.plans.catalog import STAR
 from tillhouse.plans.models import Models
 
 
@@ -76,18 +78,13 @@ def dim_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_star(
     spark: SparkSession, data_dir: str, rate_strategy: str = rates.FIXED_LATEST
 ) -> Models:
-    """A new warehouse with the fact and its keyed dimensions; silver passes through unstored."""
-    models = Models.over(spark, data_dir, rate_strategy=rate_strategy).build(DIMENSIONS)
-    fact = models.derive("fct_payments", sample_from=models["bronze_payments"])
-    models.store("fct_payments", fact)
-    return models
+    """A new warehouse with the cleaned payments, the fact and its keyed dimensions."""
+    return Models.over(spark, data_dir, rate_strategy=rate_strategy).build(STAR)
 
 
 def stored_star_with_calendar(spark: SparkSession, data_dir: str) -> Models:
-    """:func:`stored_star` with ``dim_date``, which the fact spans just as silver does."""
-    models = stored_star(spark, data_dir)
-    models.store("dim_date", gold.dim_date(models.read("fct_payments")))
-    return models
+    """:func:`stored_star` with ``dim_date``."""
+    return Models.over(spark, data_dir).build([*STAR, "dim_date"])
 
 
 def fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,29 +97,29 @@ def fct_payments_daily_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_star(spark, data_dir, rates.DAILY_RATE).read("fct_payments")
 
 
-def _priced_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _priced_mart(spark: SparkSession, data_dir: str, mart: Callable[..., DataFrame]) -> DataFrame:
     models = Models.over(spark, data_dir)
-    return models.store(name, MODELS[name].build(models["priced_payments"]))
+    return models.store(mart.__name__, mart(models["priced_payments"]))
 
 
 def daily_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and money per day, country and currency."""
-    return _priced_mart(spark, data_dir, "daily_payment_summary")
+    return _priced_mart(spark, data_dir, marts.daily_payment_summary)
 
 
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures with their moving average and changes."""
-    return _priced_mart(spark, data_dir, "daily_kpi")
+    return _priced_mart(spark, data_dir, marts.daily_kpi)
 
 
 def payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and USD amount per status."""
-    return _priced_mart(spark, data_dir, "payment_funnel")
+    return _priced_mart(spark, data_dir, marts.payment_funnel)
 
 
 def gmv_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV, refunds and net GMV per country."""
-    return _priced_mart(spark, data_dir, "gmv_by_country")
+    return _priced_mart(spark, data_dir, marts.gmv_by_country)
 
 
 def channel_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,19 @@ def priced_payments(
     rated = lookup(payments, rates, ["currency"], "payment_id", sample_from=sample_from)
     amount_usd = money.to_usd(F.col("amount"), F.col("fixed_rate"))
     return rated.withColumn("amount_usd", amount_usd).drop("fixed_rate")
+
+
+def at_daily_rates(
+    payments: DataFrame, periods: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Set ``amount_usd`` by the rate of the day paid, which is added with its ``rate_date``."""
+    rated = with_rate_of_day(payments, periods, dates.day_of("paid_at"), "payment_id", sample_from)
+    return rated.withColumn("amount_usd", money.to_usd(F.col("amount"), F.col("to_usd_rate")))
+
+
+def daily_priced_payments(
+    payments: DataFrame, dim_currency: DataFrame, periods: DataFrame
+) -> DataFrame:
+    """:func:`priced_payments` with ``amount_usd`` at the rate of the day paid."""
+    priced = priced_payments(payments, dim_currency)
+    return at_daily_rates(priced, periods, payments).select(priced.columns)

@@ -23,7 +23,7 @@ Catalog = Mapping[str, Model]
 
 
 def _by_name(*models: Model) -> dict[str, Model]:
-    return {model.build.__name__: model for model in models}
+    return {model.build.__name__.removesuffix("_from_summary"): model for model in models}
 
 
 # Bronze models are views that show a raw table unchanged.
@@ -32,6 +32,7 @@ BRONZE_VIEWS = {table.replace("raw_", "bronze_"): table for table in EXPORT_TABL
 # The dimensions whose keys the fact looks up.
 DIMENSIONS = ("dim_user", "dim_merchant", "dim_currency")
 _FACT = ("fct_payments",)
+_SUMMARY = ("daily_payment_summary",)
 
 # Every model comes after its inputs.
 MODELS = _by_name(
@@ -49,11 +50,11 @@ MODELS = _by_name(
     Model("gold", rates.priced_payments, ("silver_payments", "dim_currency")),
     Model("gold", gold.fct_payments, ("silver_payments", *DIMENSIONS), dated_by="created_at"),
     Model("marts", marts.daily_payment_summary, _FACT, dated_by="date_day"),
-    Model("marts", marts.daily_kpi, _FACT),
+    Model("marts", marts.daily_kpi_from_summary, _SUMMARY),
     Model("marts", marts.payment_funnel, _FACT),
     Model("marts", marts.channel_failure_rate, _FACT),
     Model("marts", marts.refund_rate_by_merchant_category, (*_FACT, "dim_merchant")),
-    Model("marts", marts.gmv_by_country, _FACT),
+    Model("marts", marts.gmv_by_country_from_summary, _SUMMARY),
     Model("marts", marts.vip_gmv_summary, (*_FACT, "dim_user")),
     Model(
         "marts",
@@ -66,15 +67,24 @@ MODELS = _by_name(
 # A full build derives these where they are needed instead of storing them.
 ON_DEMAND = ("dim_currency_rate", "dim_user_history", "priced_payments")
 FULL_BUILD = tuple(name for name in MODELS if name not in ON_DEMAND)
+MARTS = tuple(name for name in MODELS if MODELS[name].layer == "marts")
 STAR = ("silver_payments", *DIMENSIONS, "fct_payments")
 
 
 def for_strategy(rate_strategy: str) -> Catalog:
-    """The models with the fact converted to USD by this strategy."""
-    fact = MODELS["fct_payments"]
-    periods = ("dim_currency_rate",) if rate_strategy == rates.DAILY_RATE else ()
-    build = partial(fact.build, rate_strategy=rate_strategy)
-    return MODELS | {"fct_payments": fact._replace(build=build, inputs=fact.inputs + periods)}
+    """The models with the fact and the priced payments converted to USD by this strategy."""
+    if rate_strategy not in rates.RATE_STRATEGIES:
+        raise ValueError(f"rate_strategy must be one of {rates.RATE_STRATEGIES}")
+    if rate_strategy == rates.FIXED_LATEST:
+        return MODELS
+    builds = {
+        "priced_payments": rates.daily_priced_payments,
+        "fct_payments": partial(gold.fct_payments, rate_strategy=rate_strategy),
+    }
+    return MODELS | {
+        name: MODELS[name]._replace(build=build, inputs=(*MODELS[name].inputs, "dim_currency_rate"))
+        for name, build in builds.items()
+    }
 
 
 def table_of(name: str) -> str:
@@ -98,10 +108,8 @@ def dependents(name: str, catalog: Catalog = MODELS) -> list[str]:
 
 
 def stages(names: Iterable[str], catalog: Catalog = MODELS) -> list[list[str]]:
-    """Put models in build order and group the neighbours that do not need each other."""
-    grouped: list[list[str]] = []
+    """Group models so that each comes in the first stage after all that it needs."""
+    depths: dict[str, int] = {}
     for name in sorted(set(names), key=list(catalog).index):
-        if not grouped or upstream(name, catalog).intersection(grouped[-1]):
-            grouped.append([])
-        grouped[-1].append(name)
-    return grouped
+        depths[name] = 1 + max(depths.get(other, 0) for other in upstream(name, catalog))
+    return [[name for name in depths if depths[name] == n] for n in sorted(set(depths.values()))]

@@ -1,27 +1,36 @@
-"""What newly delivered rows change about the known payments, and how to apply that to a table."""
+"""What new raw rows change about the known payments, and how to apply that to a table.
 
-from collections.abc import Sequence
+The change log has one step per daily delivery, landing of dropped files or withdrawal. It tells
+what has changed since ``silver_payments`` was built, and starts over when that is rebuilt.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, metrics, money
 from tillhouse.functions.cleaning import SUCCESS
-from tillhouse.layers import gold, rates, silver
+from tillhouse.layers import bronze, gold, rates, silver
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.operators.sizes import is_small
+from tillhouse.plans import deliveries
 from tillhouse.plans.catalog import table_of
-from tillhouse.plans.deliveries import DELIVERIES, landed_deliveries
-from tillhouse.plans.models import Models
+from tillhouse.plans.deliveries import DELIVERIES, WITHDRAWAL
+from tillhouse.plans.models import MERGED, Models
+from tillhouse.plans.versions import PaymentVersions
 from tillhouse.sources.schemas import PAYMENT_COLUMNS
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
-# A new payment, the new image of a known one, and the old image that this one displaces.
+# A new payment, the new image of a known one, and an old image that is displaced or withdrawn.
 INSERTED, UPDATED, RETIRED = "inserted", "updated", "retired"
 
 CHANGE_LOG = "silver.payment_changes"
-_BASE = table_of("silver_payments")
+VERSIONS = "silver.payment_versions"
+SILVER = table_of("silver_payments")
+EXPORT = "export"
 
 
 def is_change(kind: str) -> Column:
@@ -29,15 +38,16 @@ def is_change(kind: str) -> Column:
     return F.col("change") == kind
 
 
-def payment_changes(known: DataFrame, delivered: DataFrame) -> DataFrame:
+def payment_changes(rivals: DataFrame, delivered: DataFrame) -> DataFrame:
     """The raw rows that start or cease to count, with the ``step`` at which they do.
 
     ``delivered`` numbers its deliveries in the order of their ``step``, from 1. A row takes
     effect only if it beats all rows of its payment from earlier steps by the silver rule, so
-    rows that are merely sent again change nothing. One pass over ``known`` serves all steps.
+    rows that are merely sent again change nothing. ``rivals`` are the rows known beforehand of
+    the delivered payments, and of no others.
     """
-    rivals = _rivals(known, delivered.select("payment_id").distinct()).withColumn("step", F.lit(0))
-    rows = rivals.select(*PAYMENT_COLUMNS, "step").union(delivered.select(*PAYMENT_COLUMNS, "step"))
+    known = rivals.select(*PAYMENT_COLUMNS, F.lit(0).alias("step"))
+    rows = known.union(delivered.select(*PAYMENT_COLUMNS, "step"))
     timed = silver.with_created_time(rows)
     best = first_per_key(timed, ["payment_id", "step"], silver.precedence())
 
@@ -57,69 +67,128 @@ def payment_changes(known: DataFrame, delivered: DataFrame) -> DataFrame:
     return effective.select(*PAYMENT_COLUMNS, "created_time", events).where(step > 0)
 
 
+def withdrawal_changes(versions: DataFrame, source: str) -> DataFrame:
+    """Retire the rows of a source that count now, and bring back each payment's next best row."""
+    is_withdrawn = F.col("is_withdrawn")
+    sided = versions.withColumn("is_withdrawn", F.col("source") == source)
+    best = first_per_key(sided, ["payment_id", "is_withdrawn"], silver.precedence())
+    # By now a payment has at most two rows.
+    ranked = Window.partitionBy("payment_id").orderBy(*silver.precedence(), is_withdrawn)
+    change = F.when(is_withdrawn, RETIRED).otherwise(UPDATED).alias("change")
+    return (
+        best.withColumn("loses_its_row", F.first(is_withdrawn).over(ranked))
+        .where("loses_its_row")
+        .select(*PAYMENT_COLUMNS, "created_time", change)
+    )
+
+
 def apply_changes(
-    warehouse: Warehouse, table: str, changes: DataFrame, months: Sequence[str]
+    warehouse: Warehouse, table: str, step: str, compute: Callable[[], DataFrame]
 ) -> None:
-    """Upsert one stored change set into a table of payments that is partitioned by month.
+    """Upsert one change set into a table of payments that is partitioned by month.
 
-    Only ``months``, those of the set's rows, are rewritten. Applying it again changes nothing.
+    Only a month that loses a row is rewritten; the others get their new rows appended. A step that
+    is repeated after a crash rewrites all its months, since it may have appended to them already.
+    """
+    is_repeat = warehouse.has_staged(table, step)
+    changes = warehouse.stage(table, step, compute)
+    displaces = F.lit(is_repeat) | is_change(RETIRED)
+    # The calendar bounds the number of months.
+    months = dict(changes.groupBy(gold.MONTH).agg(F.bool_or(displaces)).collect())
+    rewritten = [month for month, is_rewritten in months.items() if is_rewritten]
+    added = changes.where(~is_change(RETIRED)).select(warehouse.schema(table).names)
+    in_rewritten = F.col(gold.MONTH).isin(rewritten)
+    if rewritten:
+        ids = broadcast_if_small(materialize(changes.where(displaces).select("payment_id")))
+        kept = warehouse.read_partitions(table, rewritten).join(ids, "payment_id", "left_anti")
+        warehouse.replace_partitions(table, kept.unionByName(added.where(in_rewritten)), rewritten)
+    if len(rewritten) < len(months):
+        warehouse.append(table, added.where(~in_rewritten))
+
+
+def store_silver_for_merging(models: Models) -> Models:
+    """Store ``silver_payments`` and the versions that deliveries meet, from one deduplication.
+
+    Otherwise the first merge after a build deduplicates the export once more to get them.
     """
-    ids = broadcast_if_small(changes.select("payment_id"))
-    kept = warehouse.read_partitions(table, months).join(ids, "payment_id", "left_anti")
-    added = changes.where(~is_change(RETIRED)).select(*kept.columns)
-    warehouse.replace_partitions(table, kept.union(added), months)
+    versions = _versions_of_export(models)
+    models.store("silver_payments", silver.standardize_payments(versions.read()))
+    models.warehouse.tag(VERSIONS, _base_version(models.warehouse))
+    return models
+
+
+def known_versions(models: Models) -> PaymentVersions:
+    """The versions of the export and of all logged sources."""
+    warehouse = models.warehouse
+    if _base_version(warehouse) not in warehouse.tags(VERSIONS):
+        _versions_of_export(models)
+        warehouse.tag(VERSIONS, _base_version(warehouse))
+    return PaymentVersions(warehouse, VERSIONS)
 
 
 def log_changes(models: Models) -> list[str]:
-    """Add the deliveries that are new in bronze to the change log, oldest first.
+    """Log the withdrawals and sources that are new in bronze, and apply them to stored silver.
 
-    Returns the day of every logged delivery; the first is step 1 of the log. The log tells what
-    has changed since ``silver_payments`` was built, and starts over when that is rebuilt.
+    Returns the name of every step of the log, from step 1 on. A delivery is named by its day.
     """
     warehouse = models.warehouse
-    logged = _logged_deliveries(warehouse)
-    waiting = [day for day in landed_deliveries(warehouse) if day not in logged]
-    if logged and not waiting:
-        return logged
-
-    earlier = warehouse.read_partitions(DELIVERIES, logged).select(*PAYMENT_COLUMNS)
-    position = F.array_position(F.lit(waiting).cast("array<date>"), F.col("delivered_on"))
-    delivered = warehouse.read_partitions(DELIVERIES, waiting).withColumn(
-        "step", (position + len(logged)).cast("int")
-    )
-    changes = payment_changes(models["bronze_payments"].unionByName(earlier), delivered)
-    cleaned = silver.standardize_payments(changes, "change", "step")
+    if not warehouse.has(CHANGE_LOG):
+        extra = {"change": F.lit(INSERTED), "step": F.lit(0)}
+        example = silver.with_created_time(models["bronze_payments"]).withColumns(extra)
+        warehouse.create(CHANGE_LOG, _cleaned(example).schema, "step")
+    logged = logged_steps(warehouse)
+    withdrawn = deliveries.withdrawn_deliveries(warehouse)
+    waiting = [source for source in _sources(warehouse) if source not in logged]
+
+    for day in withdrawn:
+        logged = logged_steps(warehouse)
+        gone = [other for other in withdrawn if other not in logged or WITHDRAWAL + other in logged]
+        if day not in gone:
+            versions = known_versions(models).of_payments(_rows_of(warehouse, day), waiting + gone)
+            undone = withdrawal_changes(versions, day).withColumn("step", F.lit(len(logged) + 1))
+            _extend_log(warehouse, [WITHDRAWAL + day], undone)
+
+    if waiting:
+        versions, numbered = known_versions(models), []
+        for step, source in enumerate(waiting, len(logged_steps(warehouse)) + 1):
+            versions.add(source, rows := _rows_of(warehouse, source))
+            numbered.append(rows.withColumn("step", F.lit(step)))
+        delivered = reduce(DataFrame.union, numbered)
+        rivals = versions.of_payments(delivered, waiting + withdrawn)
+        _extend_log(warehouse, waiting, payment_changes(rivals, delivered))
+
+    if warehouse.has(SILVER):
+        _update_silver(warehouse)
+    return logged_steps(warehouse)
+
+
+def logged_steps(warehouse: Warehouse) -> list[str]:
+    """The names of the steps of the log, in order."""
+    version = _base_version(warehouse)
+    return [tag.partition("_")[2] for tag in warehouse.tags(CHANGE_LOG) if tag.startswith(version)]
 
-    steps = dict(enumerate(waiting, len(logged) + 1))
-    warehouse.create(CHANGE_LOG, cleaned.schema, "step")
-    warehouse.replace_partitions(CHANGE_LOG, cleaned, map(str, steps))
-    for step, day in steps.items():
-        warehouse.tag(CHANGE_LOG, f"{_base_version(warehouse)}-{step:06}_{day}")
-    return logged + waiting
 
+def outstanding_steps(warehouse: Warehouse, table: str) -> dict[int, str]:
+    """The numbers and names of the logged steps that a table has not taken in."""
+    tags, steps = warehouse.tags(table), enumerate(logged_steps(warehouse), 1)
+    return {step: name for step, name in steps if MERGED + name not in tags}
 
-def read_changes(warehouse: Warehouse, first_step: int, last_step: int) -> DataFrame:
-    """The logged changes of a range of steps, both ends included."""
-    return warehouse.read_partitions(CHANGE_LOG, map(str, range(first_step, last_step + 1)))
 
+def read_changes(warehouse: Warehouse, steps: Sequence[int]) -> DataFrame:
+    """The logged changes of some steps, each with the month that it enters or leaves."""
+    return gold.with_month(warehouse.read_partitions(CHANGE_LOG, map(str, steps)))
 
-def current_payments(
-    models: Models, step: int | None = None, months: Sequence[str] | None = None
-) -> DataFrame:
-    """``silver_payments`` after a step of the log, by default the last, in all or some months."""
-    warehouse = models.warehouse
-    step = len(_logged_deliveries(warehouse)) if step is None else step
-    if months is not None and warehouse.has(_BASE):
-        exported = warehouse.read_partitions(_BASE, months).drop(gold.MONTH)
-    else:
-        exported = _in_months(models["silver_payments"], months)
-    if not step:
-        return exported
 
-    images = read_changes(warehouse, 1, step).where(~is_change(RETIRED))
-    latest = _in_months(first_per_key(images, ["payment_id"], [F.desc("step")]), months)
-    replaced = broadcast_if_small(images.where(is_change(UPDATED)).select("payment_id"))
-    return exported.join(replaced, "payment_id", "left_anti").union(latest.select(exported.columns))
+def all_raw_payments(models: Models) -> DataFrame:
+    """The raw rows behind ``silver_payments``: the export and every merged source that counts."""
+    warehouse, rows = models.warehouse, models["bronze_payments"]
+    steps = logged_steps(warehouse)
+    merged = [name for name in steps if WITHDRAWAL + name not in steps]
+    if warehouse.has(DELIVERIES):
+        rows = rows.union(warehouse.read_partitions(DELIVERIES, merged).select(*PAYMENT_COLUMNS))
+    if warehouse.has(bronze.FILE_LINES):
+        rows = rows.union(_file_rows(warehouse, merged))
+    return rows
 
 
 def change_report(models: Models) -> DataFrame:
@@ -127,10 +196,11 @@ def change_report(models: Models) -> DataFrame:
 
     ``earliest_day`` is how far back its changes reach, and so which reports are out of date.
     """
-    warehouse, days = models.warehouse, log_changes(models)
+    warehouse, names = models.warehouse, log_changes(models)
     delivered = warehouse.read(DELIVERIES).groupBy("delivered_on")
-    logged = rates.priced_payments(read_changes(warehouse, 1, len(days)), models["dim_currency"])
-    delivered_on = F.get(F.lit(days).cast("array<date>"), F.col("step") - 1)
+    steps = read_changes(warehouse, range(1, len(names) + 1))
+    logged = rates.priced_payments(steps, models["dim_currency"])
+    delivered_on = F.get(F.lit(names).cast("array<string>"), F.col("step") - 1).try_cast("date")
     sign = F.when(is_change(RETIRED), -1).otherwise(1)
     effects = logged.groupBy(delivered_on.alias("delivered_on")).agg(
         F.count_if(is_change(INSERTED)).alias("new_payments"),
@@ -147,25 +217,57 @@ def change_report(models: Models) -> DataFrame:
     )
 
 
-def _rivals(known: DataFrame, ids: DataFrame) -> DataFrame:
-    """The known raw rows with these ids, or at least the one that counts for each."""
-    if is_small(ids):
-        return known.join(F.broadcast(ids), "payment_id", "left_semi")
-    # Repeats are dropped on their way into the shuffle, so no id is hot in the join.
-    winners = first_per_key(silver.with_created_time(known), ["payment_id"], silver.precedence())
-    return winners.join(ids, "payment_id")
+def _versions_of_export(models: Models) -> PaymentVersions:
+    versions = PaymentVersions(models.warehouse, VERSIONS)
+    versions.start_over()
+    versions.add(EXPORT, models["bronze_payments"])
+    return versions
 
 
-def _in_months(payments: DataFrame, months: Sequence[str] | None) -> DataFrame:
-    if months is None:
-        return payments
-    return payments.where(dates.month_partition(dates.day_of("created_at")).isin(list(months)))
+def _sources(warehouse: Warehouse) -> list[str]:
+    return deliveries.landed_deliveries(warehouse) + bronze.landings(warehouse)
 
 
-def _base_version(warehouse: Warehouse) -> str:
-    return warehouse.version(_BASE) if warehouse.has(_BASE) else "derived"
+def _rows_of(warehouse: Warehouse, source: str) -> DataFrame:
+    if source in bronze.landings(warehouse):
+        return _file_rows(warehouse, [source])
+    return warehouse.read_partitions(DELIVERIES, [source]).select(*PAYMENT_COLUMNS)
 
 
-def _logged_deliveries(warehouse: Warehouse) -> list[str]:
-    version = _base_version(warehouse)
-    return [tag.partition("_")[2] for tag in warehouse.tags(CHANGE_LOG) if tag.startswith(version)]
+def _file_rows(warehouse: Warehouse, landings: list[str]) -> DataFrame:
+    lines = bronze.accepted_lines(warehouse).where(F.col("landing").isin(landings))
+    return lines.where(F.isnotnull("payment_id")).select(*PAYMENT_COLUMNS)
+
+
+def _extend_log(warehouse: Warehouse, names: Sequence[str], changes: DataFrame) -> None:
+    steps = dict(enumerate(names, len(logged_steps(warehouse)) + 1))
+    warehouse.replace_partitions(CHANGE_LOG, _cleaned(changes), map(str, steps))
+    for step, name in steps.items():
+        warehouse.tag(CHANGE_LOG, f"{_base_version(warehouse)}-{step:06}_{name}")
+
+
+def _cleaned(changes: DataFrame) -> DataFrame:
+    return silver.standardize_payments(changes, "change", "step")
+
+
+def _update_silver(warehouse: Warehouse) -> None:
+    """Silver has no keys to give out in order, so it takes all outstanding steps at once."""
+
+    def net_changes() -> DataFrame:
+        changes = read_changes(warehouse, list(steps))
+        last = first_per_key(changes, ["payment_id"], [F.desc("step"), is_change(RETIRED)])
+        # After a crash, any image of these steps may be stored already.
+        stale = changes if has_crashed else changes.where(is_change(RETIRED))
+        return last.where(~is_change(RETIRED)).union(stale.withColumn("change", F.lit(RETIRED)))
+
+    if steps := outstanding_steps(warehouse, SILVER):
+        has_crashed = f"begun-{min(steps)}" in warehouse.tags(SILVER)
+        for step in steps:
+            warehouse.tag(SILVER, f"begun-{step}")
+        apply_changes(warehouse, SILVER, f"steps-{min(steps)}-{max(steps)}", net_changes)
+        for name in steps.values():
+            warehouse.tag(SILVER, MERGED + name)
+
+
+def _base_version(warehouse: Warehouse) -> str:
+    return warehouse.version(SILVER) if warehouse.has(SILVER) else "derived"

@@ -1,8 +1,8 @@
-"""Daily deliveries of raw payments: admit them to bronze, or hold them back if too dirty."""
+"""Daily deliveries of raw payments and rates: admit them to bronze, hold them back or withdraw them."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.layers.marts import dirty_rows_pct
@@ -11,17 +11,38 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, partition_values
 
 DELIVERIES = "bronze.raw_payment_deliveries"
+RATE_DELIVERIES = "bronze.raw_rate_deliveries"
 HELD = "quarantine.held_payment_deliveries"
 
+WITHDRAWAL = "withdrawal-"
+
 
 def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Add deliveries to bronze unchecked, one partition per ``delivered_on``."""
     _add(warehouse, DELIVERIES, deliveries, partition_values(deliveries, "delivered_on"))
 
 
+def land_rate_deliveries(warehouse: Warehouse, snapshots: DataFrame) -> None:
+    """Add deliveries of rate snapshots to bronze, one partition per ``delivered_on``."""
+    _add(warehouse, RATE_DELIVERIES, snapshots, partition_values(snapshots, "delivered_on"))
+
+
 def landed_deliveries(warehouse: Warehouse) -> list[str]:
-    """The days of the deliveries that are wholly in bronze, oldest first."""
-    return warehouse.tags(DELIVERIES)
+    """The days of the deliveries that are wholly in bronze and not withdrawn, oldest first."""
+    tags = warehouse.tags(DELIVERIES)
+    return [tag for tag in tags if not tag.startswith(WITHDRAWAL) and WITHDRAWAL + tag not in tags]
+
+
+def withdrawn_deliveries(warehouse: Warehouse) -> list[str]:
+    """The days of the deliveries that no longer count."""
+    tags = warehouse.tags(DELIVERIES)
+    return [tag for tag in tags if WITHDRAWAL + tag in tags]
+
+
+def mark_withdrawn(warehouse: Warehouse, day: str) -> None:
+    """Record that a landed delivery no longer counts. Its rows stay in bronze."""
+    if day in warehouse.tags(DELIVERIES):
+        warehouse.tag(DELIVERIES, WITHDRAWAL + day)
 
 
 def admit_deliveries(
@@ -29,28 +50,42 @@ def admit_deliveries(
 ) -> DataFrame:
     """Land each delivery whole in bronze or in quarantine, by its share of dirty rows.
 
-    Returns each delivery's verdict with its rows as counted in both places. A held delivery does
-    not block later ones, and offering a delivery again adds nothing.
+    Returns each delivery's verdict with its rows as counted in both places; a day is never in both.
+    A held delivery does not block later ones, and a new offer for its day takes its place. A day
+    that is in bronze stays as it is, whatever is offered for it, and is reported as it is stored.
     """
+    for table in (DELIVERIES, HELD):
+        warehouse.create(table, deliveries.schema, "delivered_on")
+    offered = partition_values(deliveries, "delivered_on")
+    loaded = set(offered) & set(warehouse.tags(DELIVERIES))
     verdicts = materialize(
-        deliveries.groupBy("delivered_on")
+        deliveries.where(~_is_of(loaded))
+        .unionByName(warehouse.read_partitions(DELIVERIES, loaded))
+        .groupBy("delivered_on")
         .agg(F.count(F.lit(1)).alias("row_count"), dirty_rows_pct().alias("dirty_rows_pct"))
-        .withColumn("accepted", F.col("dirty_rows_pct") <= max_dirty_pct)
+        .withColumn("accepted", _is_of(loaded) | (F.col("dirty_rows_pct") <= max_dirty_pct))
     )
+    accepted = partition_values(verdicts.where("accepted"), "delivered_on")
+    if in_quarantine := set(offered) - (set(accepted) - set(warehouse.partitions(HELD))):
+        warehouse.replace_partitions(HELD, deliveries.where(~_is_of(accepted)), in_quarantine)
+    _add(warehouse, DELIVERIES, deliveries, accepted)
+
     report = verdicts
-    for table, accepted, counter in ((DELIVERIES, True, "rows_loaded"), (HELD, False, "rows_held")):
-        days = partition_values(verdicts.where(F.col("accepted") == accepted), "delivered_on")
-        _add(warehouse, table, deliveries, days)
-        stored = warehouse.read(table).groupBy("delivered_on").agg(F.count(F.lit(1)).alias(counter))
-        report = report.join(stored, "delivered_on", "left").fillna(0, [counter])
+    for table, counter in ((DELIVERIES, "rows_loaded"), (HELD, "rows_held")):
+        stored = warehouse.read_partitions(table, offered).groupBy("delivered_on")
+        counted = stored.agg(F.count(F.lit(1)).alias(counter))
+        report = report.join(counted, "delivered_on", "left").fillna(0, [counter])
     return report
 
 
+def _is_of(days: Iterable[str]) -> Column:
+    return F.col("delivered_on").isin([F.to_date(F.lit(day)) for day in days])
+
+
 def _add(warehouse: Warehouse, table: str, deliveries: DataFrame, days: Iterable[str]) -> None:
     warehouse.create(table, deliveries.schema, "delivered_on")
     new_days = sorted(set(days) - set(warehouse.tags(table)))
     if new_days:
-        rows = deliveries.where(F.col("delivered_on").isin([F.to_date(F.lit(d)) for d in new_days]))
-        warehouse.replace_partitions(table, rows, new_days)
+        warehouse.replace_partitions(table, deliveries.where(_is_of(new_days)), new_days)
     for day in new_days:
         warehouse.tag(table, day)

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Collection
 from typing import NamedTuple
 
 from tillhouse.layers import bronze
@@ -33,6 +34,7 @@ def run_warehouse(
     skip_checks: bool = False,
     run_id: str | None = None,
     rate_strategy: str | None = None,
+    single_line: Collection[str] = (),
 ) -> Run:
     """Load the sources, build every layer and run the quality checks.
 
@@ -41,7 +43,7 @@ def run_warehouse(
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     log.info("run %s into %s", run_id, warehouse.root)
-    loads = _load_once(warehouse, source_dir, run_tag(run_id))
+    loads = _load_once(warehouse, source_dir, single_line, run_tag(run_id))
     models = Models(warehouse, rate_strategy=rate_strategy).build(run_id=run_id)
     register_views(warehouse)
     run = Run(run_id, loads, models, None if skip_checks else suite.run_checks(models))
@@ -60,11 +62,13 @@ def register_views(warehouse: Warehouse) -> None:
             rows.createOrReplaceTempView(views[name])
 
 
-def _load_once(warehouse: Warehouse, source_dir: str, tag: str) -> list[bronze.Load]:
+def _load_once(
+    warehouse: Warehouse, source_dir: str, single_line: Collection[str], tag: str
+) -> list[bronze.Load]:
     tables = [f"bronze.{name}" for name in EXPORT_TABLES]
     if all(tag in warehouse.tags(table) for table in tables):
         return []
-    loads = bronze.load_export(warehouse, source_dir)
+    loads = bronze.load_export(warehouse, source_dir, single_line)
     missing = [table for table in tables if not warehouse.has(table)]
     if missing:
         raise FileNotFoundError(f"{source_dir} has no source for {', '.join(missing)}")

@@ -1,134 +1,210 @@
 """Bring the fact and the marts up to date, delivery by delivery, without a rebuild.
 
-Each table is tagged with the deliveries that it has taken in, so a job that is started again
-goes on with the next one.
+Each table is tagged with the steps of the change log and the rate deliveries that it has taken in,
+so a job that is started again goes on with the next one.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.layers import gold, marts, rates
+from tillhouse.layers import gold, marts, rates, silver
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.running import with_dense_key
 from tillhouse.plans import catalog, changes
 from tillhouse.plans.catalog import table_of
 from tillhouse.plans.changes import INSERTED, RETIRED, UPDATED, is_change
-from tillhouse.plans.deliveries import landed_deliveries
-from tillhouse.plans.models import Models
+from tillhouse.plans.deliveries import RATE_DELIVERIES
+from tillhouse.plans.models import MERGED, Models
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import partition_values
+from tillhouse.sources.warehouse import Warehouse, partition_values
 
 log = logging.getLogger(__name__)
 
 FACT = table_of("fct_payments")
 SUMMARY = table_of("daily_payment_summary")
+PERIODS = table_of("dim_currency_rate")
 
+_RATES = f"{MERGED}rates-"
+_LAST_KEY = "last-key-"
 
-def catch_up(models: Models) -> list[str]:
-    """Bring the fact and every mart built from it up to date; return the days newly merged.
 
-    The fact and the daily summary are changed in place. The other marts cover all days at once
-    and are aggregated anew.
-    """
-    landed = landed_deliveries(models.warehouse)
-    if not landed:
-        return []
+def catch_up(models: Models) -> list[str]:
+    """Bring silver, the fact and all marts up to date; return the names of the new steps."""
     merged = merge_into_fact(models)
     refresh_summary(models)
-    others = set(catalog.dependents("fct_payments")) - {"daily_payment_summary"}
-    models.build(others, run_id=f"after-{len(landed)}-deliveries")
+    if taken := sum(tag.startswith(MERGED) for tag in models.warehouse.tags(FACT)):
+        refresh_marts(models, run_id=f"after-{taken}-merges")
     return merged
 
 
+def refresh_marts(models: Models, run_id: str) -> None:
+    """Aggregate anew, once per ``run_id``, the marts that cover all days at once.
+
+    The daily KPIs and GMV by country are rolled up from the daily summary. The others sum a few
+    columns of the payments where they lie.
+    """
+    audit = marts.data_quality_audit(changes.all_raw_payments(models), models["silver_payments"])
+    others = set(catalog.MARTS) - {"daily_payment_summary"}
+    models.build(others, run_id, instead={"data_quality_audit": lambda: audit})
+
+
 def merge_into_fact(models: Models) -> list[str]:
-    """Merge the outstanding deliveries into the stored fact and return their days.
+    """Merge the outstanding steps and rate deliveries into the stored fact; name the steps.
 
     New payments take the next keys in the order of their ids, replaced ones keep their key even
-    when they move to another month, and the calendar grows to cover the new days.
+    when they move to another month, and the calendar grows to cover the new days. The payments and
+    the rates of one day are merged together.
     """
     warehouse = models.warehouse
-
-    def merge(step: int) -> None:
-        changed = gold.with_month(changes.read_changes(warehouse, step, step))
-        months = partition_values(changed, gold.MONTH)
-        staged = warehouse.stage(FACT, f"step-{step}", partial(_as_facts, models, changed, months))
-        changes.apply_changes(warehouse, FACT, staged, months)
-
-    days = changes.log_changes(models)
-    if days:
-        _extend_calendar(models, changes.read_changes(warehouse, 1, len(days)))
-    return _apply_outstanding(models, FACT, days, merge)
+    changes.log_changes(models)
+    steps = changes.outstanding_steps(warehouse, FACT)
+    rate_days = _outstanding_rates(warehouse, FACT)
+    if steps:
+        _extend_calendar(models, changes.read_changes(warehouse, list(steps)))
+    for step, name in steps.items():
+        while rate_days and rate_days[0] < name:
+            _merge(models, rate_days.pop(0), None, with_rates=True)
+        _merge(models, name, step, with_rates=name in rate_days)
+        rate_days = [day for day in rate_days if day != name]
+    for day in rate_days:
+        _merge(models, day, None, with_rates=True)
+    return list(steps.values())
 
 
 def refresh_summary(models: Models) -> list[str]:
-    """Apply the outstanding deliveries to the stored daily summary and return their days.
+    """Apply the outstanding steps to the stored daily summary and return their names.
 
-    Only the days on which a delivery adds or retires a payment are computed anew, and only their
-    months are read. They come from the fact if it has the delivery, so that the two always agree,
-    and otherwise from silver and the change log at the fixed rates.
+    Only the days on which a payment comes, goes or gets another rate are computed anew, and only
+    their months are read. They come from the fact if it has the step, so that the two always agree,
+    and otherwise from silver.
     """
     warehouse = models.warehouse
-    days = changes.log_changes(models)
-
-    def refresh(step: int) -> None:
-        changed = gold.with_month(changes.read_changes(warehouse, step, step))
-        months = partition_values(changed, gold.MONTH)
-        if _tag(days[step - 1]) in warehouse.tags(FACT):
-            payments = warehouse.read_partitions(FACT, months)
-        else:
-            cleaned = changes.current_payments(models, step, months)
-            payments = rates.priced_payments(cleaned, models["dim_currency"])
-
-        # The calendar bounds the number of days.
-        touched = F.broadcast(changed.select(marts.created_day().alias("touched")).distinct())
-        is_touched = F.col("date_day").eqNullSafe(F.col("touched"))
-        payments = payments.select("*", marts.created_day()).join(touched, is_touched, "left_semi")
-        fresh = gold.with_month(marts.daily_payment_summary(payments), "date_day")
-        kept = warehouse.read_partitions(SUMMARY, months).join(touched, is_touched, "left_anti")
-        rows = kept.unionByName(fresh).hint("rebalance", gold.MONTH)
-        warehouse.replace_partitions(SUMMARY, rows, months)
-
-    return _apply_outstanding(models, SUMMARY, days, refresh)
-
-
-def _tag(day: str) -> str:
-    return f"delivery-{day}"
-
-
-def _apply_outstanding(
-    models: Models, table: str, days: Sequence[str], apply: Callable[[int], None]
-) -> list[str]:
-    applied = []
-    for step, day in enumerate(days, 1):
-        if _tag(day) not in models.warehouse.tags(table):
-            apply(step)
-            models.warehouse.tag(table, _tag(day))
-            applied.append(day)
-            log.info("applied the delivery of %s to %s", day, table)
-    return applied
-
-
-def _as_facts(models: Models, changed: DataFrame, months: Sequence[str]) -> DataFrame:
-    """A change set in the fact's columns; ``months`` are those that its rows enter or leave."""
-    # Keys have no gaps, so the last one is the row count, which Parquet knows without a scan.
-    last_key = models.read("fct_payments").count()
-    new = with_dense_key(changed.where(is_change(INSERTED)), "payment_key", "payment_id", last_key)
-    keys = models.warehouse.read_partitions(FACT, months).select("payment_id", "payment_key")
-    replaced = keys.join(broadcast_if_small(changed.where(is_change(UPDATED))), "payment_id")
+    changes.log_changes(models)
+    steps = changes.outstanding_steps(warehouse, SUMMARY)
+    for step, name in steps.items():
+        _refresh_days(models, changes.read_changes(warehouse, [step]), MERGED + name)
+    if models.rate_strategy == rates.DAILY_RATE:
+        for day in _outstanding_rates(warehouse, SUMMARY):
+            if _RATES + day in warehouse.tags(FACT):
+                repriced = warehouse.read(FACT).where(F.col(gold.REPRICED) >= day)
+                _refresh_days(models, repriced, _RATES + day)
+    return list(steps.values())
+
+
+def _refresh_days(models: Models, changed: DataFrame, tag: str) -> None:
+    warehouse = models.warehouse
+    # The calendar bounds the number of days.
+    touched = dict(changed.select(marts.created_day(), gold.MONTH).distinct().collect())
+    months, day = set(touched.values()), F.col("date_day")
+    is_touched = F.coalesce(day.isin(list(filter(None, touched))), F.lit(False))
+    is_touched |= day.isNull() & F.lit(None in touched)
+    if tag in warehouse.tags(FACT):
+        payments = warehouse.read_partitions(FACT, months)
+    else:
+        pricing = models.catalog["priced_payments"]
+        cleaned = warehouse.read_partitions(changes.SILVER, months)
+        payments = pricing.build(cleaned, *models.get(*pricing.inputs[1:]))
+
+    fresh = marts.daily_payment_summary(payments.select("*", marts.created_day()).where(is_touched))
+    kept = warehouse.read_partitions(SUMMARY, months).where(~is_touched)
+    rows = kept.unionByName(gold.with_month(fresh, "date_day")).hint("rebalance", gold.MONTH)
+    warehouse.replace_partitions(SUMMARY, rows, months)
+    warehouse.tag(SUMMARY, tag)
+
+
+def _outstanding_rates(warehouse: Warehouse, table: str) -> list[str]:
+    tags = warehouse.tags(table)
+    return [day for day in warehouse.tags(RATE_DELIVERIES) if _RATES + day not in tags]
+
+
+def _merge(models: Models, name: str, step: int | None, with_rates: bool) -> None:
+    """Apply a step of the log, the rates delivered on the day ``name``, or both, to the fact."""
+    warehouse, day = models.warehouse, F.lit(name).try_cast("date")
+    changed = changes.read_changes(warehouse, [step] if step else [])
+    parts = [partial(_as_facts, models, changed, day)] if step else []
+    if with_rates:
+        snapshots = silver.silver_currency_rates(warehouse.read_partitions(RATE_DELIVERIES, [name]))
+        _extend_periods(models, snapshots)
+        if models.rate_strategy == rates.DAILY_RATE:
+            parts.append(partial(_repriced, models, snapshots, changed, day))
+
+    def change_set() -> DataFrame:
+        combine = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return gold.with_month(reduce(combine, (part() for part in parts)))
+
+    if parts:
+        changes.apply_changes(warehouse, FACT, f"{name}-{step}", change_set)
+    # Rates come last, because applying them a second time changes nothing.
+    for tag in [MERGED + name] * bool(step) + [_RATES + name] * with_rates:
+        warehouse.tag(FACT, tag)
+    log.info("merged %s into %s", name, FACT)
+
+
+def _as_facts(models: Models, changed: DataFrame, day: Column) -> DataFrame:
+    """A step of the log in the fact's columns."""
+    warehouse, retired = models.warehouse, changed.where(is_change(RETIRED))
+    inserted = changed.where(is_change(INSERTED))
+    new = with_dense_key(inserted, "payment_key", "payment_id", _last_key(warehouse))
+    stored = warehouse.read_partitions(FACT, partition_values(retired, gold.MONTH))
+    is_daily = models.rate_strategy == rates.DAILY_RATE
+    before = [_rate().alias("old_rate"), F.col(gold.REPRICED).alias("old_day")] * is_daily
+    replaced = stored.select("payment_id", "payment_key", *before).join(
+        broadcast_if_small(changed.where(is_change(UPDATED))), "payment_id"
+    )
 
     facts = gold.fact_rows(
-        new.unionByName(replaced),
+        new.unionByName(replaced, allowMissingColumns=True),
         *models.get(*models.catalog["fct_payments"].inputs[1:]),
         rate_strategy=models.rate_strategy,
         sample_from=changed,
+        keep=["change", *["old_rate", "old_day"] * is_daily],
+    )
+    if is_daily:
+        repriced_on = F.coalesce(F.when(_rate() != F.col("old_rate"), day), "old_day")
+        facts = facts.withColumn(gold.REPRICED, repriced_on).drop("old_rate", "old_day")
+    gone = retired.select("payment_id", "created_at", "change")
+    return facts.unionByName(gone, allowMissingColumns=True)
+
+
+def _repriced(models: Models, snapshots: DataFrame, changed: DataFrame, day: Column) -> DataFrame:
+    """Old and new image of the stored payments, unless ``changed``, that now have another rate."""
+    (earliest,) = snapshots.agg(F.min("rate_date").cast("string")).first()
+    is_reached = F.col("paid_at") >= F.lit(earliest).cast("timestamp_ntz")
+    stored = models.warehouse.read(FACT).where(is_reached)
+    old = stored.select(*gold.FACT_COLUMNS, _rate().alias("old_rate"))
+    return (
+        rates.at_daily_rates(old, models["dim_currency_rate"])
+        .where(_rate() != F.col("old_rate"))
+        .drop("old_rate")
+        .join(changed, "payment_id", "left_anti")
+        .withColumn(gold.REPRICED, day)
+        .withColumn("change", F.explode(F.lit([RETIRED, UPDATED])))
     )
-    retired = changed.where(is_change(RETIRED)).select("payment_id", "created_at", "change")
-    upserts = facts.withColumn("change", F.lit(UPDATED))
-    return gold.with_month(upserts.unionByName(retired, allowMissingColumns=True))
+
+
+def _rate() -> Column:
+    return F.struct("rate_date", "to_usd_rate")
+
+
+def _last_key(warehouse: Warehouse) -> int:
+    """The greatest key ever given. It is recorded, so that a withdrawn key is not given again."""
+    (stored,) = warehouse.read(FACT).agg(F.max("payment_key")).first()
+    tags = (tag for tag in warehouse.tags(FACT) if tag.startswith(_LAST_KEY))
+    last = max([stored or 0, *(int(tag.removeprefix(_LAST_KEY)) for tag in tags)])
+    warehouse.tag(FACT, f"{_LAST_KEY}{last}")
+    return last
+
+
+def _extend_periods(models: Models, snapshots: DataFrame) -> None:
+    def extend(periods: DataFrame) -> DataFrame:
+        return gold.dim_currency_rate(periods.unionByName(snapshots, allowMissingColumns=True))
+
+    if not models.warehouse.can_rewrite(PERIODS):
+        models.store("dim_currency_rate")
+    models.warehouse.rewrite(PERIODS, extend)
 
 
 def _extend_calendar(models: Models, payments: DataFrame) -> None:

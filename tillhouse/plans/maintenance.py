@@ -1,4 +1,4 @@
-"""Corrections to a stored warehouse: new rates, a restated month, changed and late users."""
+"""Corrections to a stored warehouse: other rates, a withdrawn delivery, changed and late users."""
 
 import datetime
 
@@ -9,11 +9,11 @@ from tillhouse.functions import money
 from tillhouse.layers import gold, rates, silver
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.running import with_dense_key
+from tillhouse.plans import changes, deliveries
 from tillhouse.plans.catalog import table_of
-from tillhouse.plans.changes import current_payments
-from tillhouse.plans.incremental import FACT, catch_up
-from tillhouse.plans.models import Models
-from tillhouse.sources.schemas import USER_COLUMNS
+from tillhouse.plans.incremental import FACT, catch_up, merge_into_fact, refresh_summary
+from tillhouse.plans.models import STRATEGY, Models
+from tillhouse.sources.schemas import SCHEMAS, USER_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import partition_values
 
@@ -21,11 +21,77 @@ USER_CHANGES = "bronze.raw_user_changes"
 
 
 def rebuild_downstream(models: Models, name: str) -> list[str]:
-    """Rebuild and name what depends on a model. Deliveries that had been merged are merged anew."""
-    rebuilt = models.rebuild_dependents(name)
-    if "fct_payments" in rebuilt:
-        catch_up(models)
-    return rebuilt
+    """Rebuild and name what depends on a model. Merged payments stay, and keep their keys."""
+    stale, instead = models.stale_after(name), {}
+    if "fct_payments" not in stale:
+        return models.rebuild_dependents(name)
+
+    def with_given_keys() -> DataFrame:
+        payments, *dimensions = models.get(*models.catalog["fct_payments"].inputs)
+        keys = materialize(models.read("fct_payments").select("payment_id", "payment_key"))
+        options = {"rate_strategy": models.rate_strategy, "sample_from": payments}
+        return gold.fact_rows(payments.join(keys, "payment_id"), *dimensions, **options)
+
+    keeps_merges = changes.logged_steps(models.warehouse) and "silver_payments" not in stale
+    if keeps_merges and models.is_stored("fct_payments"):
+        merge_into_fact(models)
+        instead["fct_payments"] = with_given_keys
+    catch_up(models.build(stale, instead=instead))
+    return stale
+
+
+def switch_rate_strategy(models: Models, rate_strategy: str) -> Models:
+    """Convert the stored fact by another strategy, rebuild its marts, and return the new models.
+
+    All keys stay, and no other table is touched. The strategy is recorded on the fact, so every
+    later merge, report and analysis follows it.
+    """
+    switched = models.with_strategy(rate_strategy)
+    masters = models.get("dim_currency", "dim_currency_rate")
+
+    def retag(tags: list[str]) -> list[str]:
+        return [STRATEGY + rate_strategy, *(tag for tag in tags if not tag.startswith(STRATEGY))]
+
+    models.warehouse.rewrite(
+        FACT, lambda fact: gold.with_month(gold.converted(fact, *masters, rate_strategy)), retag
+    )
+    switched.rebuild_dependents("fct_payments")
+    return switched
+
+
+def withdraw_delivery(models: Models, day: datetime.date) -> DataFrame:
+    """Take a delivery out of silver, the fact and the daily summary, and tell what that did.
+
+    Its payments fall back on their best other row, or go if they have none; keys stay. Returns each
+    of its payments that the fact held, with its ``outcome``: removed, changed or unchanged. The
+    withdrawal is recorded first, so the delivery is never merged again and a later merge finishes
+    an interrupted one.
+    """
+    warehouse = models.warehouse
+    warehouse.create(deliveries.DELIVERIES, SCHEMAS["raw_payment_batches"], "delivered_on")
+    delivered = warehouse.read_partitions(deliveries.DELIVERIES, [str(day)])
+    ids = broadcast_if_small(materialize(delivered.select("payment_id").distinct()))
+
+    def stored(moment: str) -> DataFrame:
+        facts = models.read("fct_payments").join(ids, "payment_id", "left_semi")
+        return materialize(facts.select("payment_id", F.struct("*").alias(moment)))
+
+    before = stored("before")
+    deliveries.mark_withdrawn(warehouse, str(day))
+    merge_into_fact(models)
+    refresh_summary(models)
+    outcome = (
+        F.when(F.isnull("after"), "removed")
+        .when(F.col("before") == F.col("after"), "unchanged")
+        .otherwise("changed")
+    )
+    return before.join(stored("after"), "payment_id", "left").select(
+        "payment_id",
+        "before.payment_key",
+        outcome.alias("outcome"),
+        F.col("before.amount_usd").alias("amount_usd_before"),
+        *(F.col(f"after.{n}").alias(f"{n}_after") for n in ("status", "created_at", "amount_usd")),
+    )
 
 
 def refresh_fixed_rates(models: Models) -> list[str]:
@@ -74,12 +140,17 @@ def restate_month(models: Models, month: str) -> None:
 
 def apply_user_changes(models: Models, raw_changes: DataFrame) -> None:
     """Land a delivery of user changes in bronze and renew everything that describes users."""
+    take_in_user_changes(models, raw_changes)
+    models.build(["dim_user_history", "vip_gmv_summary"])
+
+
+def take_in_user_changes(models: Models, raw_changes: DataFrame) -> None:
+    """Land user changes in bronze, merge them into the dimension and give late users their rows."""
     models.warehouse.create(USER_CHANGES, raw_changes.schema)
     new = raw_changes.distinct().join(models.warehouse.read(USER_CHANGES), "change_id", "left_anti")
     models.warehouse.append(USER_CHANGES, new)
     upsert_users(models, raw_changes)
     repair_user_keys(models)
-    models.build(["dim_user_history", "vip_gmv_summary"])
 
 
 def upsert_users(models: Models, raw_changes: DataFrame) -> DataFrame:
@@ -117,7 +188,7 @@ def repair_user_keys(models: Models) -> DataFrame:
     """
     warehouse, is_keyless = models.warehouse, F.isnull("user_key")
     keyless = materialize(warehouse.read(FACT).where(is_keyless).select("payment_id", gold.MONTH))
-    payers = current_payments(models).select("payment_id", "user_id")
+    payers = models["silver_payments"].select("payment_id", "user_id")
     orphans = materialize(payers.join(broadcast_if_small(keyless), "payment_id"))
 
     users = models["dim_user"].select("user_id", "user_key")

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 from typing import Self
 from urllib.parse import quote
@@ -21,6 +21,10 @@ from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Tags start with these: a change that a table has taken in, and the rate strategy of the fact.
+MERGED = "merged-"
+STRATEGY = "strategy-"
+
 
 def run_tag(run_id: str) -> str:
     """The tag on the tables that a run has finished."""
@@ -59,6 +63,10 @@ class Models:
         warehouse = Warehouse(spark, root) if root else Warehouse.temporary(spark)
         return cls(warehouse, partial(read_table, spark, data_dir), rate_strategy)
 
+    def with_strategy(self, rate_strategy: str) -> Self:
+        """The same models, converted to USD by this strategy wherever they are derived."""
+        return type(self)(self.warehouse, self._read_raw, rate_strategy)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.derive(name) if name in MODELS and not self.is_stored(name) else self.read(name)
 
@@ -71,15 +79,15 @@ class Models:
         return self.warehouse.has(table_of(name))
 
     def read(self, name: str) -> DataFrame:
-        """A raw table, or a model that must be stored, without the month that it lies under."""
+        """A raw table, or a model that must be stored, without the columns kept for its upkeep."""
         if name not in MODELS:
             return self._read_raw(BRONZE_VIEWS.get(name, name))
-        return self.warehouse.read(table_of(name)).drop(gold.MONTH)
+        return self.warehouse.read(table_of(name)).drop(gold.MONTH, gold.REPRICED)
 
-    def derive(self, name: str, **options) -> DataFrame:
+    def derive(self, name: str) -> DataFrame:
         """The query that computes a model from its inputs."""
         model = self.catalog[name]
-        return model.build(*self.get(*model.inputs), **options)
+        return model.build(*self.get(*model.inputs))
 
     def store(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """Replace a model's table with ``rows``, by default freshly derived, and read it back."""
@@ -87,23 +95,34 @@ class Models:
         rows = self.derive(name) if rows is None else rows
         if dated_by := MODELS[name].dated_by:
             rows = gold.with_month(rows, dated_by)
-        stored = self.warehouse.replace(table_of(name), rows, gold.MONTH if dated_by else None)
+        tags = self._merged_into_input(name) if dated_by else []
+        tags += [STRATEGY + self.rate_strategy] * (name == "fct_payments")
+        stored = self.warehouse.overwrite(table_of(name), rows, dated_by and gold.MONTH, tags)
         log.info("stored %s in %.1f s", table_of(name), time.monotonic() - started)
-        return stored.drop(gold.MONTH)
+        return stored.drop(gold.MONTH, gold.REPRICED)
 
-    def build(self, names: Iterable[str] = FULL_BUILD, run_id: str | None = None) -> Self:
+    def build(
+        self,
+        names: Iterable[str] | None = None,
+        run_id: str | None = None,
+        instead: Mapping[str, Callable[[], DataFrame]] | None = None,
+    ) -> Self:
         """Store the named models stage by stage; an error keeps later stages from running.
 
         With a ``run_id``, each finished table is tagged with it, and starting the same run again
-        builds only what is left. Tables of other runs are never mistaken for finished.
+        builds only what is left. Tables of other runs are never mistaken for finished. ``instead``
+        gives the rows of some models. Without names this is a full build, which also renews the
+        optional models that are stored.
         """
+        if names is None:
+            names = [name for name in MODELS if name in FULL_BUILD or self.is_stored(name)]
 
         def finish(name: str) -> None:
             table = table_of(name)
             if run_id and run_tag(run_id) in self.warehouse.tags(table) and self.is_stored(name):
                 log.info("kept %s from the earlier start of this run", table)
                 return
-            self.store(name)
+            self.store(name, instead[name]() if instead and name in instead else None)
             if run_id:
                 self.warehouse.tag(table, run_tag(run_id))
 
@@ -111,11 +130,14 @@ class Models:
             run_concurrently(self.spark, finish, stage)
         return self
 
+    def stale_after(self, name: str) -> list[str]:
+        """The tables that a change to a model or raw table puts out of date, in build order."""
+        dependents = catalog.dependents(name, self.catalog)
+        return [other for other in dependents if other in FULL_BUILD or self.is_stored(other)]
+
     def rebuild_dependents(self, name: str) -> list[str]:
         """Rebuild what depends on a model, leave all else untouched, and name what was rebuilt."""
-        dependents = catalog.dependents(name, self.catalog)
-        stale = [other for other in dependents if other in FULL_BUILD or self.is_stored(other)]
-        self.build(stale)
+        self.build(stale := self.stale_after(name))
         return stale
 
     def inventory(self) -> DataFrame:
@@ -140,6 +162,14 @@ class Models:
         )
 
     def _stored_strategy(self) -> str:
-        fact = table_of("fct_payments")
-        is_daily = self.warehouse.has(fact) and "rate_date" in self.warehouse.schema(fact).names
+        is_daily = STRATEGY + rates.DAILY_RATE in self.warehouse.tags(table_of("fct_payments"))
         return rates.DAILY_RATE if is_daily else rates.FIXED_LATEST
+
+    def _merged_into_input(self, name: str) -> list[str]:
+        """The changes that a model holds from the start, because its stored payments hold them."""
+        source = self.catalog[name].inputs[0]
+        if source not in MODELS:
+            return []
+        if not self.is_stored(source):
+            return self._merged_into_input(source)
+        return [tag for tag in self.warehouse.tags(table_of(source)) if tag.startswith(MERGED)]

@@ -1,19 +1,49 @@
 """Run one maintenance job on a fresh warehouse over a data folder, and show what it left."""
 
+import datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import jobs
 from tillhouse.functions import metrics, money
-from tillhouse.layers import marts
-from tillhouse.layers.gold import MONTH
-from tillhouse.layers.queries import stored_star, stored_star_with_calendar
+from tillhouse.layers import marts, rates
+from tillhouse.layers.gold import MONTH, REPRICED
+from tillhouse.layers.queries import stored_star
 from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.plans import changes, deliveries, incremental, maintenance
-from tillhouse.plans.catalog import STAR
+from tillhouse.plans import changes, daily_run, deliveries, incremental, maintenance, payment_files
+from tillhouse.plans.catalog import DIMENSIONS, FULL_BUILD, MARTS, STAR
 from tillhouse.plans.incremental import FACT
 from tillhouse.plans.models import Models
+from tillhouse.session import run_concurrently
 from tillhouse.sources.scratch import materialize
 
+_GOLD = (*DIMENSIONS, "dim_date", "fct_payments")
+# The marts that sum up a daily run, each with its key and its count of payments.
+_DAILY_FIGURES = {
+    "daily_kpi": ("date_day", "total_payments"),
+    "gmv_by_country": ("country_code", "payments"),
+    "vip_gmv_summary": ("vip_level", "payments"),
+    "currency_rate_impact": ("rate_strategy", "success_payments"),
+}
+# The marts and analyses that show what a switch of the rate strategy does.
+_GMV_REPORTS = (
+    "daily_payment_summary",
+    "daily_kpi",
+    "gmv_by_country",
+    "vip_gmv_summary",
+    "cross_border_flows",
+    "monthly_kpi",
+    "user_payment_profile",
+    "user_cohort_retention",
+    "merchant_gmv_concentration",
+)
+
+
+def _ready_to_merge(spark: SparkSession, data_dir: str, rate_strategy: str | None = None) -> Models:
+    return changes.store_silver_for_merging(Models.over(spark, data_dir, None, rate_strategy))
+
 
 def _usd(name: str) -> Column:
     return money.or_zero(F.sum("amount_usd")).alias(name)
@@ -51,15 +81,79 @@ def fct_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after all daily deliveries have been merged into it."""
-    models = stored_star_with_calendar(spark, data_dir)
+    models = _ready_to_merge(spark, data_dir).build(_GOLD)
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
     incremental.merge_into_fact(models)
     return models.warehouse.read(FACT)
 
 
+def fct_incremental_merge_daily_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact at daily rates after all deliveries of payments and of late rate snapshots."""
+    models = _ready_to_merge(spark, data_dir, rates.DAILY_RATE).build([*_GOLD, "dim_currency_rate"])
+    deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
+    deliveries.land_rate_deliveries(models.warehouse, models["raw_rate_batches"])
+    incremental.merge_into_fact(models)
+    return models.warehouse.read(FACT).select(*models["fct_payments"].columns, MONTH, REPRICED)
+
+
+def delivery_rollback(
+    spark: SparkSession, data_dir: str, day: datetime.date = datetime.date(2024, 5, 3)
+) -> DataFrame:
+    """What becomes of each payment of one delivery that is withdrawn after all were merged."""
+    models = _ready_to_merge(spark, data_dir).build(_GOLD)
+    deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
+    incremental.merge_into_fact(models)
+    return maintenance.withdraw_delivery(models.build(["daily_payment_summary"]), day)
+
+
+def payment_files_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the lines of each dropped file end up when the files are merged into the fact."""
+    models = _ready_to_merge(spark, data_dir).build(_GOLD)
+    return payment_files.load_files(models, models["payment_files"])
+
+
+def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and GMV in four marts after the daily job has run for every delivery day."""
+    models = _ready_to_merge(spark, data_dir).build(set(FULL_BUILD) - {"silver_payments"})
+    daily_run.run_days(models, *models.get("raw_payment_batches", "raw_user_changes"))
+    figures = (
+        models.read(mart).select(
+            F.lit(mart).alias("model_name"),
+            F.col(key).cast("string").alias("group_value"),
+            F.col(count).alias("payments"),
+            "gmv_usd",
+        )
+        for mart, (key, count) in _DAILY_FIGURES.items()
+    )
+    return reduce(DataFrame.union, figures)
+
+
+def warehouse_fx_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and GMV of nine reports before and after a warehouse is switched to daily rates."""
+    built = Models.over(spark, data_dir).build()
+
+    def read_reports() -> DataFrame:
+        models = Models.over(spark, data_dir, built.warehouse.root)
+
+        def total(name: str) -> DataFrame:
+            report = models.read(name) if name in MARTS else jobs.run_analysis(models, name)
+            return report.agg(
+                F.lit(models.rate_strategy).alias("rate_strategy"),
+                F.lit(name).alias("report_name"),
+                F.count(F.lit(1)).alias("row_count"),
+                money.or_zero(F.sum("gmv_usd")).alias("gmv_usd"),
+            )
+
+        return materialize(reduce(DataFrame.union, run_concurrently(spark, total, _GMV_REPORTS)))
+
+    before = read_reports()
+    maintenance.switch_rate_strategy(built, rates.DAILY_RATE)
+    return before.union(read_reports())
+
+
 def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after all daily deliveries have been applied to it."""
-    models = Models.over(spark, data_dir).build(["silver_payments", "dim_currency"])
+    models = _ready_to_merge(spark, data_dir).build(["dim_currency"])
     models.store("daily_payment_summary", marts.daily_payment_summary(models["priced_payments"]))
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
     incremental.refresh_summary(models)

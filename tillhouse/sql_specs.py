@@ -1,16 +1,21 @@
 """What the queries return, stated independently in DuckDB SQL, for tests and audits.
 
 Each package keeps one ``SELECT`` per result in its ``sql`` folder. A statement may read the raw
-tables and any other statement by its file name. With the suffix ``_after_deliveries``, that other
-statement is taken over the export and all daily deliveries together.
+tables and any other statement by its file name. With a suffix such as ``_after_deliveries``, that
+other statement is taken over the export and some daily deliveries together.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
-_SUFFIX = "_after_deliveries"
-_ALL_PAYMENTS = "(FROM raw_payments UNION ALL BY NAME FROM raw_payment_batches)"
+# Each suffix with the deliveries that it adds.
+_DELIVERIES = {
+    "_after_deliveries": "FROM raw_payment_batches",
+    "_after_rollback": "FROM raw_payment_batches WHERE delivered_on <> '2024-05-03'",
+    "_after_gate": """FROM raw_payment_batches
+        WHERE delivered_on IN (SELECT delivered_on FROM delivery_quality_gate WHERE accepted)""",
+}
 
 
 @cache
@@ -31,9 +36,10 @@ def complete(statement: str) -> str:
 
     def add_inputs(text: str) -> None:
         for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
-            if name.endswith(_SUFFIX):
-                original = spec(name.removesuffix(_SUFFIX))
-                needed[name] = original.replace("raw_payments", _ALL_PAYMENTS)
+            original, after, rest = name.partition("_after_")
+            if after:
+                rows = f"(FROM raw_payments UNION ALL BY NAME ({complete(_DELIVERIES[after + rest])}))"
+                needed[name] = spec(original).replace("raw_payments", rows)
             elif name in statements() and name not in needed:
                 add_inputs(statements()[name])
                 needed[name] = statements()[name]

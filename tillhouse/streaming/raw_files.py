@@ -2,7 +2,7 @@
 
 Stream deduplication would keep the row that arrives first, while the warehouse keeps the one
 that was created first. So each batch is landed in bronze, and its rows compete by the silver
-rule with all that were landed before. No row is ever too late.
+rule with the known versions of the same payments. No row is ever too late.
 """
 
 from functools import partial
@@ -13,12 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.layers import gold, silver
 from tillhouse.plans.changes import apply_changes, payment_changes
+from tillhouse.plans.versions import PaymentVersions
 from tillhouse.sources.schemas import SCHEMAS
-from tillhouse.sources.warehouse import Warehouse, partition_values
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import runtime
 
 ARRIVALS = "bronze.raw_payment_arrivals"
 PAYMENTS = "silver.streamed_payments"
+VERSIONS = "silver.streamed_payment_versions"
 
 
 def start_silver_payments(
@@ -28,6 +30,8 @@ def start_silver_payments(
     stream = runtime.read_files(warehouse.spark, source, SCHEMAS["raw_payments"], files_per_batch)
     warehouse.create(ARRIVALS, stream.withColumn("step", F.lit(0)).schema, "step")
     warehouse.create(PAYMENTS, _cleaned(silver.with_created_time(stream)).schema, gold.MONTH)
+    if not warehouse.has(VERSIONS):
+        PaymentVersions(warehouse, VERSIONS).start_over()
     return runtime.start(stream, warehouse, PAYMENTS, partial(upsert_batch, warehouse), every)
 
 
@@ -36,15 +40,13 @@ def upsert_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     step = batch_id + 1
     warehouse.replace_partitions(ARRIVALS, batch.withColumn("step", F.lit(step)), [str(step)])
     arrived = warehouse.read_partitions(ARRIVALS, [str(step)])
-    if not warehouse.partitions(PAYMENTS):
-        warehouse.append(PAYMENTS, _cleaned(silver.winning_rows(arrived)))
-        return
-
-    known = warehouse.read(ARRIVALS).where(F.col("step") < step)
-    changes = warehouse.stage(
-        PAYMENTS, f"step-{step}", lambda: _cleaned(payment_changes(known, arrived), "change")
-    )
-    apply_changes(warehouse, PAYMENTS, changes, partition_values(changes, gold.MONTH))
+    source, versions = f"batch-{step}", PaymentVersions(warehouse, VERSIONS)
+
+    def change_set() -> DataFrame:
+        return _cleaned(payment_changes(versions.of_payments(arrived, [source]), arrived), "change")
+
+    apply_changes(warehouse, PAYMENTS, source, change_set)
+    versions.add(source, arrived)
 
 
 def read_payments(warehouse: Warehouse) -> DataFrame:
