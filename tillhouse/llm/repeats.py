@@ -7,12 +7,13 @@ anchor is the substring with the lowest hash in it, which depends on nothing but
 * A window whose anchor occurs once is unique.
 * All windows with a shared anchor go to that anchor's home. Neighbouring windows mostly have the
   same home and travel as one piece of text. Equal pieces travel once.
-* An anchor that is too frequent for one home is replaced by the hashes of the whole windows.
+* Windows whose anchor is too frequent for one home get longer anchors, and at last their own hash.
 
 Each shard of pieces is then sorted by :mod:`tillhouse.llm.induced_sort`, and the common prefixes of
 neighbouring suffixes tell which windows repeat. Hashes of anchors only decide who meets whom.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -36,6 +37,8 @@ MEMORY_ITEMS = 2**22
 # the size of a home.
 HOT_OCCURRENCES = 256
 HOME_BYTES = 2**14
+# The length of an anchor as a share of the window's: at first, and each time that it proves hot.
+ANCHOR_SHARES = (0.4, 0.92, 1.0)
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _SCAN_WINDOWS = 2**15
@@ -128,7 +131,7 @@ def _with_spans(documents: DataFrame, width: int, memory_items: int) -> DataFram
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + width
     span = F.struct(F.min("first").alias("start"), (F.max("last") + width).alias("end"))
     with Workspace(documents.sparkSession) as work:
-        grams = (max(2 * width // 5, 1), width)
+        grams = sorted({math.ceil(share * width) for share in ANCHOR_SHARES})
         spans = work.keep(
             _repeated_windows(texts, width, grams, work, memory_items)
             .distinct()
