@@ -111,7 +111,11 @@ def test_every_command_sees_the_days_users_payments_files_and_rate_strategy(comm
     day, paid_at = datetime.date(2024, 3, 11), "2024-03-06 00:00:00"
     late = payment("P10", user_id="U2", paid_at=paid_at)
     edit = {"change_id": 1, "user_id": "U2", "changed_at": datetime.datetime(2024, 3, 10, 23)}
-    too_new = edit | {"change_id": 2, "vip_level": "3", "changed_at": datetime.datetime(2024, 3, 11)}
+    too_new = edit | {
+        "change_id": 2,
+        "vip_level": "3",
+        "changed_at": datetime.datetime(2024, 3, 11),
+    }
     dropped = payment("P11", user_id="U2", paid_at=paid_at)
     csv_text = f"{','.join(dropped)}\n{','.join(dropped.values())}"
     write_file(tmp_path / "delivery", "raw_payment_batches", [late | {"delivered_on": day}])
@@ -130,8 +134,8 @@ def test_every_command_sees_the_days_users_payments_files_and_rate_strategy(comm
     assert "gmv=110.00" in command("sql", TOTAL_GMV)
     command("switch-rates", "daily_rate")
     command("analyze", "user_payment_profile")
-    profile = "SELECT concat(vip_level, '/', gmv_usd) FROM user_payment_profile WHERE user_id = 'U2'"
-    assert "0/40.00" in command("sql", profile)
+    profile = "SELECT concat_ws('/', user_id, vip_level, gmv_usd) FROM user_payment_profile"
+    assert "U2/0/40.00" in command("sql", profile)
     assert "removed" in command("withdraw", "--day", day)
     assert "gmv=200.00" in command("sql", TOTAL_GMV)
 

@@ -93,7 +93,7 @@ def test_a_country_that_started_late_is_forecast_from_its_own_days(spark):
         for day in range(first_day, 14)
         for usd in [size * weekly[day % 7]]
     ]
-    schema = "country_code string, created_at timestamp_ntz, status string, amount_usd decimal(18,2)"
+    schema = "country_code string, created_at timestamp_ntz, status string, amount_usd decimal"
     days = rows_of(forecast.forecast_gmv(frame_of(spark, rows, schema), CUTOFF))
     actual = [float(day["actual_gmv_usd"]) for day in days]
     assert len(days) == 28

@@ -33,10 +33,11 @@ def test_a_merge_that_crashed_is_finished_without_loss_or_doubles(models, odd_di
     apply_changes, calls = changes.apply_changes, []
 
     def crash_after_the_second(warehouse, table, *args):
-        apply_changes(warehouse, table, *args)
+        applied = apply_changes(warehouse, table, *args)
         calls.append(table)
         if calls.count(FACT) == 2:
             raise ConnectionError
+        return applied
 
     monkeypatch.setattr(changes, "apply_changes", crash_after_the_second)
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
@@ -101,7 +102,10 @@ def test_the_change_log_starts_over_when_silver_is_rebuilt(models):
     assert changes.log_changes(models) == ["2024-06-01"]
     assert models["silver_payments"].count() == exported + 1
     models.build(["silver_payments"])
-    assert (models["silver_payments"].count(), changes.logged_steps(models.warehouse)) == (exported, [])
+    assert (
+        models["silver_payments"].count(),
+        changes.logged_steps(models.warehouse),
+    ) == (exported, [])
     assert changes.log_changes(models) == ["2024-06-01"]
     assert models["silver_payments"].count() == exported + 1
 
@@ -136,7 +140,9 @@ def test_a_withdrawal_restores_what_was_displaced_and_never_frees_a_key(models):
     }
     assert changed_months(models, FACT, before) == {"2024-06"}
     june = models["daily_payment_summary"].where("date_day >= '2024-06-01'")
-    assert {day.day: gmv for day, gmv in by_key(june, "date_day", "gmv_usd").items()} == {15: 3, 20: 11}
+    assert {
+        day.day: gmv for day, gmv in by_key(june, "date_day", "gmv_usd").items()
+    } == {15: 3, 20: 11}
 
     before = files_in(models.warehouse.root)
     maintenance.withdraw_delivery(models, day)
@@ -186,7 +192,11 @@ def test_every_line_of_a_dropped_file_is_accounted_for_once(spark, tmp_path):
         expected = [(0, 6, 2, 2, 2, 1, 17), (1, 6, 2, 0, 4, 0, 0), (2, 0, 0, 0, 0, 0, 0)]
         assert sorted(report.collect()) == expected
         for name in ("silver_payments", "fct_payments"):
-            assert by_key(models[name], "payment_id", "amount") == {"same": 10, "beaten": 7, "new": 10}
+            assert by_key(models[name], "payment_id", "amount") == {
+                "same": 10,
+                "beaten": 7,
+                "new": 10,
+            }
     assert models["dim_date"].count() == 34
     rejected = bronze.rejected_lines(models.warehouse).where("file_id = 0")
     assert by_key(rejected, "line_no", "rejected_text") == {6: line(""), 7: "too,short"}

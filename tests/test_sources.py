@@ -63,7 +63,9 @@ def test_quoted_line_breaks_of_every_kind_survive_either_line_end(spark, tmp_pat
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_blank_line_before_the_header_is_skipped(load, line_end):
     header = line_end + RATES_HEADER.replace("\n", line_end)
-    assert load(f'stray"quote,"b,c", {line_end}' * 500, header) == [('stray"quote', "b,c", " ")] * 500
+    assert load(f'stray"quote,"b,c", {line_end}' * 500, header) == [
+        ('stray"quote', "b,c", " ")
+    ] * 500
 
 
 def test_only_a_source_that_is_declared_single_line_is_split(spark, tmp_path):

@@ -22,7 +22,12 @@ from tillhouse.streaming import queries as streaming
 NUMBERS = count(1)
 MASTERS = {
     "raw_users": [
-        {"user_id": "U1", "country_code": "XA", "vip_level": "1", "registered_at": "2024-01-31 23:59:59"},
+        {
+            "user_id": "U1",
+            "country_code": "XA",
+            "vip_level": "1",
+            "registered_at": "2024-01-31 23:59:59",
+        },
         {"user_id": "U2", "country_code": "XB", "registered_at": "2024-01-01 00:00:00"},
     ],
     "raw_merchants": [
@@ -75,7 +80,9 @@ def delivered(day: int, rows: list[dict]) -> list[dict]:
 
 
 def event(created: str, published: str | None = None, **values) -> dict:
-    return message(next(NUMBERS), f"2024-04-01 {published or created}", pay(f"04-01 {created}", **values))
+    return message(
+        next(NUMBERS), f"2024-04-01 {published or created}", pay(f"04-01 {created}", **values)
+    )
 
 
 example(
@@ -148,7 +155,11 @@ example(
 )
 example(
     analytics.report_latest_kpi,
-    [*(pay(f"03-0{day}", amount=str(day)) for day in range(1, 10)), pay("03-09", status="failed"), pay(None)],
+    [
+        *(pay(f"03-0{day}", amount=str(day)) for day in range(1, 10)),
+        pay("03-09", status="failed"),
+        pay(None),
+    ],
     [(1, "2024-03-09", 9, 0.5, 3.5), (2, "2024-03-08", 8, 1, 7), (3, "2024-03-07", 7, 1, None)],
 )
 TIER_CHANGES = [
@@ -171,7 +182,13 @@ example(
 example(
     analytics.vip_gmv_point_in_time,
     [pay("03-05 11:59:59"), *several(2), pay(None), pay(user_id="U3"), pay(user_id="U9")],
-    [(1, 2, 1, 1, 10), (2, 2, 2, 1, 20), (None, 2, 1, 1, 10), (None, 0, 1, 1, 10), (None, None, 1, 0, 10)],
+    [
+        (1, 2, 1, 1, 10),
+        (2, 2, 2, 1, 20),
+        (None, 2, 1, 1, 10),
+        (None, 0, 1, 1, 10),
+        (None, None, 1, 0, 10),
+    ],
     raw_user_changes=TIER_CHANGES,
 )
 example(
@@ -260,7 +277,11 @@ example(
 example(
     analytics.merchant_weekly_drop_alerts,
     [
-        *(row for name in ("at-70", "below", "silent") for row in several(5, "03-04", merchant_id=name)),
+        *(
+            row
+            for name in ("at-70", "below", "silent")
+            for row in several(5, "03-04", merchant_id=name)
+        ),
         *several(4, "03-10", merchant_id="too-few"),
         pay("03-11", merchant_id="at-70", amount="35"),
         pay("03-17", merchant_id="below", amount="34.99"),
@@ -282,7 +303,11 @@ example(
 example(
     analytics.cross_border_flows,
     [pay(), *several(2, user_id="U2"), pay(user_id="U2", status="failed"), pay(user_id=None)],
-    [("XA", "XA", False, 1, 0, 10), ("XB", "XA", True, 3, 0.3333, 20), ("ZZ", "XA", None, 1, 0, 10)],
+    [
+        ("XA", "XA", False, 1, 0, 10),
+        ("XB", "XA", True, 3, 0.3333, 20),
+        ("ZZ", "XA", None, 1, 0, 10),
+    ],
 )
 example(
     analytics.user_cohort_retention,
@@ -334,7 +359,10 @@ example(
 example(
     analytics.refund_original_matching,
     [
-        *(pay(at, name, order_id="O") for at, name in (("03-01", "old"), ("03-02", "b"), ("03-02", "a"))),
+        *(
+            pay(at, name, order_id="O")
+            for at, name in (("03-01", "old"), ("03-02", "b"), ("03-02", "a"))
+        ),
         pay("03-02", "same-moment", order_id="O", status="refunded"),
         pay("03-03 00:00:00", "a-cent-more", order_id="O", status="refunded", amount="0.01"),
         pay("03-03", "other-currency", order_id="O", status="refunded", currency="QAA"),
@@ -406,7 +434,14 @@ example(
         pay(None),
     ],
     [
-        ("too-early", "U1", "M1", "2024-01-31 23:59:58", "2024-01-31 23:59:59", "2024-01-01 00:00:00"),
+        (
+            "too-early",
+            "U1",
+            "M1",
+            "2024-01-31 23:59:58",
+            "2024-01-31 23:59:59",
+            "2024-01-01 00:00:00",
+        ),
         ("shop-not-open", "U9", "M2", "2024-02-29 12:00:00", None, "2024-03-01 00:00:00"),
     ],
 )
@@ -462,7 +497,10 @@ example(
 example(
     quality.delivery_drift,
     several(5),
-    [("2024-05-01", "country_code", 10, 1, 0.1, False), ("2024-05-02", "country_code", 9, 1, 0.1111, True)],
+    [
+        ("2024-05-01", "country_code", 10, 1, 0.1, False),
+        ("2024-05-02", "country_code", 9, 1, 0.1111, True),
+    ],
     where="column_name = 'country_code'",
     raw_payment_batches=[
         *delivered(1, [*several(9, country_code=" xa"), pay(country_code="XB")]),
@@ -481,7 +519,10 @@ example(
 example(
     streaming.stream_minute_kpi,
     [],
-    [("2024-04-01 10:00:00", 3, 2, 0, 1, 0.6667, 15, 12), ("2024-04-01 10:01:00", 1, 0, 1, 0, 0, 0, 0)],
+    [
+        ("2024-04-01 10:00:00", 3, 2, 0, 1, 0.6667, 15, 12),
+        ("2024-04-01 10:01:00", 1, 0, 1, 0, 0, 0, 0),
+    ],
     payment_messages=[
         *[event("10:00:00")] * 2,
         event("10:00:59", "11:00:59", currency="QAA"),
@@ -493,7 +534,10 @@ example(
 example(
     streaming.stream_category_gmv,
     [],
-    [("2024-04-01 10:00:00", "games", 1, 2, 1, 10, 3), ("2024-04-01 11:00:00", None, None, 1, 1, 0, 0)],
+    [
+        ("2024-04-01 10:00:00", "games", 1, 2, 1, 10, 3),
+        ("2024-04-01 11:00:00", None, None, 1, 1, 0, 0),
+    ],
     payment_messages=[
         event("10:00:00"),
         event("10:59:59", status="refund", amount="3"),
@@ -516,7 +560,10 @@ example(
 example(
     streaming.stream_feed_health,
     [],
-    [("2024-04-01 10:00:00", 21, 20, 0, 0, 1, 19, False), ("2024-04-01 11:00:00", 2, 2, 1, 1, 0, 0, True)],
+    [
+        ("2024-04-01 10:00:00", 21, 20, 0, 0, 1, 19, False),
+        ("2024-04-01 11:00:00", 2, 2, 1, 1, 0, 0, True),
+    ],
     payment_messages=[
         *(event("09:00:00", "10:00:00") for _ in range(19)),
         *[event("09:00:00", "10:00:01")] * 2,
@@ -542,9 +589,13 @@ def results(request, spark, tmp_path_factory):
         rows = query(spark, write_tables(folder / name, **tables)).where(where).collect()
         return [tuple(map(plain, row)) for row in rows]
 
-    selected = (item for item in request.session.items if item.originalname == "test_worked_example")
+    selected = (
+        item for item in request.session.items if item.originalname == "test_worked_example"
+    )
     with ThreadPoolExecutor(8) as pool:
-        return {name: pool.submit(run, name) for name in (i.callspec.params["name"] for i in selected)}
+        return {
+            name: pool.submit(run, name) for name in (i.callspec.params["name"] for i in selected)
+        }
 
 
 @pytest.mark.parametrize("name", EXAMPLES)

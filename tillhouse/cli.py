@@ -88,7 +88,7 @@ def _land_files(models: Models, args: argparse.Namespace) -> None:
 
 def _build(models: Models, args: argparse.Namespace) -> None:
     """store the models, all or some, from the raw tables that are there"""
-    models.build(args.only)
+    incremental.build_with_merges(models, args.only)
 
 
 def _rebuild(models: Models, args: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ from tillhouse.analytics import cube, customers, estimates, exchange, merchants,
 from tillhouse.layers import rates
 from tillhouse.learning import failure, forecast, segments
 from tillhouse.plans.changes import all_raw_payments
+from tillhouse.plans.deliveries import RATE_DELIVERIES
 from tillhouse.plans.models import Models
 from tillhouse.quality import audits, rules
 from tillhouse.risk import anomalies, network
@@ -14,7 +15,7 @@ from tillhouse.streaming import bursts, dashboards, retries
 
 _RAW, _CLEANED, _PRICED = "bronze_payments", "silver_payments", "priced_payments"
 _USERS, _MERCHANTS = _PARTIES = ("dim_user", "silver_merchants")
-_CURRENCIES, _PERIODS = "dim_currency", "dim_currency_rate"
+_CURRENCIES, _PERIODS, _SNAPSHOTS = "dim_currency", "dim_currency_rate", "bronze_currency_rates"
 
 
 def _segments(payments: DataFrame, users: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ ANALYSES = {
     "audit_sample": (audits.stratified_sample, _CLEANED),
     "check_country_currency": (rules.unusual_currencies, _CLEANED),
     "check_party_timeline": (rules.premature_payments, _CLEANED, *_PARTIES),
-    "check_rate_snapshots": (rules.doubtful_rates, _CLEANED, _PERIODS, "bronze_currency_rates"),
+    "check_rate_snapshots": (rules.doubtful_rates, _CLEANED, _PERIODS, _SNAPSHOTS),
     "linked_accounts": (network.linked_accounts, _CLEANED),
     "chargeback_exposure": (network.chargeback_exposure, _CLEANED),
     "payment_anomaly_scores": (anomalies.anomaly_scores, _PRICED, *_PARTIES),
@@ -91,6 +92,8 @@ def run_analysis(models: Models, name: str, **options) -> DataFrame:
     def read(model: str) -> DataFrame:
         if model == _USERS:
             return models[model].select(*USER_COLUMNS)
+        if model == _SNAPSHOTS and models.warehouse.has(RATE_DELIVERIES):
+            return models[model].union(models.warehouse.read(RATE_DELIVERIES).drop("delivered_on"))
         return all_raw_payments(models) if model == _RAW else models[model]
 
     compute, *inputs = (ANALYSES | PREDICTIONS)[name]

@@ -36,8 +36,8 @@ def load_export(
     """Replace each raw table with its CSV source, and count it in storage before and after.
 
     A missing source is no error: it is reported as skipped and its table keeps its rows. So does
-    the table of a malformed source, which is an error. ``single_line`` names the tables whose values
-    hold no line breaks, so that their files can be split.
+    the table of a malformed source, which is an error. ``single_line`` names the tables whose
+    values hold no line breaks, so that their files can be split.
     """
     spark = warehouse.spark
 

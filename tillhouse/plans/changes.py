@@ -84,8 +84,8 @@ def withdrawal_changes(versions: DataFrame, source: str) -> DataFrame:
 
 def apply_changes(
     warehouse: Warehouse, table: str, step: str, compute: Callable[[], DataFrame]
-) -> None:
-    """Upsert one change set into a table of payments that is partitioned by month.
+) -> DataFrame:
+    """Upsert a change set into a table of payments that is partitioned by month, and return it.
 
     Only a month that loses a row is rewritten; the others get their new rows appended. A step that
     is repeated after a crash rewrites all its months, since it may have appended to them already.
@@ -104,6 +104,7 @@ def apply_changes(
         warehouse.replace_partitions(table, kept.unionByName(added.where(in_rewritten)), rewritten)
     if len(rewritten) < len(months):
         warehouse.append(table, added.where(~in_rewritten))
+    return changes
 
 
 def store_silver_for_merging(models: Models) -> Models:

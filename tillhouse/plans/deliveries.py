@@ -1,4 +1,4 @@
-"""Daily deliveries of raw payments and rates: admit them to bronze, hold them back or withdraw them."""
+"""Daily deliveries of raw payments and rates: admit to bronze, hold back or withdraw."""
 
 from collections.abc import Iterable
 

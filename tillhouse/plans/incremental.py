@@ -5,6 +5,7 @@ so a job that is started again goes on with the next one.
 """
 
 import logging
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,9 +47,18 @@ def refresh_marts(models: Models, run_id: str) -> None:
     The daily KPIs and GMV by country are rolled up from the daily summary. The others sum a few
     columns of the payments where they lie.
     """
-    audit = marts.data_quality_audit(changes.all_raw_payments(models), models["silver_payments"])
-    others = set(catalog.MARTS) - {"daily_payment_summary"}
-    models.build(others, run_id, instead={"data_quality_audit": lambda: audit})
+    build_with_merges(models, set(catalog.MARTS) - {"daily_payment_summary"}, run_id)
+
+
+def build_with_merges(
+    models: Models, names: Iterable[str] | None, run_id: str | None = None
+) -> None:
+    """Build models so that the cleaning audit counts all raw rows that silver has taken in."""
+
+    def audit() -> DataFrame:
+        return marts.data_quality_audit(changes.all_raw_payments(models), models["silver_payments"])
+
+    models.build(names, run_id, instead={"data_quality_audit": audit})
 
 
 def merge_into_fact(models: Models) -> list[str]:
@@ -61,15 +71,16 @@ def merge_into_fact(models: Models) -> list[str]:
     warehouse = models.warehouse
     changes.log_changes(models)
     steps = changes.outstanding_steps(warehouse, FACT)
-    rate_days = _outstanding_rates(warehouse, FACT)
     if steps:
         _extend_calendar(models, changes.read_changes(warehouse, list(steps)))
     for step, name in steps.items():
-        while rate_days and rate_days[0] < name:
-            _merge(models, rate_days.pop(0), None, with_rates=True)
-        _merge(models, name, step, with_rates=name in rate_days)
-        rate_days = [day for day in rate_days if day != name]
-    for day in rate_days:
+        due = [day for day in _outstanding_rates(warehouse, FACT) if day <= name]
+        # A step that was interrupted is finished as it was staged, before anything else.
+        due = [] if warehouse.has_staged(FACT, f"{name}-{step}") else due
+        for day in (day for day in due if day < name):
+            _merge(models, day, None, with_rates=True)
+        _merge(models, name, step, with_rates=name in due)
+    for day in _outstanding_rates(warehouse, FACT):
         _merge(models, day, None, with_rates=True)
     return list(steps.values())
 
@@ -136,7 +147,8 @@ def _merge(models: Models, name: str, step: int | None, with_rates: bool) -> Non
         return gold.with_month(reduce(combine, (part() for part in parts)))
 
     if parts:
-        changes.apply_changes(warehouse, FACT, f"{name}-{step}", change_set)
+        applied = changes.apply_changes(warehouse, FACT, f"{name}-{step}", change_set)
+        _record_last_key(warehouse, applied)
     # Rates come last, because applying them a second time changes nothing.
     for tag in [MERGED + name] * bool(step) + [_RATES + name] * with_rates:
         warehouse.tag(FACT, tag)
@@ -190,10 +202,15 @@ def _rate() -> Column:
 
 
 def _last_key(warehouse: Warehouse) -> int:
-    """The greatest key ever given. It is recorded, so that a withdrawn key is not given again."""
-    (stored,) = warehouse.read(FACT).agg(F.max("payment_key")).first()
+    """The greatest key ever given. Only the first merge reads it from the fact's rows."""
     tags = (tag for tag in warehouse.tags(FACT) if tag.startswith(_LAST_KEY))
-    last = max([stored or 0, *(int(tag.removeprefix(_LAST_KEY)) for tag in tags)])
+    keys = [int(tag.removeprefix(_LAST_KEY)) for tag in tags]
+    return max(keys) if keys else _record_last_key(warehouse, warehouse.read(FACT))
+
+
+def _record_last_key(warehouse: Warehouse, facts: DataFrame) -> int:
+    """The record outlives the row, so the key of a withdrawn payment is never given again."""
+    last = facts.agg(F.max("payment_key")).first()[0] or 0
     warehouse.tag(FACT, f"{_LAST_KEY}{last}")
     return last
 

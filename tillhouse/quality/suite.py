@@ -203,13 +203,13 @@ def count_failures(tables: Tables, dangling: DataFrame) -> DataFrame:
 
     A model is scanned twice: once for its unique columns, and once for all that a row shows alone.
     """
-    no_text, one = F.lit(None).cast("string"), F.lit(1)
+    null, one = F.lit(None).cast("string"), F.lit(1)
     findings = [
-        repeated_keys(tables).select("model_name", F.lit("unique"), "column_name", no_text, one),
-        dangling.select("model_name", F.lit("relationships"), "column_name", no_text, "occurrences"),
+        repeated_keys(tables).select("model_name", F.lit("unique"), "column_name", null, one),
+        dangling.select("model_name", F.lit("relationships"), "column_name", null, "occurrences"),
         *(_faults_of_rows(tables[model], model, dangling) for model in REQUIRED),
         *(
-            rule_failures(tables, rule).select(F.lit(model), F.lit(rule), no_text, no_text, one)
+            rule_failures(tables, rule).select(F.lit(model), F.lit(rule), null, null, one)
             for rule, (model, _) in RULES.items()
             if model != "fct_payments"
         ),

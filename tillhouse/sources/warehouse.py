@@ -106,7 +106,7 @@ class Warehouse:
         self._finish(table, schema, partition_by)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make the table hold exactly these rows. If they cannot be computed, it stays as it was."""
+        """Make the table hold exactly these rows. If computing them fails, it stays as it was."""
         if not self.has(table):
             return self.overwrite(table, rows, partition_by)
         with scratch.Workspace(self.spark) as staging:
@@ -217,9 +217,11 @@ class Warehouse:
         if tag not in self.tags(table):
             self._files.create_text(f"{self.path(table)}/{_TAGS}/{tag}")
 
-    def _write(self, table: str, rows: DataFrame, split_by: str | None, tags: Iterable[str]) -> None:
+    def _write(
+        self, table: str, rows: DataFrame, partition_by: str | None, tags: Iterable[str]
+    ) -> None:
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=split_by)
+        writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
         for tag in tags:
             self.tag(table, tag)
 

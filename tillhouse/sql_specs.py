@@ -38,7 +38,8 @@ def complete(statement: str) -> str:
         for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
             original, after, rest = name.partition("_after_")
             if after:
-                rows = f"(FROM raw_payments UNION ALL BY NAME ({complete(_DELIVERIES[after + rest])}))"
+                added = complete(_DELIVERIES[after + rest])
+                rows = f"(FROM raw_payments UNION ALL BY NAME ({added}))"
                 needed[name] = spec(original).replace("raw_payments", rows)
             elif name in statements() and name not in needed:
                 add_inputs(statements()[name])
