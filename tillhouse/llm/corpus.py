@@ -18,8 +18,8 @@ def document_key() -> Column:
 
     It is never null, and it tells different texts apart even if their ``doc_id`` is equal or null.
     """
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
+    # With exactly the type of a stored key, a join needs no cast that would hide its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def packed(documents: DataFrame) -> DataFrame:
