@@ -30,8 +30,8 @@ from tillhouse.sources.scratch import Workspace
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# A neighbourhood with more nodes is cut into blocks, whose number grows with the square root.
-BLOCK_NODES = 64
+# A neighbourhood of n times this many nodes is cut into as many blocks as the root of n.
+BLOCK_NODES = 12
 # No block has many more shingles than this, which bounds the memory of a tile.
 BLOCK_SHINGLES = 1_000_000
 # The screen reads this many times the share of its shingles that a set may have to itself.
@@ -212,19 +212,24 @@ def _tiles(nodes: DataFrame, work: Workspace) -> DataFrame:
     home = F.explode(F.array_distinct("homes")).alias("home")
     placed = nodes.select("node", "weight", "size", "shingles", "homes", home)
     members, shingles = F.count(F.lit(1)), F.sum(F.array_size("shingles"))
-    needed = F.ceil(F.greatest(F.sqrt(members / BLOCK_NODES), shingles / BLOCK_SHINGLES))
+    needed = F.greatest(F.floor(F.sqrt(members / BLOCK_NODES)), F.ceil(shingles / BLOCK_SHINGLES))
     large = placed.groupBy("home").agg(needed.alias("blocks")).where(F.col("blocks") > 1)
 
     blocks = F.coalesce("blocks", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         lookup(placed, work.store(large), ["home"], "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             *placed.columns,
-            (F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"),
+            (F.shiftright(high * (high + 1), 1) + low).alias("tile"),
             F.signum(own - other).cast("int").alias("side"),
         )
+        # The tiles of a neighbourhood go to the tasks in turn; a hash would heap up some of them.
+        .withColumn("task", ((F.pmod(F.hash("home"), tasks) + F.col("tile")) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
     )
 
 
@@ -249,7 +254,8 @@ def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
                     roots[np.isin(roots, joined)] = joined.min()
         return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
-    return tiles.groupBy("home", "tile").applyInArrow(join, "node bigint, links bigint, root bigint")
+    schema = "node bigint, links bigint, root bigint"
+    return tiles.groupBy("task", "home", "tile").applyInArrow(join, schema)
 
 
 def _with_leaders(rows: DataFrame, linked: DataFrame, work: Workspace) -> DataFrame:
