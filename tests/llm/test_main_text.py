@@ -13,6 +13,7 @@ from tests.helpers import by_key, frame_of
 from tests.llm.samples import prose, with_clashes
 from tillhouse.llm import main_text, queries
 from tillhouse.llm.corpus import read
+from tillhouse.llm.page_stream import PageStream, count_pages
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -21,31 +22,34 @@ def article(number: int) -> list[str]:
     return [prose((number, part), count) for part, count in enumerate((5, 40, 1, 60))]
 
 
-def plain_page(number: int, blocks: list[str] | None = None) -> str:
+def plain_page(number: int, blocks: list[str] | None = None, offers: int = 3) -> str:
     """A page in which nothing but repetition marks the boilerplate."""
     paragraphs = "".join(f"<p>{block}" for block in blocks or article(number))
     menu = "".join(f"<li>{word}" for word in ("Home", "News", "Sport"))
-    return f"""<div class=x><ul>{menu}</ul></div><div class=y>{prose(("offer", number % 3), 15)}</div>
+    offer = prose(("offer", number % offers), 15)
+    return f"""<div class=x><ul>{menu}</ul></div><div class=y>{offer}</div>
         <div class=z>{paragraphs}<p>{prose("plea", 12)}</div>
         <div class=w>{prose("imprint", 20)} {number}</div>"""
 
 
 def texts_of(*pages: str) -> list[str]:
-    return [text for text, _ in main_text.main_texts(pages)]
+    stream = PageStream("example", pages)
+    return [text for text, _ in stream.main_texts(*stream.intervals()[:2])]
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6), st.integers(1, 6))
-def test_the_suffix_array_counts_the_pages_around_each_token(pages, length):
-    windows = [[page[n : n + length] for n in range(len(page) - length + 1)] for page in pages]
-    expected = [
-        max([0, *(sum(w in other for other in windows) for w in own[max(n - length + 1, 0) : n + 1])])
-        for page, own in zip(pages, windows)
-        for n in range(len(page))
-    ]
+def test_the_suffix_array_counts_the_pages_of_each_substring(pages, length):
+    expected = Counter(
+        substring
+        for page in pages
+        for substring in {tuple(page[n : n + length]) for n in range(len(page) - length + 1)}
+    )
     tokens = np.array([token for page in pages for token in page], np.uint64)
     owners = np.repeat(np.arange(len(pages)), list(map(len, pages)))
-    assert main_text.pages_sharing(tokens, owners, length).tolist() == expected
+    starts, counts = count_pages(tokens, owners, length)
+    found = [(tuple(tokens[start : start + length]), n) for start, n in zip(starts, counts)]
+    assert found == sorted(expected.items())
 
 
 def test_repetition_alone_removes_menus_rotating_offers_and_notices():
@@ -74,24 +78,25 @@ def test_quotations_and_reprints_stay_on_every_page():
             <footer>Tags</footer></article><p>Next</main><aside>More</aside>""",
             "Title\nBody link\none\ntwo",
         ),
-        ("<form><h1>Title</h1><p>The form holds the whole page.</form>", "Title\nThe form holds the whole page."),
-        ("<div><a href=#>Home</a></div><div class=a><h1>T</h1><p>A long story.</div><div><p>Reply", "T\nA long story."),
-        ("</div><![broken]><p>a < b <i", "a < b"),
+        ("<form><h1>Title</h1><p>All is in a form.</form>", "Title\nAll is in a form."),
+        ("<a href=#>Home</a><div class=a><h1>T</h1><p>A story.</div><div><p>Reply", "T\nA story."),
+        ("</div><![broken]><p>a < b <i>c</u>", "a < b c"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=["blocks", "unread", "hidden", "declared", "form", "headline", "broken", "nested"],
 )
 def test_a_single_page_is_read_by_its_markup(page, text):
-    assert texts_of(page)[0].removesuffix(" <i") == text
+    assert texts_of(page) == [text]
 
 
-def test_a_hot_host_in_shards_and_odd_rows(spark):
-    long = prose("long", 100_000)
-    rows = [(n, f"https://user@Hot.example:80/{n}", plain_page(n), "\n".join(article(n))) for n in range(120)]
+def test_repeats_are_found_across_the_shards_of_a_hot_host_among_odd_rows(spark):
+    long, url = prose("long", 100_000), "https://user@Hot.example:80/"
+    rows = [(n, url, plain_page(n, offers=60), "\n".join(article(n))) for n in range(120)]
+    rows += [(n, url, plain_page(7, offers=60), "\n".join(article(7))) for n in range(120, 125)]
     rows += [rows[0], (200, None, None, ""), (201, "no url", "", ""), (None, None, "😀", "😀")]
     rows += [(202, "http://long.example", f"<p>{long}", long)]
     pages = with_clashes(frame_of(spark, [row[:3] for row in rows], PAGES))
-    found = main_text.extract_main_text(pages, shard_pages=40).drop("n_repeated_chars").collect()
+    found = main_text.extract_main_text(pages, shard_pages=15).drop("n_repeated_chars").collect()
     assert Counter(map(tuple, found)) == Counter((*row[:2], row[3], len(row[3])) for row in rows)
 
 

@@ -1,177 +1,92 @@
 """The main text of web pages: what is left once each host's repeated boilerplate is taken away.
 
 The pages of a host are laid end to end as one stream of word and block tokens. Its suffix array
-brings equal substrings together, which tells for every token on how many distinct pages the text
-around it occurs. Blocks that such repeats cover are boilerplate, and the unique runs stay.
+brings equal substrings together in intervals, which tell on how many distinct pages each occurs.
+Blocks that such repeats cover are boilerplate, and the unique runs stay. A large host is sorted in
+shards, whose intervals are merged, so a repeat is found wherever its pages lie.
 
 Repetition cannot reveal a reader's comment, an advert that is shown once or the menu of a host
 with one page, so what the markup declares about a block is heeded too.
 """
 
-from collections.abc import Sequence
-from itertools import compress, pairwise
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm import arrays
+from tillhouse.llm.arrays import arrow_schema
 from tillhouse.llm.corpus import readable
-from tillhouse.llm.html_blocks import IN_ARTICLE, UNMARKED, Block, parse_blocks
-from tillhouse.llm.words import hash_words
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
-
-# The shortest repeat that counts, in tokens. Each block adds two to its words.
-MIN_TOKENS = 6
-# The share of a block's tokens that repeats must cover.
-MIN_COVERAGE = 0.8
-# Text on this many of a host's pages is boilerplate even in the midst of an article.
-SITE_WIDE_SHARE = 0.6
-SITE_WIDE_PAGES = 5
-# A larger host is dealt out at random to shards of about this size, each with its own suffix array.
+from tillhouse.llm.page_stream import PageStream
+from tillhouse.operators.joins import lookup, salted_lookup
+from tillhouse.sources.scratch import Workspace
+
+# A larger host is dealt out at random to shards of about this size.
 SHARD_PAGES = 256
 SHARD_BYTES = 2**24
+# Parsing is slow, so a task gets less HTML than Spark would give it.
+TASK_BYTES = 2**23
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_INTERVALS = "shard bigint, substring bigint, pages bigint, witness bigint"
 _RESULT = "page_id bigint, url string, text string, n_chars bigint, n_repeated_chars bigint"
 
 
 def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataFrame:
-    """Per row: ``page_id``, ``url``, ``text``, its ``n_chars`` and the ``n_repeated_chars`` removed.
+    """Per row: ``page_id``, ``url``, ``text``, ``n_chars`` and the ``n_repeated_chars`` removed.
 
-    The text is the kept blocks in page order, joined by line feeds. Every page is compared with
-    all others of its shard. An article that several pages carry stays on each of them.
+    The text is the kept blocks in page order, joined by line feeds. An article that several pages
+    carry stays on each of them.
 
     A null or empty page has an empty text. Pages without a readable ``url`` count as one host, and
-    a null ``page_id`` is passed on. Repeated rows each get their result but count as one page.
-    Pages of any length are read whole, other columns are ignored, and no rows give no rows.
+    a null ``page_id`` is passed on. Repeated rows each get their result but are no repeats of each
+    other. Pages of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
-    rows = pages.select(
-        F.col("page_id").cast("bigint"), "url", readable("html"), host.alias("host")
-    ).withColumn("draw", F.xxhash64("page_id", "url", "html"))
-    needed = F.greatest(F.count(F.lit(1)) / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES)
-    hosts = rows.groupBy("host").agg(F.ceil(needed).alias("shards"))
-    large = materialize(hosts.where(F.col("shards") > 1))
-    layout = arrays.arrow_schema(_RESULT)
-
-    def extract(shard: pa.Table) -> pa.Table:
-        texts, repeated = zip(*main_texts(shard["html"].to_pylist()))
+    layout = arrow_schema(_RESULT)
+
+    def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
+        counts = (repeats[name].to_numpy() for name in ("substring", "total"))
+        texts, repeated = zip(*_stream(shard).main_texts(*counts))
         columns = [shard["page_id"], shard["url"], texts, list(map(len, texts)), repeated]
         return pa.table(columns, schema=layout)
 
+    with Workspace(pages.sparkSession) as work:
+        shards = _in_shards(pages, shard_pages, work)
+        repeats = work.keep(_merge(work.store(shards.applyInArrow(_intervals, _INTERVALS))))
+    return shards.cogroup(repeats.groupBy("shard")).applyInArrow(extract, _RESULT)
+
+
+def _in_shards(pages: DataFrame, shard_pages: int, work: Workspace) -> GroupedData:
+    host = F.lower(F.regexp_extract(readable("url"), _HOST, 1)).alias("host")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", readable("html"), host)
+    rows = rows.withColumn("draw", F.xxhash64("page_id", "url", "html"))
+    size = F.sum(F.octet_length("html"))
+    needed = F.ceil(F.greatest(F.count(F.lit(1)) / shard_pages, size / SHARD_BYTES))
+    hosts = work.store(rows.groupBy("host").agg(needed.alias("shards"), size.alias("bytes")))
+    large = work.keep(hosts.where(F.col("shards") > 1).drop("bytes"))
+    tasks = (hosts.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES
     return (
         lookup(rows, large, ["host"], "draw")
-        .select("page_id", "url", "html", "host", F.pmod("draw", "shards").alias("shard"))
-        .groupBy("host", "shard")
-        .applyInArrow(extract, _RESULT)
+        .withColumn("shard", F.xxhash64("host", F.pmod("draw", "shards")))
+        .drop("draw")
+        .repartition(max(tasks, pages.sparkSession.sparkContext.defaultParallelism), "shard")
+        .groupBy("shard")
     )
 
 
-def main_texts(htmls: Sequence[str]) -> list[tuple[str, int]]:
-    """For pages of one host: the main text, and how many characters were removed as repeats."""
-    parsed = list(map(parse_blocks, htmls))
-    contents = ["\n".join(block.text for block in page) for page in parsed]
-    keys = [(text, *(b.element.slot for b in page)) for text, page in zip(contents, parsed)]
-    distinct = dict(zip(keys, parsed))
-    flags = dict(zip(distinct, _boilerplate(list(distinct.values()))))
-    return [
-        (
-            "\n".join(block.text for block in _article(page, ~flags[key])),
-            sum(len(block.text) for block in compress(page, flags[key])),
-        )
-        for key, page in zip(keys, parsed)
-    ]
+def _stream(shard: pa.Table) -> PageStream:
+    return PageStream(shard["host"][0].as_py(), shard["html"].to_pylist())
 
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in the order of their first ``depth`` tokens, by prefix doubling.
+def _intervals(shard: pa.Table) -> pa.Table:
+    substrings, pages, witnesses = _stream(shard).intervals()
+    columns = [pa.repeat(shard["shard"][0], len(pages)), substrings, pages, witnesses]
+    intervals = pa.table(columns, ["shard", "substring", "pages", "witness"])
+    # Text on one page can find a second only in another shard.
+    return intervals.filter((pages > 1) | shard["shards"][0].is_valid)
 
-    Also returns the bounds of the intervals that agree in those. Within one, positions ascend.
-    """
-    keys, known = tokens, 1
-    while step := min(known, depth - known):
-        ranks = np.unique(keys, return_inverse=True)[1] + 1
-        keys = ranks * (len(ranks) + 1)
-        keys[:-step] += ranks[step:]
-        known += step
-    order = keys.argsort(kind="stable")
-    return order, arrays.group_bounds(keys[order])
-
-
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """Per token, the most distinct pages that have a substring of ``length`` tokens around it."""
-    order, bounds = suffix_array(tokens, length)
-    is_whole = np.append(pages, np.full(length, -1))[order + length - 1] == pages[order]
-    order, intervals = order[is_whole], arrays.owners_of(bounds)[is_whole]
-    firsts_on_page = arrays.group_bounds(intervals, pages[order])[:-1]
-    starting = np.zeros(len(tokens), np.int64)
-    starting[order] = np.bincount(intervals[firsts_on_page])[intervals]
-    covering = starting.copy()
-    for shift in range(1, length):
-        np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
-    return covering
-
-
-def _boilerplate(pages: list[list[Block]]) -> list[np.ndarray]:
-    """Which blocks of each of a host's distinct pages belong to its template.
-
-    A block on most pages does. One on a few does only outside a marked article and in a slot that
-    mostly holds repeats; elsewhere it is a quotation or a reprint.
-    """
-    blocks = [block for page in pages for block in page]
-    page_bounds = arrays.offsets_of([len(page) for page in pages])
-    slots = np.array([block.element.slot for block in blocks], np.uint64)
-    words, word_bounds = hash_words(pa.array([block.text for block in blocks], pa.string()))
-    bounds = word_bounds + 2 * np.arange(len(word_bounds))
-    tokens = np.empty(bounds[-1], np.uint64)
-    tokens[arrays.ranges(bounds[:-1] + 1, np.diff(word_bounds))] = words
-    tokens[bounds[:-1]], tokens[bounds[1:] - 1] = slots, ~slots
-
-    sharing = pages_sharing(tokens, arrays.owners_of(bounds[page_bounds]), MIN_TOKENS)
-    sizes = np.diff(bounds)
-    is_repeated, is_site_wide = (
-        arrays.sums_of(sharing >= least, bounds) >= MIN_COVERAGE * sizes
-        for least in (2, max(SITE_WIDE_PAGES, SITE_WIDE_SHARE * len(pages)))
-    )
-    slot_of = np.unique(slots, return_inverse=True)[1]
-    is_template = 2 * np.bincount(slot_of, sizes * is_repeated) > np.bincount(slot_of, sizes)
-    is_outside = np.array([block.element.mark != IN_ARTICLE for block in blocks], bool)
-    flags = is_site_wide | is_repeated & is_template[slot_of] & is_outside
-    return [
-        _spare_reprint(page, flags[start:end])
-        for page, (start, end) in zip(pages, pairwise(page_bounds))
-    ]
-
-
-def _spare_reprint(page: list[Block], flags: np.ndarray) -> np.ndarray:
-    """If repeats would take the whole article, it is a reprint, and the markup alone decides."""
-    by_markup = set(map(id, _article(page, np.ones(len(page), bool))))
-    in_article = np.array([id(block) in by_markup for block in page], bool)
-    return flags & ~in_article if flags[in_article].all() else flags
-
-
-def _article(page: list[Block], is_unique: np.ndarray) -> list[Block]:
-    """The unique blocks in the marked article, or else those around the headline."""
-    mark = max((block.element.mark for block in page if not block.is_aside), default=UNMARKED)
-    kept = [
-        unique and not block.is_aside and block.element.mark == mark
-        for block, unique in zip(page, is_unique.tolist())
-    ]
-    if mark == IN_ARTICLE:
-        return list(compress(page, kept))
-
-    sizes = [
-        len(block.text) if keep and (block.element.tag == "h1" or not block.is_links) else 0
-        for block, keep in zip(page, kept)
-    ]
-    blocks, totals = list(compress(page, sizes)), arrays.offsets_of(sizes)
-    around = next((block.element.parent for block in blocks if block.element.tag == "h1"), None)
-    while around and 2 * (totals[around.end or -1] - totals[around.first]) <= totals[-1]:
-        around = around.parent
-    if not around:
-        return blocks
-    slots = {block.element.slot for block in page[around.first : around.end]}
-    return [block for block in blocks if block.element.slot in slots]
+
+def _merge(intervals: DataFrame) -> DataFrame:
+    """Each shard's substrings that are on several distinct pages, with the host's ``total``."""
+    is_repeat = (F.max("pages") > 1) | (F.min("witness") < F.max("witness"))
+    totals = intervals.groupBy("substring").agg(F.when(is_repeat, F.sum("pages")).alias("total"))
+    held = intervals.select("shard", "substring")
+    return salted_lookup(held, totals.dropna(), ["substring"], "shard").dropna()
