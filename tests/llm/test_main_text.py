@@ -16,6 +16,13 @@ from tillhouse.llm.corpus import read
 from tillhouse.llm.page_stream import PageStream, count_pages
 
 PAGES = "page_id bigint, url string, html string"
+TAGS = "p h1 h2 div li td tr a b form nav article main script button body br".split()
+SOUP = [
+    *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")),
+    *("word ", " two words", "<", "&", "<![", "<!--", "\0", "<i hidden>", "<p class=ad>"),
+    "&#" + "9" * 5000,
+    "&#xD800;",
+]
 
 
 def article(number: int) -> list[str]:
@@ -57,6 +64,19 @@ def test_repetition_alone_removes_menus_rotating_offers_and_notices():
     assert "Home" in texts_of(plain_page(0))[0]
 
 
+def test_unmarked_comments_go_even_if_longer_and_a_page_without_an_article_is_empty():
+    def page(number: int) -> str:
+        title, *paragraphs = article(number)
+        thread = "".join(f"<div class=c><p>{prose((number, n, 'c'), 50)}</div>" for n in range(5))
+        body = "<p>Advertisement<p>".join(paragraphs)
+        story = f"<div class='a no-sidebar'><h1>{title}</h1><p>{body}</div>"
+        return f"<div class=t>{prose('top', 9)}</div>" + (number > 0) * (story + thread * (number > 1))
+
+    texts = texts_of(*(page(n).replace(" no-sidebar", "") if n > 1 else page(n) for n in range(9)))
+    assert texts[0] == "" and texts[2:] == ["\n".join(article(n)) for n in range(2, 9)]
+    assert texts[1].startswith("\n".join(article(1)[:2]))
+
+
 def test_quotations_and_reprints_stay_on_every_page():
     articles = [article(n) + [prose("quotation", 30)] * (n < 3) for n in (0, 0, 1, 2, 3, 4, 5, 6, 7)]
     pages = [plain_page(number, blocks) for number, blocks in enumerate(articles)]
@@ -89,6 +109,13 @@ def test_a_single_page_is_read_by_its_markup(page, text):
     assert texts_of(page) == [text]
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=25).map("".join), min_size=1, max_size=7))
+def test_any_tag_soup_gives_trimmed_blocks(pages):
+    for text in filter(None, texts_of(*pages)):
+        assert all(block == " ".join(block.split()) != "" for block in text.split("\n"))
+
+
 def test_repeats_are_found_across_the_shards_of_a_hot_host_among_odd_rows(spark):
     long, url = prose("long", 100_000), "https://user@Hot.example:80/"
     rows = [(n, url, plain_page(n, offers=60), "\n".join(article(n))) for n in range(120)]

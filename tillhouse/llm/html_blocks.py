@@ -3,9 +3,15 @@
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import filterfalse
 from typing import NamedTuple
 
+import numpy as np
+
+from tillhouse.llm.arrays import offsets_of
+
 # HTML elements that break the flow of text, that have no content, and whose content is not read.
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -35,6 +41,7 @@ _ASIDE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
@@ -53,6 +60,7 @@ class Element:
         self.slot = parent.slot if parent else 0
         self.mark = parent.mark if parent else UNMARKED
         self.is_link = tag == "a" or bool(parent and parent.is_link)
+        self.may_wrap = False
         self.is_unread = tag in _UNREAD or bool(parent and parent.is_unread)
 
 
@@ -68,8 +76,8 @@ class Block(NamedTuple):
 def parse_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Broken markup is read as far as it makes sense."""
     parser = _BlockParser()
-    # The parser knows only a few marked sections and would stop at any other.
-    parser.feed(html.replace("<![", "<!_["))
+    # The parser would stop at an unknown marked section, or a reference with thousands of digits.
+    parser.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.replace("<![", "<!_[")))
     return parser.finish()
 
 
@@ -118,30 +126,43 @@ class _BlockParser(HTMLParser):
     def finish(self) -> list[Block]:
         self.close()
         self._end_block()
-        blocks, marked = self._blocks, 0
-        total = sum(len(block.text) for block in blocks)
-        for aside in self._asides:
-            if aside.first >= marked:
-                held = blocks[aside.first : aside.end]
-                if not _holds_article(held, total):
-                    marked = aside.first + len(held)
-                    blocks[aside.first : marked] = [Block(*block[:3], True) for block in held]
-        return blocks
+        blocks = self._blocks
+        sizes = np.array([len(block.text) * (not block.is_links) for block in blocks], np.int64)
+        totals, undeclared = offsets_of(sizes), sizes[~self._within(self._asides)].sum()
+        headlines = offsets_of([block.element.tag == "h1" for block in blocks])
+
+        def holds_article(aside: Element) -> bool:
+            """A form, or a class such as ``has-sidebar``, may enclose the headline and its text."""
+            first, end = aside.first, len(blocks) if aside.end is None else aside.end
+            is_larger = totals[end] - totals[first] > undeclared
+            return aside.may_wrap and headlines[end] > headlines[first] and is_larger
+
+        is_aside = self._within(filterfalse(holds_article, self._asides)).tolist()
+        return [Block(*b[:3], True) if aside else b for b, aside in zip(blocks, is_aside)]
+
+    def _within(self, elements: Iterable[Element]) -> np.ndarray:
+        is_within = np.zeros(len(self._blocks), bool)
+        for element in elements:
+            is_within[element.first : element.end] = True
+        return is_within
 
     def _describe(self, element: Element, values: dict[str, str]) -> None:
         tag, role = element.tag, values.get("role")
         names = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")
         words = {name.lower() for name in names} if tag not in ("html", "body") else set()
-        element.slot = zlib.crc32(" ".join([tag, *sorted(words)]).encode(), element.slot)
+        # The sections of one article each have a name of their own.
+        kind = () if tag == "section" and "class" not in values else sorted(words)
+        element.slot = zlib.crc32(" ".join([tag, *kind]).encode(), element.slot)
         if tag == "article" or values.get("itemprop") == "articleBody":
             element.mark = IN_ARTICLE
         elif "main" in (tag, role):
             element.mark = max(element.mark, IN_MAIN)
         is_own_header = element.mark != UNMARKED or words & _ARTICLE_WORDS
         is_header = (tag == "header" or "header" in words) and not is_own_header
-        if is_header or tag == "form" or tag in _ASIDE_TAGS or role in _ASIDE_ROLES:
+        if is_header or tag in _ASIDE_TAGS or role in _ASIDE_ROLES:
             self._asides.append(element)
-        elif words & _ASIDE_WORDS:
+        elif tag == "form" or words & _ASIDE_WORDS:
+            element.may_wrap = True
             self._asides.append(element)
 
     def _end_block(self) -> None:
@@ -149,9 +170,3 @@ class _BlockParser(HTMLParser):
             if text := " ".join("".join(self._parts).split()):
                 self._blocks.append(Block(text, self._top.block, 2 * self._link_chars > len(text)))
             self._parts, self._link_chars = [], 0
-
-
-def _holds_article(blocks: list[Block], page_chars: int) -> bool:
-    """Whether a part has the headline and most of the page, as a form around everything does."""
-    has_headline = any(block.element.tag == "h1" for block in blocks)
-    return has_headline and 2 * sum(len(b.text) for b in blocks if not b.is_links) > page_chars

@@ -1,5 +1,6 @@
 """Pages of one host as a single token stream: its suffix array, and what its repeats leave over."""
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import compress, pairwise
 
@@ -11,8 +12,8 @@ from tillhouse.llm import arrays
 from tillhouse.llm.html_blocks import IN_ARTICLE, UNMARKED, Block, parse_blocks
 from tillhouse.llm.words import hash_words
 
-# The shortest repeat that counts, in tokens. Each block adds two to its words.
-MIN_TOKENS = 6
+# The shortest repeat that counts: a block of one word, its two slot tokens and its neighbours'.
+MIN_TOKENS = 5
 # The share of a block's tokens that repeats must cover.
 MIN_COVERAGE = 0.8
 # Text on this many of a host's pages is boilerplate even in the midst of an article.
@@ -99,18 +100,20 @@ class PageStream:
             return np.where(repeats[places] == hashes.view(np.int64), pages[places], 1)
 
         starting = pages_with(self._substrings) * _fits_its_page(self._page_of, MIN_TOKENS)
-        flags, results = self._boilerplate(starting, *pages_with(self._empty)), {}
+        flags, is_certain = self._boilerplate(starting, *pages_with(self._empty))
+        results = {}
         for (digest, page), (start, end) in zip(self._pages.items(), pairwise(self._page_bounds)):
-            is_removed = _spare_reprint(page, flags[start:end])
+            is_removed = _spare_reprint(page, flags[start:end], is_certain[start:end])
             text = "\n".join(block.text for block in _article(page, ~is_removed))
             results[digest] = text, sum(len(block.text) for block in compress(page, is_removed))
         return [results[digest] for digest in self._digests]
 
-    def _boilerplate(self, starting: np.ndarray, host_pages: int) -> np.ndarray:
-        """Which blocks belong to the template, from the pages that share each token's substring.
+    def _boilerplate(self, starting: np.ndarray, host_pages: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which blocks belong to the template, and which of those can be no article's.
 
-        A block on most pages does. One on a few does only outside a marked article and in a slot
-        that mostly holds repeats; elsewhere it is a quotation or a reprint.
+        ``starting`` counts the pages that share the substring from each token on. A block on most
+        pages is boilerplate. One on a few is so only outside a marked article and in a slot that
+        mostly holds repeats; elsewhere it is a quotation or a reprint.
         """
         covering, sizes = starting.copy(), np.diff(self._bounds)
         for shift in range(1, MIN_TOKENS):
@@ -121,7 +124,8 @@ class PageStream:
         )
         slot_of = np.unique(self._slots, return_inverse=True)[1]
         is_template = 2 * np.bincount(slot_of, sizes * is_repeated) > np.bincount(slot_of, sizes)
-        return is_site_wide | is_repeated & is_template[slot_of] & self._is_outside
+        flags = is_site_wide | is_repeated & is_template[slot_of] & self._is_outside
+        return flags, is_site_wide & self._is_outside
 
 
 def _digest(page: list[Block]) -> int:
@@ -133,15 +137,15 @@ def _fits_its_page(pages: np.ndarray, length: int) -> np.ndarray:
     return np.append(pages, np.full(length, -1))[length - 1 : length - 1 + len(pages)] == pages
 
 
-def _spare_reprint(page: list[Block], flags: np.ndarray) -> np.ndarray:
-    """If repeats would take the whole article, it is a reprint, and the markup alone decides."""
-    by_markup = set(map(id, _article(page, np.ones(len(page), bool))))
+def _spare_reprint(page: list[Block], flags: np.ndarray, is_certain: np.ndarray) -> np.ndarray:
+    """If repeats would take the whole article, it is a reprint and stays."""
+    by_markup = set(map(id, _article(page, ~is_certain)))
     in_article = np.array([id(block) in by_markup for block in page], bool)
     return flags & ~in_article if flags[in_article].all() else flags
 
 
 def _article(page: list[Block], is_unique: np.ndarray) -> list[Block]:
-    """The unique blocks in the marked article, or else those around the headline."""
+    """The unique blocks in the marked article, or else those around headline and body."""
     mark = max((block.element.mark for block in page if not block.is_aside), default=UNMARKED)
     kept = [
         unique and not block.is_aside and block.element.mark == mark
@@ -150,15 +154,17 @@ def _article(page: list[Block], is_unique: np.ndarray) -> list[Block]:
     if mark == IN_ARTICLE:
         return list(compress(page, kept))
 
-    sizes = [
-        len(block.text) if keep and (block.element.tag == "h1" or not block.is_links) else 0
-        for block, keep in zip(page, kept)
-    ]
-    blocks, totals = list(compress(page, sizes)), arrays.offsets_of(sizes)
-    around = next((block.element.parent for block in blocks if block.element.tag == "h1"), None)
-    while around and 2 * (totals[around.end or -1] - totals[around.first]) <= totals[-1]:
-        around = around.parent
-    if not around:
+    blocks = [b for b in compress(page, kept) if b.element.tag == "h1" or not b.is_links]
+    headings = (block for tag in ("h1", "h2") for block in blocks if block.element.tag == tag)
+    if not (headline := next(headings, None)):
         return blocks
+
+    # An article's paragraphs are siblings, whereas each comment or teaser has a parent of its own.
+    held = Counter()
+    for block in blocks:
+        held[block.element.parent or block.element] += len(block.text) * (block is not headline)
+    around, body = headline.element.parent, max(held, key=held.get)
+    while around.first > body.first or (around.end or len(page)) < (body.end or len(page)):
+        around = around.parent
     slots = {block.element.slot for block in page[around.first : around.end]}
     return [block for block in blocks if block.element.slot in slots]
