@@ -15,7 +15,9 @@ BENCHMARK = "item_id bigint, text string"
 
 
 def test_a_mask_fits_wherever_the_differing_words_fall():
-    placed = [int(mask, 2) << shift for mask in MASKS for shift in range(WINDOW_WORDS - len(mask) + 1)]
+    placed = [
+        int(mask, 2) << shift for mask in MASKS for shift in range(WINDOW_WORDS - len(mask) + 1)
+    ]
     for agreeing in combinations(range(WINDOW_WORDS), MIN_AGREEING):
         bits = sum(1 << position for position in agreeing)
         assert any(bits & mask == mask for mask in placed)
@@ -26,10 +28,19 @@ def test_overlaps_are_exactly_those_of_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 2**13)
     dice, long = random.Random(7), words("item", 300)
     items = [(count, prose(count, count)) for count in (7, 8, 12, 13, 17, 40)]
-    items += [(1, " ".join(long)), (2, "la " * 90), (3, None), (4, ""), (5, "Él «dijo» 1 2 3 4 5 6")]
+    items += [
+        (1, " ".join(long)),
+        (2, "la " * 90),
+        (3, None),
+        (4, ""),
+        (5, "Él «dijo» 1 2 3 4 5 6"),
+    ]
     excerpts = [" ".join(long[start : start + dice.randint(12, 30)]) for start in range(0, 280, 4)]
     texts = [
-        *(f"{prose((n, 1), n)} {altered(text, dice, n % 7)} {prose((n, 2), n % 3)}" for n, text in enumerate(excerpts)),
+        *(
+            f"{prose((n, 1), n)} {altered(text, dice, n % 7)} {prose((n, 2), n % 3)}"
+            for n, text in enumerate(excerpts)
+        ),
         *(text for _, text in items),
         *(altered(text, dice, 1) for _, text in items[:6]),
         items[5][1].upper().replace(" ", " —\n"),

@@ -24,12 +24,16 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2)
         assert 0 <= row["score"] <= 1
     assert len(rows) == len(truth)
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) > 0.97
+    assert np.mean(
+        [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]
+    ) > 0.97
 
 
 def test_odd_rows_are_judged_and_only_usable_ones_are_learned(spark):
     known = [(n, speech(lang, n, 200), lang) for n, lang in enumerate([*LETTERS] * 9)]
-    training = documents_of(spark, [*known, known[0], (50, "text", None), (51, "123", "xx"), (52, None, "yy")])
+    training = documents_of(
+        spark, [*known, known[0], (50, "text", None), (51, "123", "xx"), (52, None, "yy")]
+    )
     dictionaries = languages.train_dictionaries(training, training_texts=5, dictionary_bytes=3200)
     assert set(dictionaries) == set(LETTERS) and max(map(len, dictionaries.values())) <= 3200
 

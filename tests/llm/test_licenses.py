@@ -11,14 +11,44 @@ def test_equivalent_wordings_match_and_changed_ones_do_not(spark):
     british = license_texts.MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS")
     commented = textwrap.indent(textwrap.fill(license_texts.BSD_3_CLAUSE.upper(), 31), " * ")
     cases = [
-        (f"MIT License\r\n\r\nCopyright (c) 2031 A. Nobody\r\n\r\n{british}", ["MIT"], "permissive", True),
-        (f"/* © Example Ltd. All rights reserved.\n{commented} */", ["BSD-3-Clause"], "permissive", True),
+        (
+            f"MIT License\r\n\r\nCopyright (c) 2031 A. Nobody\r\n\r\n{british}",
+            ["MIT"],
+            "permissive",
+            True,
+        ),
+        (
+            f"/* © Example Ltd. All rights reserved.\n{commented} */",
+            ["BSD-3-Clause"],
+            "permissive",
+            True,
+        ),
         (license_texts.ISC.replace(" and ", " & "), ["ISC"], "permissive", True),
         (license_texts.BSD_2_CLAUSE.replace("permitted", "forbidden"), [], None, False),
-        (f"{prose(1, 100_000)}\nLicenced under CC BY-NC 4.0!", ["CC-BY-NC-4.0"], "restricted", False),
-        (f"{prose(2, 9)}\n\n{license_texts.MPL_HEADER}\n\n{prose(3, 9)}", ["MPL-2.0"], "copyleft", False),
-        ("Copyright 2031 Nobody. Released under GPLv3\nLicense: MIT", ["GPL-3.0", "MIT"], "copyleft", False),
-        ("Text\n(c) 2031 Nobody. All rights reserved.", ["All-Rights-Reserved"], "proprietary", False),
+        (
+            f"{prose(1, 100_000)}\nLicenced under CC BY-NC 4.0!",
+            ["CC-BY-NC-4.0"],
+            "restricted",
+            False,
+        ),
+        (
+            f"{prose(2, 9)}\n\n{license_texts.MPL_HEADER}\n\n{prose(3, 9)}",
+            ["MPL-2.0"],
+            "copyleft",
+            False,
+        ),
+        (
+            "Copyright 2031 Nobody. Released under GPLv3\nLicense: MIT",
+            ["GPL-3.0", "MIT"],
+            "copyleft",
+            False,
+        ),
+        (
+            "Text\n(c) 2031 Nobody. All rights reserved.",
+            ["All-Rights-Reserved"],
+            "proprietary",
+            False,
+        ),
         ("This is not released under the MIT License.", [], None, False),
         *((text, [], None, False) for text in (None, "", "Copyright 2031 Nobody")),
     ]
@@ -33,4 +63,7 @@ def test_a_catalog_of_ones_own_may_have_ties_and_nulls(spark):
     entries = [("A", "permissive", "Use it."), ("B", "copyleft", "USE IT"), ("C", None, None)]
     catalog = frame_of(spark, entries * 2, "license string, terms string, text string")
     scanned = licenses.scan_licenses(documents_of(spark, [(1, "use it!"), (2, "")]), catalog)
-    assert by_key(scanned, "doc_id", "licenses", "terms") == {1: (["A", "B"], "copyleft"), 2: ([], None)}
+    assert by_key(scanned, "doc_id", "licenses", "terms") == {
+        1: (["A", "B"], "copyleft"),
+        2: ([], None),
+    }

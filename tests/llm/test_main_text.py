@@ -70,7 +70,9 @@ def test_unmarked_comments_go_even_if_longer_and_a_page_without_an_article_is_em
         thread = "".join(f"<div class=c><p>{prose((number, n, 'c'), 50)}</div>" for n in range(5))
         body = "<p>Advertisement<p>".join(paragraphs)
         story = f"<div class='a no-sidebar'><h1>{title}</h1><p>{body}</div>"
-        return f"<div class=t>{prose('top', 9)}</div>" + (number > 0) * (story + thread * (number > 1))
+        return f"<div class=t>{prose('top', 9)}</div>" + (number > 0) * (
+            story + thread * (number > 1)
+        )
 
     texts = texts_of(*(page(n).replace(" no-sidebar", "") if n > 1 else page(n) for n in range(9)))
     assert texts[0] == "" and texts[2:] == ["\n".join(article(n)) for n in range(2, 9)]
@@ -78,7 +80,9 @@ def test_unmarked_comments_go_even_if_longer_and_a_page_without_an_article_is_em
 
 
 def test_quotations_and_reprints_stay_on_every_page():
-    articles = [article(n) + [prose("quotation", 30)] * (n < 3) for n in (0, 0, 1, 2, 3, 4, 5, 6, 7)]
+    articles = [
+        article(n) + [prose("quotation", 30)] * (n < 3) for n in (0, 0, 1, 2, 3, 4, 5, 6, 7)
+    ]
     pages = [plain_page(number, blocks) for number, blocks in enumerate(articles)]
     assert texts_of(*pages) == list(map("\n".join, articles))
     same = [f"<nav>{number}</nav><article><p>{prose('story', 50)}</article>" for number in range(9)]

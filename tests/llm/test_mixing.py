@@ -40,7 +40,10 @@ def test_a_deep_tree_meets_capped_targets_whatever_the_partitions(spark, monkeyp
     for row in planned:
         source = row["source"]
         taken[source] += row["size"] * row["copies"]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert (row["source_size"], row["target"]) == (
+            sizes[source],
+            pytest.approx(targets[source]),
+        )
         assert abs(row["copies"] - targets[source] / sizes[source] * bool(row["size"])) < 1
     assert all(abs(taken[source] - targets[source]) <= 60 for source in counts)
 
@@ -51,4 +54,7 @@ def test_the_mix_repeats_whole_rows_and_leaves_out_sources_without_weight(spark)
     entries = [("wanted", 1.0), ("wanted", None), ("negative", -1.0), ("absent", 9.0)]
     mixed = mixing.mix_sources(documents, frame_of(spark, entries, "source string, weight double"))
     assert mixed.columns == documents.columns
-    assert by_key(mixed.groupBy("copy", "doc_id").count(), "copy", "doc_id", "count") == {1: (1, 2), 2: (1, 2)}
+    assert by_key(mixed.groupBy("copy", "doc_id").count(), "copy", "doc_id", "count") == {
+        1: (1, 2),
+        2: (1, 2),
+    }

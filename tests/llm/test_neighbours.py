@@ -55,7 +55,15 @@ def test_recall_on_a_table_of_embeddings(spark, small_dir):
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [
+        None,
+        [],
+        [0.0, -0.0],
+        [1.0, None],
+        [1.0, math.nan],
+        [math.inf, 1.0],
+        [1.0, 1.0, 1.0],
+    ]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), *[(2, [2.0, -1.0])] * 2, (1, [-1.0, 0.0])]
     rows = [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])]
     vectors = with_clashes(frame_of(spark, rows, VECTORS))

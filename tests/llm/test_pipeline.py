@@ -50,9 +50,14 @@ def test_each_stage_removes_its_fault_and_leaves_the_rest(spark, tmp_path):
         502: "",
         None: prose("no id", 150),
     }
-    rows = [(n, text, None, [None, "a", "b"][(n or 0) % 3]) for n, text in (texts | junk | planted).items()]
+    rows = [
+        (n, text, None, [None, "a", "b"][(n or 0) % 3])
+        for n, text in (texts | junk | planted).items()
+    ]
     labels = [(number, int(number not in junk)) for number in [*range(0, 120, 2), 500, 501, 502]]
-    data_dir = write_corpus(spark, tmp_path, documents=[*rows, rows[5]], labels=labels, benchmark=[(1, item)])
+    data_dir = write_corpus(
+        spark, tmp_path, documents=[*rows, rows[5]], labels=labels, benchmark=[(1, item)]
+    )
 
     docs = source = read(spark, data_dir, "documents")
     kept = [Counter((row["doc_id"], row["text"]) for row in rows_of(docs))]

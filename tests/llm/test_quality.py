@@ -30,7 +30,9 @@ def test_the_sum_of_squares_identity_gives_the_sum_over_all_pairs():
 def test_the_machine_learns_what_no_linear_model_can():
     rows = Rows(np.ravel(list(product((0, 1), (2, 3)))), np.ones(8), np.arange(0, 10, 2))
     exclusive_or = np.array([0.0, 1.0, 1.0, 0.0])
-    assert Machine.fit(rows, exclusive_or, 4).probabilities(rows) == pytest.approx(exclusive_or, abs=0.1)
+    assert Machine.fit(rows, exclusive_or, 4).probabilities(rows) == pytest.approx(
+        exclusive_or, abs=0.1
+    )
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):

@@ -36,7 +36,9 @@ def test_induced_sorting_gives_the_suffix_and_prefix_arrays(tmp_path, symbols, c
     chunks = sorted_suffixes(np.array(text, np.int16), 9, Spill(str(tmp_path), capacity))
     found = [triple for order, lcps in chunks for triple in zip(order, order[1:], lcps)]
     order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
-    assert found == [(a, b, len(os.path.commonprefix([text[a:], text[b:]]))) for a, b in pairwise(order)]
+    assert found == [
+        (a, b, len(os.path.commonprefix([text[a:], text[b:]]))) for a, b in pairwise(order)
+    ]
     assert not list(tmp_path.iterdir())
 
 
@@ -56,7 +58,9 @@ def test_a_shard_is_sorted_in_far_less_memory_than_its_arrays_need(tmp_path):
 
     def peak_bytes(capacity: int) -> int:
         tracemalloc.start()
-        assert sum(len(lcps) for _, lcps in sorted_suffixes(text, 5, Spill(str(tmp_path), capacity)))
+        assert sum(
+            len(lcps) for _, lcps in sorted_suffixes(text, 5, Spill(str(tmp_path), capacity))
+        )
         _, peak = tracemalloc.get_traced_memory()
         tracemalloc.stop()
         return peak
@@ -80,7 +84,9 @@ def test_odd_texts_lose_exactly_their_repeated_bytes(spark, monkeypatch, width,
     rows = [*enumerate(texts), *[(-1, prose("twice", 99))] * 2, (-1, base), (None, base[:900])]
     found = repeats.find_repeats(documents_of(spark, rows), width, memory_items=2**12).collect()
     expected = brute_force.repeated([text for _, text in rows], width)
-    assert Counter((row.doc_id, bytes(row.kept), *map(tuple, row.spans)) for row in found) == Counter(
+    assert Counter(
+        (row.doc_id, bytes(row.kept), *map(tuple, row.spans)) for row in found
+    ) == Counter(
         (doc_id, kept, *spans) for (doc_id, _), (spans, kept) in zip(rows, expected)
     )
 
@@ -88,8 +94,15 @@ def test_odd_texts_lose_exactly_their_repeated_bytes(spark, monkeypatch, width,
 def test_the_repeated_bytes_of_a_corpus(spark, small_dir):
     texts = by_key(read(spark, small_dir, "documents"), "doc_id", "text")
     expected = {
-        doc_id: (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force.repeated(texts.values(), 400))
+        doc_id: (
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
+        for (doc_id, text), (spans, kept) in zip(
+            texts.items(), brute_force.repeated(texts.values(), 400)
+        )
     }
     figures = "n_bytes", "n_removed", "n_spans", "kept_sha256"
     assert by_key(queries.repeated_bytes(spark, small_dir), "doc_id", *figures) == expected
@@ -97,7 +110,15 @@ def test_the_repeated_bytes_of_a_corpus(spark, small_dir):
 
 def test_removal_keeps_texts_valid_and_spares_short_passages(spark):
     passage, few_words = prose("passage", 60), "|" + prose("few", 10).replace(" ", "_" * 30) + "|"
-    texts = [f"a é{passage}è b", f"c ©{passage}é d", passage, f"1{few_words}", f"2{few_words}", None, ""]
+    texts = [
+        f"a é{passage}è b",
+        f"c ©{passage}é d",
+        passage,
+        f"1{few_words}",
+        f"2{few_words}",
+        None,
+        "",
+    ]
     documents = documents_of(spark, [(n, text, "xx", None, -1) for n, text in enumerate(texts)])
     kept = repeats.remove_repeats(documents, min_bytes=240, min_words=50)
     assert kept.columns == documents.columns

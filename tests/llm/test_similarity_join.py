@@ -23,7 +23,9 @@ RESULT = "n_shingles", "component_id", "n_links"
 def as_sets(members: list[set[int]], sides: list[int] | None = None) -> Sets:
     lengths = np.array(list(map(len, members)))
     tokens = np.concatenate(list(map(sorted, members)))
-    return Sets(tokens, offsets_of(lengths), lengths, lengths, np.array(sides or [0] * len(members)))
+    return Sets(
+        tokens, offsets_of(lengths), lengths, lengths, np.array(sides or [0] * len(members))
+    )
 
 
 @settings(deadline=None, database=None)
@@ -73,7 +75,9 @@ def test_near_copies_derive_their_overlaps_from_one_pivot():
 
 def test_odd_texts_and_a_hot_group_in_many_tiles_link_like_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "BLOCK_NODES", 3)
-    dice, hot, chain, edge = random.Random(1), prose("hot", 120), words("chain", 200), words("e", 23)
+    dice, hot, chain, edge = random.Random(1), prose("hot", 120), words(
+        "chain", 200
+    ), words("e", 23)
     texts = [
         *(altered(hot, dice, dice.randrange(4)) for _ in range(150)),
         *(" ".join(chain[start : start + 60]) for start in range(0, 140, 4)),
@@ -96,7 +100,16 @@ def test_the_groups_of_a_corpus_are_those_of_all_pairs(spark, small_dir):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, two, three = (prose(seed, 50) for seed in range(3))
-    rows = [(7, one), (7, one), (9, one + " more"), (None, one), (7, two), (None, three), (1, None), (2, "")]
+    rows = [
+        (7, one),
+        (7, one),
+        (9, one + " more"),
+        (None, one),
+        (7, two),
+        (None, three),
+        (1, None),
+        (2, ""),
+    ]
     documents = documents_of(spark, rows)
     kept = similarity_join.drop_near_duplicates(documents)
     assert kept.columns == documents.columns

@@ -36,7 +36,14 @@ def test_a_tree_always_has_the_count_of_its_whole_text(vocabulary, text, edits):
 
 def test_odd_edits_of_stored_trees_encode_only_their_surroundings(spark, vocabulary):
     long = prose("long", 100_000)
-    rows = [(1, "one two"), (2, None), (3, long), *[(4, "same")] * 2, (None, "<|endoftext|>"), (5, "")]
+    rows = [
+        (1, "one two"),
+        (2, None),
+        (3, long),
+        *[(4, "same")] * 2,
+        (None, "<|endoftext|>"),
+        (5, ""),
+    ]
     edits = [
         (1, 2, 0, 3, "three"),
         *[(1, 1, 3, 1, None)] * 2,
@@ -47,8 +54,12 @@ def test_odd_edits_of_stored_trees_encode_only_their_surroundings(spark, vocabul
         (None, 1, 0, 5, "lost"),
         (6, 1, 0, 0, "no such document"),
     ]
-    trees = with_clashes(materialize(token_counts.build_trees(documents_of(spark, rows), vocabulary)))
-    edited = token_counts.apply_edits(trees, with_clashes(frame_of(spark, edits, EDITS)), vocabulary)
+    trees = with_clashes(
+        materialize(token_counts.build_trees(documents_of(spark, rows), vocabulary))
+    )
+    edited = token_counts.apply_edits(
+        trees, with_clashes(frame_of(spark, edits, EDITS)), vocabulary
+    )
     found = edited.select("*", token_counts.text_of()).orderBy("doc_id").collect()
     changed = long[:300_000] + " edited " + long[300_005:]
     expected = ["<|endoftext|>", "threetwo", "ba", changed, "same!", "same!", ""]

@@ -154,7 +154,7 @@ def _seeds(
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    """The filter as 64-bit cells. A seed's probes start at its high half and step by its low one."""
+    """The filter as 64-bit cells. Probes start at a seed's high half and step by its low one."""
     bits = min(1 << (FILTER_BITS_PER_SEED * (seeds.count() + 1)).bit_length(), MAX_FILTER_BITS)
     high, low = F.shiftrightunsigned("seed", 32), F.col("seed").bitwiseAND(2**32 - 1)
 
@@ -186,7 +186,10 @@ def _passing(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 def _verify(words: pa.Array, item_words: pa.Array, shifts: pa.Array, needed: pa.Array) -> pa.Array:
     """The most agreeing words of any window, and the first that agrees in a window with enough."""
     ours, theirs = (
-        arrays.bytes_of(tiles)[0].view(np.uint64).reshape(-1, _SPAN) for tiles in (words, item_words)
+        arrays.bytes_of(tiles)[0].view(np.uint64).reshape(-1, _SPAN) for tiles in (
+            words,
+            item_words,
+        )
     )
     across = np.arange(_SPAN) + shifts.to_numpy()[:, None]
     within = across.clip(0, _SPAN - 1)

@@ -34,7 +34,7 @@ class Forest:
         self._count, self._members = count, np.concatenate(orders)
 
     def _grow(self, projections: np.ndarray) -> tuple[np.ndarray, list[float]]:
-        """One tree: the vectors in leaf order, and the cut of each node, with the root as node 1."""
+        """One tree: the vectors in leaf order, and each node's cut, with the root as node 1."""
         order, cuts = np.arange(projections.shape[1]), [0.0]
         for level, values in enumerate(projections):
             stride = 2 ** (self._depth - level)

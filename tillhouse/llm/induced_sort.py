@@ -26,7 +26,7 @@ _ASCENDING, _DESCENDING = 1, -1
 
 
 def sorted_suffixes(text: np.ndarray, alphabet: int, spill: Spill) -> Chunks:
-    """All suffixes, greatest first, of a text of symbols below ``alphabet`` that ends in its one 0."""
+    """All suffixes, greatest first, of symbols below ``alphabet`` that end in their only 0."""
     if len(text) > 1:
         level = _Level(text, alphabet, spill)
         reduced = sorted_suffixes(*level.name_valleys(), spill)
@@ -216,7 +216,7 @@ class _Scan:
         self._queue.push(self._bounds[buckets] + places, positions[order], lcps)
 
     def _deal(self, positions: np.ndarray) -> tuple[np.ndarray, ...]:
-        """A stable order by bucket, each suffix's bucket and place in it, and the groups' bounds."""
+        """A stable order by bucket, each suffix's bucket and place in it, and the group bounds."""
         buckets = self._level.bucket[positions].astype(np.int64)
         if self._direction == _DESCENDING:
             buckets = len(self._bounds) - 2 - buckets

@@ -81,12 +81,13 @@ def identify_languages(
     """Per row: ``doc_id``, ``best_lang``, its ``margin``, a ``score``, and the verdict ``lang``.
 
     The margin is the share of bytes that the best dictionary saves against the second best, and
-    ``lang`` is ``und`` if it is below ``min_margin``. The score, from 0 to 1, is the best one's share
-    of the evidence. Ties go to the first language by name and have no margin; a lone language has 1.
+    ``lang`` is ``und`` if it is below ``min_margin``. The score, from 0 to 1, is the best one's
+    share of the evidence. Ties go to the first language by name and have no margin; a lone language
+    has 1.
 
-    A text that is null or has no letter, like any text if there is no dictionary, is ``und`` in both
-    columns with a score of 0. Each row is read whole and judged on its own, whatever its ``doc_id``.
-    Other columns are ignored, and no rows give no rows.
+    A text that is null or has no letter, like any text if there is no dictionary, is ``und`` in
+    both columns with a score of 0. Each row is read whole and judged on its own, whatever its
+    ``doc_id``. Other columns are ignored, and no rows give no rows.
     """
     coders = _Coders(dictionaries)
 
@@ -134,7 +135,7 @@ def _has_letter() -> Column:
 
 
 def _letters(texts: pa.Array) -> list[bytes | None]:
-    """The words in lower case between spaces; case, digits and signs say little about a language."""
+    """The words in lower case between spaces; case, digits and signs say little of a language."""
     words = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ][^\pL\pM]*", " ")
     return pc.binary_join_element_wise("", words, "", " ").cast(pa.binary()).to_pylist()
 

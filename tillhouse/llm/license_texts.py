@@ -1,4 +1,4 @@
-"""The wording of common licences and of the notices that refer to them, as their stewards publish it."""
+"""The published wording of common licences, and of the notices that refer to them."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -11,7 +11,8 @@ PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = TERMS = (
 )
 RIGHTS_RESERVED = "All-Rights-Reserved"
 
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+MIT = """\
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute,
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
@@ -102,7 +103,9 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
     for spdx_id, terms, names, texts in _licenses():
         notices = [f"SPDX-License-Identifier: {spdx_id}{end}" for end in ("", "-only", "-or-later")]
         notices += [f"License: {name}" for name in (spdx_id, *names)]
-        notices += map(" ".join, product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, (spdx_id, *names)))
+        notices += map(
+            " ".join, product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, (spdx_id, *names))
+        )
         for text in texts:
             titles = ("", "All rights reserved.", *names, f"The {names[0]} ({spdx_id})")
             notices += [f"{title}\n{text}" for title in titles]
@@ -112,7 +115,7 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
 
 def _licenses() -> Iterator[tuple[str, str, list[str], list[str]]]:
     def versioned(title: str, *versions: str) -> list[str]:
-        return [f"{title} {word} {version}" for word in ("", "v", "version") for version in versions]
+        return [f"{title} {word} {number}" for word in ("", "v", "version") for number in versions]
 
     yield "MIT", PERMISSIVE, ["MIT License"], [MIT]
     yield "ISC", PERMISSIVE, ["ISC License"], [ISC]

@@ -45,7 +45,8 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
 
     A document without a match, as with a null or empty text, has no licences and null terms. Rows
     that share a ``doc_id``, also a null one, are reported as one. Wording that two licences share
-    gives both. Texts of any length are read whole, other columns are ignored, and no rows give none.
+    gives both. Texts of any length are read whole, other columns are ignored, and no rows give
+    none.
     """
     catalog = builtin_catalog(documents.sparkSession) if catalog is None else catalog
     known = catalog.select("license", "terms", _unbroken(canonical_lines("text")).alias("unit"))

@@ -43,8 +43,9 @@ def nearest_neighbours(
     precision. Ranks start at 1, ties go to the smaller id, and no query finds its own id.
 
     A row takes no part if its id is null or its vector is null, empty, zero or holds a null or
-    non-finite component. A query meets only vectors of its own length. Of rows that share an id, one
-    with the greatest vector counts. Other columns are ignored, and an empty table gives no rows.
+    non-finite component. A query meets only vectors of its own length. Of rows that share an id,
+    one with the greatest vector counts. Other columns are ignored, and an empty table gives no
+    rows.
     """
     layout = arrays.arrow_schema(_FOUND)
 

@@ -56,7 +56,9 @@ class QualityModel(NamedTuple):
         @F.arrow_udf("double")
         def score(texts: pa.Array, metadata: pa.Array) -> pa.Array:
             parts = arrays.slices(arrays.bytes_of(texts)[1])
-            scores = [machine.probabilities(features(texts[part], metadata[part])) for part in parts]
+            scores = [
+                machine.probabilities(features(texts[part], metadata[part])) for part in parts
+            ]
             return pa.array(np.concatenate([[], *scores]))
 
         # Marked so that Spark does not evaluate it again for each use of the score.
@@ -106,7 +108,7 @@ def train_quality_model(
 
 
 def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """The ``doc_id`` and ``score`` of each row, which depends on no other row; no rows give none."""
+    """The ``doc_id`` and ``score`` of each row, whatever the others; no rows give none."""
     return documents.select("doc_id", model.score().alias("score"))
 
 

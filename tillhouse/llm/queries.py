@@ -102,7 +102,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(documents: DataFrame, data_dir: str) -> quality.QualityModel:
-    """The model of a folder's labels, but for the held-out fifth; its metadata is the stated length."""
+    """The model of a folder's labels but the held-out fifth; its metadata is the stated length."""
     labels = read(documents.sparkSession, data_dir, "labels").where(~_in_fold(0, 5))
     return quality.train_quality_model(documents, labels, [F.floor(F.log2("n_chars"))])
 

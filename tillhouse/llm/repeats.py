@@ -79,9 +79,9 @@ def remove_repeats(
 ) -> DataFrame:
     """The documents in all their columns, with the spans of :func:`find_repeats` cut out.
 
-    A span that is shorter than both ``min_words`` words and ``MIN_BYTES`` stays. A character that
-    a span cuts in two goes whole. ``n_chars`` is kept right if there is such a column. A document
-    of which only white space is left goes; one without a span stays as it is, even if null or empty.
+    A span that is shorter than both ``min_words`` words and ``MIN_BYTES`` stays. A character that a
+    span cuts in two goes whole. ``n_chars`` is kept right if there is such a column. A document of
+    which only white space is left goes; one without a span stays as it is, even if null or empty.
     """
 
     def shorten(text: bytes, spans: list[dict]) -> str | None:
@@ -208,7 +208,7 @@ def _anchors(texts: DataFrame, width: int, gram: int) -> DataFrame:
 
 
 def _minimizers(data: np.ndarray, width: int, gram: int) -> list[np.ndarray]:
-    """Where the leftmost lowest ``gram`` of the window changes: window, hash and place of the gram."""
+    """Each window at which the leftmost lowest ``gram`` changes, with its hash and place."""
     found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
     for start in range(0, len(data) - width + 1, _SCAN_WINDOWS):
         hashes = data[start : start + _SCAN_WINDOWS + width - 1].astype(np.uint64)

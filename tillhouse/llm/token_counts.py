@@ -35,7 +35,8 @@ class Vocabulary:
     """
 
     def __init__(self, path: str | None = None):
-        self._ranks = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        self._ranks = file.read_bytes()
 
     def __getstate__(self) -> dict:
         return {"_ranks": self._ranks}
@@ -44,7 +45,9 @@ class Vocabulary:
     def _encoding(self) -> tiktoken.Encoding:
         lines = map(bytes.split, self._ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return tiktoken.Encoding("bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def count(self, text: str) -> int:
         """The number of tokens in a text."""

@@ -21,7 +21,7 @@ def split_segments(text: str, least: int) -> list[str]:
 
 
 class TokenTree:
-    """Node 1 is the root, node ``n`` sums ``2n`` and ``2n + 1``, and the leaves are the segments."""
+    """Node 1 is the root, node ``n`` sums ``2n`` and ``2n + 1``, and leaves are segments."""
 
     def __init__(self, segments: list[str], chars: list[int], tokens: list[int]):
         self.segments, self.chars, self.tokens = segments, chars, tokens
