@@ -6,7 +6,6 @@
 
 import base64
 import os
-from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
