@@ -106,8 +106,9 @@ def test_quotations_and_reprints_stay_on_every_page():
         ("<a href=#>Home</a><div class=a><h1>T</h1><p>A story.</div><div><p>Reply", "T\nA story."),
         ("</div><![broken]><p>a < b <i>c</u>", "a < b c"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<p>AT&T<i hidden>" + "<a " * 100_000, "AT&T"),
     ],
-    ids=["blocks", "unread", "hidden", "declared", "form", "headline", "broken", "nested"],
+    ids=["blocks", "unread", "hidden", "declared", "form", "headline", "broken", "nested", "cut off"],
 )
 def test_a_single_page_is_read_by_its_markup(page, text):
     assert texts_of(page) == [text]

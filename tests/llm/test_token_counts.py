@@ -68,6 +68,21 @@ def test_odd_edits_of_stored_trees_encode_only_their_surroundings(spark, vocabul
     assert max(row.n_encoded_chars for row in found) < 3 * token_tree.SEGMENT_CHARS
 
 
+def test_a_huge_run_of_white_space_is_counted(vocabulary, monkeypatch):
+    assert vocabulary.count("a" + "\n" * 2_000_000 + " word") == 1 + 1_000_000 + 1
+    text = "a\n\n\n\n\n b  \t\xa0 \x1c\n\n\n\n\n"
+    expected = vocabulary.count(text)
+    monkeypatch.setattr(token_counts, "_LONGEST_BLANK", 2)
+    assert vocabulary.count(text) == expected
+
+
+def test_no_edits_change_nothing_and_no_trees_give_no_rows(spark, vocabulary):
+    for rows, edits, counts in (([(1, "a b")], [], {1: (2, 0)}), ([], [(1, 1, 0, 0, "a")], {})):
+        trees = token_counts.build_trees(documents_of(spark, rows), vocabulary)
+        edited = token_counts.apply_edits(trees, frame_of(spark, edits, EDITS), vocabulary)
+        assert by_key(edited, "doc_id", "n_tokens", "n_encoded_chars") == counts
+
+
 def test_the_counts_of_a_corpus(spark, small_dir, vocabulary):
     texts = by_key(read(spark, small_dir, "documents"), "doc_id", "text")
     counts = by_key(queries.document_token_counts(spark, small_dir), "doc_id", "n_tokens")

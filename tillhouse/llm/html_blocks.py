@@ -55,7 +55,7 @@ class Element:
     """
 
     def __init__(self, tag: str, parent: "Element | None", first: int):
-        self.tag, self.parent, self.first, self.end = tag, parent, first, None
+        self.tag, self.parent, self.first, self.end = tag, parent, first, first
         self.block = self if tag in _BLOCKS or parent is None else parent.block
         self.slot = parent.slot if parent else 0
         self.mark = parent.mark if parent else UNMARKED
@@ -124,16 +124,20 @@ class _BlockParser(HTMLParser):
                 break
 
     def finish(self) -> list[Block]:
-        self.close()
+        # As in a browser, a tag or comment that never ends takes the rest of the page with it.
+        if self.rawdata == "<" or not self.rawdata.startswith("<"):
+            self.close()
+        while self._top.parent:
+            self.handle_endtag(self._top.tag)
         self._end_block()
-        blocks = self._blocks
+        blocks, self._top.end = self._blocks, len(self._blocks)
         sizes = np.array([len(block.text) * (not block.is_links) for block in blocks], np.int64)
         totals, undeclared = offsets_of(sizes), sizes[~self._within(self._asides)].sum()
         headlines = offsets_of([block.element.tag == "h1" for block in blocks])
 
         def holds_article(aside: Element) -> bool:
             """A form, or a class such as ``has-sidebar``, may enclose the headline and its text."""
-            first, end = aside.first, len(blocks) if aside.end is None else aside.end
+            first, end = aside.first, aside.end
             is_larger = totals[end] - totals[first] > undeclared
             return aside.may_wrap and headlines[end] > headlines[first] and is_larger
 

@@ -164,7 +164,7 @@ def _article(page: list[Block], is_unique: np.ndarray) -> list[Block]:
     for block in blocks:
         held[block.element.parent or block.element] += len(block.text) * (block is not headline)
     around, body = headline.element.parent, max(held, key=held.get)
-    while around.first > body.first or (around.end or len(page)) < (body.end or len(page)):
+    while around.first > body.first or around.end < body.end:
         around = around.parent
     slots = {block.element.slot for block in page[around.first : around.end]}
     return [block for block in blocks if block.element.slot in slots]

@@ -6,6 +6,7 @@
 
 import base64
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -21,6 +22,9 @@ from tillhouse.llm.token_tree import TokenTree
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A pre-token of white space. One much longer than this would overflow the tokenizer's own matcher.
+_BLANK = re.compile(r"[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])")
+_LONGEST_BLANK = 100_000
 
 _TREES = """doc_id bigint, n_tokens bigint, n_chars bigint, n_encoded_chars bigint,
     segments array<string>, char_sums array<int>, token_sums array<int>"""
@@ -42,15 +46,22 @@ class Vocabulary:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
+        return self._splitting_at(PRE_TOKENS)
+
+    def _splitting_at(self, pattern: str) -> tiktoken.Encoding:
         lines = map(bytes.split, self._ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return tiktoken.Encoding(
-            "bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}
-        )
+        return tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
-        return len(self._encoding.encode_ordinary(text))
+        tokens, start = 0, 0
+        for blank in _BLANK.finditer(text) if len(text) > _LONGEST_BLANK else ():
+            if len(blank[0]) > _LONGEST_BLANK:
+                tokens += len(self._encoding.encode_ordinary(text[start : blank.start()]))
+                tokens += len(self._splitting_at(r"\s+").encode_ordinary(blank[0]))
+                start = blank.end()
+        return tokens + len(self._encoding.encode_ordinary(text[start:]))
 
 
 def build_trees(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
