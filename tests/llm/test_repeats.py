@@ -79,6 +79,8 @@ def test_odd_texts_lose_exactly_their_repeated_bytes(spark, monkeypatch, width,
         *(f"{prose(number, 20)}\n{prose('passage', 80)}{number}" for number in range(20)),
         *(f"<{exact}>", f"[{exact}{touching}]", touching, f"<{short[1:]}>", f"[{short[1:]}]"),
         *("x" * width, "y" * (width + 1), "ab " * width, f"{prose('own', 99)} | " * 2, None, ""),
+        *(f"{number}{'of the ' * (width // 7 + number % 5)}{number}" for number in range(15)),
+        *(("xyz" * width)[number : number + width + number % 4] for number in range(5)),
         prose("long", 100_000) + base[:700],
     ]
     rows = [*enumerate(texts), *[(-1, prose("twice", 99))] * 2, (-1, base), (None, base[:900])]

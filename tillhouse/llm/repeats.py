@@ -19,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,14 +200,33 @@ def _anchors(texts: DataFrame, width: int, gram: int) -> DataFrame:
         bounds = arrays.group_bounds(rows, hashes[own])
         heads, tails = bounds[:-1], bounds[1:] - 1
         times = 1 + (places[own[heads]] != places[own[tails]])
-        anchors = hashes[own[heads]].view(np.int64)
-        return [batch["key"].take(rows[heads]), anchors, first[heads], last[tails], times]
+        stretches = rows[heads], hashes[own[heads]].view(np.int64), first[heads], last[tails], times
+        rows, *columns = _fold_own_repeats(batch["key"], *stretches) if gram == width else stretches
+        return [batch["key"].take(rows), *columns]
 
     key = texts.schema["key"].dataType.simpleString()
     schema = f"key {key}, anchor bigint, first int, last int, times int"
     return arrays.map_texts(texts, find, schema)
 
 
+def _fold_own_repeats(keys: pa.Array, *stretches: np.ndarray) -> list[np.ndarray]:
+    """Let each distinct window of a text look for partners once, however periodic the text is.
+
+    The windows that recur in a text only need to meet each other, so they get an anchor that is the
+    text's own and stay in long stretches.
+    """
+    rows, anchors, first, last, _ = stretches
+    order = np.lexsort((anchors, rows))
+    bounds = arrays.group_bounds(rows[order], anchors[order])
+    recurring = np.sort(order[np.repeat(np.diff(bounds) > 1, np.diff(bounds))])
+    runs = arrays.group_bounds(rows[recurring], recurring - np.arange(len(recurring)))
+    heads, tails = recurring[runs[:-1]], recurring[runs[1:] - 1]
+    names = (xxhash.xxh3_64_digest(repr(key).encode()) for key in keys.take(rows[heads]).tolist())
+    own = np.frombuffer(b"".join(names), np.int64)
+    folded = rows[heads], own, first[heads], last[tails], np.full(len(heads), 2)
+    return [np.append(old[order[bounds[:-1]]], new) for old, new in zip(stretches, folded)]
+
+
 def _minimizers(data: np.ndarray, width: int, gram: int) -> list[np.ndarray]:
     """Each window at which the leftmost lowest ``gram`` changes, with its hash and place."""
     found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
@@ -251,7 +271,7 @@ def _routes(anchors: DataFrame, can_refine: bool) -> DataFrame:
 
 
 def _cut_pieces(routed: DataFrame, width: int) -> DataFrame:
-    """The ``text`` of each run of stretches with one home, its ``offset`` and its digest."""
+    """Each run of stretches with one home: ``text``, ``offset`` and a digest of home and text."""
 
     def cut(batch: pa.RecordBatch) -> list:
         data, offsets = arrays.bytes_of(batch["text"])
@@ -268,7 +288,8 @@ def _cut_pieces(routed: DataFrame, width: int) -> DataFrame:
 
     key = routed.schema["key"].dataType.simpleString()
     pieces = arrays.map_texts(routed, cut, f"key {key}, offset bigint, home bigint, text binary")
-    return pieces.withColumn("piece", F.unhex(F.sha2("text", 256)))
+    addressed = F.concat(F.format_string("%d:", "home").cast("binary"), "text")
+    return pieces.withColumn("piece", F.unhex(F.sha2(addressed, 256)))
 
 
 def _sort_shards(shards: DataFrame, width: int, spill: Spill) -> DataFrame:
