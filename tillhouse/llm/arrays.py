@@ -42,10 +42,17 @@ def map_texts(
                 _, offsets = bytes_of(batch["text"])
             for part in slices(offsets):
                 yield pa.record_batch(list(convert(batch[part])), schema=layout)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(offsets: np.ndarray) -> list[slice]:
     """Cut rows whose texts lie at these offsets into slices of about ``SLICE_BYTES``."""
     return [slice(*ends) for ends in pairwise(group_bounds(offsets[:-1] // SLICE_BYTES).tolist())]

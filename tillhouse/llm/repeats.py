@@ -33,7 +33,7 @@ from tillhouse.sources.scratch import Workspace
 MIN_BYTES = 400
 SHARD_BYTES = 3 * 2**20
 # The most tuples of a queue, or entries of a table, that a task holds in memory.
-MEMORY_ITEMS = 2**22
+MEMORY_ITEMS = 2**20
 # An anchor with more occurrences is hot. A home is a stretch of one text, so the two together bound
 # the size of a home.
 HOT_OCCURRENCES = 256
@@ -311,6 +311,7 @@ def _sort_shards(shards: DataFrame, width: int, spill: Spill) -> DataFrame:
             keys = digests[:].repeat([len(edges) // 2 for edges in found]).tolist()
             edges = np.concatenate(found)
             yield pa.record_batch([keys, edges[::2], edges[1::2] - 1], schema=layout)
+        arrays.release_memory()
 
     return shards.select("key", "text").mapInArrow(sort, schema)
 
