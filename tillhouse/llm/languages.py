@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import readable
 from tillhouse.operators.dedup import top_per_key
+from tillhouse.sources.constants import constant_rows
 
 UNDETERMINED = "und"
 # A text is rejected unless the best dictionary saves this share of the second best's bytes.
@@ -55,10 +56,13 @@ def train_dictionaries(
     texts = documents.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", F.xxhash64("text").alias("draw"), readable("text")
     )
-    if texts.select("lang").distinct().count() > MAX_LANGUAGES:
+    counts = texts.groupBy("lang").agg(F.count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    chosen = top_per_key(texts.drop("text").distinct(), ["lang"], ["draw"], training_texts, "rank")
-    sample = texts.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    sizes = constant_rows(documents.sparkSession, counts, "lang string, texts bigint")
+    drawn = texts.join(F.broadcast(sizes), "lang").where(F.pmod("draw", "texts") < training_texts)
+    distinct = drawn.dropDuplicates(["lang", "draw"])
+    sample = top_per_key(distinct, ["lang"], ["draw"], training_texts, "rank")
 
     def split(batch: pa.RecordBatch) -> list:
         passages = [_passages(text, dictionary_bytes) for text in _letters(batch["text"])]
