@@ -146,3 +146,18 @@ def test_column_checks_pass_nulls_and_count_the_rest(spark):
     assert found(assertions.dangling_values(rows, "code", parent, "known")) == {"a": 2, "": 1}
     nulls = assertions.null_cells(rows, ["id", "code"], "id")
     assert by_key(nulls, "id", "column_name") == {4: "code", 5: "code"}
+
+
+@pytest.mark.parametrize("is_left_hot", [True, False])
+def test_pairs_are_whole_and_spread_whichever_side_is_hot(spark, skewed, monkeypatch, is_left_hot):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    others = [(number, key) for number, key in enumerate(["hot"] * 60 + ["k1", "absent", None])]
+    sides = {"id": skewed, "other_id": frame_of(spark, others, "other_id int, key string")}
+    ids = sorted(sides, reverse=not is_left_hot)
+    left, right = (sides[name] for name in ids)
+    expected = left.join(right, "key").toArrow()
+    assert_same_rows(joins.pair_up(left, right, ["key"], *ids), expected)
+    with settings(spark, UNCOALESCED):
+        pairs = joins.pair_up(left, right, ["key"], *ids)
+        assert_same_rows(pairs, expected)
+        assert largest_share(pairs) < 0.3

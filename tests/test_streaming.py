@@ -1,5 +1,6 @@
 """The live tables do not depend on order, batching, stops or replays. Messages are made up."""
 
+import datetime
 import json
 import random
 from functools import partial
@@ -8,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.helpers import assert_same_rows, by_key, frame_of, rows_of, run_sql
+from tests.helpers import AS_IF_HUGE, assert_same_rows, by_key, frame_of, rows_of, run_sql
 from tests.samples import message, payment
 from tillhouse.jobs import FEED_JOBS
+from tillhouse.operators import joins
 from tillhouse.plans.models import Models
+from tillhouse.session import settings
 from tillhouse.sql_specs import spec
 from tillhouse.streaming import bursts, dashboards, landing, raw_files, retries
 from tillhouse.streaming.messages import parse_messages
@@ -137,6 +140,23 @@ def test_a_late_event_joins_two_runs_and_recovers_a_failure(warehouse, tmp_path)
     assert arrive("late", late) == ([1, 2, 3], {1: None, 2: 6, 5: None})
 
 
+def test_a_flood_of_attempts_at_one_order_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    start, step = datetime.datetime(2024, 4, 1), datetime.timedelta(seconds=10)
+    rows = [(n, "O1", "success" if n % 3 else "failed", start + n // 2 * step) for n in range(500)]
+    events = frame_of(
+        spark, rows, "message_id bigint, order_id string, status string, created_at timestamp_ntz"
+    )
+    with settings(spark, AS_IF_HUGE):
+        matches = rows_of(retries.match_retries(events, events))
+    assert sorted((row["failed_message_id"], row["success_message_id"]) for row in matches) == [
+        (failure, success)
+        for failure in range(0, 500, 3)
+        for success in range(500)
+        if success % 3 and 0 <= success // 2 - failure // 2 <= 180
+    ]
+
+
 def test_streamed_raw_files_end_as_the_silver_table(warehouse, odd_dir, tmp_path):
     rows = samples.odd_tables()["raw_payments"]
     random.Random(8).shuffle(rows)

@@ -58,6 +58,26 @@ def salted_lookup(
     return _left_join(dealt, copied, [*on, "_salt"], where).drop("_salt")
 
 
+def pair_up(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """Inner-join two tables in which a key may be hot on either side, or on both.
+
+    A small side is broadcast. Otherwise each hot key becomes a grid: the left rows are dealt out
+    by ``left_id`` to its lines and the right ones by ``right_id`` to its columns, so every pair
+    meets in exactly one cell. The tables share no columns but the key's.
+    """
+    if is_small(right):
+        return left.join(F.broadcast(right), list(on))
+    if is_small(left):
+        return F.broadcast(left).join(right, list(on))
+    lines, columns = (F.broadcast(hot_keys(side, on)) for side in (left, right))
+    left = _deal_out(left, lines, on, left_id).withColumnRenamed("_salt", "_line")
+    right = _copy_per_salt(right, lines, on).withColumnRenamed("_salt", "_line")
+    left, right = _copy_per_salt(left, columns, on), _deal_out(right, columns, on, right_id)
+    return left.join(right, [*on, "_line", "_salt"]).drop("_line", "_salt")
+
+
 def _left_join(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], where: Column | None
 ) -> DataFrame:
@@ -74,7 +94,8 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """The most frequent keys, each with the number of ``_salts`` that its rows call for.
 
     The sample decides only how rows are spread, never which are kept. It is stored so that both
-    sides of a join see the same one.
+    sides of a join see the same one. A key that misses the list has less than one row in
+    ``MAX_HOT_KEYS``.
     """
     salts = F.least(F.ceil(F.col("count") / SAMPLED_ROWS_PER_SALT), F.lit(MAX_SALTS))
     return materialize(

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import dates, metrics
 from tillhouse.functions.cleaning import FAILED, SUCCESS
 from tillhouse.functions.parsing import is_filled
+from tillhouse.operators.joins import pair_up
 from tillhouse.plans.models import Models
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import runtime
@@ -37,7 +38,7 @@ def start_retry_matching(models: Models, every: str | None = None) -> StreamingQ
 
 
 def match_batch(warehouse: Warehouse, events: DataFrame, _: int) -> None:
-    """Log the new failures with their matches, and the other failures that new successes match."""
+    """Log the new failures, their matches, and the other failures that new successes match."""
     time, period = F.col("created_at"), F.lit(RETRY_PERIOD)
     earliest, latest = time - period, time + period
     first, last, days = events.agg(
@@ -50,42 +51,31 @@ def match_batch(warehouse: Warehouse, events: DataFrame, _: int) -> None:
     is_near = time.between(dates.time_literal(first), dates.time_literal(last))
     nearby = _outcomes(warehouse.read_partitions(FEED, days)).where(is_near)
     others = nearby.join(events.select("message_id"), "message_id", "left_anti")
-    found = match_retries(events, nearby).union(match_retries(others, events, "inner"))
-    warehouse.append(RETRY_LOG, found.hint("rebalance", "failed_day"))
+    matches = match_retries(events, nearby).union(match_retries(others, events))
+    entries = matches.unionByName(_failures(events), allowMissingColumns=True)
+    warehouse.append(RETRY_LOG, entries.hint("rebalance", "failed_day"))
 
 
-def match_retries(earlier: DataFrame, later: DataFrame, how: str = "left") -> DataFrame:
-    """Each failure in ``earlier`` with the successes in ``later`` that recover it.
+def match_retries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each pair of a failure in ``earlier`` and a success in ``later`` that recovers it.
 
-    The join is on the order and a slot of time, so a busy order is spread over its slots and a
-    failure is compared only with successes that are near it.
+    The join is on the order and a slot of time, so a failure is compared only with successes that
+    are near it. A flood of attempts at one order within one slot is split further.
     """
-    slot = dates.time_slot(F.col("created_at"), int(RETRY_PERIOD.total_seconds()))
-    failures = earlier.where(metrics.has_status(FAILED)).select(
-        F.col("message_id").alias("failed_message_id"),
-        "order_id",
-        F.col("created_at").alias("failed_at"),
-        slot.alias("slot"),
-    )
+    slot_seconds, failed_at = int(RETRY_PERIOD.total_seconds()), F.col("failed_at")
+    failures = _failures(earlier).withColumn("slot", dates.time_slot(failed_at, slot_seconds))
+    slot = dates.time_slot(F.col("created_at"), slot_seconds)
     successes = later.where(metrics.has_status(SUCCESS)).select(
         F.col("message_id").alias("success_message_id"),
-        F.col("order_id").alias("success_order_id"),
+        "order_id",
         F.col("created_at").alias("success_at"),
-        F.explode(F.array(slot - 1, slot)).alias("success_slot"),
-    )
-    failed_at = F.col("failed_at")
-    recovers = (
-        (F.col("order_id") == F.col("success_order_id"))
-        & (F.col("slot") == F.col("success_slot"))
-        & F.col("success_at").between(failed_at, failed_at + F.lit(RETRY_PERIOD))
+        F.explode(F.array(slot - 1, slot)).alias("slot"),
     )
-    return failures.join(successes, recovers, how).select(
-        "failed_message_id",
-        "success_message_id",
-        "order_id",
-        "failed_at",
-        "success_at",
-        dates.day_of("failed_at").alias("failed_day"),
+    ids = "failed_message_id", "success_message_id"
+    return (
+        pair_up(failures, successes, ["order_id", "slot"], *ids)
+        .where(F.col("success_at").between(failed_at, failed_at + F.lit(RETRY_PERIOD)))
+        .select(*ids, "order_id", "failed_at", "success_at", "failed_day")
     )
 
 
@@ -98,6 +88,15 @@ def read_matches(warehouse: Warehouse) -> DataFrame:
     return entries.where(is_match).union(unrecovered).distinct()
 
 
+def _failures(events: DataFrame) -> DataFrame:
+    return events.where(metrics.has_status(FAILED)).select(
+        F.col("message_id").alias("failed_message_id"),
+        "order_id",
+        F.col("created_at").alias("failed_at"),
+        dates.day_of("created_at").alias("failed_day"),
+    )
+
+
 def _outcomes(feed: DataFrame) -> DataFrame:
     is_decided = F.col("status").isin(SUCCESS, FAILED)
     outcomes = live_events(feed).where(is_decided & is_filled(F.col("order_id")))
