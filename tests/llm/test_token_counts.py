@@ -1,5 +1,7 @@
 """Counts under edits against encoding the whole text again. The texts are made up."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +70,26 @@ def test_odd_edits_of_stored_trees_encode_only_their_surroundings(spark, vocabul
     assert max(row.n_encoded_chars for row in found) < 3 * token_tree.SEGMENT_CHARS
 
 
+def test_a_much_edited_document_takes_its_edits_in_order_over_several_turns(spark, vocabulary):
+    dice, texts = random.Random(0), {number: prose(number, 200) for number in range(3)}
+    trees = token_counts.build_trees(documents_of(spark, list(texts.items())), vocabulary)
+    edits = [(0, n // 3, dice.randrange(900), dice.randrange(9), prose(n, 1)) for n in range(300)]
+    edits += [(0, 50, 7, 0, prose("larger than a script", 3000)), (1, 0, 0, 4, "once")]
+    for doc_id, _, start, deleted, inserted in sorted(edits):
+        texts[doc_id] = texts[doc_id][:start] + inserted + texts[doc_id][start + deleted :]
+
+    def edited(script_bytes: int) -> dict:
+        rows = frame_of(spark, edits * 2, EDITS)
+        result = token_counts.apply_edits(trees, rows, vocabulary, script_bytes)
+        with_text = result.select("*", token_counts.text_of())
+        return by_key(with_text, "doc_id", "text", "n_tokens", "n_encoded_chars")
+
+    in_turns = edited(8000)
+    assert in_turns == edited(token_counts.SCRIPT_BYTES)
+    for doc_id, text in texts.items():
+        assert in_turns[doc_id][:2] == (text, vocabulary.count(text))
+
+
 def test_a_huge_run_of_white_space_is_counted(vocabulary, monkeypatch):
     assert vocabulary.count("a" + "\n" * 2_000_000 + " word") == 1 + 1_000_000 + 1
     text = "a\n\n\n\n\n b  \t\xa0 \x1c\n\n\n\n\n"

@@ -7,6 +7,7 @@
 import base64
 import os
 import re
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -18,6 +19,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import map_texts
 from tillhouse.llm.corpus import readable
 from tillhouse.llm.token_tree import TokenTree
+from tillhouse.operators.running import sum_before, with_running
+from tillhouse.sources.scratch import Workspace, materialize
+
+# A tree takes its edits in scripts of about this size; each edit weighs this much beside its text.
+SCRIPT_BYTES = 2**23
+_EDIT_BYTES = 64
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text into pre-tokens.
@@ -78,7 +85,9 @@ def build_trees(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_texts(documents.select(_doc_id(), readable("text")), build, _TREES)
 
 
-def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def apply_edits(
+    trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary, script_bytes: int = SCRIPT_BYTES
+) -> DataFrame:
     """The trees after the edits; ``n_encoded_chars`` tells how much that took to encode.
 
     An edit of a ``doc_id`` replaces ``deleted`` characters from ``start``, counted from 0, with the
@@ -86,6 +95,9 @@ def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> D
     Ties go by the other three columns, nulls first, and repeated edits count once. A null number is
     0, a null text is empty, and a range is clipped to the text. Edits without a tree, and so those
     with a null ``doc_id``, do nothing. Trees that share a ``doc_id`` all get its edits.
+
+    No task holds all edits of a much-edited document. They are cut into scripts of about
+    ``script_bytes``, and only the trees with more than one script take further turns.
     """
 
     def apply(batch: pa.RecordBatch) -> list:
@@ -98,13 +110,24 @@ def apply_edits(trees: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> D
             )
             for tree, own in zip(edited, batch["edits"].to_pylist())
         ]
-        return _columns(batch, edited, encoded)
+        return _columns(batch, edited, batch["n_encoded_chars"].to_numpy() + encoded)
 
-    numbers = (F.zeroifnull(name).alias(name) for name in ("start", "deleted"))
-    in_order = F.sort_array(F.collect_set(F.struct("edit_no", *numbers, readable("inserted"))))
-    scripts = edits.groupBy(_doc_id()).agg(in_order.alias("edits"))
+    def take_turn(rows: DataFrame, turn: int) -> DataFrame:
+        due = scripts.where(F.col("turn") == turn).drop("turn")
+        return map_texts(rows.join(due, "doc_id", "left"), apply, _TREES, sized_by="n_chars")
+
+    scripts = _scripts(edits, script_bytes)
     rows = trees.select("doc_id", "n_chars", "segments", "char_sums", "token_sums")
-    return map_texts(rows.join(scripts, "doc_id", "left"), apply, _TREES, sized_by="n_chars")
+    edited = take_turn(rows.withColumn("n_encoded_chars", F.lit(0)), 0)
+    later = scripts.where(F.col("turn") > 0)
+    turns = sorted(turn for (turn,) in later.select("turn").distinct().collect())
+    if not turns:
+        return edited
+    edited = materialize(edited)
+    busy, done = (edited.join(later, "doc_id", how) for how in ("left_semi", "left_anti"))
+    for turn in turns:
+        busy = materialize(take_turn(busy, turn))
+    return done.union(busy)
 
 
 def text_of() -> Column:
@@ -112,11 +135,26 @@ def text_of() -> Column:
     return F.array_join("segments", "").alias("text")
 
 
+def _scripts(edits: DataFrame, script_bytes: int) -> DataFrame:
+    """The ordered ``edits`` that each ``doc_id`` takes in each ``turn``."""
+    order = ["edit_no", "start", "deleted", "inserted"]
+    numbers = (F.zeroifnull(name).alias(name) for name in ("start", "deleted"))
+    edits = edits.select(_doc_id(), "edit_no", *numbers, readable("inserted"))
+    before = {"before": sum_before(F.octet_length("inserted") + _EDIT_BYTES)}
+    with Workspace(edits.sparkSession) as work:
+        distinct = work.store(edits.dropna(subset="doc_id").distinct())
+        return work.keep(
+            with_running(distinct, before, order, ["doc_id"])
+            .groupBy("doc_id", F.floor(F.col("before") / script_bytes).alias("turn"))
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("edits"))
+        )
+
+
 def _doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
-def _columns(batch: pa.RecordBatch, trees: list[TokenTree], encoded: list[int]) -> list:
+def _columns(batch: pa.RecordBatch, trees: list[TokenTree], encoded: Sequence[int]) -> list:
     return [
         batch["doc_id"],
         [tree.tokens[1] for tree in trees],
