@@ -1,5 +1,6 @@
 """Licence texts in many layouts. The holders and the surrounding texts are made up."""
 
+import re
 import textwrap
 
 from tests.helpers import by_key, frame_of, plan_of
@@ -23,6 +24,7 @@ def test_equivalent_wordings_match_and_changed_ones_do_not(spark):
             "permissive",
             True,
         ),
+        (re.sub(r"\d\. ", "- ", license_texts.BSD_2_CLAUSE), ["BSD-2-Clause"], "permissive", True),
         (license_texts.ISC.replace(" and ", " & "), ["ISC"], "permissive", True),
         (license_texts.BSD_2_CLAUSE.replace("permitted", "forbidden"), [], None, False),
         (
@@ -67,3 +69,19 @@ def test_a_catalog_of_ones_own_may_have_ties_and_nulls(spark):
         1: (["A", "B"], "copyleft"),
         2: ([], None),
     }
+
+
+def test_long_texts_are_learned_from_a_folder_beside_the_built_in_ones(spark, tmp_path):
+    text = "\n\n".join(prose(number, 300) for number in range(20))
+    (tmp_path / "copyleft").mkdir()
+    (tmp_path / "copyleft" / "Long-1.0.txt").write_text(f"Copyright 2031 Nobody\n{text}")
+    (tmp_path / "copyleft" / "Empty").touch()
+    rows = [(1, textwrap.fill(text.upper(), 50)), (2, f"{text} not"), (3, license_texts.MIT)]
+    catalog = licenses.read_catalog(spark, str(tmp_path))
+    scanned = licenses.scan_licenses(documents_of(spark, [*rows, (4, "")]), catalog)
+    assert by_key(scanned, "doc_id", "licenses", "terms") == {
+        1: (["Long-1.0"], "copyleft"),
+        2: ([], None),
+        3: (["MIT"], "permissive"),
+        4: ([], None),
+    }

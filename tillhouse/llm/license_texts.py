@@ -1,5 +1,6 @@
 """The published wording of common licences, and of the notices that refer to them."""
 
+import re
 from collections.abc import Iterator
 from itertools import product
 
@@ -95,6 +96,8 @@ _CREATIVE_COMMONS = {
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 _VERBS = ("licensed", "released", "distributed")
 _ARTICLES = ("", "a", "the", "the terms of the")
+# Clauses are as often set with bullets as with numbers.
+_CLAUSE_NUMBER = re.compile(r"^\d\. ", re.MULTILINE)
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
@@ -106,7 +109,7 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         notices += map(
             " ".join, product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, (spdx_id, *names))
         )
-        for text in texts:
+        for text in dict.fromkeys([*texts, *(_CLAUSE_NUMBER.sub("* ", text) for text in texts)]):
             titles = ("", "All rights reserved.", *names, f"The {names[0]} ({spdx_id})")
             notices += [f"{title}\n{text}" for title in titles]
             notices += [f"{names[0]}\nAll rights reserved.\n{text}", text.split("\n\n")[0]]

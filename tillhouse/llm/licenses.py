@@ -86,6 +86,18 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
     return constant_rows(spark, known_texts(), "license string, terms string, text string")
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The built-in catalog and the texts in a folder, such as ``copyleft/GPL-3.0.txt``.
+
+    Each file is one whole text. Its name, less ``.txt``, is the ``license``, and that of the folder
+    in which it lies the ``terms``. An empty file adds nothing.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    path = F.split("_metadata.file_path", "/")
+    name = F.regexp_replace(F.element_at(path, -1), r"\.txt$", "")
+    return builtin_catalog(spark).union(files.select(name, F.element_at(path, -2), "value"))
+
+
 def canonical_lines(column: str) -> Column:
     """Lower-case letters, digits and line feeds in one spelling, without the copyright lines."""
     text = F.concat(F.lit("\n"), F.lower(F.coalesce(column, F.lit(""))))
