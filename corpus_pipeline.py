@@ -5,10 +5,16 @@ return the columns that they got, whatever else those hold. No rows give no rows
 length are read whole.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import decontamination, mixing, quality, queries, repeats, similarity_join
 from tillhouse.llm.corpus import read
+from tillhouse.llm.stages import run_stages, stage_report
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize
 
 # A repeated passage goes if it has this many words. Even short words need about this many bytes.
@@ -72,3 +78,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store every stage and show what each has kept. Repeat the command to finish a stopped run."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with the corpus's tables")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    spark = build_session()
+    stage_report(spark, run_stages(spark, STAGES, args.data, args.output)).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
