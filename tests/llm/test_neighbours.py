@@ -13,6 +13,7 @@ from tests.llm.samples import with_clashes
 from tillhouse.llm import neighbours, queries
 from tillhouse.llm.corpus import read
 from tillhouse.llm.forest import Forest
+from tillhouse.llm.regions import Regions
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -49,6 +50,40 @@ def test_recall_across_shards_with_unequal_lengths_and_a_hot_vector(spark):
     assert recall(found, vectors) >= 0.9
 
 
+def test_queries_on_clustered_vectors_visit_few_regions_of_a_sampled_tree(spark, monkeypatch):
+    visits, regions_per_query = Regions.visits, []
+
+    def counting(regions, asked, *arguments):
+        routed = visits(regions, asked, *arguments)
+        regions_per_query.append(routed.count() / asked.count())
+        return routed
+
+    monkeypatch.setattr(Regions, "visits", counting)
+    dice = np.random.default_rng(2)
+    matrix = dice.normal(size=(150, 16)).repeat(40, axis=0) + dice.normal(0, 0.1, (6000, 16))
+    vectors = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    rows = frame_of(spark, vectors.items(), VECTORS)
+    found = neighbours.nearest_neighbours(
+        rows, rows.where("vec_id % 20 = 0"), 20, shard_rows=120, sample_components=2000 * 16
+    )
+    assert recall(found, vectors) >= 0.9
+    by_brute_force, when_routed = regions_per_query
+    assert by_brute_force == 64 and when_routed <= 8
+
+
+def test_a_query_leaves_small_regions_until_it_has_enough_and_finds_unsampled_lengths(spark):
+    angles = np.linspace(0, 6, 200)
+    circle = enumerate(np.column_stack((np.cos(angles), np.sin(angles))).tolist())
+    rows = frame_of(spark, [*circle, (1000, [1.0]), (1001, [2.0])], VECTORS)
+    asked = rows.where("vec_id % 100 = 0")
+    for sample_components in (0, 1000):
+        found = neighbours.nearest_neighbours(
+            rows, asked, 50, shard_rows=16, routing_recall=0, sample_components=sample_components
+        )
+        counts = by_key(found.groupBy("query_id").count(), "query_id", "count")
+        assert counts == {0: 50, 100: 50, 1000: 1}
+
+
 def test_recall_on_a_table_of_embeddings(spark, small_dir):
     vectors = by_key(read(spark, small_dir, "embeddings"), "vec_id", "embedding")
     assert recall(queries.nearest_embeddings(spark, small_dir), vectors) >= 0.9

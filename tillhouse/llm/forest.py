@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over one shard of vectors."""
+"""A forest of random-projection trees over one shard or sample of vectors."""
 
 import heapq
 import math
@@ -20,19 +20,23 @@ class Forest:
 
     def __init__(self, vectors: np.ndarray, trees: int, leaf_size: int, seed: int):
         count, dimensions = vectors.shape
-        scaled = vectors / np.abs(vectors).max()
-        scaled /= np.linalg.norm(scaled, axis=1).max()
-        points = np.column_stack((scaled, np.sqrt((1 - np.square(scaled).sum(1)).clip(0))))
+        self._unit = np.abs(vectors).max()
+        self._radius = np.linalg.norm(vectors / self._unit, axis=1).max()
+        points = self._lift(vectors)
         self._depth = depth = max(math.ceil(math.log2(count / leaf_size)), 0)
 
         directions = np.random.default_rng(seed).normal(size=(trees, depth, dimensions + 1))
         if 0 < depth <= dimensions:
             directions = np.linalg.qr(directions.swapaxes(1, 2)).Q.swapaxes(1, 2)
-        self._directions = directions[:, :, :-1].copy()
+        self._directions = directions
         self._bounds = np.arange(2**depth + 1) * count >> depth
         orders, self._cuts = zip(*(self._grow(own @ points.T) for own in directions))
         self._count, self._members = count, np.concatenate(orders)
 
+    def _lift(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / self._unit / self._radius
+        return np.column_stack((scaled, np.sqrt((1 - np.square(scaled).sum(1)).clip(0))))
+
     def _grow(self, projections: np.ndarray) -> tuple[np.ndarray, list[float]]:
         """One tree: the vectors in leaf order, and each node's cut, with the root as node 1."""
         order, cuts = np.arange(projections.shape[1]), [0.0]
@@ -43,12 +47,19 @@ class Forest:
             cuts += ((values[order[middles - 1]] + values[order[middles]]) / 2).tolist()
         return order, cuts
 
+    def place(self, vectors: np.ndarray, tree: int) -> np.ndarray:
+        """The leaf of one tree into which each of some further vectors falls."""
+        nodes, cuts = np.ones(len(vectors), np.int64), np.array(self._cuts[tree])
+        for values in self._directions[tree] @ self._lift(vectors).T:
+            nodes = 2 * nodes + (values > cuts[nodes])
+        return nodes - 2**self._depth
+
     def leaves(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
         """Every tree and leaf, most promising first, from one priority queue that all trees share.
 
         A branch costs the squared distances to the cuts that the query must cross to get there.
         """
-        scaled = query / np.abs(query).max()
+        scaled = np.append(query / np.abs(query).max(), 0.0)
         projections = (self._directions @ (scaled / np.linalg.norm(scaled))).tolist()
         queue = [(0.0, tree, 1) for tree in range(len(projections))]
         while queue:

@@ -1,13 +1,18 @@
 """Approximate nearest neighbours by inner product, from forests of random-projection trees.
 
-The vectors are dealt out at random to shards of bounded size, so neither a dense region nor a
-much-copied vector makes one large. Each shard's forest is searched for every block of queries, the
-vectors of the visited leaves are scored exactly, and the best of all shards are merged.
+A first tree cuts the table into regions, and a query goes to the most promising of them. A region
+that a much-copied vector makes large is dealt out to shards of bounded size. Each shard's forest is
+searched through one priority queue, the vectors of the visited leaves are scored exactly, and the
+best of all shards are merged.
 
-How many leaves to visit is measured, not set: a few queries of the block are answered by brute
-force, and the block gets the budget that finds the wanted share of their neighbours.
+How many regions and leaves to visit is measured, not set: a few queries are answered by brute
+force, and all get the budget that finds the wanted share of those queries' neighbours.
 """
 
+import math
+from collections.abc import Callable, Iterable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,19 +20,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.forest import Forest
+from tillhouse.llm.regions import REGION, SAMPLE_COMPONENTS, Regions, matrix_of
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Workspace
 
 TREES = 32
 LEAF_SIZE = 48
+# The share of neighbours to find in a shard, and how many queries of a block measure it.
 TARGET_RECALL = 0.96
 CALIBRATION_QUERIES = 48
+# The share of neighbours that the visited regions must hold, and how many queries measure it.
+ROUTING_RECALL = 0.99
+ROUTING_QUERIES = 256
 # A shard of vectors or block of queries has about this many rows at most, and this many components.
 SHARD_ROWS = 8192
 SHARD_COMPONENTS = 2**22
 
-_FOUND = "query_id bigint, vec_id bigint, score double"
+_FOUND = "query_id bigint, dimensions int, turn int, vec_id bigint, score double"
+
+# The numbers of a query's best vectors within a shard, and their scores.
+_Answer = tuple[np.ndarray, np.ndarray]
 
 
 def nearest_neighbours(
@@ -36,38 +49,39 @@ def nearest_neighbours(
     count: int,
     target_recall: float = TARGET_RECALL,
     shard_rows: int = SHARD_ROWS,
+    routing_recall: float = ROUTING_RECALL,
+    sample_components: int = SAMPLE_COMPONENTS,
 ) -> DataFrame:
     """The ``count`` best vectors found per query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``. The score is the inner product in double
-    precision. Ranks start at 1, ties go to the smaller id, and no query finds its own id.
+    precision. Ranks start at 1, ties go to the smaller id, and no query finds its own id. Recall is
+    about ``routing_recall`` times ``target_recall``. The regions are fitted on a repeatable sample
+    of about ``sample_components`` components, but every vector is indexed.
 
     A row takes no part if its id is null or its vector is null, empty, zero or holds a null or
     non-finite component. A query meets only vectors of its own length. Of rows that share an id,
     one with the greatest vector counts. Other columns are ignored, and an empty table gives no
     rows.
     """
-    layout = arrays.arrow_schema(_FOUND)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return layout.empty_table()
-        columns = _search(*_matrix(shard), *_matrix(block), count, target_recall)
-        return pa.table(columns, schema=layout)
+    def region_rows(length: int) -> int:
+        return min(shard_rows, math.ceil(SHARD_COMPONENTS / length))
 
     with Workspace(vectors.sparkSession) as work:
-        vectors, queries = (work.store(_usable(rows)) for rows in (vectors, queries))
-        per_part = F.least(F.lit(shard_rows), F.ceil(SHARD_COMPONENTS / F.col("dimensions")))
-        shards, blocks = (
-            rows.groupBy("dimensions").agg(F.ceil(F.count(F.lit(1)) / per_part).alias(name))
-            for rows, name in ((vectors, "shards"), (queries, "blocks"))
-        )
-        grid = work.store(shards.join(blocks, "dimensions"))
-        cell = "dimensions", "shard", "block"
-        indexed = _spread(vectors, grid, "shard", "block").groupBy(*cell)
-        asked = _spread(queries, grid, "block", "shard").groupBy(*cell)
-        found = indexed.cogroup(asked).applyInArrow(search, _FOUND)
-        best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+        regions = Regions(work.store(_usable(vectors)), region_rows, sample_components, work)
+        queries = work.store(_usable(queries))
+
+        def answer(asked: DataFrame, budgets: dict[int, int], search: Callable) -> DataFrame:
+            visits = work.store(regions.visits(asked, budgets, count + 1))
+            found = _search_shards(regions, visits, partial(search, count=count), shard_rows, work)
+            return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+
+        routed, at_random = queries.where(regions.has_tree), [F.xxhash64("vec_id"), "vec_id"]
+        probes = top_per_key(routed, ["dimensions"], at_random, ROUTING_QUERIES, "draw")
+        needed = F.ceil(F.percentile("turn", routing_recall)) + 1
+        budgets = answer(probes, {}, _Shard.scan).groupBy("dimensions").agg(needed).collect()
+        best = answer(queries, dict(budgets), partial(_Shard.search, recall=target_recall))
         return work.keep(best.select("query_id", "rank", "vec_id", "score"))
 
 
@@ -85,53 +99,80 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _search_shards(
+    regions: Regions,
+    visits: DataFrame,
+    search: Callable[..., Iterable[_Answer]],
+    shard_rows: int,
+    work: Workspace,
+) -> DataFrame:
+    """What ``search`` finds where each shard of a region meets each block of its visitors."""
+    layout = arrays.arrow_schema(_FOUND)
+
+    def meet(vectors: pa.Table, block: pa.Table) -> pa.Table:
+        if not (len(vectors) and len(block)):
+            return layout.empty_table()
+        shard, block = _Shard(vectors), block.sort_by("vec_id")
+        queries = list(zip(block["vec_id"].to_numpy(), matrix_of(block["embedding"])))
+        members, scores = zip(*search(shard, queries))
+        rows = np.arange(len(block)).repeat(list(map(len, members)))
+        asked = block.select(["vec_id", "dimensions", "turn"]).take(rows).columns
+        found = shard.ids[np.concatenate(members)], np.concatenate(scores)
+        return pa.table([*asked, *found], schema=layout)
+
+    per_part = F.least(F.lit(shard_rows), F.ceil(SHARD_COMPONENTS / F.col("dimensions")))
+    shards, blocks = (
+        sizes.select(*REGION, F.ceil(F.col("count") / per_part).alias(name))
+        for sizes, name in ((regions.sizes, "shards"), (visits.groupBy(*REGION).count(), "blocks"))
+    )
+    grid, cell = work.store(shards.join(blocks, REGION)), [*REGION, "shard", "block"]
+    indexed = _spread(regions.vectors, grid, "shard", "block").groupBy(*cell)
+    asked = _spread(visits, grid, "block", "shard").groupBy(*cell)
+    return indexed.cogroup(asked).applyInArrow(meet, _FOUND)
+
+
 def _spread(rows: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:
     """Deal the rows out along their ``own`` side of the grid and copy them along the ``other``."""
-    return lookup(rows, grid, ["dimensions"], "vec_id").select(
+    return lookup(rows, grid, REGION, "vec_id").select(
         *rows.columns,
         F.pmod(F.xxhash64("vec_id"), f"{own}s").alias(own),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
     )
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    values, _ = arrays.values_of(rows["embedding"])
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
-
-
-def _search(
-    ids: np.ndarray,
-    vectors: np.ndarray,
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    count: int,
-    target_recall: float,
-) -> list[np.ndarray]:
-    forest = Forest(vectors, TREES, LEAF_SIZE, seed=0)
-
-    def rerank(number: int, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        members = members[ids[members] != query_ids[number]]
+class _Shard:
+    """The vectors of one task in the order of their ids. A query is an id with its vector."""
+
+    def __init__(self, vectors: pa.Table):
+        vectors = vectors.sort_by("vec_id")
+        self.ids, self._vectors = vectors["vec_id"].to_numpy(), matrix_of(vectors["embedding"])
+
+    def scan(self, queries: list[tuple], count: int) -> Iterable[_Answer]:
+        """The exact answers, by brute force."""
+        return (self._rerank(*query, np.arange(len(self.ids)), count) for query in queries)
+
+    def search(self, queries: list[tuple], count: int, recall: float) -> Iterable[_Answer]:
+        """The answers from as many leaves of a forest as the wanted ``recall`` takes."""
+        forest = Forest(self._vectors, TREES, LEAF_SIZE, seed=0)
+        drawn = np.random.default_rng(0).permutation(len(queries))[:CALIBRATION_QUERIES]
+        probes = [queries[number] for number in drawn]
+        needs = [
+            need
+            for (_, query), (nearest, _) in zip(probes, self.scan(probes, count))
+            for need in forest.budgets_to_reach(query, nearest)
+        ]
+        budget = max(int(np.quantile(needs or [0], recall, method="higher")), TREES)
+        for query_id, query in queries:
+            leaves, enough = budget, min(count + 1, len(self.ids))
+            while len(members := forest.candidates(query, leaves)) < enough:
+                leaves *= 2
+            yield self._rerank(query_id, query, members, count)
+
+    def _rerank(self, query_id: int, query: np.ndarray, members: np.ndarray, count: int) -> _Answer:
+        members = members[self.ids[members] != query_id]
         # Unlike a BLAS product, this gives equal vectors equal scores wherever they lie.
-        scores = np.einsum("ij,j->i", vectors.take(members, axis=0), queries[number])
+        scores = np.einsum("ij,j->i", self._vectors.take(members, axis=0), query)
         least = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
         best = np.flatnonzero(scores >= least)
         best = best[np.argsort(-scores[best], kind="stable")[:count]]
         return members[best], scores[best]
-
-    probes = np.random.default_rng(0).permutation(len(queries))[:CALIBRATION_QUERIES]
-    needs = [
-        need
-        for number in probes
-        for need in forest.budgets_to_reach(queries[number], rerank(number, np.arange(len(ids)))[0])
-    ]
-    budget = max(int(np.quantile(needs or [0], target_recall, method="higher")), TREES)
-
-    def answer(number: int) -> tuple[np.ndarray, ...]:
-        leaves, enough = budget, min(count + 1, len(ids))
-        while len(members := forest.candidates(queries[number], leaves)) < enough:
-            leaves *= 2
-        members, scores = rerank(number, members)
-        return np.full(len(members), query_ids[number]), ids[members], scores
-
-    return [np.concatenate(column) for column in zip(*map(answer, range(len(queries))))]
