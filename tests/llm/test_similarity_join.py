@@ -74,9 +74,8 @@ def test_near_copies_derive_their_overlaps_from_one_pivot():
 
 def test_odd_texts_and_a_hot_group_in_many_tiles_link_like_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "BLOCK_NODES", 3)
-    dice, hot, chain, edge = random.Random(1), prose("hot", 120), words(
-        "chain", 200
-    ), words("e", 23)
+    dice = random.Random(1)
+    hot, chain, edge = prose("hot", 120), words("chain", 200), words("e", 23)
     texts = [
         *(altered(hot, dice, dice.randrange(4)) for _ in range(150)),
         *(" ".join(chain[start : start + 60]) for start in range(0, 140, 4)),
@@ -97,6 +96,38 @@ def test_the_groups_of_a_corpus_are_those_of_all_pairs(spark, small_dir):
     assert any(links for *_, links in found.values())
 
 
+def test_deduplication_finds_the_links_that_the_parties_miss(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "PARTY_NODES", 2)
+    monkeypatch.setattr(similarity_join, "BLOCK_NODES", 2)
+    dice, hot, chain = random.Random(2), prose("hot", 150), words("chain", 300)
+    # With three changes, a text is close to only a few of the others; with more, to none.
+    texts = [altered(hot, dice, dice.randint(1, 5)) for _ in range(250)]
+    texts += [altered(text, dice, 2) for text in texts[:80]]
+    texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 7)]
+    texts = dict(zip(dice.sample(range(1000), len(texts)), texts))
+    leaders = {component for _, component, _ in brute_force.linked(texts, 5, 80).values()}
+    kept = similarity_join.drop_near_duplicates(documents_of(spark, list(texts.items())))
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == sorted(leaders)
+    assert 50 < len(leaders) < 200
+
+
+def test_deduplication_compares_a_hot_group_in_linear_work(spark, monkeypatch):
+    join_tiles, comparisons = similarity_join._join_tiles, []
+
+    def counting(tiles, *arguments, **options):
+        sizes = tiles.groupBy("home", "tile").count().collect()
+        comparisons.extend(tile["count"] ** 2 for tile in sizes)
+        return join_tiles(tiles, *arguments, **options)
+
+    monkeypatch.setattr(similarity_join, "_join_tiles", counting)
+    monkeypatch.setattr(similarity_join, "PARTY_NODES", 16)
+    dice, hot = random.Random(3), prose("hot", 250)
+    texts = [altered(hot, dice, 2) for _ in range(2000)]
+    kept = similarity_join.drop_near_duplicates(documents_of(spark, list(enumerate(texts))))
+    assert [row["doc_id"] for row in rows_of(kept)] == [0]
+    assert sum(comparisons) < 100 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, two, three = (prose(seed, 50) for seed in range(3))
     rows = [

@@ -10,8 +10,12 @@ Pairs of documents are never written out. The steps are:
    neighbourhoods of its prefix. A large neighbourhood is cut into tiles of bounded size.
 5. A tile is joined by :mod:`tillhouse.llm.set_index` and returns one row per node. A link counts
    only in the neighbourhood of its first shared shingle, and so exactly once.
+
+Counting the links takes every tile. Deduplication wants only the groups, so it leaves out the tiles
+whose nodes are known to be connected, and a huge group of near copies costs it linear work.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +28,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.corpus import KEY_TYPE, document_key, packed
 from tillhouse.llm.set_index import Sets, similar_sets
 from tillhouse.llm.words import hash_words
+from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.sources.scratch import Workspace
@@ -34,6 +39,8 @@ MIN_PERCENT = 80
 BLOCK_NODES = 12
 # No block has many more shingles than this, which bounds the memory of a tile.
 BLOCK_SHINGLES = 1_000_000
+# Where only the groups are wanted, nodes first meet in random parties of about this many.
+PARTY_NODES = 64
 # The screen reads this many times the share of its shingles that a set may have to itself.
 SCREEN_MARGIN = 1.6
 
@@ -52,7 +59,7 @@ def link_documents(
     each other. A null ``doc_id`` takes part, but names a component only if it has no other. Texts
     of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    return _link(documents, shingle_words, min_percent).select(
+    return _link(documents, shingle_words, min_percent, _count_links).select(
         "key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
     )
 
@@ -64,7 +71,7 @@ def drop_near_duplicates(
 
     Of rows that are equal in ``doc_id`` and text, one stays, even if the text has no words.
     """
-    linked = _link(documents, shingle_words, min_percent)
+    linked = _link(documents, shingle_words, min_percent, _connect)
     leaders = linked.where(F.col("key") == F.col("leader")).select("key").distinct()
     rows = packed(documents).dropDuplicates(["key"])
     return rows.join(leaders, "key", "left_semi").select("document.*")
@@ -89,8 +96,17 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[distinct], distinct.searchsorted(offsets)
 
 
-def _link(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Per row: ``key``, ``n_shingles``, ``n_links`` and the key of its component's ``leader``."""
+def _link(
+    documents: DataFrame,
+    shingle_words: int,
+    percent: int,
+    join: Callable[[DataFrame, int, Workspace], DataFrame],
+) -> DataFrame:
+    """Per row: ``key``, ``n_shingles``, ``n_links`` and the key of its component's ``leader``.
+
+    ``join`` turns the nodes in their neighbourhoods into each linked ``node`` with its
+    ``component`` and ``links``.
+    """
     if shingle_words < 1 or not 1 <= percent <= 100:
         raise ValueError("a shingle has at least one word, and a similarity is 1 to 100 percent")
     texts = documents.select(document_key(), "text")
@@ -110,11 +126,10 @@ def _link(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             )
         )
         nodes = ordered.join(twins.drop("twin"), F.col("set_id") == F.col("node"))
-        found = work.store(_join_tiles(_tiles(nodes, work), percent))
+        home = F.explode(F.array_distinct("homes")).alias("home")
+        placed = nodes.select("node", "weight", "size", "shingles", "homes", home)
 
-        components = connected_components(found.select("node", "root").toDF("a", "b"))
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        of_twins = work.store(twins.join(links, "node", "left").join(components, "node", "left"))
+        of_twins = work.store(twins.join(join(placed, percent, work), "node", "left"))
         of_sets = lookup(ordered.select("set_id", "twin"), of_twins, ["twin"], "set_id")
         of_classes = classes.join(of_sets, "set_id", "left").select(
             "digest",
@@ -207,34 +222,105 @@ def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, work: Workspace) -> DataFrame:
-    """Each node once per ``tile``: a pair of blocks, one of them its own, of a neighbourhood."""
-    home = F.explode(F.array_distinct("homes")).alias("home")
-    placed = nodes.select("node", "weight", "size", "shingles", "homes", home)
+def _count_links(placed: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The components, and the exact weight of each node's links."""
+    tiles = _tiles(placed, F.lit(False), work)
+    found = work.store(_join_tiles(tiles, percent, at_first_home=True))
+    return found.groupBy("node").agg(F.sum("links").alias("links")).join(_components(found), "node")
+
+
+def _connect(placed: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The same components from fewer comparisons. ``links`` only says that there is one.
+
+    Parties connect nearly all of a group. In a neighbourhood of several parties, the largest
+    component is then settled, and only the nodes outside it still have to meet all others.
+    """
     members, shingles = F.count(F.lit(1)), F.sum(F.array_size("shingles"))
-    needed = F.greatest(F.floor(F.sqrt(members / BLOCK_NODES)), F.ceil(shingles / BLOCK_SHINGLES))
-    large = placed.groupBy("home").agg(needed.alias("blocks")).where(F.col("blocks") > 1)
+    seats = F.when(members > PARTY_NODES, 2 * members).otherwise(members)
+    needed = F.ceil(F.greatest(seats / PARTY_NODES, shingles / BLOCK_SHINGLES))
+    split = work.store(placed.groupBy("home").agg(needed.alias("parties")).where("parties > 1"))
+    placed = lookup(placed, split, ["home"], "node")
+    early = _components(_join_tiles(_parties(placed), percent, at_first_home=False))
+
+    unfinished = work.store(
+        placed.where(F.col("parties").isNotNull())
+        .join(early, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    shares = work.store(unfinished.groupBy("home", "component").count())
+    mixed = shares.groupBy("home").count().where("count > 1")
+    largest = first_per_key(shares, ["home"], [F.desc("count"), "component"])
+    largest = largest.join(mixed, "home", "left_semi").select("home", "component")
+    rest = lookup(unfinished, work.store(largest.toDF("home", "settled")), ["home"], "node")
+    rest = rest.where(F.col("settled").isNotNull())
+    tiles = _tiles(rest, F.col("component") == F.col("settled"), work)
+    # Each node now stands for its component, so the links that are found join components.
+    tiles = tiles.withColumn("node", F.col("component"))
+    late = _components(_join_tiles(tiles, percent, at_first_home=False))
 
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
-    low, high = F.least(own, other), F.greatest(own, other)
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
+        lookup(early, late.toDF("component", "merged"), ["component"], "node")
+        .select("node", F.coalesce("merged", "component").alias("component"))
+        .union(late.join(early, "node", "left_anti"))
+        .withColumn("links", F.lit(1))
+    )
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("node", "root").toDF("a", "b"))
+
+
+def _parties(placed: DataFrame) -> DataFrame:
+    """Each node in two random parties of its neighbourhood, which thereby hang together."""
+    parties = F.coalesce("parties", F.lit(1))
+    draws = (F.pmod(F.xxhash64(F.lit(seed), "home", "node"), parties) for seed in (0, 1))
+    tile = F.explode(F.array_distinct(F.array(*draws)))
+    return _in_tasks(placed.withColumn("tile", tile).withColumn("side", F.lit(0)))
+
+
+def _tiles(placed: DataFrame, is_settled: Column, work: Workspace) -> DataFrame:
+    """Each node once per ``tile``: a pair of blocks, one of them its own, of a neighbourhood.
+
+    Settled nodes have the last blocks to themselves, and those are not paired with each other.
+    """
+
+    def blocks_of(is_member: Column) -> Column:
+        members = F.count_if(is_member)
+        shingles = F.sum(F.when(is_member, F.array_size("shingles")))
+        return F.greatest(F.floor(F.sqrt(members / BLOCK_NODES)), F.ceil(shingles / BLOCK_SHINGLES))
+
+    large = (
+        placed.groupBy("home")
+        .agg(blocks_of(~is_settled).alias("loose"), blocks_of(is_settled).alias("firm"))
+        .where("loose + firm > 1")
+    )
+    loose, firm, draw = F.coalesce("loose", F.lit(1)), F.zeroifnull("firm"), F.xxhash64("node")
+    own = F.when(is_settled, loose + F.pmod(draw, "firm")).otherwise(F.pmod(draw, loose))
+    partners, other = F.when(is_settled, loose).otherwise(loose + firm), F.col("other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    # The tiles are numbered through the triangle of loose blocks, then the rectangle beside it.
+    corner = F.least(high, loose)
+    tile = F.shiftright(corner * (corner + 1), 1) + (high - corner) * loose + low
+    side = F.signum(own - other).cast("int")
+    return _in_tasks(
         lookup(placed, work.store(large), ["home"], "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            *placed.columns,
-            (F.shiftright(high * (high + 1), 1) + low).alias("tile"),
-            F.signum(own - other).cast("int").alias("side"),
-        )
-        # The tiles of a neighbourhood go to the tasks in turn; a hash would heap up some of them.
-        .withColumn("task", ((F.pmod(F.hash("home"), tasks) + F.col("tile")) % tasks).cast("int"))
-        .repartitionById(tasks, "task")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"tile": tile, "side": side})
     )
 
 
-def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
-    """Per tile and linked ``node``: the weight of its ``links`` and the least node they reach."""
+def _in_tasks(tiles: DataFrame) -> DataFrame:
+    """Give the tiles of a neighbourhood to the tasks in turn; a hash would heap up some of them."""
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = ((F.pmod(F.hash("home"), tasks) + F.col("tile")) % tasks).cast("int")
+    return tiles.withColumn("task", task).repartitionById(tasks, "task")
+
+
+def _join_tiles(tiles: DataFrame, percent: int, at_first_home: bool) -> DataFrame:
+    """Per tile and linked ``node``: the weight of its ``links`` and the least node they reach.
+
+    With ``at_first_home``, a link counts only in the neighbourhood of its first shared shingle.
+    """
 
     def join(tile: pa.Table) -> pa.Table:
         nodes, weights, sides = (tile[name].to_numpy() for name in ("node", "weight", "side"))
@@ -247,15 +333,17 @@ def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
             tokens = np.unique(shingles, return_inverse=True)[1]
             sets = Sets(tokens, offsets, np.diff(offsets), tile["size"].to_numpy(), sides.clip(0))
             for member, partners, met_at in similar_sets(sets, percent):
-                partners = partners[is_here[home_offsets[member] + met_at]]
+                if at_first_home:
+                    partners = partners[is_here[home_offsets[member] + met_at]]
                 links[member] = weights[partners].sum()
                 joined = np.append(roots[partners], roots[member])
                 if joined.min() < joined.max():
                     roots[np.isin(roots, joined)] = joined.min()
         return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
-    schema = "node bigint, links bigint, root bigint"
-    return tiles.groupBy("task", "home", "tile").applyInArrow(join, schema)
+    cell = "task", "home", "tile"
+    members = tiles.select(*cell, "side", "node", "weight", "size", "shingles", "homes")
+    return members.groupBy(*cell).applyInArrow(join, "node bigint, links bigint, root bigint")
 
 
 def _with_leaders(rows: DataFrame, linked: DataFrame, work: Workspace) -> DataFrame:
