@@ -44,6 +44,11 @@ def texts_of(*pages: str) -> list[str]:
     return [text for text, _ in stream.main_texts(*stream.intervals()[:2])]
 
 
+def extracted(spark, pages: list[str], **options) -> list[str]:
+    rows = frame_of(spark, [(n, "http://a.example", page) for n, page in enumerate(pages)], PAGES)
+    return [row.text for row in sorted(main_text.extract_main_text(rows, **options).collect())]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6), st.integers(1, 6))
 def test_the_suffix_array_counts_the_pages_of_each_substring(pages, length):
@@ -132,6 +137,18 @@ def test_repeats_are_found_across_the_shards_of_a_hot_host_among_odd_rows(spark)
     assert Counter(map(tuple, found)) == Counter((*row[:2], row[3], len(row[3])) for row in rows)
 
 
+def test_a_rare_slot_is_judged_on_the_whole_host(spark):
+    # Under half of the quotations are repeats, and over half of the offers.
+    quotes = [prose(("quote", n // 2 if n < 8 else n), 30) for n in range(20)]
+    offers = [prose(("deal", n // 2 if n < 12 else n), 30) for n in range(20)]
+    extras = [f"<blockquote>{text}" for text in quotes] + [f"<center>{text}" for text in offers]
+    pages = [plain_page(n) + extra for n, extra in enumerate(extras)]
+    kept = [[text] for text in quotes] + [[]] * 12 + [[text] for text in offers[12:]]
+    expected = ["\n".join(article(n) + rest) for n, rest in enumerate(kept)]
+    assert texts_of(*pages) == expected
+    assert extracted(spark, pages, shard_pages=3) == expected
+
+
 def test_the_pages_of_a_corpus_give_their_articles(spark, medium_dir):
     def by_hand(page: str) -> str:
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")

@@ -1,14 +1,16 @@
 """Cut a web page into blocks of visible text, each with what its markup says about it."""
 
+import marshal
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from html.parser import HTMLParser
 from itertools import filterfalse
 from typing import NamedTuple
 
 import numpy as np
+import zstandard
 
 from tillhouse.llm.arrays import offsets_of
 
@@ -46,6 +48,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
 
+_DICTIONARY_BYTES, _COMPRESSION_LEVEL = 2**19, 6
+
 
 class Element:
     """An element and the range of blocks, ``first`` up to ``end``, that it holds.
@@ -81,6 +85,53 @@ def parse_blocks(html: str) -> list[Block]:
     return parser.finish()
 
 
+class PageCodec:
+    """Packs parsed pages for scratch tables, so that each is parsed only once.
+
+    A page alone compresses badly, so some ``examples`` serve as a dictionary. They change only the
+    packed size, never what is read back.
+    """
+
+    def __init__(self, examples: Iterable[str]):
+        self._examples = b"".join(map(_flatten, map(parse_blocks, examples)))[:_DICTIONARY_BYTES]
+
+    def packer(self) -> Callable[[list[Block]], bytes]:
+        """A function that packs pages, for use within one task."""
+        compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, self._dictionary())
+        return lambda page: compressor.compress(_flatten(page))
+
+    def unpacker(self) -> Callable[[bytes], list[Block]]:
+        """The reverse of :meth:`packer`, without the state that only the parser needs."""
+        decompressor = zstandard.ZstdDecompressor(self._dictionary())
+        return lambda packed: _rebuild(decompressor.decompress(packed))
+
+    def _dictionary(self) -> zstandard.ZstdCompressionDict:
+        return zstandard.ZstdCompressionDict(self._examples, zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _flatten(page: list[Block]) -> bytes:
+    numbers, elements = {None: 0}, []
+    for block in page:
+        path, element = [], block.element
+        while element not in numbers:
+            path.append(element)
+            element = element.parent
+        for e in reversed(path):
+            numbers[e] = len(numbers)
+            elements.append((e.tag, numbers[e.parent], e.first, e.end, e.slot, e.mark))
+    blocks = [(b.text, numbers[b.element], b.is_links, b.is_aside) for b in page]
+    # Version 2 has no back-references, so equal parts of different pages give equal bytes.
+    return marshal.dumps((elements, blocks), 2)
+
+
+def _rebuild(flat: bytes) -> list[Block]:
+    (rows, blocks), elements = marshal.loads(flat), [None]
+    for tag, parent, first, end, slot, mark in rows:
+        elements.append(element := Element(tag, elements[parent], first))
+        element.end, element.slot, element.mark = end, slot, mark
+    return [Block(text, elements[number], *flags) for text, number, *flags in blocks]
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()

@@ -3,30 +3,42 @@
 The pages of a host are laid end to end as one stream of word and block tokens. Its suffix array
 brings equal substrings together in intervals, which tell on how many distinct pages each occurs.
 Blocks that such repeats cover are boilerplate, and the unique runs stay. A large host is sorted in
-shards, whose intervals are merged, so a repeat is found wherever its pages lie.
+shards, whose intervals are merged, so a repeat is found wherever its pages lie. Whether a slot of
+the template mostly holds repeats is likewise summed over the whole host.
 
 Repetition cannot reveal a reader's comment, an advert that is shown once or the menu of a host
 with one page, so what the markup declares about a block is heeded too.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import arrow_schema
+from tillhouse.llm import arrays
 from tillhouse.llm.corpus import readable
-from tillhouse.llm.page_stream import PageStream
+from tillhouse.llm.html_blocks import PageCodec, parse_blocks
+from tillhouse.llm.page_stream import PageStream, page_digest, page_text
 from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.sources.scratch import Workspace
 
 # A larger host is dealt out at random to shards of about this size.
 SHARD_PAGES = 256
 SHARD_BYTES = 2**24
-# Parsing is slow, so a task gets less HTML than Spark would give it.
+# Sorting is slow, so a task gets the pages of less HTML than Spark would give it.
 TASK_BYTES = 2**23
 
+# The examples for the codec's dictionary: so many pages, and so many characters of each.
+_EXAMPLES, _EXAMPLE_CHARS = 256, 2**15
+
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_PARSED = """page_id bigint, url string, host string, bytes bigint, digest bigint,
+    page binary"""
 _INTERVALS = "shard bigint, substring bigint, pages bigint, witness bigint"
+_BLOCKS = """host string, digest bigint, block bigint, slot bigint, tokens bigint,
+    is_outside boolean, is_repeated boolean, is_site_wide boolean"""
 _RESULT = "page_id bigint, url string, text string, n_chars bigint, n_repeated_chars bigint"
 
 
@@ -40,44 +52,63 @@ def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataF
     a null ``page_id`` is passed on. Repeated rows each get their result but are no repeats of each
     other. Pages of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    layout = arrow_schema(_RESULT)
-
-    def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        counts = (repeats[name].to_numpy() for name in ("substring", "total"))
-        texts, repeated = zip(*_stream(shard).main_texts(*counts))
-        columns = [shard["page_id"], shard["url"], texts, list(map(len, texts)), repeated]
-        return pa.table(columns, schema=layout)
-
+    examples = pages.select(readable("html").substr(1, _EXAMPLE_CHARS)).take(_EXAMPLES)
+    codec = PageCodec(html for (html,) in examples)
     with Workspace(pages.sparkSession) as work:
-        shards = _in_shards(pages, shard_pages, work)
-        repeats = work.keep(_merge(work.store(shards.applyInArrow(_intervals, _INTERVALS))))
-    return shards.cogroup(repeats.groupBy("shard")).applyInArrow(extract, _RESULT)
+        parsed = work.keep(_parse(codec, pages))
+        shards = _in_shards(parsed, shard_pages, work)
+        intervals = work.store(shards.applyInArrow(lambda s: _intervals(codec, s), _INTERVALS))
+        paired = shards.cogroup(work.store(_merge(intervals)).groupBy("shard"))
+        blocks = work.store(paired.applyInArrow(lambda s, r: _blocks(codec, s, r), _BLOCKS))
+        rows, key = parsed.select("row", "host", "digest"), ["host", "digest"]
+        verdicts = work.keep(salted_lookup(rows, _boilerplate(blocks, work), key, "row").drop(*key))
+    # There is a verdict for every row, so neither side is one to broadcast.
+    judged = parsed.join(verdicts.hint("merge"), "row")
+    return arrays.map_texts(judged, partial(_extract, codec), _RESULT, sized_by="bytes")
+
+
+def _parse(codec: PageCodec, pages: DataFrame) -> DataFrame:
+    """Each numbered ``row`` with its packed ``page`` and that page's ``digest``."""
+    layout = arrays.arrow_schema(_PARSED)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = codec.packer()
+        for batch in batches:
+            for part in arrays.slices(arrays.offsets_of(batch["bytes"].to_numpy())):
+                *columns, htmls = batch[part].columns
+                found = []
+                for page in map(parse_blocks, htmls.to_pylist()):
+                    found.append((page_digest(page), pack(page)))
+                yield pa.record_batch([*columns, *zip(*found)], schema=layout)
+        arrays.release_memory()
 
-
-def _in_shards(pages: DataFrame, shard_pages: int, work: Workspace) -> GroupedData:
     host = F.lower(F.regexp_extract(readable("url"), _HOST, 1)).alias("host")
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", readable("html"), host)
-    rows = rows.withColumn("draw", F.xxhash64("page_id", "url", "html"))
-    size = F.sum(F.octet_length("html"))
-    needed = F.ceil(F.greatest(F.count(F.lit(1)) / shard_pages, size / SHARD_BYTES))
+    size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("bigint").alias("bytes")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", host, size, readable("html"))
+    return rows.mapInArrow(parse, _PARSED).withColumn("row", F.monotonically_increasing_id())
+
+
+def _in_shards(parsed: DataFrame, shard_pages: int, work: Workspace) -> GroupedData:
+    rows = parsed.drop("page_id", "url")
+    count, size = F.count(F.lit(1)), F.sum("bytes")
+    needed = F.ceil(F.greatest(count / shard_pages, size / SHARD_BYTES))
     hosts = work.store(rows.groupBy("host").agg(needed.alias("shards"), size.alias("bytes")))
-    large = work.keep(hosts.where(F.col("shards") > 1).drop("bytes"))
+    large = work.store(hosts.where(F.col("shards") > 1).drop("bytes"))
     tasks = (hosts.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES
     return (
-        lookup(rows, large, ["host"], "draw")
-        .withColumn("shard", F.xxhash64("host", F.pmod("draw", "shards")))
-        .drop("draw")
-        .repartition(max(tasks, pages.sparkSession.sparkContext.defaultParallelism), "shard")
+        lookup(rows, large, ["host"], "row")
+        .withColumn("shard", F.xxhash64("host", F.pmod("row", "shards")))
+        .repartition(max(tasks, parsed.sparkSession.sparkContext.defaultParallelism), "shard")
         .groupBy("shard")
     )
 
 
-def _stream(shard: pa.Table) -> PageStream:
-    return PageStream(shard["host"][0].as_py(), shard["html"].to_pylist())
+def _stream(codec: PageCodec, shard: pa.Table) -> PageStream:
+    return PageStream(shard["host"][0].as_py(), shard["page"].to_pylist(), codec.unpacker())
 
 
-def _intervals(shard: pa.Table) -> pa.Table:
-    substrings, pages, witnesses = _stream(shard).intervals()
+def _intervals(codec: PageCodec, shard: pa.Table) -> pa.Table:
+    substrings, pages, witnesses = _stream(codec, shard).intervals()
     columns = [pa.repeat(shard["shard"][0], len(pages)), substrings, pages, witnesses]
     intervals = pa.table(columns, ["shard", "substring", "pages", "witness"])
     # Text on one page can find a second only in another shard.
@@ -90,3 +121,37 @@ def _merge(intervals: DataFrame) -> DataFrame:
     totals = intervals.groupBy("substring").agg(F.when(is_repeat, F.sum("pages")).alias("total"))
     held = intervals.select("shard", "substring")
     return salted_lookup(held, totals.dropna(), ["substring"], "shard").dropna()
+
+
+def _blocks(codec: PageCodec, shard: pa.Table, repeats: pa.Table) -> pa.Table:
+    counts = (repeats[name].to_numpy() for name in ("substring", "total"))
+    blocks = _stream(codec, shard).blocks(*counts)
+    return pa.table({"host": pa.repeat(shard["host"][0], len(blocks["block"])), **blocks})
+
+
+def _boilerplate(blocks: DataFrame, work: Workspace) -> DataFrame:
+    """Per page, the repeated blocks that are ``site_wide`` or else ``in_template`` on its host."""
+    is_outside, is_site_wide = F.col("is_outside"), F.col("is_site_wide")
+    is_template = 2 * F.sum(F.when(F.col("is_repeated"), F.col("tokens"))) > F.sum("tokens")
+    slots = blocks.where(is_outside).groupBy("host", "slot").agg(is_template.alias("is_template"))
+    templates = work.store(slots.where("is_template"))
+    rare = blocks.where(F.col("is_repeated") & is_outside & ~is_site_wide)
+    return (
+        lookup(rare, templates, ["host", "slot"], "digest")
+        .where("is_template")
+        .select(*blocks.columns)
+        .union(blocks.where(is_site_wide))
+        .groupBy("host", "digest")
+        .agg(
+            F.collect_list(F.when(is_site_wide, F.col("block"))).alias("site_wide"),
+            F.collect_list(F.when(~is_site_wide, F.col("block"))).alias("in_template"),
+        )
+    )
+
+
+def _extract(codec: PageCodec, batch: pa.RecordBatch) -> list:
+    rows = zip(*(batch[name].to_pylist() for name in ("page", "site_wide", "in_template")))
+    unpack = codec.unpacker()
+    found = (page_text(unpack(page), wide or [], rare or []) for page, wide, rare in rows)
+    texts, repeated = zip(*found)
+    return [batch["page_id"], batch["url"], texts, list(map(len, texts)), repeated]

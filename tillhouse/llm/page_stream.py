@@ -1,7 +1,7 @@
 """Pages of one host as a single token stream: its suffix array, and what its repeats leave over."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import compress, pairwise
 
 import numpy as np
@@ -51,9 +51,9 @@ def count_pages(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.
 class PageStream:
     """The distinct pages among some of a host, each block as its words between two slot tokens."""
 
-    def __init__(self, host: str, htmls: Sequence[str]):
-        parsed = list(map(parse_blocks, htmls))
-        self._digests = list(map(_digest, parsed))
+    def __init__(self, host: str, pages: Sequence, read: Callable[..., list[Block]] = parse_blocks):
+        parsed = list(map(read, pages))
+        self._digests = list(map(page_digest, parsed))
         self._pages = dict(zip(self._digests, parsed))
         blocks = [block for page in self._pages.values() for block in page]
         self._page_bounds = arrays.offsets_of(list(map(len, self._pages.values())))
@@ -83,15 +83,15 @@ class PageStream:
         outside = arrays.offsets_of(self._tokens & 1)
         matters = outside[starts + MIN_TOKENS] > outside[starts]
         matters |= pages >= _REPORTED_SHARE * len(self._pages)
-        starts, digests = starts[matters], np.array(list(self._pages), np.uint64).view(np.int64)
+        starts, digests = starts[matters], np.array(list(self._pages), np.int64)
         return [
             np.append(self._substrings[starts], self._empty).view(np.int64),
             np.append(pages[matters], len(digests)),
             digests[np.append(self._page_of[starts], 0)],
         ]
 
-    def main_texts(self, repeats: np.ndarray, pages: np.ndarray) -> list[tuple[str, int]]:
-        """Each page's text and its characters of boilerplate, given the whole host's repeats."""
+    def blocks(self, repeats: np.ndarray, pages: np.ndarray) -> dict[str, np.ndarray]:
+        """Columns with a row per block: where it is, and whether the host's repeats cover it."""
         order = repeats.argsort()
         repeats, pages = np.append(repeats[order], 2**63 - 1), np.append(pages[order], 1)
 
@@ -100,37 +100,59 @@ class PageStream:
             return np.where(repeats[places] == hashes.view(np.int64), pages[places], 1)
 
         starting = pages_with(self._substrings) * _fits_its_page(self._page_of, MIN_TOKENS)
-        flags, is_certain = self._boilerplate(starting, *pages_with(self._empty))
-        results = {}
-        for (digest, page), (start, end) in zip(self._pages.items(), pairwise(self._page_bounds)):
-            is_removed = _spare_reprint(page, flags[start:end], is_certain[start:end])
-            text = "\n".join(block.text for block in _article(page, ~is_removed))
-            results[digest] = text, sum(len(block.text) for block in compress(page, is_removed))
-        return [results[digest] for digest in self._digests]
-
-    def _boilerplate(self, starting: np.ndarray, host_pages: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which blocks belong to the template, and which of those can be no article's.
-
-        ``starting`` counts the pages that share the substring from each token on. A block on most
-        pages is boilerplate. One on a few is so only outside a marked article and in a slot that
-        mostly holds repeats; elsewhere it is a quotation or a reprint.
-        """
         covering, sizes = starting.copy(), np.diff(self._bounds)
         for shift in range(1, MIN_TOKENS):
             np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
         is_repeated, is_site_wide = (
             arrays.sums_of(covering >= least, self._bounds) >= MIN_COVERAGE * sizes
-            for least in (2, max(SITE_WIDE_PAGES, SITE_WIDE_SHARE * host_pages))
+            for least in (2, max(SITE_WIDE_PAGES, SITE_WIDE_SHARE * pages_with(self._empty)[0]))
         )
+        owners = arrays.owners_of(self._page_bounds)
+        return {
+            "digest": np.array(list(self._pages), np.int64)[owners],
+            "block": np.arange(len(owners)) - self._page_bounds[owners],
+            "slot": self._slots.view(np.int64),
+            "tokens": sizes,
+            "is_outside": self._is_outside,
+            "is_repeated": is_repeated,
+            "is_site_wide": is_site_wide,
+        }
+
+    def main_texts(self, repeats: np.ndarray, pages: np.ndarray) -> list[tuple[str, int]]:
+        """The :func:`page_text` of each page, for a stream that holds its whole host."""
+        blocks = self.blocks(repeats, pages)
         slot_of = np.unique(self._slots, return_inverse=True)[1]
+        sizes, is_repeated = blocks["tokens"] * self._is_outside, blocks["is_repeated"]
         is_template = 2 * np.bincount(slot_of, sizes * is_repeated) > np.bincount(slot_of, sizes)
-        flags = is_site_wide | is_repeated & is_template[slot_of] & self._is_outside
-        return flags, is_site_wide & self._is_outside
+        kinds = blocks["is_site_wide"], is_repeated & is_template[slot_of]
+        results = {}
+        for (digest, page), (start, end) in zip(self._pages.items(), pairwise(self._page_bounds)):
+            results[digest] = page_text(page, *(np.flatnonzero(kind[start:end]) for kind in kinds))
+        return [results[digest] for digest in self._digests]
+
+
+def page_text(
+    page: list[Block], site_wide: Sequence[int], in_template: Sequence[int]
+) -> tuple[str, int]:
+    """A page's text and its characters of boilerplate, given the numbers of its repeated blocks.
+
+    A block on most pages, ``site_wide``, is boilerplate. One on a few is so only outside a marked
+    article and ``in_template``, a slot that mostly holds repeats there; elsewhere it is a quotation
+    or a reprint.
+    """
+    is_outside = np.array([block.element.mark != IN_ARTICLE for block in page], bool)
+    is_site_wide, is_template = np.zeros((2, len(page)), bool)
+    is_site_wide[site_wide] = is_template[in_template] = True
+    flags = is_site_wide | is_template & is_outside
+    is_removed = _spare_reprint(page, flags, is_site_wide & is_outside)
+    text = "\n".join(block.text for block in _article(page, ~is_removed))
+    return text, sum(len(block.text) for block in compress(page, is_removed))
 
 
-def _digest(page: list[Block]) -> int:
+def page_digest(page: list[Block]) -> int:
+    """A signed 64-bit hash that the copies of a page share."""
     lines = (f"{b.element.slot} {b.element.mark} {b.is_links} {b.is_aside} {b.text}" for b in page)
-    return xxhash.xxh3_64_intdigest("\n".join(lines).encode())
+    return int.from_bytes(xxhash.xxh3_64_digest("\n".join(lines).encode()), signed=True)
 
 
 def _fits_its_page(pages: np.ndarray, length: int) -> np.ndarray:
