@@ -13,7 +13,8 @@ from tests.helpers import by_key, frame_of
 from tests.llm.samples import prose, with_clashes
 from tillhouse.llm import main_text, queries
 from tillhouse.llm.corpus import read
-from tillhouse.llm.page_stream import PageStream, count_pages
+from tillhouse.llm.html_blocks import parse_blocks
+from tillhouse.llm.page_stream import PageStream, count_pages, page_digest
 
 PAGES = "page_id bigint, url string, html string"
 TAGS = "p h1 h2 div li td tr a b form nav article main script button body br".split()
@@ -149,6 +150,24 @@ def test_a_rare_slot_is_judged_on_the_whole_host(spark):
     assert extracted(spark, pages, shard_pages=3) == expected
 
 
+@pytest.mark.parametrize(("copies", "shard_pages"), [(1, 256), (500, 256), (20, 1)])
+def test_neither_copies_nor_the_size_of_shards_change_a_text(spark, copies, shard_pages):
+    versions = [article(0), [*article(0), prose("update", 30)]] * copies
+    pages = ["<article><p>" + "<p>".join(blocks) for blocks in versions]
+    assert extracted(spark, pages, shard_pages=shard_pages) == list(map("\n".join, versions))
+
+
+def test_site_wide_text_counts_in_a_shard_where_it_is_rare(spark):
+    def in_shard(shard: int, count: int, ending: str) -> list[tuple[str, str]]:
+        texts = (prose((n, ending), 30) for n in range(200))
+        pages = ((f"<article><p>{text}<p>{ending}", text) for text in texts)
+        return [row for row in pages if page_digest(parse_blocks(row[0])) % 2 == shard][:count]
+
+    plea = prose("plea", 12)
+    pages, texts = zip(*in_shard(0, 23, plea), *in_shard(1, 1, plea), *in_shard(1, 16, ""))
+    assert extracted(spark, pages, shard_pages=20) == texts_of(*pages) == list(texts)
+
+
 def test_the_pages_of_a_corpus_give_their_articles(spark, medium_dir):
     def by_hand(page: str) -> str:
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")

@@ -4,7 +4,8 @@ The pages of a host are laid end to end as one stream of word and block tokens.
 brings equal substrings together in intervals, which tell on how many distinct pages each occurs.
 Blocks that such repeats cover are boilerplate, and the unique runs stay. A large host is sorted in
 shards, whose intervals are merged, so a repeat is found wherever its pages lie. Whether a slot of
-the template mostly holds repeats is likewise summed over the whole host.
+the template mostly holds repeats is likewise summed over the whole host. The copies of a page take
+part as one, so neither they nor the size of the shards change any text.
 
 Repetition cannot reveal a reader's comment, an advert that is shown once or the menu of a host
 with one page, so what the markup declares about a block is heeded too.
@@ -20,11 +21,18 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import readable
 from tillhouse.llm.html_blocks import PageCodec, parse_blocks
-from tillhouse.llm.page_stream import PageStream, page_digest, page_text
+from tillhouse.llm.page_stream import (
+    REPORTED_SHARE,
+    SITE_WIDE_PAGES,
+    SITE_WIDE_SHARE,
+    PageStream,
+    page_digest,
+    page_text,
+)
 from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.sources.scratch import Workspace
 
-# A larger host is dealt out at random to shards of about this size.
+# The distinct pages of a larger host are dealt out by their digests to shards of about this size.
 SHARD_PAGES = 256
 SHARD_BYTES = 2**24
 # Sorting is slow, so a task gets the pages of less HTML than Spark would give it.
@@ -35,8 +43,9 @@ _EXAMPLES, _EXAMPLE_CHARS = 256, 2**15
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PARSED = """page_id bigint, url string, host string, bytes bigint, digest bigint,
-    page binary"""
-_INTERVALS = "shard bigint, substring bigint, pages bigint, witness bigint"
+    page binary, is_first boolean"""
+_INTERVALS = """host string, host_pages bigint, shards bigint, shard bigint, substring bigint,
+    pages bigint, is_inside boolean"""
 _BLOCKS = """host string, digest bigint, block bigint, slot bigint, tokens bigint,
     is_outside boolean, is_repeated boolean, is_site_wide boolean"""
 _RESULT = "page_id bigint, url string, text string, n_chars bigint, n_repeated_chars bigint"
@@ -58,6 +67,11 @@ def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataF
         parsed = work.keep(_parse(codec, pages))
         shards = _in_shards(parsed, shard_pages, work)
         intervals = work.store(shards.applyInArrow(lambda s: _intervals(codec, s), _INTERVALS))
+        doubts = work.store(_doubts(intervals))
+        if not doubts.isEmpty():
+            asked = shards.cogroup(doubts.groupBy("shard"))
+            owed = asked.applyInArrow(lambda s, d: _unreported(codec, s, d), _INTERVALS)
+            intervals = intervals.union(work.store(owed))
         paired = shards.cogroup(work.store(_merge(intervals)).groupBy("shard"))
         blocks = work.store(paired.applyInArrow(lambda s, r: _blocks(codec, s, r), _BLOCKS))
         rows, key = parsed.select("row", "host", "digest"), ["host", "digest"]
@@ -68,17 +82,23 @@ def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataF
 
 
 def _parse(codec: PageCodec, pages: DataFrame) -> DataFrame:
-    """Each numbered ``row`` with its packed ``page`` and that page's ``digest``."""
+    """Each numbered ``row`` with its packed ``page`` and that page's ``digest``.
+
+    A row ``is_first`` if its task has met no copy of it on the same host.
+    """
     layout = arrays.arrow_schema(_PARSED)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         pack = codec.packer()
         for batch in batches:
             for part in arrays.slices(arrays.offsets_of(batch["bytes"].to_numpy())):
                 *columns, htmls = batch[part].columns
                 found = []
-                for page in map(parse_blocks, htmls.to_pylist()):
-                    found.append((page_digest(page), pack(page)))
+                for host, html in zip(batch[part]["host"].to_pylist(), htmls.to_pylist()):
+                    digest = page_digest(page := parse_blocks(html))
+                    found.append((digest, pack(page), (host, digest) not in seen))
+                    seen.add((host, digest))
                 yield pa.record_batch([*columns, *zip(*found)], schema=layout)
         arrays.release_memory()
 
@@ -89,16 +109,20 @@ def _parse(codec: PageCodec, pages: DataFrame) -> DataFrame:
 
 
 def _in_shards(parsed: DataFrame, shard_pages: int, work: Workspace) -> GroupedData:
-    rows = parsed.drop("page_id", "url")
+    """One row for each distinct page of a host. A task sends at most one of a page's copies."""
+    rows = parsed.where("is_first").select("host", "digest", "bytes", "page")
+    distinct = rows.groupBy("host", "digest").agg(F.max("bytes").alias("bytes"))
     count, size = F.count(F.lit(1)), F.sum("bytes")
     needed = F.ceil(F.greatest(count / shard_pages, size / SHARD_BYTES))
-    hosts = work.store(rows.groupBy("host").agg(needed.alias("shards"), size.alias("bytes")))
+    sizes = needed.alias("shards"), count.alias("host_pages"), size.alias("bytes")
+    hosts = work.store(distinct.groupBy("host").agg(*sizes))
     large = work.store(hosts.where(F.col("shards") > 1).drop("bytes"))
     tasks = (hosts.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES
     return (
-        lookup(rows, large, ["host"], "row")
-        .withColumn("shard", F.xxhash64("host", F.pmod("row", "shards")))
+        lookup(rows, large, ["host"], "digest")
+        .withColumn("shard", F.xxhash64("host", F.pmod("digest", "shards")))
         .repartition(max(tasks, parsed.sparkSession.sparkContext.defaultParallelism), "shard")
+        .dropDuplicates(["shard", "digest"])
         .groupBy("shard")
     )
 
@@ -107,18 +131,42 @@ def _stream(codec: PageCodec, shard: pa.Table) -> PageStream:
     return PageStream(shard["host"][0].as_py(), shard["page"].to_pylist(), codec.unpacker())
 
 
+def _report(shard: pa.Table, intervals: list) -> pa.Table:
+    names = "host", "host_pages", "shards", "shard"
+    origin = [pa.repeat(shard[name][0], len(intervals[0])) for name in names]
+    return pa.table([*origin, *intervals], [*names, "substring", "pages", "is_inside"])
+
+
 def _intervals(codec: PageCodec, shard: pa.Table) -> pa.Table:
-    substrings, pages, witnesses = _stream(codec, shard).intervals()
-    columns = [pa.repeat(shard["shard"][0], len(pages)), substrings, pages, witnesses]
-    intervals = pa.table(columns, ["shard", "substring", "pages", "witness"])
+    intervals = _report(shard, _stream(codec, shard).intervals())
     # Text on one page can find a second only in another shard.
-    return intervals.filter((pages > 1) | shard["shards"][0].is_valid)
+    return intervals.filter((intervals["pages"].to_numpy() > 1) | shard["shards"][0].is_valid)
+
+
+def _doubts(intervals: DataFrame) -> DataFrame:
+    """For each shard of a host, the substrings that unreported pages could make site-wide."""
+    reported, host_pages = F.col("reported"), F.col("host_pages")
+    least = F.greatest(F.lit(SITE_WIDE_PAGES), SITE_WIDE_SHARE * host_pages)
+    return (
+        intervals.where(F.col("is_inside") & (F.col("shards") > 1))
+        .groupBy("host", "host_pages", "shards", "substring")
+        .agg(F.sum("pages").alias("reported"))
+        .where((reported < least) & (reported + REPORTED_SHARE * host_pages >= least))
+        .withColumn("number", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)))
+        .select(F.xxhash64("host", "number").alias("shard"), "substring")
+    )
+
+
+def _unreported(codec: PageCodec, shard: pa.Table, doubts: pa.Table) -> pa.Table:
+    # Without doubts the answer is empty, and one page is enough to give it its columns.
+    stream = _stream(codec, shard if len(doubts) else shard[:1])
+    return _report(shard, stream.unreported(doubts["substring"].to_numpy()))
 
 
 def _merge(intervals: DataFrame) -> DataFrame:
     """Each shard's substrings that are on several distinct pages, with the host's ``total``."""
-    is_repeat = (F.max("pages") > 1) | (F.min("witness") < F.max("witness"))
-    totals = intervals.groupBy("substring").agg(F.when(is_repeat, F.sum("pages")).alias("total"))
+    total = F.sum("pages")
+    totals = intervals.groupBy("substring").agg(F.when(total > 1, total).alias("total"))
     held = intervals.select("shard", "substring")
     return salted_lookup(held, totals.dropna(), ["substring"], "shard").dropna()
 

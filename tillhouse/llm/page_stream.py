@@ -19,8 +19,8 @@ MIN_COVERAGE = 0.8
 # Text on this many of a host's pages is boilerplate even in the midst of an article.
 SITE_WIDE_SHARE = 0.6
 SITE_WIDE_PAGES = 5
-# Within articles only site-wide text matters, and no random shard has that on fewer of its pages.
-_REPORTED_SHARE = 0.1
+# Within articles only site-wide text matters, so a shard reports rarer text only when asked.
+REPORTED_SHARE = 0.1
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,21 +75,30 @@ class PageStream:
             self._substrings = self._substrings * arrays.GOLDEN + np.roll(tokens, -shift)
 
     def intervals(self) -> list[np.ndarray]:
-        """The suffix array's intervals that matter: a hash, its pages, and one page's digest.
+        """The suffix array's intervals that matter: a hash, its pages, and if it is in an article.
 
         The last is that of the empty substring, which counts all pages.
         """
-        starts, pages = count_pages(self._tokens, self._page_of, MIN_TOKENS)
-        outside = arrays.offsets_of(self._tokens & 1)
-        matters = outside[starts + MIN_TOKENS] > outside[starts]
-        matters |= pages >= _REPORTED_SHARE * len(self._pages)
-        starts, digests = starts[matters], np.array(list(self._pages), np.int64)
+        substrings, pages, is_inside, matters = self._all_intervals()
         return [
-            np.append(self._substrings[starts], self._empty).view(np.int64),
-            np.append(pages[matters], len(digests)),
-            digests[np.append(self._page_of[starts], 0)],
+            np.append(substrings[matters], self._empty.view(np.int64)),
+            np.append(pages[matters], len(self._pages)),
+            np.append(is_inside[matters], False),
         ]
 
+    def unreported(self, wanted: np.ndarray) -> list[np.ndarray]:
+        """The intervals of the ``wanted`` hashes that :meth:`intervals` leaves out."""
+        *columns, matters = self._all_intervals()
+        is_owed = ~matters & np.isin(columns[0], wanted)
+        return [column[is_owed] for column in columns]
+
+    def _all_intervals(self) -> list[np.ndarray]:
+        starts, pages = count_pages(self._tokens, self._page_of, MIN_TOKENS)
+        outside = arrays.offsets_of(self._tokens & 1)
+        is_inside = outside[starts + MIN_TOKENS] == outside[starts]
+        matters = ~is_inside | (pages >= REPORTED_SHARE * len(self._pages))
+        return [self._substrings[starts].view(np.int64), pages, is_inside, matters]
+
     def blocks(self, repeats: np.ndarray, pages: np.ndarray) -> dict[str, np.ndarray]:
         """Columns with a row per block: where it is, and whether the host's repeats cover it."""
         order = repeats.argsort()
