@@ -1,5 +1,6 @@
 """The plain definitions of what the operators compute, in Python."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
@@ -53,6 +54,8 @@ def repeated(texts: list[str | None], width: int) -> list[tuple[list[tuple[int,
 def overlapping(text: str | None, item: str | None) -> tuple[int, int] | None:
     """The most words that agree in a window of 17, and the first in a window with enough."""
     ours, theirs = (regex.findall(r"[\p{L}\p{M}\p{N}]+", (t or "").lower()) for t in (text, item))
+    if len(theirs) < 8 and len(ours) != len(theirs):
+        return None
     places, diagonals = defaultdict(list), defaultdict(list)
     for place, word in enumerate(theirs):
         places[word].append(place)
@@ -61,10 +64,12 @@ def overlapping(text: str | None, item: str | None) -> tuple[int, int] | None:
             diagonals[position - place].append(position)
     windows = [
         (sum(first <= position < first + 17 for position in positions), first)
-        for positions in diagonals.values()
+        for shift, positions in diagonals.items()
+        if len(theirs) >= 8 or shift == 0
         for first in positions
     ]
-    enough = [window for window in windows if window[0] >= min(13, len(theirs)) >= 8]
+    needed = min(13, math.ceil(13 * len(theirs) / 17))
+    enough = [window for window in windows if window[0] >= needed]
     return (max(enough)[0], min(first for _, first in enough)) if enough else None
 
 

@@ -61,6 +61,24 @@ def test_overlaps_are_exactly_those_of_a_full_comparison(spark, monkeypatch):
     assert 20 < sum(row.contaminated for row in found) < len(rows) - 20
 
 
+def test_short_items_are_found_wherever_their_share_of_words_is_replaced(spark):
+    tolerated = dict(enumerate([0] * 4 + [1] * 4 + [2] * 4 + [3] * 4, 1))
+    cases = []
+    for count, most in tolerated.items():
+        item, before = words(count, count), words("before", 60) * (count >= 8)
+        for changes in range(most + 2):
+            for places in combinations(range(count), changes):
+                text = before + ["0" if n in places else word for n, word in enumerate(item)]
+                first = len(before) + min(set(range(count + 1)) - set(places))
+                overlaps = [(count, count - changes, first)] * (changes <= most)
+                cases.append((" ".join(text), overlaps))
+    cases.append((f"{prose(7, 7)} {prose('after', 9)}", []))
+    documents = documents_of(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    benchmark = frame_of(spark, [(count, prose(count, count)) for count in tolerated], BENCHMARK)
+    found = sorted(decontamination.find_contamination(documents, benchmark).collect())
+    assert [list(map(tuple, row.overlaps)) for row in found] == [case[1] for case in cases]
+
+
 def test_an_item_without_an_id_counts_and_an_empty_benchmark_drops_nothing(spark):
     documents = documents_of(spark, [(1, prose(1, 30)), (2, prose(2, 30)), (3, None)])
     for items, clean in (([(None, prose(1, 30))], {2, 3}), ([], {1, 2, 3})):

@@ -4,6 +4,9 @@ A document overlaps an item if, laid side by side, 13 of 17 consecutive words ag
 hashed under masks that skip some positions. The masks are chosen so that, wherever the differing
 words fall, one of them fits between; the join on the hashes therefore misses no overlap.
 
+A shorter item must agree in the same share of its words, rounded up. One of under 8 words turns up
+in longer texts by chance, so it overlaps only a document of its own length, from end to end.
+
 Texts travel as tiles of 64 positions with their surroundings. A Bloom filter of the benchmark's
 seeds keeps the corpus's other tiles, which are nearly all, out of the shuffle.
 """
@@ -25,7 +28,10 @@ from tillhouse.sources.scratch import Workspace
 WINDOW_WORDS = 17
 MIN_AGREEING = 13
 MASKS = ("1101111", "1110100011", "10110001011", "1110001000011")
-# A shorter item cannot be told from chance. One of up to 12 words must agree in all.
+# An item of up to so many words may leave no room for those masks, and is hashed under these too.
+SHORT_ITEM_WORDS = 14
+SHORT_MASKS = ("11111", "111011", "110000111", "110001011")
+# Within a longer text, a shorter item cannot be told from chance. It is compared with whole texts.
 MIN_ITEM_WORDS = 8
 
 # The filter has this many bits per seed, up to a limit that bounds its broadcast at 128 MiB. Beyond
@@ -47,6 +53,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     of the document, from 0, that agrees in such a window. Case and punctuation are ignored, and
     words are compared by 64-bit hashes.
 
+    Of 17 consecutive words 13 must agree, and of a shorter item the same share, rounded up: 10 of
+    13, 7 of 8, 4 of 5, all of 4. An item of under ``MIN_ITEM_WORDS`` words is compared only with
+    whole documents of as many words; it is not looked for inside longer ones.
+
     A null or empty text, in either table, overlaps nothing. Null ids are like any others. Repeated
     documents each get their row, and a repeated item is named once. Texts of any length are read
     whole, other columns are ignored, and an empty benchmark leaves every document clean.
@@ -73,7 +83,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     with Workspace(spark) as work:
         texts = benchmark.select(F.col("item_id").cast("bigint").alias("key"), readable("text"))
-        items = work.store(_tiles(texts).where(F.col("n_words") >= MIN_ITEM_WORDS))
+        items = work.store(_tiles(texts))
         item_seeds = items.select("tile", F.inline("seeds")).toDF("item_tile", "seed", "item_place")
         bloom = spark.sparkContext.broadcast(_bloom_filter(item_seeds))
         texts = documents.select(document_key(), readable("text"))
@@ -86,7 +96,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("tile", "item_tile", (F.col("item_place") - F.col("place")).alias("shift"))
             .distinct()
         )
-        needed = F.least("n_words", F.lit(MIN_AGREEING))
+        needed = F.ceil(F.least("n_words", F.lit(WINDOW_WORDS)) * MIN_AGREEING / WINDOW_WORDS)
         item_tiles = items.select("tile", "key", "words", needed)
         alignments = work.store(alignments)
         pairs = salted_lookup(
@@ -138,14 +148,23 @@ def _tiles(texts: DataFrame, select: Callable[[np.ndarray], np.ndarray] | None =
 def _seeds(
     words: np.ndarray, offsets: np.ndarray, select: Callable[[np.ndarray], np.ndarray] | None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending places and the hashes of the selected seeds that lie within one text."""
-    found = []
-    for number, mask in enumerate(MASKS, 1):
+    """The ascending places and the hashes of the selected seeds that lie within one text.
+
+    Without ``select`` the texts are items, and each gets the seeds that its length calls for.
+    """
+    places, seeds = _whole_text_seeds(words, offsets)
+    chosen = select(seeds) if select else slice(None)
+    found, lengths = [(places[chosen], seeds[chosen])], np.diff(offsets)
+    for number, mask in enumerate(MASKS + SHORT_MASKS, 1):
         seeds = np.full(max(len(words) - len(mask) + 1, 0), number, np.uint64)
         for shift in (shift for shift, is_read in enumerate(mask) if is_read == "1"):
             seeds += words[shift : shift + len(seeds)]
             seeds *= arrays.GOLDEN
-        places = select(seeds) if select else np.arange(len(seeds))
+        if select:
+            places = select(seeds)
+        else:
+            is_due = (lengths >= MIN_ITEM_WORDS) & ((lengths <= SHORT_ITEM_WORDS) | (mask in MASKS))
+            places = np.flatnonzero(is_due.repeat(lengths))
         places = places[places + len(mask) <= offsets[offsets.searchsorted(places, "right")]]
         found.append((places, seeds[places]))
     places, seeds = map(np.concatenate, zip(*found))
@@ -153,6 +172,18 @@ def _seeds(
     return places[order], seeds[order]
 
 
+def _whole_text_seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At each word of the shortest texts a hash of the text, without that word if it may differ."""
+    rows = np.flatnonzero(np.diff(offsets) < MIN_ITEM_WORDS)
+    counts = np.diff(offsets)[rows]
+    places, lengths = arrays.ranges(offsets[rows], counts), counts.repeat(counts)
+    positions = arrays.ranges(counts * MIN_ITEM_WORDS, counts).view(np.uint64) * arrays.GOLDEN
+    terms = arrays.scramble(words[places] + positions).view(np.int64)
+    totals = arrays.sums_of(terms, arrays.offsets_of(counts)).repeat(counts)
+    may_differ = (lengths - 1) * WINDOW_WORDS >= lengths * MIN_AGREEING
+    return places, arrays.scramble((totals - terms * may_differ).view(np.uint64) + positions)
+
+
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     """The filter as 64-bit cells. Probes start at a seed's high half and step by its low one."""
     bits = min(1 << (FILTER_BITS_PER_SEED * (seeds.count() + 1)).bit_length(), MAX_FILTER_BITS)
