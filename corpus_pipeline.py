@@ -17,7 +17,8 @@ from tillhouse.llm.stages import run_stages, stage_report
 from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize
 
-# A repeated passage goes if it has this many words. Even short words need about this many bytes.
+# A repeated passage goes if it has this many words. All text is searched for repeats of this many
+# bytes, and wherever the words fit into fewer, for repeats from 2 * PASSAGE_WORDS - 1 bytes on.
 PASSAGE_WORDS = 50
 PASSAGE_BYTES = 240
 
@@ -41,6 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of the repeated passages of 50 words or 400 bytes.
 
+    None is missed, however short its words are. Found repeats that touch count as one passage.
+
     Documents of which nothing is left go, as repeated long rows do. Null and empty texts stay.
     """
     return repeats.remove_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)

@@ -72,6 +72,27 @@ def test_each_stage_removes_its_fault_and_leaves_the_rest(spark, tmp_path):
     assert set(kept[5]) < set(kept[4]) and max(kept[5].values()) == 3
 
 
+def test_a_repeated_passage_of_fifty_words_goes_however_short_they_are(spark):
+    def table(seed: int, count: int, size: int) -> str:
+        cells = list(str(7 ** (100 + seed))[:count])
+        for extra in range(size - 2 * count + 1):
+            cells[extra % count] += "x"
+        return " \n\t"[seed % 3].join(cells)
+
+    passages = [table(size, 50, size) for size in (99, 100, 170, 238, 239, 240, 241)]
+    cases = [(passage, "") for passage in passages] + [(table(0, 49, 200),) * 2]
+    frames = [("(", ")"), ("{} [", "] {}"), ("{}<", ">")]
+    texts, expected = [], []
+    for passage, rest in cases:
+        for before, after in frames:
+            around = [prose((len(texts), side), 70) for side in range(2)]
+            texts.append((before + passage + after).format(*around))
+            expected.append((before + rest + after).format(*around))
+    docs = frame_of(spark, list(enumerate(texts)), DOCUMENTS)
+    kept = sorted(corpus_pipeline.cut_repeated_passages(spark, docs, "").collect())
+    assert [row.text for row in kept] == expected
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory):
     data_dir = write_corpus(spark, tmp_path_factory.mktemp("corpus"))

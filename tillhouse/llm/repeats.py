@@ -80,6 +80,7 @@ def remove_repeats(
 ) -> DataFrame:
     """The documents in all their columns, with the spans of :func:`find_repeats` cut out.
 
+    A repeated passage of ``min_words`` words is a span too, even if it has under ``min_bytes``.
     A span that is shorter than both ``min_words`` words and ``MIN_BYTES`` stays. A character that a
     span cuts in two goes whole. ``n_chars`` is kept right if there is such a column. A document of
     which only white space is left goes; one without a span stays as it is, even if null or empty.
@@ -105,7 +106,7 @@ def remove_repeats(
         changed = changed.withField("n_chars", length)
     touched = F.when(F.col("spans").isNotNull(), _bytes("document.text"))
     return (
-        _with_spans(documents, min_bytes, MEMORY_ITEMS)
+        _with_spans(documents, min_bytes, MEMORY_ITEMS, min_words)
         # Marked so that the filter below does not evaluate it a second time.
         .withColumn("rest", cut.asNondeterministic()(touched, "spans"))
         .where(rest.isNull() | rest.rlike(r"\S"))
@@ -123,7 +124,7 @@ def _outside(text: bytes, spans: list[dict]) -> list[bytes]:
     return [text[start:end] for start, end in zip(starts, ends)]
 
 
-def _with_spans(documents: DataFrame, width: int, memory_items: int) -> DataFrame:
+def _with_spans(documents: DataFrame, width: int, memory_items: int, words: int = 0) -> DataFrame:
     """Each packed ``document`` with its ``spans``, which are null if it has none."""
     if width < 1:
         raise ValueError("a repeat has at least one byte")
@@ -132,10 +133,11 @@ def _with_spans(documents: DataFrame, width: int, memory_items: int) -> DataFram
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + width
     span = F.struct(F.min("first").alias("start"), (F.max("last") + width).alias("end"))
     with Workspace(documents.sparkSession) as work:
-        grams = sorted({math.ceil(share * width) for share in ANCHOR_SHARES})
+        windows = _repeated_windows(texts, width, _grams(width), work, memory_items)
+        if 0 < 2 * words - 1 < width:
+            windows = windows.union(_short_passages(texts, width, words, work, memory_items))
         spans = work.keep(
-            _repeated_windows(texts, width, grams, work, memory_items)
-            .distinct()
+            windows.distinct()
             .withColumn("is_apart", F.col("first") > reached)
             .withColumn("number", F.count_if("is_apart").over(in_order))
             .groupBy("key", "number")
@@ -146,6 +148,52 @@ def _with_spans(documents: DataFrame, width: int, memory_items: int) -> DataFram
     return packed(documents).join(spans, "key", "left")
 
 
+def _grams(width: int) -> list[int]:
+    return sorted({math.ceil(share * width) for share in ANCHOR_SHARES})
+
+
+def _short_passages(
+    texts: DataFrame, width: int, words: int, work: Workspace, memory_items: int
+) -> DataFrame:
+    """Repeats, ``first`` up to ``last + width``, that cover all of ``words`` words in fewer bytes.
+
+    Every occurrence of such a passage lies in a dense stretch, so only those are searched.
+    """
+    dense, least = work.store(_dense_stretches(texts, width, words)), 2 * words - 1
+    offset = F.col("key.offset")
+    return _repeated_windows(dense, least, _grams(least), work, memory_items).select(
+        "key.key", offset + F.col("first"), offset + F.col("last") + least - width
+    )
+
+
+def _dense_stretches(texts: DataFrame, width: int, words: int) -> DataFrame:
+    """The stretches that cover every string of under ``width`` bytes and at least ``words`` words.
+
+    Such a string may begin within a word, so only the starts of its other words are counted.
+    """
+
+    def cut(batch: pa.RecordBatch) -> list:
+        data, offsets = arrays.bytes_of(batch["text"])
+        is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+        starts = np.flatnonzero(~is_space & (np.roll(is_space, 1) | (words == 1)))
+        last = starts[max(words - 2, 0) :]
+        close = np.flatnonzero(last - starts[: len(last)] < width)
+        first, last = starts[close], last[close]
+        rows = offsets.searchsorted(first, "right") - 1
+        rows, first, last = (values[last < offsets[rows + 1]] for values in (rows, first, last))
+        begins = np.maximum(last - width, offsets[rows])
+        ends = np.minimum(first + width, offsets[rows + 1])
+
+        bounds = arrays.group_bounds(rows, np.cumsum(begins > np.roll(ends, 1)))
+        rows, begins, ends = rows[bounds[:-1]], begins[bounds[:-1]], ends[bounds[1:] - 1]
+        stretches = [data[begin:end].tobytes() for begin, end in zip(begins, ends)]
+        return [batch["key"].take(rows), begins - offsets[rows], stretches]
+
+    key = texts.schema["key"].dataType.simpleString()
+    dense = arrays.map_texts(texts, cut, f"key {key}, offset bigint, text binary")
+    return dense.select(F.struct("key", "offset").alias("key"), "text")
+
+
 def _repeated_windows(
     texts: DataFrame, width: int, grams: Sequence[int], work: Workspace, memory_items: int
 ) -> DataFrame:
