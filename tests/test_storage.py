@@ -2,11 +2,16 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key, files_in, frame_of
+from tests.samples import payment
+from tillhouse.operators.sizes import BROADCAST_SETTING, input_bytes, is_small
+from tillhouse.plans.versions import PaymentVersions
+from tillhouse.session import settings
 from tillhouse.sources import scratch
 from tillhouse.sources.filesystem import Files
 from tillhouse.sources.warehouse import MissingTableError
@@ -122,3 +127,25 @@ def test_only_a_single_machine_falls_back_to_a_temporary_folder():
     assert Path(scratch.shared_folder(session_on("local[2]", {}))).is_dir()
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(session_on("yarn", {}))
+
+
+def test_every_kind_of_write_leaves_compact_files(spark, warehouse, things):
+    warehouse.replace(TABLE, things, "part")
+    warehouse.append(TABLE, things)
+    warehouse.replace_partitions(TABLE, things.where("part = 'a'"), ["a"])
+    versions = PaymentVersions(warehouse, "silver.versions")
+    versions.start_over()
+    # The payment is made up for the test.
+    versions.add("export", frame_of(spark, [payment("P1")], "raw_payments"))
+    columns = [pq.read_metadata(file).row_group(0).column(0) for file in files_in(warehouse.root)]
+    assert {column.compression for column in columns} == {"ZSTD"}
+    assert not [column for column in columns if "PLAIN" in column.encodings]
+
+
+def test_compact_files_count_double_against_the_broadcast_limit(spark, warehouse, things):
+    stored = warehouse.replace(TABLE, things)
+    regular = warehouse.replace("gold.numbers", spark.range(100_000))
+    cases = [(things, 1, True), (stored, 1, False), (stored, 2, True), (regular, 2, False)]
+    for rows, factor, fits in cases:
+        with settings(spark, {BROADCAST_SETTING: str(factor * input_bytes(rows))}):
+            assert is_small(rows) == fits
