@@ -98,3 +98,16 @@ def test_a_streamed_insert_neither_shuffles_history_nor_rewrites_a_file(huge_ses
     (steps,) = steps_from_history_to_its_join(written)
     assert set(steps) <= {"ShuffledHashJoin", "Project", "Filter"}
     assert raw_files.read_payments(warehouse).count() == 3
+
+
+def test_a_streamed_batch_meets_its_rivals_by_a_shuffle_of_its_ids_alone(huge_session, tmp_path):
+    warehouse, inbox = Warehouse(huge_session, str(tmp_path / "warehouse")), tmp_path / "inbox"
+    inbox.mkdir()
+    rows = [payment("P1"), payment("P1", amount="1"), payment(None)]
+    write_file(inbox / "first.parquet", "raw_payments", rows)
+    with written_plans() as written:
+        raw_files.start_silver_payments(warehouse, str(inbox)).awaitTermination()
+    (contest,) = (plan for plan in written if "beaten_at" in plan)
+    assert contest.count("Exchange ") == 1
+    stored = raw_files.read_payments(warehouse).select("payment_id", "amount").collect()
+    assert sorted(stored, key=lambda row: row.amount) == [("P1", 1), (None, 10)]

@@ -38,18 +38,15 @@ def is_change(kind: str) -> Column:
     return F.col("change") == kind
 
 
-def payment_changes(rivals: DataFrame, delivered: DataFrame) -> DataFrame:
+def payment_changes(contestants: DataFrame) -> DataFrame:
     """The raw rows that start or cease to count, with the ``step`` at which they do.
 
-    ``delivered`` numbers its deliveries in the order of their ``step``, from 1. A row takes
-    effect only if it beats all rows of its payment from earlier steps by the silver rule, so
-    rows that are merely sent again change nothing. ``rivals`` are the rows known beforehand of
-    the delivered payments, and of no others.
+    Deliveries are numbered in the order of their ``step``, from 1; the rows known beforehand of
+    the delivered payments have step 0. A row takes effect only if it beats all rows of its payment
+    from earlier steps by the silver rule, so rows that are merely sent again change nothing. Rows
+    that come bucketed by ``payment_id`` are not shuffled.
     """
-    known = rivals.select(*PAYMENT_COLUMNS, F.lit(0).alias("step"))
-    rows = known.union(delivered.select(*PAYMENT_COLUMNS, "step"))
-    timed = silver.with_created_time(rows)
-    best = first_per_key(timed, ["payment_id", "step"], silver.precedence())
+    best = first_per_key(contestants, ["payment_id", "step"], silver.precedence())
 
     # By now a payment has at most one row per step.
     ranked = Window.partitionBy("payment_id").orderBy(*silver.precedence(), "step")
@@ -150,13 +147,13 @@ def log_changes(models: Models) -> list[str]:
             _extend_log(warehouse, [WITHDRAWAL + day], undone)
 
     if waiting:
-        versions, numbered = known_versions(models), []
-        for step, source in enumerate(waiting, len(logged_steps(warehouse)) + 1):
+        versions, delivered = known_versions(models), []
+        for source in waiting:
             versions.add(source, rows := _rows_of(warehouse, source))
-            numbered.append(rows.withColumn("step", F.lit(step)))
-        delivered = reduce(DataFrame.union, numbered)
-        rivals = versions.of_payments(delivered, waiting + withdrawn)
-        _extend_log(warehouse, waiting, payment_changes(rivals, delivered))
+            delivered.append(rows)
+        steps = {name: step for step, name in enumerate(waiting, len(logged_steps(warehouse)) + 1)}
+        contestants = versions.contestants(reduce(DataFrame.union, delivered), steps, withdrawn)
+        _extend_log(warehouse, waiting, payment_changes(contestants))
 
     if warehouse.has(SILVER):
         _update_silver(warehouse)

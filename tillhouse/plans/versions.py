@@ -4,10 +4,10 @@ The table only grows, and it is bucketed by ``payment_id``. To find a batch's ri
 is shuffled; history is neither shuffled nor sorted nor deduplicated again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,15 +44,35 @@ class PaymentVersions:
     def of_payments(self, batch: DataFrame, without: Sequence[str] = ()) -> DataFrame:
         """The versions of the payments that a stored batch names, but for those of some sources."""
         ids = batch.select("payment_id")
-        lowest, highest = ids.agg(F.min("payment_id"), F.max("payment_id")).first()
-        # Where ids grow with time, the range spares reading the older files at all.
-        in_range = self.read().where(F.col("payment_id").between(lowest, highest))
-        wanted = in_range.where(~F.col("source").isin(list(without)))
+        wanted = self.read().where(_in_range_of(ids) & ~F.col("source").isin(list(without)))
         return wanted.join(ids.distinct().hint("shuffle_hash"), "payment_id")
 
+    def contestants(
+        self, batch: DataFrame, steps: Mapping[str, int], without: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows of a batch that has been added, and their rivals, still in their buckets.
+
+        ``steps`` gives each source of the batch its ``step``; the rivals get 0.
+        """
+        ids, source = batch.select("payment_id"), F.col("source")
+        numbers = F.create_map(*(F.lit(part) for entry in steps.items() for part in entry))
+        is_new = source.isin(list(steps))
+        wanted = self.read().where(is_new | (_in_range_of(ids) & ~source.isin(list(without))))
+        named = ids.distinct().withColumn("is_named", F.lit(True)).hint("shuffle_hash")
+        # A new row without an id matches nothing, but it stays.
+        rows = wanted.join(named, "payment_id", "left").where(is_new | F.col("is_named"))
+        step = F.zeroifnull(F.try_element_at(numbers, source))
+        return rows.select(*PAYMENT_COLUMNS, "created_time", step.alias("step"))
+
     def _buckets(self) -> int:
         (tag,) = (tag for tag in self._warehouse.tags(self.table) if tag.startswith(_BUCKETS))
         return int(tag.removeprefix(_BUCKETS))
 
     def _registered(self) -> AbstractContextManager[str]:
         return self._warehouse.bucketed(self.table, "payment_id", self._buckets())
+
+
+def _in_range_of(ids: DataFrame) -> Column:
+    """Where ids grow with time, their range spares reading the older files at all."""
+    lowest, highest = ids.agg(F.min("payment_id"), F.max("payment_id")).first()
+    return F.col("payment_id").between(lowest, highest)

@@ -41,12 +41,12 @@ def upsert_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     warehouse.replace_partitions(ARRIVALS, batch.withColumn("step", F.lit(step)), [str(step)])
     arrived = warehouse.read_partitions(ARRIVALS, [str(step)])
     source, versions = f"batch-{step}", PaymentVersions(warehouse, VERSIONS)
+    versions.add(source, arrived)
 
     def change_set() -> DataFrame:
-        return _cleaned(payment_changes(versions.of_payments(arrived, [source]), arrived), "change")
+        return _cleaned(payment_changes(versions.contestants(arrived, {source: step})), "change")
 
     apply_changes(warehouse, PAYMENTS, source, change_set)
-    versions.add(source, arrived)
 
 
 def read_payments(warehouse: Warehouse) -> DataFrame:
