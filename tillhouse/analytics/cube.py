@@ -1,5 +1,6 @@
 """The star schema sliced by month, weekend, trade and tier, with every subtotal."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import dates, metrics, money
 from tillhouse.functions.cleaning import SUCCESS
 from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.sizes import ROWS_PER_TASK
 from tillhouse.sources.scratch import materialize
 
 # Each attribute with what it adds to ``rollup_level`` when it is summed over.
@@ -67,8 +69,11 @@ def _paying_users(per_user: DataFrame) -> DataFrame:
     payers = per_user.where(F.isnotnull("vip_level") & (F.col("success_payments") > 0))
     # A user's few rows are brought together first, so they are expanded and made distinct in place.
     together = payers.select("user_id", *LEVELS, F.lit(0).alias("rollup_level"))
+    # Spark would size the tasks by the shuffled bytes, which do not show the expansion.
+    levels, cores = range(0, 16, 2), per_user.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(payers.count() * len(levels) / ROWS_PER_TASK))
     by_tier = (
-        _roll_up(together.repartition("user_id"), range(0, 16, 2))
+        _roll_up(together.repartition(tasks, "user_id"), levels)
         .distinct()
         .groupBy("rollup_level", *LEVELS)
         .agg(F.count(F.lit(1)).alias("paying_users"))
