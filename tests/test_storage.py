@@ -14,7 +14,7 @@ from tillhouse.plans.versions import PaymentVersions
 from tillhouse.session import settings
 from tillhouse.sources import scratch
 from tillhouse.sources.filesystem import Files
-from tillhouse.sources.warehouse import MissingTableError
+from tillhouse.sources.warehouse import MissingTableError, Warehouse
 
 TABLE = "gold.things"
 
@@ -149,3 +149,18 @@ def test_compact_files_count_double_against_the_broadcast_limit(spark, warehouse
     for rows, factor, fits in cases:
         with settings(spark, {BROADCAST_SETTING: str(factor * input_bytes(rows))}):
             assert is_small(rows) == fits
+
+
+@pytest.mark.parametrize("given, used", [(None, "16"), ("0", "0")])
+def test_partitions_are_written_side_by_side_unless_the_session_says_otherwise(
+    spark, tmp_path, given, used
+):
+    session, key = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if given:
+        session.conf.set(key, given)
+    warehouse = Warehouse(session, str(tmp_path))
+    assert session.conf.get(key) == used
+    many = session.range(0, 80, 1, 1).select("id", (F.col("id") % 40).cast("string").alias("part"))
+    stored = warehouse.overwrite(TABLE, many, "part")
+    assert by_key(stored, "id", "part") == {number: str(number % 40) for number in range(80)}
+    assert session.conf.get(key) == used
