@@ -3,12 +3,13 @@
 import datetime
 import math
 import random
+import re
 import statistics
 from collections import defaultdict
 
 import pytest
 
-from tests.helpers import AS_IF_HUGE, by_key, frame_of, rows_of, sql_rows
+from tests.helpers import AS_IF_HUGE, by_key, frame_of, plan_of, rows_of, sql_rows
 from tests.samples import payment, write_tables
 from tillhouse.operators import graph
 from tillhouse.risk import anomalies, network, queries
@@ -95,3 +96,12 @@ def test_every_odd_payment_gets_finite_scores(spark, built):
         scores = by_key(anomalies.anomaly_scores(*inputs), "payment_id", *columns)
     assert len(scores) == built["fct_payments"].count()
     assert all(0 <= score < math.inf for row in scores.values() for score in row)
+
+
+def test_payments_reach_large_profiles_without_their_derived_features(spark, built):
+    inputs = built.get("priced_payments", "silver_users", "silver_merchants")
+    with settings(spark, AS_IF_HUGE):
+        plan = plan_of(anomalies.anomaly_scores(*inputs))
+    shuffled = set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+    assert "payment_id" in shuffled
+    assert not shuffled & {"size", "day_part"}

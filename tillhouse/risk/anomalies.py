@@ -6,6 +6,7 @@ signal is a negative log-likelihood, so the four can be added into one score.
 """
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,23 +42,25 @@ def anomaly_scores(payments: DataFrame, users: DataFrame, merchants: DataFrame)
 
     Scores are never null or negative. A value that a payment lacks is no surprise.
     """
-    observed = materialize(_observe(payments))
+    store = partial(materialize, compact=True)
+    stored = store(_observe(payments))
+    observed = _with_features(stored)
     usual = _learn_usual(observed)
     masters = {"user": users, "merchant": merchants}
     share = F.count(F.lit(1)) / max(usual.payments, 1)
     countries = materialize(observed.groupBy("country_code").agg(share.alias("country_share")))
     lazy = [_profiles(observed, master, party, countries) for party, master in masters.items()]
     *profiles, hurried = run_concurrently(
-        payments.sparkSession, materialize, [*lazy, _hurried_slots(observed, usual)]
+        payments.sparkSession, store, [*lazy, _hurried_slots(observed, usual)]
     )
 
     rows = lookup(observed, hurried.drop("count"), ["user_id", "slot"], "payment_id")
+    rows = rows.select(*stored.columns, "excess")
     for party, profile in zip(masters, profiles):
         key = [f"{party}_id", "country_code"]
         surprises = [score.alias(f"{party}_{name}") for name, score in _surprises(usual).items()]
-        rows = lookup(rows, profile, key, "payment_id", sample_from=observed).select(
-            *rows.columns, *surprises
-        )
+        profiled = lookup(rows, profile, key, "payment_id", sample_from=stored)
+        rows = _with_features(profiled).select(*rows.columns, *surprises)
 
     # Each further attempt in quick succession is taken to be as unlikely as the first.
     in_a_hurry = hurried.agg(F.sum("count")).first()[0] or 0
@@ -91,6 +94,13 @@ def _observe(payments: DataFrame) -> DataFrame:
         "country_code",
         "created_at",
         "amount_usd",
+    )
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """These are cheaper to work out where they are needed than to store and to shuffle."""
+    return rows.select(
+        "*",
         F.log("amount_usd").alias("size"),
         F.floor(F.hour("created_at") * DAY_PARTS / 24).cast("int").alias("day_part"),
         dates.time_slot(F.col("created_at"), PACE_SLOT_SECONDS).alias("slot"),
