@@ -75,6 +75,12 @@ def test_the_plan_does_not_repeat_the_cuts_for_every_search_step(spark, monkeypa
     assert (len(mentions), set(mentions.values())) == (255, {2})
 
 
+def test_a_long_table_is_numbered_in_more_ranges_rather_than_longer_ones(spark):
+    rows = spark.range(20_000_000).select(F.concat(F.lit("id-"), "id").alias("id"))
+    cuts = set(re.findall(r"id-\d+", plan_of(running.with_dense_key(rows, "key", "id"))))
+    assert 20_000_000 / (len(cuts) + 1) <= 500_000
+
+
 def test_as_of_join_finds_the_latest_state(spark):
     dice = random.Random(5)
     times = [None] + [datetime.datetime(2024, 1, day, 0, 0, 0, day) for day in range(1, 15)]
