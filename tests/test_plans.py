@@ -8,6 +8,8 @@ from tests.helpers import AS_IF_HUGE, files_in, written_plans
 from tests.samples import payment, write_file
 from tillhouse.analytics import queries as analytics
 from tillhouse.layers import queries as layers
+from tillhouse.layers import rates
+from tillhouse.plans import maintenance
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
 from tillhouse.quality import suite
@@ -111,3 +113,9 @@ def test_a_streamed_batch_meets_its_rivals_by_a_shuffle_of_its_ids_alone(huge_se
     assert contest.count("Exchange ") == 1
     stored = raw_files.read_payments(warehouse).select("payment_id", "amount").collect()
     assert sorted(stored, key=lambda row: row.amount) == [("P1", 1), (None, 10)]
+
+
+def test_a_switch_of_rates_writes_the_fact_once(spark, models):
+    with settings(spark, WHOLE_PATHS), written_plans() as written:
+        maintenance.switch_rate_strategy(models, rates.DAILY_RATE)
+    assert len([plan for plan in written if "order_id:string" in plan]) == 1

@@ -164,3 +164,29 @@ def test_partitions_are_written_side_by_side_unless_the_session_says_otherwise(
     stored = warehouse.overwrite(TABLE, many, "part")
     assert by_key(stored, "id", "part") == {number: str(number % 40) for number in range(80)}
     assert session.conf.get(key) == used
+
+
+@pytest.mark.parametrize("stop_at", ["part=a", "part=b", "_table.json"])
+def test_a_rewrite_that_stopped_while_moving_files_loses_nothing(warehouse, things, stop_at):
+    expected = by_key(warehouse.overwrite(TABLE, things, "part", ["kept"]), "id", "part")
+    move = warehouse._files.move
+
+    def stopping(source: str, target: str) -> None:
+        if source.endswith(stop_at):
+            raise ConnectionError
+        move(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(warehouse._files, "move", stopping)
+        warehouse.rewrite(TABLE, lambda rows: rows, keep_copy=False)
+    assert not warehouse.has(TABLE)
+    resumed = warehouse.rewrite(TABLE, lambda rows: rows, keep_copy=False)
+    assert by_key(resumed, "id", "part") == expected
+    assert (warehouse.tables(), warehouse.tags(TABLE)) == ([TABLE], ["kept"])
+
+
+def test_only_columns_with_few_values_get_a_dictionary(spark, warehouse):
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id % 50 AS user_key", "'success' AS status")
+    warehouse.overwrite(TABLE, rows)
+    (group,) = (pq.read_metadata(file).row_group(0) for file in files_in(warehouse.root))
+    assert ["RLE_DICTIONARY" in group.column(n).encodings for n in (0, 1)] == [False, True]

@@ -52,9 +52,10 @@ def switch_rate_strategy(models: Models, rate_strategy: str) -> Models:
     def retag(tags: list[str]) -> list[str]:
         return [STRATEGY + rate_strategy, *(tag for tag in tags if not tag.startswith(STRATEGY))]
 
-    models.warehouse.rewrite(
-        FACT, lambda fact: gold.with_month(gold.converted(fact, *masters, rate_strategy)), retag
-    )
+    def convert(fact: DataFrame) -> DataFrame:
+        return gold.with_month(gold.converted(fact, *masters, rate_strategy))
+
+    models.warehouse.rewrite(FACT, convert, retag, keep_copy=False)
     switched.rebuild_dependents("fct_payments")
     return switched
 
