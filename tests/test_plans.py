@@ -9,7 +9,7 @@ from tests.samples import payment, write_file
 from tillhouse.analytics import queries as analytics
 from tillhouse.layers import queries as layers
 from tillhouse.layers import rates
-from tillhouse.plans import maintenance
+from tillhouse.plans import deliveries, incremental, maintenance
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
 from tillhouse.quality import suite
@@ -119,3 +119,12 @@ def test_a_switch_of_rates_writes_the_fact_once(spark, models):
     with settings(spark, WHOLE_PATHS), written_plans() as written:
         maintenance.switch_rate_strategy(models, rates.DAILY_RATE)
     assert len([plan for plan in written if "order_id:string" in plan]) == 1
+
+
+def test_late_rates_read_whole_rows_only_of_the_months_that_they_reach(spark, models):
+    daily = maintenance.switch_rate_strategy(models, rates.DAILY_RATE)
+    deliveries.land_rate_deliveries(daily.warehouse, daily["raw_rate_batches"])
+    with settings(spark, WHOLE_PATHS), written_plans() as written:
+        incremental.merge_into_fact(daily)
+    assert scans(written, "fct_payments") == 0
+    assert not daily.warehouse.read(incremental.FACT).dropna(subset="repriced_on").isEmpty()

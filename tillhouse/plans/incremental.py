@@ -185,13 +185,18 @@ def _repriced(models: Models, snapshots: DataFrame, changed: DataFrame, day: Col
     """Old and new image of the stored payments, unless ``changed``, that now have another rate."""
     (earliest,) = snapshots.agg(F.min("rate_date").cast("string")).first()
     is_reached = F.col("paid_at") >= F.lit(earliest).cast("timestamp_ntz")
-    stored = models.warehouse.read(FACT).where(is_reached)
+    # Parquet skips nothing by a time without a zone, so that column alone is searched first.
+    months = partition_values(models.warehouse.read(FACT).where(is_reached), gold.MONTH)
+    stored = models.warehouse.read_partitions(FACT, months).where(is_reached)
     old = stored.select(*gold.FACT_COLUMNS, _rate().alias("old_rate"))
+    # Spark would move an anti join ahead of the comparison, and shuffle every reached payment.
+    named = changed.select("payment_id", F.lit(True).alias("is_changed"))
     return (
         rates.at_daily_rates(old, models["dim_currency_rate"])
         .where(_rate() != F.col("old_rate"))
-        .drop("old_rate")
-        .join(changed, "payment_id", "left_anti")
+        .join(named, "payment_id", "left")
+        .where(F.isnull("is_changed"))
+        .drop("old_rate", "is_changed")
         .withColumn(gold.REPRICED, day)
         .withColumn("change", F.explode(F.lit([RETIRED, UPDATED])))
     )
