@@ -1,5 +1,6 @@
 """How often the large tables are read and shuffled. The streamed rows are made up."""
 
+import datetime
 import re
 
 import pytest
@@ -128,3 +129,13 @@ def test_late_rates_read_whole_rows_only_of_the_months_that_they_reach(spark, mo
         incremental.merge_into_fact(daily)
     assert scans(written, "fct_payments") == 0
     assert not daily.warehouse.read(incremental.FACT).dropna(subset="repriced_on").isEmpty()
+
+
+def test_a_withdrawal_reads_whole_rows_only_of_the_months_of_its_payments(spark, models):
+    first = models["raw_payment_batches"].where("delivered_on = '2024-05-01'")
+    deliveries.land_deliveries(models.warehouse, first)
+    incremental.merge_into_fact(models)
+    with settings(spark, WHOLE_PATHS), written_plans() as written:
+        report = maintenance.withdraw_delivery(models, datetime.date(2024, 5, 1))
+    assert scans(written, "fct_payments") == 0
+    assert report.count() == first.select("payment_id").distinct().count()

@@ -74,7 +74,9 @@ def withdraw_delivery(models: Models, day: datetime.date) -> DataFrame:
     ids = broadcast_if_small(materialize(delivered.select("payment_id").distinct()))
 
     def stored(moment: str) -> DataFrame:
-        facts = models.read("fct_payments").join(ids, "payment_id", "left_semi")
+        named = warehouse.read(FACT).join(ids, "payment_id", "left_semi")
+        months = warehouse.read_partitions(FACT, partition_values(named, gold.MONTH))
+        facts = months.drop(gold.MONTH, gold.REPRICED).join(ids, "payment_id", "left_semi")
         return materialize(facts.select("payment_id", F.struct("*").alias(moment)))
 
     before = stored("before")
