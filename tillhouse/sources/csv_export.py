@@ -13,6 +13,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def source_path(source_dir: str, table: str) -> str:
@@ -20,10 +21,11 @@ def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir}/{table.removeprefix('raw_')}.csv"
 
 
-def write_source(rows: DataFrame, source_dir: str, table: str) -> None:
-    """Export a raw table. An existing source is never overwritten."""
+def write_source(rows: DataFrame, source_dir: str, table: str, packed: bool = False) -> None:
+    """Export a raw table, with gzip if ``packed``. An existing source is never overwritten."""
     exported = rows.select(*SCHEMAS[table].names)
-    exported.write.options(**_DIALECT).csv(source_path(source_dir, table))
+    options = _DIALECT | _GZIP if packed else _DIALECT
+    exported.write.options(**options).csv(source_path(source_dir, table))
 
 
 def read_source(
