@@ -167,3 +167,15 @@ def test_pairs_are_whole_and_spread_whichever_side_is_hot(spark, skewed, monkeyp
         pairs = joins.pair_up(left, right, ["key"], *ids)
         assert_same_rows(pairs, expected)
         assert largest_share(pairs) < 0.3
+
+
+def test_nearly_unique_keys_are_gathered_in_bounded_tasks_unless_one_is_hot(
+    spark, skewed, monkeypatch
+):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 200)
+    with settings(spark, AS_IF_HUGE):
+        spread = dedup.gathered(skewed, ["id"])
+        assert_same_rows(spread, skewed)
+        assert largest_share(spread) * skewed.count() < 250
+        for rows in (skewed, skewed.where("key IS NULL")):
+            assert dedup.gathered(rows, ["key"]) is rows

@@ -10,7 +10,7 @@ from tests.samples import payment, write_file
 from tillhouse.analytics import queries as analytics
 from tillhouse.layers import queries as layers
 from tillhouse.layers import rates
-from tillhouse.plans import deliveries, incremental, maintenance
+from tillhouse.plans import deliveries, incremental, maintenance, versions
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
 from tillhouse.quality import suite
@@ -139,3 +139,16 @@ def test_a_withdrawal_reads_whole_rows_only_of_the_months_of_its_payments(spark,
         report = maintenance.withdraw_delivery(models, datetime.date(2024, 5, 1))
     assert scans(written, "fct_payments") == 0
     assert report.count() == first.select("payment_id").distinct().count()
+
+
+def test_a_long_export_gets_more_buckets_and_is_sorted_once(huge_session, odd_dir, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 30)
+    with written_plans() as written:
+        plans.delivery_change_report(huge_session, odd_dir)
+    (export,) = (plan for plan in written if "raw_payments.parquet]" in plan)
+    (buckets,) = re.findall(r"Exchange hashpartitioning\(payment_id#\d+, (\d+)\)", export)
+    rows = huge_session.read.parquet(f"{odd_dir}/raw_payments.parquet").count()
+    assert rows / int(buckets) <= 30
+    assert export.count("Sort [") == 1
+    (steps,) = steps_from_history_to_its_join(written)
+    assert set(steps) <= {"ShuffledHashJoin", "Project", "Filter"}

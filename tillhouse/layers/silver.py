@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import cleaning
 from tillhouse.functions.parsing import read_date, read_flag, read_time
 from tillhouse.functions.reuse import built_once
-from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.dedup import first_per_key, gathered
 from tillhouse.sources.schemas import PAYMENT_COLUMNS
 
 Rule = Callable[[Column], Column]
@@ -37,9 +37,10 @@ def precedence() -> tuple[Column, ...]:
     return tuple(F.asc_nulls_last(name) for name in ("created_time", *PAYMENT_COLUMNS[1:]))
 
 
-def winning_rows(raw: DataFrame) -> DataFrame:
+def winning_rows(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """The one raw row that counts for each ``payment_id``, with its ``created_time``."""
-    return first_per_key(with_created_time(raw), ["payment_id"], precedence())
+    key = ["payment_id"]
+    return first_per_key(with_created_time(gathered(raw, key, tasks)), key, precedence())
 
 
 @built_once

@@ -217,8 +217,9 @@ def change_report(models: Models) -> DataFrame:
 
 def _versions_of_export(models: Models) -> PaymentVersions:
     versions = PaymentVersions(models.warehouse, VERSIONS)
-    versions.start_over()
-    versions.add(EXPORT, models["bronze_payments"])
+    export = models["bronze_payments"]
+    versions.start_over(export.count())
+    versions.add(EXPORT, export)
     return versions
 
 

@@ -4,6 +4,7 @@ The table only grows, and it is bucketed by ``payment_id``. To find a batch's ri
 is shuffled; history is neither shuffled nor sorted nor deduplicated again.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.layers import silver
+from tillhouse.operators.sizes import ROWS_PER_TASK
 from tillhouse.sources.schemas import PAYMENT_COLUMNS, SCHEMAS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,17 +26,19 @@ class PaymentVersions:
     def __init__(self, warehouse: Warehouse, table: str):
         self._warehouse, self.table = warehouse, table
 
-    def start_over(self) -> None:
-        """Make the table empty, with as many buckets as the session has shuffle partitions."""
+    def start_over(self, rows: int = 0) -> None:
+        """Make the table empty, with a bucket per shuffle partition, or more for many ``rows``."""
         columns = f"{SCHEMAS['raw_payments'].toDDL()}, created_time timestamp_ntz, source string"
-        buckets = _BUCKETS + self._warehouse.spark.conf.get("spark.sql.shuffle.partitions")
+        least = int(self._warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = f"{_BUCKETS}{max(least, math.ceil(rows / ROWS_PER_TASK))}"
         self._warehouse.truncate(self.table, StructType.fromDDL(columns), [buckets])
 
     def add(self, source: str, raw: DataFrame) -> None:
         """Add the best row of each payment in a source. Adding it again changes no contest."""
-        best = silver.winning_rows(raw.select(*PAYMENT_COLUMNS)).withColumn("source", F.lit(source))
+        best = silver.winning_rows(raw.select(*PAYMENT_COLUMNS), self._buckets())
+        rows = self._in_buckets(best.withColumn("source", F.lit(source)))
         with self._registered() as name:
-            best.repartition(self._buckets(), "payment_id").write.insertInto(name)
+            rows.sortWithinPartitions("payment_id").write.insertInto(name)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -45,7 +49,7 @@ class PaymentVersions:
         """The versions of the payments that a stored batch names, but for those of some sources."""
         ids = batch.select("payment_id")
         wanted = self.read().where(_in_range_of(ids) & ~F.col("source").isin(list(without)))
-        return wanted.join(ids.distinct().hint("shuffle_hash"), "payment_id")
+        return wanted.join(self._in_buckets(ids.distinct()).hint("shuffle_hash"), "payment_id")
 
     def contestants(
         self, batch: DataFrame, steps: Mapping[str, int], without: Sequence[str] = ()
@@ -58,12 +62,16 @@ class PaymentVersions:
         numbers = F.create_map(*(F.lit(part) for entry in steps.items() for part in entry))
         is_new = source.isin(list(steps))
         wanted = self.read().where(is_new | (_in_range_of(ids) & ~source.isin(list(without))))
-        named = ids.distinct().withColumn("is_named", F.lit(True)).hint("shuffle_hash")
+        named = self._in_buckets(ids.distinct()).withColumn("is_named", F.lit(True))
+        joined = wanted.join(named.hint("shuffle_hash"), "payment_id", "left")
         # A new row without an id matches nothing, but it stays.
-        rows = wanted.join(named, "payment_id", "left").where(is_new | F.col("is_named"))
+        rows = joined.where(is_new | F.col("is_named"))
         step = F.zeroifnull(F.try_element_at(numbers, source))
         return rows.select(*PAYMENT_COLUMNS, "created_time", step.alias("step"))
 
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._buckets(), "payment_id")
+
     def _buckets(self) -> int:
         (tag,) = (tag for tag in self._warehouse.tags(self.table) if tag.startswith(_BUCKETS))
         return int(tag.removeprefix(_BUCKETS))
