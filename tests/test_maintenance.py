@@ -1,6 +1,7 @@
 """Deliveries, user changes and restatements applied to a stored warehouse. Rows are made up."""
 
 import datetime
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -263,3 +264,21 @@ def test_late_users_are_filled_in_once_and_nothing_else_changes(models, built, o
     assert changed_months(models, FACT, before) == set()
     users = models["dim_user"].drop("last_change_id")
     assert_same_rows(users, run_sql(odd_dir, spec("dim_user_upsert")))
+
+
+def test_silver_is_merged_beside_the_fact_and_catches_up_if_it_fails(models):
+    apply_changes, both_begun = changes.apply_changes, threading.Barrier(2, timeout=60)
+
+    def fail_in_silver(warehouse, table, *args):
+        both_begun.wait()
+        if table == changes.SILVER:
+            raise ConnectionError
+        return apply_changes(warehouse, table, *args)
+
+    deliver(models, 1, payment("N1"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(changes, "apply_changes", fail_in_silver)
+        incremental.merge_into_fact(models)
+    assert incremental.merge_into_fact(models) == []
+    for name in ("silver_payments", "fct_payments"):
+        assert models[name].where("payment_id = 'N1'").count() == 1

@@ -4,8 +4,9 @@ The change log has one step per daily delivery, landing of dropped files or with
 what has changed since ``silver_payments`` was built, and starts over when that is rebuilt.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+import operator
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from tillhouse.layers import bronze, gold, rates, silver
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.plans import deliveries
-from tillhouse.plans.catalog import table_of
+from tillhouse.plans.catalog import dependents, table_of
 from tillhouse.plans.deliveries import DELIVERIES, WITHDRAWAL
 from tillhouse.plans.models import MERGED, Models
 from tillhouse.plans.versions import PaymentVersions
+from tillhouse.session import run_concurrently
 from tillhouse.sources.schemas import PAYMENT_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -115,6 +117,14 @@ def store_silver_for_merging(models: Models) -> Models:
     return models
 
 
+def build_for_merging(models: Models, names: Collection[str]) -> Models:
+    """:func:`store_silver_for_merging`, then other models; those that need not wait go with it."""
+    later = set(names) & set(dependents("silver_payments", models.catalog))
+    jobs = partial(store_silver_for_merging, models), partial(models.build, set(names) - later)
+    run_concurrently(models.spark, operator.call, jobs)
+    return models.build(later)
+
+
 def known_versions(models: Models) -> PaymentVersions:
     """The versions of the export and of all logged sources."""
     warehouse = models.warehouse
@@ -129,6 +139,13 @@ def log_changes(models: Models) -> list[str]:
 
     Returns the name of every step of the log, from step 1 on. A delivery is named by its day.
     """
+    log_new_steps(models)
+    update_silver(models.warehouse)
+    return logged_steps(models.warehouse)
+
+
+def log_new_steps(models: Models) -> None:
+    """Log the withdrawals and sources that are new in bronze, without applying them."""
     warehouse = models.warehouse
     if not warehouse.has(CHANGE_LOG):
         extra = {"change": F.lit(INSERTED), "step": F.lit(0)}
@@ -155,10 +172,6 @@ def log_changes(models: Models) -> list[str]:
         contestants = versions.contestants(reduce(DataFrame.union, delivered), steps, withdrawn)
         _extend_log(warehouse, waiting, payment_changes(contestants))
 
-    if warehouse.has(SILVER):
-        _update_silver(warehouse)
-    return logged_steps(warehouse)
-
 
 def logged_steps(warehouse: Warehouse) -> list[str]:
     """The names of the steps of the log, in order."""
@@ -249,7 +262,7 @@ def _cleaned(changes: DataFrame) -> DataFrame:
     return silver.standardize_payments(changes, "change", "step")
 
 
-def _update_silver(warehouse: Warehouse) -> None:
+def update_silver(warehouse: Warehouse) -> None:
     """Silver has no keys to give out in order, so it takes all outstanding steps at once."""
 
     def net_changes() -> DataFrame:
@@ -259,7 +272,7 @@ def _update_silver(warehouse: Warehouse) -> None:
         stale = changes if has_crashed else changes.where(is_change(RETIRED))
         return last.where(~is_change(RETIRED)).union(stale.withColumn("change", F.lit(RETIRED)))
 
-    if steps := outstanding_steps(warehouse, SILVER):
+    if warehouse.has(SILVER) and (steps := outstanding_steps(warehouse, SILVER)):
         has_crashed = f"begun-{min(steps)}" in warehouse.tags(SILVER)
         for step in steps:
             warehouse.tag(SILVER, f"begun-{step}")

@@ -5,6 +5,7 @@ so a job that is started again goes on with the next one.
 """
 
 import logging
+import operator
 from collections.abc import Iterable
 from functools import partial, reduce
 
@@ -19,6 +20,7 @@ from tillhouse.plans.catalog import table_of
 from tillhouse.plans.changes import INSERTED, RETIRED, UPDATED, is_change
 from tillhouse.plans.deliveries import RATE_DELIVERIES
 from tillhouse.plans.models import MERGED, Models
+from tillhouse.session import run_concurrently
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, partition_values
 
@@ -66,10 +68,15 @@ def merge_into_fact(models: Models) -> list[str]:
 
     New payments take the next keys in the order of their ids, replaced ones keep their key even
     when they move to another month, and the calendar grows to cover the new days. The payments and
-    the rates of one day are merged together.
+    the rates of one day are merged together. Silver takes the same steps meanwhile.
     """
+    changes.log_new_steps(models)
+    jobs = partial(_merge_outstanding, models), partial(changes.update_silver, models.warehouse)
+    return run_concurrently(models.spark, operator.call, jobs)[0]
+
+
+def _merge_outstanding(models: Models) -> list[str]:
     warehouse = models.warehouse
-    changes.log_changes(models)
     steps = changes.outstanding_steps(warehouse, FACT)
     if steps:
         _extend_calendar(models, changes.read_changes(warehouse, list(steps)))

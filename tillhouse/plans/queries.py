@@ -1,6 +1,7 @@
 """Run one maintenance job on a fresh warehouse over a data folder, and show what it left."""
 
 import datetime
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,8 +42,10 @@ _GMV_REPORTS = (
 )
 
 
-def _ready_to_merge(spark: SparkSession, data_dir: str, rate_strategy: str | None = None) -> Models:
-    return changes.store_silver_for_merging(Models.over(spark, data_dir, None, rate_strategy))
+def _ready_to_merge(
+    spark: SparkSession, data_dir: str, names: Collection[str], rate_strategy: str | None = None
+) -> Models:
+    return changes.build_for_merging(Models.over(spark, data_dir, None, rate_strategy), names)
 
 
 def _usd(name: str) -> Column:
@@ -81,7 +84,7 @@ def fct_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after all daily deliveries have been merged into it."""
-    models = _ready_to_merge(spark, data_dir).build(_GOLD)
+    models = _ready_to_merge(spark, data_dir, _GOLD)
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
     incremental.merge_into_fact(models)
     return models.warehouse.read(FACT)
@@ -89,7 +92,7 @@ def fct_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_incremental_merge_daily_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact at daily rates after all deliveries of payments and of late rate snapshots."""
-    models = _ready_to_merge(spark, data_dir, rates.DAILY_RATE).build([*_GOLD, "dim_currency_rate"])
+    models = _ready_to_merge(spark, data_dir, [*_GOLD, "dim_currency_rate"], rates.DAILY_RATE)
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
     deliveries.land_rate_deliveries(models.warehouse, models["raw_rate_batches"])
     incremental.merge_into_fact(models)
@@ -100,7 +103,7 @@ def delivery_rollback(
     spark: SparkSession, data_dir: str, day: datetime.date = datetime.date(2024, 5, 3)
 ) -> DataFrame:
     """What becomes of each payment of one delivery that is withdrawn after all were merged."""
-    models = _ready_to_merge(spark, data_dir).build(_GOLD)
+    models = _ready_to_merge(spark, data_dir, _GOLD)
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
     incremental.merge_into_fact(models)
     return maintenance.withdraw_delivery(models.build(["daily_payment_summary"]), day)
@@ -108,13 +111,13 @@ def delivery_rollback(
 
 def payment_files_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the lines of each dropped file end up when the files are merged into the fact."""
-    models = _ready_to_merge(spark, data_dir).build(_GOLD)
+    models = _ready_to_merge(spark, data_dir, _GOLD)
     return payment_files.load_files(models, models["payment_files"])
 
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and GMV in four marts after the daily job has run for every delivery day."""
-    models = _ready_to_merge(spark, data_dir).build(set(FULL_BUILD) - {"silver_payments"})
+    models = _ready_to_merge(spark, data_dir, set(FULL_BUILD) - {"silver_payments"})
     daily_run.run_days(models, *models.get("raw_payment_batches", "raw_user_changes"))
     figures = (
         models.read(mart).select(
@@ -153,7 +156,7 @@ def warehouse_fx_switch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after all daily deliveries have been applied to it."""
-    models = _ready_to_merge(spark, data_dir).build(["dim_currency"])
+    models = _ready_to_merge(spark, data_dir, ["dim_currency"])
     models.store("daily_payment_summary", marts.daily_payment_summary(models["priced_payments"]))
     deliveries.land_deliveries(models.warehouse, models["raw_payment_batches"])
     incremental.refresh_summary(models)
