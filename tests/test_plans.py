@@ -152,3 +152,10 @@ def test_a_long_export_gets_more_buckets_and_is_sorted_once(huge_session, odd_di
     assert export.count("Sort [") == 1
     (steps,) = steps_from_history_to_its_join(written)
     assert set(steps) <= {"ShuffledHashJoin", "Project", "Filter"}
+
+
+def test_no_task_holds_all_unique_values_of_its_files(spark, built):
+    with settings(spark, AS_IF_HUGE), written_plans() as written:
+        materialize(suite.repeated_keys(built))
+    after_shuffle, before_shuffle = written[0].split("Exchange ")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle

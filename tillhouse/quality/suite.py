@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import metrics, money
 from tillhouse.functions.cleaning import STATUSES
 from tillhouse.operators import assertions
+from tillhouse.operators.dedup import gathered
 from tillhouse.plans.models import Models
 from tillhouse.quality import rules
 from tillhouse.sources.constants import constant_rows
@@ -109,10 +110,24 @@ def _labelled(findings: Iterable[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def repeated_keys(models: Tables, unique: Mapping[str, Sequence[str]] = UNIQUE) -> DataFrame:
-    """The repeated values of the columns that should be unique; one scan of each model."""
-    cells = _labelled((name, assertions.stacked(models[name], unique[name])) for name in unique)
-    counted = cells.groupBy(cells.columns).agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.where(F.col("occurrences") > 1)
+    """The repeated values of the columns that should be unique.
+
+    They are counted in one scan of each model. Large models are sampled first, to size the tasks.
+    """
+    checked = [[model, column] for model in unique for column in unique[model]]
+
+    def numbered_cells(model: str) -> DataFrame:
+        pairs = [(F.lit(checked.index([model, c])), F.col(c).cast("string")) for c in unique[model]]
+        stack = F.stack(F.lit(len(pairs)), *(part for pair in pairs for part in pair))
+        return models[model].select(stack.alias("number", "column_value")).dropna()
+
+    cells = reduce(DataFrame.union, map(numbered_cells, unique))
+    equal_cells = gathered(cells, cells.columns).groupBy(cells.columns)
+    counted = equal_cells.agg(F.count(F.lit(1)).alias("occurrences"))
+    names = F.lit(checked)[F.col("number")]
+    return counted.where(F.col("occurrences") > 1).select(
+        names[0].alias("model_name"), names[1].alias("column_name"), "column_value", "occurrences"
+    )
 
 
 def missing_values(models: Tables, names: Iterable[str], *keep: str) -> DataFrame:
