@@ -5,11 +5,12 @@ import re
 
 import pytest
 
-from tests.helpers import AS_IF_HUGE, files_in, written_plans
+from tests.helpers import AS_IF_HUGE, files_in, plan_of, written_plans
 from tests.samples import payment, write_file
 from tillhouse.analytics import queries as analytics
+from tillhouse.layers import gold, rates
 from tillhouse.layers import queries as layers
-from tillhouse.layers import rates
+from tillhouse.operators.sizes import BROADCAST_SETTING, input_bytes
 from tillhouse.plans import deliveries, incremental, maintenance, versions
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
@@ -159,3 +160,14 @@ def test_no_task_holds_all_unique_values_of_its_files(spark, built):
         materialize(suite.repeated_keys(built))
     after_shuffle, before_shuffle = written[0].split("Exchange ")
     assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_the_keys_of_a_wide_dimension_are_still_broadcast(spark, built):
+    # The long names are made up for the test.
+    name = "array_join(transform(sequence(1, 50), n -> md5(string(id * 50 + n))), '') AS name"
+    columns = "concat('M', id) AS merchant_id", "id AS merchant_key", name
+    merchants = materialize(spark.range(0, 200, 1, 1).selectExpr(*columns))
+    payments, users, currencies = built.get("silver_payments", "dim_user", "dim_currency")
+    keyed = payments.selectExpr("*", "1 AS payment_key")
+    with settings(spark, AS_IF_HUGE | {BROADCAST_SETTING: str(input_bytes(merchants) // 2)}):
+        assert "SortMergeJoin" not in plan_of(gold.fact_rows(keyed, users, merchants, currencies))

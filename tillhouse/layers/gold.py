@@ -15,6 +15,7 @@ from tillhouse.operators.running import (
     with_dense_key,
     with_running,
 )
+from tillhouse.operators.sizes import input_bytes, small_bytes
 from tillhouse.sources.scratch import materialize
 
 FACT_COLUMNS = (
@@ -178,6 +179,9 @@ def fact_rows(
     rows = payments.withColumn("date_key", dates.date_key(dates.day_of("created_at")))
     for dimension, name in ((users, "user"), (merchants, "merchant")):
         keys = dimension.select(f"{name}_id", f"{name}_key")
+        if 2 * input_bytes(keys) > small_bytes(keys.sparkSession):
+            # Stored alone, the keys may still fit a broadcast, which spares shuffling the payments.
+            keys = materialize(keys, compact=True)
         rows = lookup(rows, keys, [f"{name}_id"], "payment_id", sample_from=sample_from)
     return converted(rows, currencies, rate_periods, rate_strategy, sample_from, keep)
 
