@@ -171,3 +171,4 @@ def test_the_keys_of_a_wide_dimension_are_still_broadcast(spark, built):
     keyed = payments.selectExpr("*", "1 AS payment_key")
     with settings(spark, AS_IF_HUGE | {BROADCAST_SETTING: str(input_bytes(merchants) // 2)}):
         assert "SortMergeJoin" not in plan_of(gold.fact_rows(keyed, users, merchants, currencies))
+        assert "_salt" not in plan_of(gold.fact_rows(keyed, users, merchants, currencies))

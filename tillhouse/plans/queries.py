@@ -13,6 +13,7 @@ from tillhouse.layers import marts, rates
 from tillhouse.layers.gold import MONTH, REPRICED
 from tillhouse.layers.queries import stored_star
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.key_sets import distinct_counts
 from tillhouse.plans import changes, daily_run, deliveries, incremental, maintenance, payment_files
 from tillhouse.plans.catalog import DIMENSIONS, FULL_BUILD, MARTS, STAR
 from tillhouse.plans.incremental import FACT
@@ -72,14 +73,16 @@ def warehouse_rebuild_downstream(spark: SparkSession, data_dir: str) -> DataFram
 def fct_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly partition of the stored fact holds."""
     fact = stored_star(spark, data_dir).warehouse.read(FACT)
-    return fact.groupBy(MONTH).agg(
+    parties = {"distinct_users": "user_key", "distinct_merchants": "merchant_key"}
+    totals = fact.groupBy(MONTH).agg(
         metrics.payments().alias("payments"),
-        F.count_distinct("user_key").alias("distinct_users"),
-        F.count_distinct("merchant_key").alias("distinct_merchants"),
         _usd("amount_usd"),
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
     )
+    return totals.join(distinct_counts(fact, [MONTH], parties), MONTH).select(
+        MONTH, "payments", *parties, "amount_usd", "first_created_at", "last_created_at"
+    )
 
 
 def fct_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
