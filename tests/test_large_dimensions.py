@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame_of, run_sql, written_plans
+from tillhouse.analytics import queries as analytics
 from tillhouse.operators import joins, key_sets, sizes
 from tillhouse.plans import queries as plans
 from tillhouse.session import settings
@@ -61,3 +62,8 @@ def test_months_are_summed_up_without_a_row_per_user(spark, odd_dir):
     plan = checked_plans(spark, odd_dir, plans.fct_monthly_partitions)
     assert {"user_id", "merchant_id"} <= shared_out(plan)
     assert "count(distinct" not in plan and "Expand" not in plan
+
+
+def test_the_counted_fact_is_built_from_shares_of_its_dimensions(spark, odd_dir):
+    plan = checked_plans(spark, odd_dir, analytics.report_layer_counts)
+    assert {"user_id", "merchant_id"} <= shared_out(plan)
