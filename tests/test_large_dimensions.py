@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame_of, run_sql, written_plans
+from tests.helpers import assert_same_rows, by_key, frame_of, plan_of, run_sql, written_plans
 from tillhouse.analytics import queries as analytics
-from tillhouse.operators import joins, key_sets, sizes
+from tillhouse.operators import assertions, joins, key_sets, sizes
 from tillhouse.plans import queries as plans
 from tillhouse.session import settings
 from tillhouse.sources.scratch import materialize
@@ -67,3 +67,16 @@ def test_months_are_summed_up_without_a_row_per_user(spark, odd_dir):
 def test_the_counted_fact_is_built_from_shares_of_its_dimensions(spark, odd_dir):
     plan = checked_plans(spark, odd_dir, analytics.report_layer_counts)
     assert {"user_id", "merchant_id"} <= shared_out(plan)
+
+
+@pytest.mark.parametrize(
+    ("known", "is_joined"), [([1, 2, 2, 3, None], False), ([1, 1, 3], True), ([], True)]
+)
+def test_only_a_parent_with_gaps_is_joined_to_find_dangling_keys(spark, known, is_joined):
+    used = [0, 1, 2, 2, 3, 4, 4, None]
+    rows, parent = (frame_of(spark, zip(keys), "user_key long") for keys in (used, known))
+    expected = {str(key): used.count(key) for key in set(used) - {None, *known}}
+    with settings(spark, LOOKS_SMALL):
+        dangling = assertions.dangling_keys(rows, {"user_key": parent})
+        assert ("Join" in plan_of(dangling)) == is_joined
+        assert by_key(dangling, "column_value", "occurrences") == expected

@@ -6,8 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.key_sets import gapless_span
+from tillhouse.operators.sizes import input_bytes, small_bytes
 
 _CELL = ["column_name", "column_value"]
 
@@ -31,10 +34,21 @@ def stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`dangling_values` for several keys, named alike in their parents; a single scan."""
-    known = reduce(DataFrame.union, (stacked(parent, [key]) for key, parent in parents.items()))
+    """:func:`dangling_values` for several keys, named alike in their parents; a single scan.
+
+    A large table is not joined to a parent whose keys prove to have no gaps: two bounds tell all.
+    """
+    is_large, known = input_bytes(rows) > small_bytes(rows.sparkSession), []
+    for key, parent in parents.items():
+        is_numbered = rows.schema[key].dataType == parent.schema[key].dataType == LongType()
+        if is_large and is_numbered and (span := gapless_span(parent, key)):
+            rows = rows.withColumn(key, F.when(~F.col(key).between(*span), F.col(key)))
+        else:
+            known.append(stacked(parent, [key]))
     used = stacked(rows, list(parents)).groupBy(*_CELL).agg(F.count(F.lit(1)).alias("occurrences"))
-    return used.join(broadcast_if_small(known), _CELL, "left_anti")
+    if not known:
+        return used
+    return used.join(broadcast_if_small(reduce(DataFrame.union, known)), _CELL, "left_anti")
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:

@@ -22,3 +22,10 @@ def distinct_counts(rows: DataFrame, by: Sequence[str], keys: Mapping[str, str])
             for number, name in enumerate(keys)
         )
     )
+
+
+def gapless_span(rows: DataFrame, key: str) -> tuple[int, int] | None:
+    """The least and the greatest of some integers, if every one between them occurs too."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    (count,) = distinct_counts(rows, [], {"count": key}).first()
+    return (low, high) if count and count == high - low + 1 else None
