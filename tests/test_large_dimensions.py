@@ -80,3 +80,8 @@ def test_only_a_parent_with_gaps_is_joined_to_find_dangling_keys(spark, known, i
         dangling = assertions.dangling_keys(rows, {"user_key": parent})
         assert ("Join" in plan_of(dangling)) == is_joined
         assert by_key(dangling, "column_value", "occurrences") == expected
+
+
+def test_a_month_is_restated_on_a_fact_built_from_shares_of_its_dimensions(spark, odd_dir):
+    plan = checked_plans(spark, odd_dir, plans.fct_month_restatement)
+    assert {"user_id", "merchant_id"} <= shared_out(plan)
