@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, by_key, frame_of, plan_of, run_sql, written_plans
 from tillhouse.analytics import queries as analytics
+from tillhouse.layers import marts
 from tillhouse.operators import assertions, joins, key_sets, sizes
 from tillhouse.plans import queries as plans
+from tillhouse.plans.catalog import DIMENSIONS, STAR
+from tillhouse.plans.models import Models
 from tillhouse.session import settings
 from tillhouse.sources.scratch import materialize
 from tillhouse.sql_specs import spec
@@ -85,3 +88,22 @@ def test_only_a_parent_with_gaps_is_joined_to_find_dangling_keys(spark, known, i
 def test_a_month_is_restated_on_a_fact_built_from_shares_of_its_dimensions(spark, odd_dir):
     plan = checked_plans(spark, odd_dir, plans.fct_month_restatement)
     assert {"user_id", "merchant_id"} <= shared_out(plan)
+
+
+@pytest.mark.parametrize(
+    ("mart", "dimension"),
+    [(marts.vip_gmv_summary, "dim_user"), (marts.refund_rate_by_merchant_category, "dim_merchant")],
+)
+def test_no_mart_broadcasts_a_large_dimension(spark, built, mart, dimension):
+    with settings(spark, LOOKS_SMALL):
+        rows = mart(*built.get("fct_payments", dimension))
+        assert_same_rows(rows, built[mart.__name__])
+        assert "Broadcast" not in plan_of(rows)
+
+
+def test_a_resumed_build_shares_out_the_dimensions_that_it_finds(spark, odd_dir, built):
+    stopped = Models.over(spark, odd_dir).build(["silver_payments", *DIMENSIONS], run_id="first")
+    with settings(spark, LOOKS_SMALL), written_plans() as written:
+        resumed = Models.over(spark, odd_dir, stopped.warehouse.root).build(STAR, run_id="first")
+    assert {"user_id", "merchant_id"} <= shared_out("\n".join(written))
+    assert_same_rows(resumed["fct_payments"], built["fct_payments"])

@@ -11,7 +11,7 @@ from tillhouse.functions import cleaning, dates, metrics, money
 from tillhouse.functions.cleaning import FAILED, REFUNDED, STATUSES, SUCCESS
 from tillhouse.functions.parsing import is_filled, read_time
 from tillhouse.layers import rates
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_small, broadcast_or_shuffle
 
 
 def created_day() -> Column:
@@ -116,7 +116,7 @@ def refund_rate_by_merchant_category(
         metrics.payments(SUCCESS).alias("successes"),
         metrics.refunds().alias("refunded_usd"),
     )
-    categories = broadcast_if_small(merchants.select(key, "category"))
+    categories = broadcast_or_shuffle(merchants.select(key, "category"))
     refunds, successes = F.sum("refunds"), F.sum("successes")
     return (
         per_merchant.join(categories, key, "left")
@@ -138,7 +138,7 @@ def vip_gmv_summary(payments: DataFrame, users: DataFrame, key: str = "user_key"
     per_user = payments.groupBy(key).agg(
         metrics.payments().alias("attempts"), metrics.gmv().alias("spent_usd")
     )
-    tiers = broadcast_if_small(users.select(key, "vip_level"))
+    tiers = broadcast_or_shuffle(users.select(key, "vip_level"))
     paying_users, gmv = F.count("vip_level"), money.total("spent_usd")
     return (
         per_user.join(tiers, key, "left")
