@@ -107,3 +107,11 @@ def test_a_resumed_build_shares_out_the_dimensions_that_it_finds(spark, odd_dir,
         resumed = Models.over(spark, odd_dir, stopped.warehouse.root).build(STAR, run_id="first")
     assert {"user_id", "merchant_id"} <= shared_out("\n".join(written))
     assert_same_rows(resumed["fct_payments"], built["fct_payments"])
+
+
+def test_a_compact_parent_is_not_broadcast_to_find_dangling_ids(spark, users):
+    rows = frame_of(spark, zip(["U1", "U0", "U0", "", None]), "payer string")
+    with settings(spark, LOOKS_SMALL):
+        dangling = assertions.dangling_values(rows, "payer", users, "user_id")
+        assert by_key(dangling, "column_value", "occurrences") == {"U0": 2, "": 1}
+        assert "Broadcast" not in plan_of(dangling)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_or_shuffle
 from tillhouse.operators.key_sets import gapless_span
 from tillhouse.operators.sizes import input_bytes, small_bytes
 
@@ -48,7 +48,7 @@ def dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     used = stacked(rows, list(parents)).groupBy(*_CELL).agg(F.count(F.lit(1)).alias("occurrences"))
     if not known:
         return used
-    return used.join(broadcast_if_small(reduce(DataFrame.union, known)), _CELL, "left_anti")
+    return used.join(broadcast_or_shuffle(reduce(DataFrame.union, known)), _CELL, "left_anti")
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -63,7 +63,7 @@ def unexpected_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
 def dangling_values(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The non-null values that the parent lacks. They are counted first, so none is ever hot."""
-    known = broadcast_if_small(parent.select(F.col(parent_key).alias(column)))
+    known = broadcast_or_shuffle(parent.select(F.col(parent_key).alias(column)))
     return _as_findings(_occurrences(rows, column).join(known, column, "left_anti"), column)
 
 
