@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, by_key, frame_of, plan_of, run_sql, written_plans
 from tillhouse.analytics import queries as analytics
 from tillhouse.layers import marts
-from tillhouse.operators import assertions, joins, key_sets, sizes
+from tillhouse.operators import assertions, joins, key_sets, running, sizes
 from tillhouse.plans import queries as plans
 from tillhouse.plans.catalog import DIMENSIONS, STAR
 from tillhouse.plans.models import Models
@@ -115,3 +115,51 @@ def test_a_compact_parent_is_not_broadcast_to_find_dangling_ids(spark, users):
         dangling = assertions.dangling_values(rows, "payer", users, "user_id")
         assert by_key(dangling, "column_value", "occurrences") == {"U0": 2, "": 1}
         assert "Broadcast" not in plan_of(dangling)
+
+
+@pytest.mark.parametrize("limits", [{}, LOOKS_SMALL], ids=["broadcast", "shuffled"])
+def test_the_tasks_that_number_the_fact_hold_no_users_or_merchants(spark, built, limits):
+    with settings(spark, limits), written_plans() as written:
+        fact = materialize(built.derive("fct_payments"))
+    numbering, earlier = written[-1].split("Exchange shufflepartitionidpassthrough", 1)
+    party = r"Join .*\[_dimension_(user_id|merchant_id)#"
+    assert not re.findall(party, numbering)
+    assert sorted(re.findall(party, earlier)) == ["merchant_id", "user_id"]
+    assert_same_rows(fact, built["fct_payments"])
+
+
+def test_equal_rows_get_a_number_each_and_the_matches_of_a_row_share_it(spark):
+    rows = frame_of(spark, zip([None, None, "a", "b", "b", "c", "d"]), "id string")
+    notes = frame_of(spark, [("b", 1), ("b", 2), ("c", 3), ("c", 3)], "id string, note int")
+
+    def join(left: DataFrame) -> DataFrame:
+        return left.join(notes, "id", "left").select(*left.columns, "note")
+
+    assert_same_rows(
+        running.joined_with_dense_key(rows, "number", "id", join),
+        join(running.with_dense_key(rows, "number", "id")),
+    )
+
+
+@pytest.mark.parametrize("ids_per_map", [1, 16, 1000])
+def test_packed_keys_match_like_a_plain_join(spark, monkeypatch, ids_per_map):
+    monkeypatch.setattr(joins, "MAX_UNPACKED_IDS", 0)
+    monkeypatch.setattr(joins, "IDS_PER_MAP", ids_per_map)
+    odd = [("U1", 1), ("U1", -1), ("", -2), (None, -3), ("keyless", None), ("u2 ", -4)]
+    known = [*((f"U{number}", number) for number in range(200)), *odd]
+    keys = frame_of(spark, known, "user_id string, user_key long")
+    payers = [*(user for user, _ in known), "U200", "u2"]
+    facts = frame_of(spark, enumerate(payers), "id int, user_id string")
+    found = joins.lookup_key(facts, keys, "id", facts)
+    assert "map_from_entries" in plan_of(found)
+    assert_same_rows(found, facts.join(keys, "user_id", "left").select(found.columns))
+
+
+def test_many_keys_are_not_broadcast_however_small_their_files_are(spark):
+    numbers = spark.range(0, 500_000, 1, 1).selectExpr("id AS user_id", "id AS user_key")
+    keys = materialize(numbers, compact=True)
+    facts = frame_of(spark, [(1, 7), (2, -1)], "id int, user_id long")
+    with settings(spark, {sizes.BROADCAST_SETTING: str(128 * sizes.input_bytes(keys))}):
+        found = joins.lookup_key(facts, keys, "id", facts)
+    assert "ShuffledHashJoin" in plan_of(found)
+    assert by_key(found, "id", "user_key") == {1: 7, 2: None}

@@ -1,15 +1,17 @@
 """Gold: the star schema of one payment fact and its dimensions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import cleaning, dates
 from tillhouse.layers import rates
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup_key
 from tillhouse.operators.running import (
     count_before,
+    joined_with_dense_key,
     max_before,
     min_after,
     with_dense_key,
@@ -154,8 +156,9 @@ def fct_payments(
 
     Numbering reads the ids ahead of the work, so ``payments`` should be a stored table.
     """
-    rows = with_dense_key(payments, "payment_key", "payment_id")
-    return fact_rows(rows, users, merchants, currencies, rate_periods, rate_strategy, payments)
+    keyed = partial(_with_party_keys, users=users, merchants=merchants, sample_from=payments)
+    rows = joined_with_dense_key(payments, "payment_key", "payment_id", keyed)
+    return converted(_with_date_key(rows), currencies, rate_periods, rate_strategy, payments)
 
 
 def fact_rows(
@@ -175,15 +178,24 @@ def fact_rows(
     passed on.
     """
     sample_from = payments if sample_from is None else sample_from
+    rows = _with_party_keys(_with_date_key(payments), users, merchants, sample_from)
+    return converted(rows, currencies, rate_periods, rate_strategy, sample_from, keep)
+
+
+def _with_date_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("date_key", dates.date_key(dates.day_of("created_at")))
 
-    rows = payments.withColumn("date_key", dates.date_key(dates.day_of("created_at")))
+
+def _with_party_keys(
+    rows: DataFrame, users: DataFrame, merchants: DataFrame, sample_from: DataFrame
+) -> DataFrame:
     for dimension, name in ((users, "user"), (merchants, "merchant")):
         keys = dimension.select(f"{name}_id", f"{name}_key")
         if 2 * input_bytes(keys) > small_bytes(keys.sparkSession):
             # Stored alone, the keys may still fit a broadcast, which spares shuffling the payments.
             keys = materialize(keys, compact=True)
-        rows = lookup(rows, keys, [f"{name}_id"], "payment_id", sample_from=sample_from)
-    return converted(rows, currencies, rate_periods, rate_strategy, sample_from, keep)
+        rows = lookup_key(rows, keys, "payment_id", sample_from)
+    return rows
 
 
 def converted(
