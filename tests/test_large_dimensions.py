@@ -163,3 +163,13 @@ def test_many_keys_are_not_broadcast_however_small_their_files_are(spark):
         found = joins.lookup_key(facts, keys, "id", facts)
     assert "ShuffledHashJoin" in plan_of(found)
     assert by_key(found, "id", "user_key") == {1: 7, 2: None}
+
+
+def test_a_month_is_restated_on_a_fact_built_from_packed_keys(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_UNPACKED_IDS", 0)
+    with written_plans() as written:
+        result = plans.fct_month_restatement(spark, odd_dir)
+    (build,) = (plan for plan in written if "AS payment_key" in plan)
+    packed = re.findall(r"collect_list\(struct\((\w+),", build)
+    assert set(packed) == {"user_id", "merchant_id"}
+    assert_same_rows(result, run_sql(odd_dir, spec("fct_month_restatement")))
